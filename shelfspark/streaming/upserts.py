@@ -1,0 +1,47 @@
+"""Applying a micro-batch to a stored table by writing only the partitions that it touches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfspark.functions.frames import sums
+from shelfspark.sources.scratch import materialize
+from shelfspark.sources.store import Store
+
+BUCKET = "bucket"
+MONTH = "month"
+
+
+def bucket_of(store: Store, key: str) -> Column:
+    """The hash partition of a key. Their number is the cluster's width when it is first asked."""
+    buckets = store.notes.setdefault("buckets", store.spark.sparkContext.defaultParallelism)
+    return F.expr(f"string(pmod(xxhash64({key}), {buckets})) AS {BUCKET}")
+
+
+def merge_into(
+    store: Store, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace the partitions in which ``changes`` lie with ``combine(their rows, changes)``."""
+    changes = materialize(changes)
+    touched = changes.select(store.partition_column(name)).distinct()
+    partitions = [value for (value,) in touched.collect()]
+    store.replace_partitions(name, combine(store.read(name, partitions), changes), partitions)
+
+
+def signed_sums(*measures: str) -> list[Column]:
+    """Aggregates that add rows with ``sign`` +1 and take back those with -1."""
+    return [F.expr(f"sum(sign * {measure}) AS {measure}") for measure in measures]
+
+
+def add_totals(store: Store, name: str, deltas: DataFrame, key: Sequence[str], count: str) -> None:
+    """Add deltas to stored totals. A row whose ``count`` returns to zero is removed."""
+    group = [*key, store.partition_column(name)]
+    measures = [column for column in deltas.columns if column not in group]
+
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.unionByName(changes).groupBy(*group).agg(*sums(*measures)).where(f"{count} != 0")
+
+    merge_into(store, name, deltas.where(" OR ".join(f"{m} != 0" for m in measures)), add)
