@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ class Calendar:
             return cls(date(1970, 1, 1), 0)
         return cls(first, max((last - first).days + 1, 0))
 
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Calendar:
+        """The days from a date column's first value to its last."""
+        return cls.spanning(*rows.selectExpr(f"min({column})", f"max({column})").first())
+
     @property
     def last(self) -> date:
         return self.date_of(self.days - 1)

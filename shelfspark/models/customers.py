@@ -62,7 +62,8 @@ def train_customer_clusters(customers: DataFrame, model_dir: str, clusters: int
     if count:
         coordinates = F.array(*map(F.expr, _scaled_axes(scaling)))
         points = spread(customers, "customer_id").select(array_to_vector(coordinates).alias("features"))
-        fitted = KMeans(k=clusters, seed=1, maxIter=40, tol=0.01).fit(points)
+        # Only the row solver copes with fewer distinct points than clusters.
+        fitted = KMeans(k=clusters, seed=1, maxIter=40, tol=0.01, solver="row").fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     else:
         scaling, centres = [[0.0, 0.0]] * len(_AXES), [[0.0] * len(_AXES)]

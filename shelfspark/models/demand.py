@@ -22,7 +22,6 @@ from shelfspark.functions.series import (
 from shelfspark.models.linear import LABEL, LinearModel, fit_least_squares
 from shelfspark.operators.demand import running_demand
 from shelfspark.operators.inventory import supplied_products
-from shelfspark.sources.scratch import materialize
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
@@ -44,18 +43,15 @@ def train_demand_forecast(warehouse: Warehouse, cutoff: date, model_dir: str) ->
     """Learn a day's demand from its weekday and three recent levels, and publish the model.
 
     Rows are weighted by the inverse of their level, as suits counts, so that best sellers do not
-    decide the fit alone. Products that sold nothing for a quarter carry no information about it.
+    decide the fit alone. With these weights, forecasts add up to demand on the training days.
     """
     known = warehouse.calendar.clip(end=cutoff)
     read = known.tail(LONG_DAYS + TRAINING_DAYS)
     days = range(max(VOLATILITY_DAYS, read.days - TRAINING_DAYS), read.days)
-    rows = materialize(
-        _forecast_rows(warehouse, read, days)
-        .where("quarter > 0")
-        .selectExpr(*_FEATURES, f"net_units AS {LABEL}", "1 / (1 + quarter) AS weight")
+    rows = _forecast_rows(warehouse, read, days).selectExpr(
+        *_FEATURES, f"net_units AS {LABEL}", "1 / (1 + quarter) AS weight"
     )
-    has_demand = not rows.where(F.col(LABEL) > 0).isEmpty()
-    model = fit_least_squares(rows, _FEATURES, "weight") if has_demand else LinearModel(0.0)
+    model = fit_least_squares(rows, _FEATURES, "weight")
     with Store(warehouse.spark, model_dir).transaction() as store:
         store.notes.update(cutoff=cutoff.isoformat(), history_days=known.days, model=asdict(model))
 
@@ -153,11 +149,11 @@ def _forecast_rows(warehouse: Warehouse, calendar: Calendar, days: range) -> Dat
 def _with_outlook(days: DataFrame, horizon: Column) -> DataFrame:
     """Add the demand of ``horizon`` days from ``day`` on, and its expectation and spread before."""
     day = F.col("day")
-    seen = days_before(day, LONG_DAYS)
+    one_day = F.try_divide(F.lit(1), days_before(day, LONG_DAYS))
     expected = horizon * (mean_before(day, VOLATILITY_DAYS) + mean_before(day, LONG_DAYS)) / 2
     # Day-to-day noise, which one imagined sale keeps above zero, widened because the level is only
     # an estimate, plus a drift of that level by a tenth.
-    noise = (F.pow(stddev_before(day, LONG_DAYS), 2) + 1 / seen) * horizon * (1 + horizon / seen)
+    noise = (F.pow(stddev_before(day, LONG_DAYS), 2) + one_day) * horizon * (1 + horizon * one_day)
     return days.withColumns(
         {"actual_units": units_between(day, day + horizon), "expected": expected}
     ).withColumns(

@@ -1,4 +1,4 @@
-"""Linear models, fitted by Spark ML and kept as plain coefficients.
+"""Linear models, fitted on the cluster and kept as plain coefficients.
 
 Coefficients are published as JSON together with a model's lookup tables, and scoring is an
 ordinary column expression that needs neither vectors nor Spark ML.
@@ -7,12 +7,12 @@ ordinary column expression that needs neither vectors nor Spark ML.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,10 @@ class LinearModel:
     intercept: float
     weights: dict[str, float] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, features: Sequence[str], intercept: float, weights: Iterable[float]) -> LinearModel:
+        return cls(float(intercept), dict(zip(features, map(float, weights), strict=True)))
+
     def value(self) -> Column:
         terms = (f"{weight!r}D * {name}" for name, weight in sorted(self.weights.items()))
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
@@ -44,21 +48,19 @@ def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LinearModel:
         return LinearModel(math.log((events + 1) / (count - events + 1)))
     # A ridge penalty worth a few rows steadies small samples and vanishes on large ones.
     estimator = LogisticRegression(labelCol=LABEL, regParam=2 / count, maxIter=30, tol=1e-4)
-    return _coefficients(estimator.fit(_vectors(rows, features)), features)
+    fitted = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rows))
+    return LinearModel.of(features, fitted.intercept, fitted.coefficients)
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], weight: str) -> LinearModel:
-    """Fit ``LABEL`` through the origin, in one pass over at least one weighted row."""
-    estimator = LinearRegression(
-        labelCol=LABEL, weightCol=weight, fitIntercept=False, regParam=1e-3, solver="normal"
-    )
-    return _coefficients(estimator.fit(_vectors(rows, features)), features)
-
-
-def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
-def _coefficients(fitted, features: Sequence[str]) -> LinearModel:
-    weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
-    return LinearModel(float(fitted.intercept), weights)
+    """Fit ``LABEL`` from its weighted normal equations, which one aggregation yields.
+
+    Unlike Spark ML's solver, this accepts a constant label, collinear features and no rows at all.
+    """
+    terms = ["1", *features, LABEL]
+    upper = np.triu_indices(len(terms))
+    products = (f"nvl(sum({weight} * {terms[i]} * {terms[j]}), 0D)" for i, j in zip(*upper, strict=True))
+    moments = np.zeros((len(terms), len(terms)))
+    moments[upper] = moments.T[upper] = rows.selectExpr(*products).first()
+    intercept, *weights = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-12)[0]
+    return LinearModel.of(features, intercept, weights)

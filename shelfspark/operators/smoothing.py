@@ -91,7 +91,8 @@ def intermittent_demand_forecast(warehouse: Warehouse, weight: float = 0.1) -> D
 
 
 def _smooth(weight: Column | float, observed: Column, level: Column) -> Column:
-    return weight * observed + (1 - weight) * level
+    # In this form a level that is already right stays exactly as it is.
+    return level + weight * (observed - level)
 
 
 def _fit(alpha: Column, days: int) -> Column:

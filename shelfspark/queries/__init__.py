@@ -8,3 +8,23 @@ Where a result can be stated exactly, a constant ending in ``_SQL`` follows the
 the same in the plainest SQL (DuckDB's dialect), with no thought for scale, and the tests compare
 the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function in this package's modules, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in members:
+            if function.__module__ == module.name and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -368,7 +368,7 @@ walk AS (
            0::DOUBLE AS fit_error, 0::DOUBLE AS holdout_error
     FROM demand WHERE days_before = 0 AND demand.days_after >= 8
     UNION ALL
-    SELECT product_id, alpha, days_after - 1, alpha * net_units + (1 - alpha) * level,
+    SELECT product_id, alpha, days_after - 1, level + alpha * (net_units - level),
            fit_error + if(days_after >= 7, pow(level - net_units, 2), 0),
            holdout_error + if(days_after < 7, abs(level - net_units), 0)
     FROM walk JOIN demand USING (product_id, days_after)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfspark.functions.calendar import Calendar
 from shelfspark.models import risk
 from shelfspark.operators import reports, sketches, suppliers
 from shelfspark.queries.shared_sql import RELIABILITY
@@ -106,8 +106,7 @@ def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict lateness for the last 90 days' purchase orders from the receipts before them."""
     warehouse = Warehouse.open(spark, data_dir)
-    last_ordered = warehouse.purchase_orders.agg(F.max("ordered_date")).first()[0]
-    cutoff = last_ordered - timedelta(days=90) if last_ordered else date.min
+    cutoff = Calendar.of(warehouse.purchase_orders, "ordered_date").last - timedelta(days=90)
     model_dir = scratch_location(spark)
     risk.train_late_delivery(warehouse, cutoff, model_dir)
     return risk.score_late_delivery(warehouse, model_dir)

@@ -110,5 +110,4 @@ class Warehouse:
 
         The two dates are fetched once so that date filters are literals and reach the scans.
         """
-        first, last = self.orders.agg(F.min("order_date"), F.max("order_date")).first()
-        return Calendar.spanning(first, last)
+        return Calendar.of(self.orders, "order_date")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -13,20 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import shelfspark.queries
 from shelfspark.sources.schema import TABLES
 
 
-def named_queries() -> dict[str, Callable]:
-    """Every public function in ``shelfspark.queries``."""
-    found = {}
-    for info in pkgutil.iter_modules(shelfspark.queries.__path__, "shelfspark.queries."):
-        for name, value in vars(importlib.import_module(info.name)).items():
-            if inspect.isfunction(value) and value.__module__ == info.name and name[0] != "_":
-                found[name] = value
-    return found
-
-
 def sql_of(query: Callable) -> str | None:
     """The plain SQL statement that stands beside a query, if it has one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
@@ -65,10 +52,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(next(f"{a} != {b}" for a, b in pairs if a[name] != b[name]))
 
 
-def assert_matches_sql(spark, query: Callable, data_dir: str) -> None:
-    assert_same_rows(query(spark, data_dir), run_plain_sql(data_dir, sql_of(query)))
-
-
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
