@@ -93,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, function: Callable) -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(command=function)
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder")
         return command
@@ -105,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql)
     sql.add_argument("text")
     sql.add_argument("--warehouse-dir", required=True)
-    sql.add_argument("--parameters", type=json.loads, help="a JSON object for :name, or array for ?")
+    sql.add_argument("--parameters", type=json.loads, help="JSON: an object or an array")
 
     read = add("read", _read)
     read.add_argument("table")

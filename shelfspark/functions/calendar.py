@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -28,6 +29,12 @@ class Calendar:
         """The days from a date column's first value to its last."""
         return cls.spanning(*rows.selectExpr(f"min({column})", f"max({column})").first())
 
+    @classmethod
+    def month(cls, label: str) -> Calendar:
+        """The days of a month given as YYYY-MM."""
+        first = date.fromisoformat(f"{label}-01")
+        return cls(first, monthrange(first.year, first.month)[1])
+
     @property
     def last(self) -> date:
         return self.date_of(self.days - 1)
@@ -41,9 +48,9 @@ class Calendar:
             max(start or self.first, self.first), min(end or self.last, self.last)
         )
 
-    def head(self, days: int) -> Calendar:
-        """The first ``days`` days, or all if there are fewer."""
-        return self.clip(end=self.date_of(days - 1))
+    def after(self, day: date) -> Calendar:
+        """The days that follow a date."""
+        return self.clip(start=day + timedelta(days=1))
 
     def tail(self, days: int) -> Calendar:
         """The last ``days`` days, or all if there are fewer."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,27 +26,25 @@ def sums(*columns: str) -> list[Column]:
     return [F.expr(f"sum({column}) AS {column}") for column in columns]
 
 
+def reaches_share(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether one count is at least a share of another, decided without floating point."""
+    return part * share.denominator >= whole * share.numerator
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Put one-row frames with different columns into one row, without joining them."""
     stacked = union_all(summaries)
     return stacked.selectExpr(*(f"max({column}) AS {column}" for column in stacked.columns))
 
 
-def join_aggregate(
-    rows: DataFrame, aggregate: DataFrame, key: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that may share one hot key to an aggregate over that same key.
-
-    Adaptive execution splits a hot partition only when both sides come straight from a shuffle.
-    An aggregate is already partitioned by its key and would not, so it is rebalanced first.
-    """
-    return rows.join(aggregate.hint("rebalance"), key, how)
-
-
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by key at the session's full width, ahead of a step that multiplies rows.
 
     Adaptive execution sizes tasks by their input and would give such a step too few of them.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(width, *key)
+    return rows.repartition(shuffle_width(rows), *key)
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -40,11 +40,6 @@ def units_on(day: Column) -> Column:
     return units_between(day, day + 1)
 
 
-def units_before(day: Column, days: int) -> Column:
-    """Demand over the ``days`` days before ``day``, or as many as there are."""
-    return units_between(day - days_before(day, days), day)
-
-
 def days_before(day: Column, days: int) -> Column:
     """How many of the ``days`` days before ``day`` lie in the calendar."""
     return F.least(day, F.lit(days))

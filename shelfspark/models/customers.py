@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import spread
@@ -60,8 +60,8 @@ def train_customer_clusters(customers: DataFrame, model_dir: str, clusters: int
     moments = (f"array(avg({axis}), stddev_pop({axis}))" for axis in _AXES)
     count, *scaling = customers.selectExpr("count(*)", *moments).first()
     if count:
-        coordinates = F.array(*map(F.expr, _scaled_axes(scaling)))
-        points = spread(customers, "customer_id").select(array_to_vector(coordinates).alias("features"))
+        point = array_to_vector(_point(scaling)).alias("features")
+        points = spread(customers, "customer_id").select(point)
         # Only the row solver copes with fewer distinct points than clusters.
         fitted = KMeans(k=clusters, seed=1, maxIter=40, tol=0.01, solver="row").fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
@@ -74,13 +74,12 @@ def train_customer_clusters(customers: DataFrame, model_dir: str, clusters: int
 def assign_customer_clusters(customers: DataFrame, model_dir: str) -> DataFrame:
     """``customer_value`` rows with the number of the nearest stored centre."""
     notes = Store(customers.sparkSession, model_dir).notes
-    names = [f"axis_{index}" for index in range(len(_AXES))]
     distances = (
-        " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(names, centre, strict=True))
+        " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
         for centre in notes["centres"]
     )
     return (
-        customers.withColumns(dict(zip(names, map(F.expr, _scaled_axes(notes["scaling"])), strict=True)))
+        customers.withColumn("point", _point(notes["scaling"]))
         .withColumn("distances", F.array(*map(F.expr, distances)))
         .selectExpr(
             "customer_id",
@@ -92,11 +91,13 @@ def assign_customer_clusters(customers: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
-def _scaled_axes(scaling: list[list[float]]) -> list[str]:
-    return [
-        f"({axis} - {mean!r}D) / {deviation!r}D" if deviation > 1e-12 else "0D"
+def _point(scaling: list[list[float]]) -> Column:
+    """A customer's coordinates, given each axis's mean and deviation. A constant axis is 0."""
+    coordinates = (
+        (F.expr(axis) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
         for axis, (mean, deviation) in zip(_AXES, scaling, strict=True)
-    ]
+    )
+    return F.array(*coordinates)
 
 
 def _customers_at(orders: DataFrame, day: date) -> DataFrame:

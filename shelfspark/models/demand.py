@@ -33,7 +33,8 @@ TRAINING_DAYS = 91
 MIN_FORECAST_HISTORY = VOLATILITY_DAYS + WEEK_DAYS
 
 _LEVELS = {"week": WEEK_DAYS, "month": VOLATILITY_DAYS, "quarter": LONG_DAYS}
-_FEATURES = ("week", "quarter", *(f"month_on_{weekday}" for weekday in range(WEEK_DAYS)))
+_WEEKDAYS = range(WEEK_DAYS)
+_FEATURES = ("week", "quarter", *(f"month_on_{n}" for n in _WEEKDAYS))
 
 # A stratum with fewer past lead times than this borrows the quantile of all strata.
 _MIN_STRATUM = 100
@@ -62,7 +63,7 @@ def score_demand_forecast(warehouse: Warehouse, model_dir: str) -> DataFrame:
     There are none from a model that had under ``MIN_FORECAST_HISTORY`` days to learn from.
     """
     notes = Store(warehouse.spark, model_dir).notes
-    unseen = warehouse.calendar.clip(start=date.fromisoformat(notes["cutoff"]) + timedelta(days=1))
+    unseen = warehouse.calendar.after(date.fromisoformat(notes["cutoff"]))
     scored_days = unseen.days if notes["history_days"] >= MIN_FORECAST_HISTORY else 0
     read = warehouse.calendar.tail(LONG_DAYS + scored_days)
     return _forecast_rows(warehouse, read, range(read.days - scored_days, read.days)).select(
@@ -86,15 +87,15 @@ def train_lead_time_demand(
     known = warehouse.calendar.clip(end=cutoff).tail(LONG_DAYS + 4 * TRAINING_DAYS)
     origins = range(known.days - WEEK_DAYS, 2 * WEEK_DAYS - 1, -WEEK_DAYS)
     horizon = F.least("lead_time_days", known.days - F.col("day"))
+    # In hundredths on a near-logarithmic scale there are under 10,000 values, so the quantile can
+    # be exact and does not depend on how rows are partitioned.
+    overshoot = F.expr("rint(100 * asinh((actual_units - expected) / spread)) / 100")
     overshoots = (
         running_demand(warehouse, known, supplied_products(warehouse))
         .withColumn("day", each_of(origins))
         .transform(_with_outlook, horizon)
         .rollup("stratum")
-        .agg(
-            F.count("*").alias("cases"),
-            F.percentile_approx(F.expr("(actual_units - expected) / spread"), quantile).alias("z"),
-        )
+        .agg(F.count("*").alias("cases"), F.sinh(F.percentile(overshoot, quantile)).alias("z"))
         .where(F.isnull("stratum") | (F.col("cases") >= _MIN_STRATUM))
     )
     # Strata are powers of two of a bigint, so there are a few dozen at most.
@@ -123,11 +124,12 @@ def score_lead_time_demand(warehouse: Warehouse, model_dir: str) -> DataFrame:
         .withColumn("day", F.lit(read.clip(end=cutoff).days))
         .where(day >= VOLATILITY_DAYS)
         .transform(_with_outlook, lead_time)
+        .withColumn("z", z)
         .select(
             "product_id",
             "actual_units",
             stock.reorder_point(mean_before(day), lead_time, safety).alias("policy_point_qty"),
-            F.greatest(F.col("expected") + z * F.col("spread"), F.lit(0.0)).alias("learned_point_qty"),
+            F.expr("greatest(expected + z * spread, 0) AS learned_point_qty"),
         )
     )
 
@@ -139,10 +141,8 @@ def _forecast_rows(warehouse: Warehouse, calendar: Calendar, days: range) -> Dat
         running_demand(warehouse, calendar)
         .withColumn("day", each_of(days))
         .withColumns({"metric_date": calendar.to_date(day), "net_units": units_on(day), **levels})
-        .selectExpr(
-            "*",
-            *(f"if(weekday(metric_date) = {n}, month, 0) AS month_on_{n}" for n in range(WEEK_DAYS)),
-        )
+        .withColumn("weekday", F.weekday("metric_date"))
+        .withColumns({f"month_on_{n}": F.expr(f"if(weekday = {n}, month, 0)") for n in _WEEKDAYS})
     )
 
 

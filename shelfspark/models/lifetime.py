@@ -80,18 +80,17 @@ def customer_lifetime_value(
         .append_column("buying_periods", pa.array(periods))
     )
     usual_margin = float(seen["gross_margin_minor"].sum() / max(seen["orders"].sum(), 1))
-    margin = (F.col("gross_margin_minor") + _PRIOR_ORDERS * usual_margin) / (F.col("orders") + _PRIOR_ORDERS)
-    return (
-        customers.join(F.broadcast(outlook), _HISTORY)
-        .select(
-            "customer_id",
-            "orders",
-            "gross_margin_minor",
-            "active_probability",
-            F.expr("buying_periods * orders / (returns + 1) AS expected_orders"),
-            margin.alias("expected_order_margin_minor"),
-        )
-        .withColumn("remaining_margin_minor", F.expr("expected_orders * expected_order_margin_minor"))
+    margin = F.col("gross_margin_minor") + _PRIOR_ORDERS * usual_margin
+    order_margin = margin / (F.col("orders") + _PRIOR_ORDERS)
+    future_orders = F.expr("buying_periods * orders / (returns + 1)")
+    return customers.join(F.broadcast(outlook), _HISTORY).select(
+        "customer_id",
+        "orders",
+        "gross_margin_minor",
+        "active_probability",
+        future_orders.alias("expected_orders"),
+        order_margin.alias("expected_order_margin_minor"),
+        (future_orders * order_margin).alias("remaining_margin_minor"),
     )
 
 
@@ -119,4 +118,5 @@ def forecast_histories(
     kept = stay * discount
     periods_if_here = _BUY * kept * (1 - kept**horizon) / (1 - kept)
     evidence = likelihood @ mix
-    return np.minimum(still_here @ mix / evidence, 1), still_here @ (mix * periods_if_here) / evidence
+    active = np.minimum(still_here @ mix / evidence, 1)
+    return active, still_here @ (mix * periods_if_here) / evidence

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -48,7 +49,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LinearModel:
         return LinearModel(math.log((events + 1) / (count - events + 1)))
     # A ridge penalty worth a few rows steadies small samples and vanishes on large ones.
     estimator = LogisticRegression(labelCol=LABEL, regParam=2 / count, maxIter=30, tol=1e-4)
-    fitted = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rows))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    fitted = estimator.fit(assembler.transform(rows))
     return LinearModel.of(features, fitted.intercept, fitted.coefficients)
 
 
@@ -59,7 +61,8 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], weight: str) ->
     """
     terms = ["1", *features, LABEL]
     upper = np.triu_indices(len(terms))
-    products = (f"nvl(sum({weight} * {terms[i]} * {terms[j]}), 0D)" for i, j in zip(*upper, strict=True))
+    pairs = combinations_with_replacement(terms, 2)
+    products = (f"nvl(sum({weight} * {one} * {other}), 0D)" for one, other in pairs)
     moments = np.zeros((len(terms), len(terms)))
     moments[upper] = moments.T[upper] = rows.selectExpr(*products).first()
     intercept, *weights = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-12)[0]

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.calendar import Calendar
 from shelfspark.functions.money import promotion
 from shelfspark.models.linear import LABEL, LinearModel, fit_logistic
 from shelfspark.operators.sales import dated_lines
@@ -41,11 +42,12 @@ class RiskModel:
         rows = materialize(rows.select(fold, LABEL, *self.features, *self.keys))
         trials, events = rows.agg(F.count("*"), F.count_if(LABEL)).first()
 
-        def by_fold(condition: str) -> Column:
-            return F.array(*(F.expr(f"count_if(fold = {n} AND {condition})") for n in range(_FOLDS)))
+        def by_fold(condition: str, name: str) -> Column:
+            counts = (f"count_if(fold = {n} AND {condition})" for n in range(_FOLDS))
+            return F.expr(f"array({', '.join(counts)}) AS {name}")
 
         def store_record(key: str) -> None:
-            record = rows.groupBy(key).agg(by_fold("true").alias("trials"), by_fold(LABEL).alias("events"))
+            record = rows.groupBy(key).agg(by_fold("true", "trials"), by_fold(LABEL, "events"))
             store.write(key, record)
 
         with Store(rows.sparkSession, model_dir).transaction() as store:
@@ -104,13 +106,13 @@ def score_late_delivery(warehouse: Warehouse, model_dir: str) -> DataFrame:
 
 def train_return_risk(warehouse: Warehouse, cutoff: date, model_dir: str) -> None:
     """Learn returns from the lines ordered by ``cutoff``, and publish the model."""
-    RETURN_RISK.train(_lines(warehouse).where(F.col("order_date") <= cutoff), cutoff, model_dir)
+    RETURN_RISK.train(_lines(warehouse, warehouse.calendar.clip(end=cutoff)), cutoff, model_dir)
 
 
 def score_return_risk(warehouse: Warehouse, model_dir: str) -> DataFrame:
     """The chance of a return for each line ordered after the stored model's cutoff."""
     store = Store(warehouse.spark, model_dir)
-    recent = _lines(warehouse).where(F.col("order_date") > _cutoff(store))
+    recent = _lines(warehouse, warehouse.calendar.after(_cutoff(store)))
     return RETURN_RISK.score(recent, store, "return_probability").select(
         "order_id", "line_no", F.col(LABEL).alias("was_returned"), "return_probability"
     )
@@ -136,11 +138,9 @@ def _purchase_orders(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _lines(warehouse: Warehouse) -> DataFrame:
-    products = warehouse.products.select("product_id", "category", "list_price_minor")
+def _lines(warehouse: Warehouse, days: Calendar) -> DataFrame:
     return (
-        dated_lines(warehouse)
-        .join(products, "product_id")
+        dated_lines(warehouse, days, product=["category", "list_price_minor"])
         .withColumn("promotion", promotion())
         .selectExpr(
             "*",

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from shelfspark.functions.frames import side_by_side, union_all
 from shelfspark.functions.money import line_totals
 from shelfspark.operators.marts import MARTS
+from shelfspark.session import map_together
+from shelfspark.sources.scratch import materialize
 from shelfspark.sources.warehouse import Warehouse
 
 # What every row of a mart must satisfy, by rule name.
@@ -36,6 +38,8 @@ ROW_RULES = {
 
 WARNINGS = ("margin_sign", "customer_coverage", "cohort_complete", "product_coverage")
 
+_SMALL_AND_READ_TWICE = ("mart_promotion_margin", "mart_customer_cohort")
+
 
 def mart_reconciliation(
     warehouse: Warehouse, marts: Mapping[str, DataFrame] | None = None
@@ -45,7 +49,14 @@ def mart_reconciliation(
     ``marts`` gives the rows to audit, such as stored copies; any not given are computed.
     """
     given = marts or {}
-    marts = {name: given[name] if name in given else build(warehouse) for name, build in MARTS.items()}
+
+    def rows_of(name: str) -> DataFrame:
+        if name in given:
+            return given[name]
+        rows = MARTS[name](warehouse)
+        return materialize(rows) if name in _SMALL_AND_READ_TWICE else rows
+
+    marts = map_together(warehouse.spark, rows_of, MARTS)
     tallies = [_tally(marts[name], **rules) for name, rules in ROW_RULES.items()]
 
     totals = side_by_side(
@@ -63,7 +74,8 @@ def mart_reconciliation(
     customers = _presence(warehouse.orders, marts["mart_customer_rfm"], "customer_id")
     tallies.append(_tally(customers, customer_coverage="present"))
 
-    products = _presence(warehouse.products, marts["mart_replenishment_recommendation"], "product_id")
+    recommendations = marts["mart_replenishment_recommendation"]
+    products = _presence(warehouse.products, recommendations, "product_id")
     tallies.append(_tally(products, product_coverage="present"))
 
     severity = F.when(F.col("rule").isin(*WARNINGS), "warning").otherwise("error")

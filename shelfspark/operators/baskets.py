@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import join_aggregate, spread, union_all
+from shelfspark.functions.frames import reaches_share, spread, union_all
+from shelfspark.functions.joins import join_aggregate
 from shelfspark.operators.components import connected_components
 from shelfspark.operators.cooccurrence import (
     MEMBERS,
@@ -17,20 +18,19 @@ from shelfspark.operators.cooccurrence import (
     frequent_pairs,
     two_of,
 )
+from shelfspark.operators.ordering import first_per_group
 from shelfspark.sources.scratch import materialize
 
 
 def product_companions(baskets: Baskets, top: int = 5, min_orders: int = 2) -> DataFrame:
-    """The products most often ordered with each product, and the share of its orders they are in."""
-    by_orders = Window.partitionBy("product_id").orderBy(F.desc("orders"), "companion_id")
+    """The products most often ordered with each product, and their share of its orders."""
+    pairs = _both_ways(frequent_pairs(baskets, min_orders, best=top), "product_id", "companion_id")
     return (
-        _both_ways(frequent_pairs(baskets, min_orders, best=top), "product_id", "companion_id")
-        .withColumn("position", F.row_number().over(by_orders))
-        .where(F.col("position") <= top)
+        first_per_group(pairs, top, ["product_id"], F.desc("orders"), "companion_id")
         .join(baskets.orders_per_product(), "product_id")
         .selectExpr(
             "product_id",
-            "bigint(position) AS position",
+            "position",
             "companion_id",
             "orders AS shared_orders",
             "orders / product_orders AS attach_rate",
@@ -62,9 +62,10 @@ def frequent_baskets(baskets: Baskets, min_orders: int = 20) -> DataFrame:
             in_bulk = F.col("in_bulk") >= min_orders
             steps = pairs.where(in_bulk).select(*PAIR).toDF(last, added)
             unseen = levels[-1].where(in_bulk).join(steps, last)
-        keep = materialize if size < len(MEMBERS) else lambda rows: rows
-        sightings = two_of(keep(endings), last, added)
-        levels.append(keep(count_sets(baskets, sightings, unseen, members, min_orders)))
+        is_last = size == len(MEMBERS)
+        sightings = two_of(endings if is_last else materialize(endings), last, added)
+        frequent = count_sets(baskets, sightings, unseen, members, min_orders)
+        levels.append(frequent if is_last else materialize(frequent))
     return union_all(levels).select(
         *MEMBERS,
         F.size(F.array_compact(F.array(*MEMBERS))).alias("set_size"),
@@ -89,7 +90,7 @@ def product_affinity_groups(
     for member in PAIR:
         pairs = pairs.join(popularity.toDF(member, f"{member}_orders"), member)
     either = F.expr("product_1_orders + product_2_orders - orders")
-    strong = pairs.where(F.col("orders") * min_overlap.denominator >= either * min_overlap.numerator)
+    strong = pairs.where(reaches_share(F.col("orders"), either, min_overlap))
     links = materialize(_both_ways(strong, "node", "neighbour").select("node", "neighbour"))
 
     members = materialize(connected_components(links))

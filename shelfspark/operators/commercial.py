@@ -1,8 +1,4 @@
-"""Sales, margin and returns by product, promotion, category and supplier.
-
-Distinct orders are counted by first totalling lines per order and group. That spreads both a huge
-order and a best seller over many tasks, and leaves a plain count for the final aggregation.
-"""
+"""Sales, margin and returns by product, promotion, category and supplier."""
 
 from __future__ import annotations
 
@@ -10,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import month_of, week_of
-from shelfspark.functions.frames import join_aggregate, sums
+from shelfspark.functions.frames import sums
+from shelfspark.functions.joins import join_aggregate
 from shelfspark.functions.money import (
     LINE_MEASURES,
     SALES_AND_MARGIN,
@@ -20,8 +17,13 @@ from shelfspark.functions.money import (
     return_rate,
 )
 from shelfspark.operators.inventory import latest_inventory
-from shelfspark.operators.ordering import position_in, sort_into_ranges, with_total_before
-from shelfspark.operators.sales import dated_lines, with_order
+from shelfspark.operators.ordering import (
+    first_per_group,
+    position_in,
+    sort_into_ranges,
+    with_total_before,
+)
+from shelfspark.operators.sales import dated_lines, with_product
 from shelfspark.sources.scratch import materialize
 from shelfspark.sources.warehouse import Warehouse
 
@@ -31,11 +33,10 @@ _NO_VARIATION = 1e-9
 
 def product_day_totals(warehouse: Warehouse) -> DataFrame:
     """The line measures and distinct orders of each day and product that has a line."""
-    per_order = warehouse.lines.groupBy("order_id", "product_id").agg(*line_totals())
     return (
-        with_order(warehouse, per_order)
+        dated_lines(warehouse)
         .groupBy(F.col("order_date").alias("metric_date"), "product_id")
-        .agg(*sums(*LINE_MEASURES), F.count("*").alias("orders"))
+        .agg(*line_totals(), F.count_distinct("order_id").alias("orders"))
     )
 
 
@@ -67,18 +68,17 @@ def promotion_margin(warehouse: Warehouse) -> DataFrame:
     Promotions are not assigned at random, so differences describe and do not explain. An order
     that spans two categories counts in both, and the mean price is per line, not per unit.
     """
-    per_order = (
-        _with_product(warehouse, warehouse.lines, "category")
-        .groupBy("order_id", "category")
-        .agg(*line_totals(), F.sum("unit_price_minor").alias("prices"), F.count("*").alias("lines"))
-    )
     return (
-        with_order(warehouse, per_order)
+        dated_lines(warehouse, product=["category"])
         .groupBy(promotion().alias("promotion_code"), "category")
-        .agg(F.count("*").alias("orders"), *sums(*LINE_MEASURES, "prices", "lines"))
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            *line_totals(),
+            F.expr("sum(unit_price_minor) / count(*) AS mean_price"),
+        )
         .select("*", margin_rate(), return_rate())
-        .withColumn("average_realized_unit_price_minor", F.expr("prices / lines"))
-        .drop("prices", "lines")
+        .withColumn("average_realized_unit_price_minor", F.col("mean_price"))
+        .drop("mean_price")
     )
 
 
@@ -88,20 +88,19 @@ def margin_cube(warehouse: Warehouse) -> DataFrame:
     Subtotals are taken per order and then per customer, so both exact counts become plain counts.
     A cube with two distinct aggregates would copy every line 24 times.
     """
-    order = ["order_id", "customer_id", "order_month"]
     product = ["category", "supplier_id"]
     buyer = ["customer_id", *product]
+    # Exploding, unlike grouping sets, keeps the lines partitioned by order and so saves a shuffle.
     per_order = (
-        _with_product(warehouse, dated_lines(warehouse), *product)
+        dated_lines(warehouse, product=product)
         .withColumn("order_month", month_of("order_date"))
-        .groupingSets(
-            [order + product, [*order, "category"], [*order, "supplier_id"], order],
-            *order,
-            *product,
-        )
+        .withColumn("category", F.expr("explode(array(category, NULL))"))
+        .withColumn("supplier_id", F.expr("explode(array(supplier_id, NULL))"))
+        .groupBy("order_id", "order_month", *buyer)
         .agg(*line_totals(*SALES_AND_MARGIN))
     )
-    per_customer = per_order.groupingSets([[*buyer, "order_month"], buyer], *buyer, "order_month").agg(
+    monthly = [*buyer, "order_month"]
+    per_customer = per_order.groupingSets([monthly, buyer], *monthly).agg(
         *sums(*SALES_AND_MARGIN), F.count("*").alias("orders")
     )
     words = {"order_month": "month", "category": "category", "supplier_id": "supplier"}
@@ -137,12 +136,9 @@ def top_products_by_margin(warehouse: Warehouse, top: int = 10) -> DataFrame:
             "margin_before", F.when(sold_last_month, F.lag("gross_margin_minor").over(by_month))
         )
     )
-    monthly = materialize(_with_product(warehouse, totals, "category"))
+    monthly = materialize(with_product(warehouse, totals, "category"))
 
-    by_margin = Window.partitionBy(*group).orderBy(F.desc("gross_margin_minor"), "product_id")
-    leaders = monthly.withColumn("position", F.row_number().over(by_margin)).where(
-        F.col("position") <= top
-    )
+    leaders = first_per_group(monthly, top, group, F.desc("gross_margin_minor"), "product_id")
     next_leaders = (
         leaders.where("margin_before IS NOT NULL")
         .groupBy(F.add_months("order_month", -1).alias("order_month"), "category")
@@ -158,11 +154,13 @@ def top_products_by_margin(warehouse: Warehouse, top: int = 10) -> DataFrame:
         .agg(F.count("*").alias("previous_position"))
     )
     return leaders.join(earlier_places, ["order_month", "product_id"], "left").select(
-        *group, F.col("position").cast("long"), "product_id", *SALES_AND_MARGIN, "previous_position"
+        *group, "position", "product_id", *SALES_AND_MARGIN, "previous_position"
     )
 
 
-def product_abc_classes(warehouse: Warehouse, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def product_abc_classes(
+    warehouse: Warehouse, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
     """The catalogue ranked by net sales and cut into classes, beside current stock.
 
     A product is in class A while those ahead of it hold under ``a_percent`` of all sales.
@@ -219,7 +217,7 @@ def price_response(warehouse: Warehouse) -> DataFrame:
         "r_squared": F.when(F.least(xx, yy) >= _NO_VARIATION, xy * xy / (xx * yy)),
     }
     return (
-        _with_product(warehouse, centred, "category")
+        with_product(warehouse, centred, "category")
         .groupBy("category")
         .agg(F.count("*").alias("products"), *sums("observations", "xx", "xy", "yy"))
         .withColumns(
@@ -230,7 +228,3 @@ def price_response(warehouse: Warehouse) -> DataFrame:
         )
         .drop("xx", "xy", "yy")
     )
-
-
-def _with_product(warehouse: Warehouse, rows: DataFrame, *attributes: str) -> DataFrame:
-    return rows.join(warehouse.products.select("product_id", *attributes), "product_id")

@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import join_aggregate, spread, sums, union_all
+from shelfspark.functions.frames import spread, sums, union_all
+from shelfspark.functions.joins import join_aggregate
+from shelfspark.operators.ordering import first_per_group
 from shelfspark.sources.scratch import materialize
 
 MAX_ORDINARY_LINES = 500
@@ -37,20 +39,26 @@ class Baskets:
 
     @classmethod
     def of(cls, lines: DataFrame, max_ordinary_lines: int = MAX_ORDINARY_LINES) -> Baskets:
-        lines = lines.select("order_id", "product_id")
-        sizes = lines.groupBy("order_id").agg(F.count("*").alias("lines"))
-        large = materialize(sizes.where(F.col("lines") > max_ordinary_lines))
-        bulk_orders = large.count()
-        bulk = lines.join(large, "order_id").distinct()
-        ordinary = (
-            lines.join(large, "order_id", "anti")
+        """Split order lines into ordinary baskets and bulk orders."""
+        items = lines.select("order_id", "product_id")
+        large = (
+            items.groupBy("order_id")
+            .agg(F.count("*").alias("lines"))
+            .where(F.col("lines") > max_ordinary_lines)
+        )
+        # Line numbers are unique within an order, so without a high one there is nothing to count.
+        all_short = lines.where(F.col("line_no") > max_ordinary_lines).isEmpty()
+        large = large.limit(0) if all_short else materialize(large)
+        ordinary = materialize(
+            items.join(large, "order_id", "anti")
             .transform(spread, "order_id")
             .groupBy("order_id")
-            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        )
-        return cls(
-            materialize(ordinary), materialize(bulk) if bulk_orders else bulk.where("false"), bulk_orders
+            .agg(F.expr("sort_array(array_distinct(collect_list(product_id))) AS products"))
         )
+        bulk = items.join(large, "order_id").distinct()
+        if all_short:
+            return cls(ordinary, bulk, 0)
+        return cls(ordinary, materialize(bulk), large.count())
 
     def count(self) -> int:
         return self.ordinary.count() + self.bulk_orders
@@ -81,7 +89,9 @@ def frequent_pairs(baskets: Baskets, min_orders: int, best: int | None = None) -
     With ``best``, a pair may be left out if each of its products has that many partners that
     share more orders with it, or as many and have a smaller id.
     """
-    unseen = _bulk_only_pairs(baskets.bulk, min_orders, best) if baskets.bulk_orders >= min_orders else None
+    unseen = None
+    if baskets.bulk_orders >= min_orders:
+        unseen = _bulk_only_pairs(baskets.bulk, min_orders, best)
     return count_sets(baskets, two_of(baskets.ordinary, *PAIR), unseen, PAIR, min_orders)
 
 
@@ -108,9 +118,9 @@ def count_sets(
     if not baskets.bulk_orders:
         return hopeful
     hopeful = materialize(hopeful)
-    hits = _look_up(hopeful, members, baskets.bulk).selectExpr(*members, "1 AS orders", "1 AS in_bulk")
+    hits = _look_up(hopeful, members, baskets.bulk)
     return (
-        union_all([hopeful, hits])
+        union_all([hopeful, hits.selectExpr(*members, "1 AS orders", "1 AS in_bulk")])
         .groupBy(*members)
         .agg(*sums("orders", "in_bulk"))
         .where(F.col("orders") >= min_orders)
@@ -149,9 +159,10 @@ def _bulk_only_pairs(bulk: DataFrame, min_orders: int, best: int | None) -> Data
 
     def leading(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
         # One more than asked for, since a product is of its own kind.
-        return rows if best is None else _first_per(rows, best + 1, group, *order)
+        return rows if best is None else first_per_group(rows, best + 1, [group], *order)
 
-    partners = leading(kinds.selectExpr("model AS product_2", "product_id AS partner"), "product_2", "partner")
+    members = kinds.selectExpr("model AS product_2", "product_id AS partner")
+    partners = leading(members, "product_2", "partner")
     offers = _overlapping(of_models, min_orders).join(partners, "product_2")
     return (
         leading(offers, "product_1", F.desc("orders"), "partner")
@@ -169,7 +180,7 @@ def _overlapping(bulk: DataFrame, min_orders: int) -> DataFrame:
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006): the smallest order that such
     a pair shares is not among the ``min_orders - 1`` largest of either, so those are not searched.
     """
-    largest = _first_per(bulk, min_orders - 1, "product_id", F.desc("lines"), "order_id")
+    largest = first_per_group(bulk, min_orders - 1, ["product_id"], F.desc("lines"), "order_id")
     prefix = bulk.join(largest, ["order_id", "product_id"], "anti")
     left = prefix.selectExpr(
         "order_id", "product_id AS product_1", f"pmod(hash(product_id), {_SALTS}) AS salt"
@@ -185,8 +196,3 @@ def _overlapping(bulk: DataFrame, min_orders: int) -> DataFrame:
         .agg(F.count("*").alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
-
-
-def _first_per(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")

@@ -18,7 +18,7 @@ from shelfspark.functions.calendar import Calendar, each_of
 from shelfspark.functions.frames import spread
 from shelfspark.functions.money import NO_PROMOTION, line_totals, promotion
 from shelfspark.functions.series import MEAN_DAYS, VOLATILITY_DAYS, sample_stddev, square
-from shelfspark.operators.sales import with_order
+from shelfspark.operators.sales import dated_lines
 from shelfspark.sources.warehouse import Warehouse
 
 # Limits between demand patterns, from Syntetos, Boylan and Croston (2005).
@@ -29,7 +29,7 @@ VARIATION_LIMIT = Decimal("0.49")
 def daily_units(warehouse: Warehouse, days: Calendar | None = None) -> DataFrame:
     """``net_units`` per ``product_id`` and ``order_date``, for days with demand only."""
     return (
-        with_order(warehouse, _kept_lines(warehouse), days)
+        _kept_lines(warehouse, days)
         .groupBy("product_id", "order_date")
         .agg(*line_totals("net_units"))
     )
@@ -156,7 +156,6 @@ def demand_spikes(warehouse: Warehouse, deviations: int = 3, min_units: int = 5)
 
     Promoted units and the largest single order tell a planner whether it is likely to recur.
     """
-    per_order = _kept_lines(warehouse).groupBy("order_id", "product_id").agg(*line_totals("net_units"))
     units, total, squares = F.col("net_units"), F.col("total"), F.col("squares")
     count = F.lit(VOLATILITY_DAYS)
     before = Window.partitionBy("product_id").orderBy("day").rangeBetween(-VOLATILITY_DAYS, -1)
@@ -166,11 +165,14 @@ def demand_spikes(warehouse: Warehouse, deviations: int = 3, min_units: int = 5)
         square(excess) * (count - 1) > deviations**2 * count * (count * squares - square(total))
     )
     return (
-        with_order(warehouse, per_order)
+        _kept_lines(warehouse)
+        .withColumn("promoted", promotion() != NO_PROMOTION)
+        .groupBy("order_id", "order_date", "promoted", "product_id")
+        .agg(*line_totals("net_units"))
         .groupBy(F.col("order_date").alias("metric_date"), "product_id")
         .agg(
             F.sum(units).alias("net_units"),
-            F.sum(F.when(promotion() != NO_PROMOTION, units).otherwise(0)).alias("promoted_units"),
+            F.expr("sum(if(promoted, net_units, 0)) AS promoted_units"),
             F.max(units).alias("largest_order_units"),
         )
         .transform(spread, "product_id")
@@ -194,5 +196,5 @@ def demand_spikes(warehouse: Warehouse, deviations: int = 3, min_units: int = 5)
     )
 
 
-def _kept_lines(warehouse: Warehouse) -> DataFrame:
-    return warehouse.lines.where("quantity > returned_qty")
+def _kept_lines(warehouse: Warehouse, days: Calendar | None = None) -> DataFrame:
+    return dated_lines(warehouse, days).where("quantity > returned_qty")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import Calendar, each_of
-from shelfspark.functions.frames import join_aggregate, spread, sums, union_all
+from shelfspark.functions.frames import spread, sums, union_all
+from shelfspark.functions.joins import join_aggregate, salted_join
 from shelfspark.functions.money import line_totals, promotion
 from shelfspark.functions.rules import is_valid
 from shelfspark.functions.series import MEAN_DAYS
@@ -75,14 +76,11 @@ def discount_against_list_price(warehouse: Warehouse, feeds: Feeds) -> DataFrame
     lines = newest_valid(feeds[LINES], LINES).selectExpr(
         "order_id", "record_id AS line_record", "product_id", "quantity", "unit_price_minor"
     )
-    prices = _product_entries(warehouse, feeds).select("product_id", "recorded_at", "list_price_minor")
+    instant = ["product_id", "recorded_at"]
+    prices = _product_entries(warehouse, feeds).select(*instant, "list_price_minor")
+    sales = join_aggregate(lines, orders, "order_id").drop("order_id")
     # A price has no line record, so it sorts ahead of the lines of the same instant.
-    timeline = sort_into_ranges(
-        union_all([prices, join_aggregate(lines, orders, "order_id").drop("order_id")]),
-        "product_id",
-        "recorded_at",
-        "line_record",
-    )
+    timeline = sort_into_ranges(union_all([prices, sales]), *instant, "line_record")
     return (
         with_previous(timeline, "list_price", F.col("list_price_minor"), ["product_id"])
         .where("line_record IS NOT NULL AND list_price IS NOT NULL")
@@ -97,14 +95,15 @@ def discount_against_list_price(warehouse: Warehouse, feeds: Feeds) -> DataFrame
 
 
 def point_in_time_demand(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
-    """The seven-day demand mean as known each morning after the warehouse's last day, and in the end.
+    """The seven-day demand mean as known each morning of the feeds' period, and in hindsight.
 
     A line's version is known from the day after it was recorded until the next one is. Lines are
     dated in hindsight, by the newest version of their order.
     """
     history = warehouse.calendar
     last_recorded = feeds[LINES].agg(F.max("recorded_at").cast("date")).first()[0]
-    shown = Calendar.spanning(history.date_of(history.days) if history.days else None, last_recorded)
+    first_morning = history.date_of(history.days) if history.days else None
+    shown = Calendar.spanning(first_morning, last_recorded)
     relevant = Calendar.spanning(shown.first - timedelta(days=MEAN_DAYS), shown.last)
 
     fed_orders = newest_valid(feeds[ORDERS], ORDERS)
@@ -114,16 +113,15 @@ def point_in_time_demand(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
         .where(relevant.holds("order_date"))
         .select("order_id", shown.to_day("order_date").alias("sold"))
     )
-    known_from = F.coalesce(shown.to_day(F.col("recorded_at").cast("date")) + 1, F.lit(0))
-    versions = (
-        union_all([warehouse.lines, feeds[LINES].where(is_valid(LINES))])
-        .join(orders, "order_id")
-        .withColumn("known_from", F.greatest(known_from, F.lit(0)))
-    )
+    morning_after = shown.to_day(F.col("recorded_at").cast("date")) + 1
+    records = feeds[LINES].where(is_valid(LINES))
+    records = records.withColumn("known_from", F.greatest(morning_after, F.lit(0)))
     # With one version per line and morning left, a line's window is no longer than the calendar.
-    mornings = Window.partitionBy(*LINES.key).orderBy("known_from")
+    versions = union_all([warehouse.lines, newest(records, [*LINES.key, "known_from"])])
+    mornings = Window.partitionBy(*LINES.key).orderBy(F.asc_nulls_first("known_from"))
     demand = (
-        newest(versions, [*LINES.key, "known_from"])
+        salted_join(versions, orders, "order_id", warehouse.bulk_orders, "line_no")
+        .transform(spread, *LINES.key)
         .withColumn("known_until", F.lead("known_from").over(mornings))
         .groupBy("product_id", "sold", "known_from", "known_until")
         .agg(*line_totals("net_units"))

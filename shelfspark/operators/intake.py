@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import join_aggregate, union_all
+from shelfspark.functions.frames import union_all
+from shelfspark.functions.joins import join_aggregate, matching
 from shelfspark.functions.rules import any_null, fails_check, is_valid
-from shelfspark.operators.versions import matching, newest
+from shelfspark.operators.versions import distinct_records, newest
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import ENVELOPE, VERSION, Table
 from shelfspark.sources.warehouse import Warehouse
@@ -39,7 +40,7 @@ def screen(
         .when(any_null(found), ORPHAN)
     )
     # Removes repeated deliveries, and also the second match of a parent found in both places.
-    return feed.select(*ENVELOPE, *table.columns, reason.alias("reason")).distinct()
+    return distinct_records(feed.select(*ENVELOPE, *table.columns, reason.alias("reason")))
 
 
 def loadable(screened: DataFrame) -> DataFrame:
@@ -55,9 +56,9 @@ def winning_records(table: Table, screened: DataFrame, stored: DataFrame) -> Dat
     """
     key = list(table.key)
     records = loadable(screened)
-    current = matching(stored, records, key).select(*key, F.struct(*stored.columns).alias("replaces"))
+    current = matching(stored, records, key).selectExpr(*key, "struct(*) AS replaces")
 
-    def stored_values(columns):
+    def stored_values(columns: Sequence[str]) -> Column:
         return F.struct(*(f"replaces.{column}" for column in columns))
 
     outcome = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.frames import spread, sums, union_all
 from shelfspark.functions.money import LINE_MEASURES
 from shelfspark.operators.sales import dated_lines
+from shelfspark.sources.scratch import materialize
 from shelfspark.sources.warehouse import Warehouse
 
 
@@ -26,49 +27,16 @@ def stockout_lost_demand(warehouse: Warehouse, context_days: int = 56) -> DataFr
     product's empty days fell short by together, and is shared among those that fell short.
     ``unconstrained_units`` is the demand to train forecasts on in place of ``net_units``.
     """
-    calendar = warehouse.calendar
-    sold = ("net_units", "gross_margin_minor")
-    sales = dated_lines(warehouse).selectExpr(
-        "product_id", "order_date AS metric_date", *(f"{LINE_MEASURES[m]} AS {m}" for m in sold)
-    )
-    empty_days = (
-        warehouse.snapshots.where(calendar.holds("snapshot_date"))
-        .where("on_hand_qty = 0")
-        .selectExpr("product_id", "snapshot_date AS metric_date", "true AS is_empty")
+    shortfall = "greatest(expected_units - net_units, 0)"
+    lost_share = F.try_divide(
+        _per_product("sum(expected_units - net_units)"), _per_product(f"sum({shortfall})")
     )
-
-    orders_before = _running_orders(warehouse)
-
-    def orders_from(first: Column, last: Column) -> Column:
-        return F.get(orders_before, last + 1) - F.get(orders_before, first)
-
-    def per_product(aggregate: str) -> Column:
-        return F.expr(aggregate).over(Window.partitionBy("product_id"))
-
-    day = F.col("day")
-    launch = per_product("min(if(net_units > 0, day, NULL))")
-    context = {
-        "orders": orders_from(day, day),
-        "since": F.greatest(per_product("min(if(is_empty, day, NULL))") - context_days, launch, F.lit(0)),
-        "until": F.least(per_product("max(if(is_empty, day, NULL))") + context_days, F.lit(calendar.days - 1)),
-        "unit_margin": F.try_divide(per_product("sum(gross_margin_minor)"), per_product("sum(net_units)")),
-    }
-    normal_units = per_product("sum(if(NOT is_empty AND day BETWEEN since AND until, net_units, 0))")
-    normal_orders = orders_from(F.col("since"), F.col("until")) - per_product(
-        "sum(if(is_empty AND day >= since, orders, 0))"
+    unit_margin = F.try_divide(
+        _per_product("sum(gross_margin_minor)"), _per_product("sum(net_units)")
     )
-    expected = F.when((normal_orders > 0) & (day >= F.col("since")), F.col("orders") * normal_units / normal_orders)
-    shortfall = "greatest(expected_units - net_units, 0)"
-    lost_share = F.try_divide(per_product("sum(expected_units - net_units)"), per_product(f"sum({shortfall})"))
+    days = _sold_or_empty_days(warehouse).withColumn("unit_margin", unit_margin)
     return (
-        union_all([sales, empty_days])
-        .groupBy("product_id", "metric_date")
-        .agg(F.expr("count(is_empty) > 0 AS is_empty"), *sums(*sold))
-        .fillna(0, list(sold))
-        .transform(spread, "product_id")
-        .withColumn("day", calendar.to_day("metric_date"))
-        .withColumns(context)
-        .withColumn("expected_units", expected)
+        _with_expected_units(warehouse, days, context_days)
         .where("is_empty")
         .withColumn("lost_units", F.expr(shortfall) * F.greatest(lost_share, F.lit(0.0)))
         .selectExpr(
@@ -83,9 +51,60 @@ def stockout_lost_demand(warehouse: Warehouse, context_days: int = 56) -> DataFr
     )
 
 
+def _sold_or_empty_days(warehouse: Warehouse) -> DataFrame:
+    """For products that ever ran out, the days with a line or without stock."""
+    calendar = warehouse.calendar
+    empty_days = materialize(
+        warehouse.snapshots.where(calendar.holds("snapshot_date"))
+        .where("on_hand_qty = 0")
+        .selectExpr("product_id", "snapshot_date AS metric_date", "true AS is_empty")
+    )
+    sold = ["net_units", "gross_margin_minor"]
+    sales = dated_lines(warehouse.for_products(empty_days)).selectExpr(
+        "product_id",
+        "order_date AS metric_date",
+        *(f"{LINE_MEASURES[name]} AS {name}" for name in sold),
+    )
+    return (
+        union_all([sales, empty_days])
+        .groupBy("product_id", "metric_date")
+        .agg(F.expr("count(is_empty) > 0 AS is_empty"), *sums(*sold))
+        .fillna(0, sold)
+        .transform(spread, "product_id")
+        .withColumn("day", calendar.to_day("metric_date"))
+    )
+
+
+def _with_expected_units(warehouse: Warehouse, days: DataFrame, context_days: int) -> DataFrame:
+    orders_before = _running_orders(warehouse)
+
+    def orders_from(first: str, last: str) -> Column:
+        return F.get(orders_before, F.col(last) + 1) - F.get(orders_before, first)
+
+    launch = _per_product("min(if(net_units > 0, day, NULL))")
+    first_empty = _per_product("min(if(is_empty, day, NULL))")
+    last_empty = _per_product("max(if(is_empty, day, NULL))")
+    context = {
+        "orders": orders_from("day", "day"),
+        "since": F.greatest(first_empty - context_days, launch, F.lit(0)),
+        "until": F.least(last_empty + context_days, F.lit(warehouse.calendar.days - 1)),
+    }
+    normal_units = _per_product("sum(if(is_empty OR day < since OR day > until, 0, net_units))")
+    orders_while_empty = _per_product("sum(if(is_empty AND day >= since, orders, 0))")
+    normal_orders = orders_from("since", "until") - orders_while_empty
+    expected = F.try_divide(F.col("orders").cast("double") * normal_units, normal_orders)
+    return days.withColumns(context).withColumn(
+        "expected_units", F.when(F.expr("day >= since"), expected)
+    )
+
+
 def _running_orders(warehouse: Warehouse) -> Column:
     """An array, as long as the calendar, whose element ``d`` counts the orders before day ``d``."""
     calendar = warehouse.calendar
     per_day = dict(warehouse.orders.groupBy(calendar.to_day("order_date")).count().collect())
     running = accumulate((per_day.get(day, 0) for day in range(calendar.days)), initial=0)
     return F.lit(np.fromiter(running, dtype=np.int64))
+
+
+def _per_product(aggregate: str) -> Column:
+    return F.expr(aggregate).over(Window.partitionBy("product_id"))

@@ -51,6 +51,18 @@ def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(position, "*")
 
 
+def first_per_group(
+    rows: DataFrame, count: int, group: Sequence[str], *order: Column | str
+) -> DataFrame:
+    """Each group's first ``count`` rows with their ``position``.
+
+    Spark applies the limit within every task before the shuffle, so a group may be of any size.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    first = rows.withColumn("position", position).where(f"position <= {count}")
+    return first.withColumn("position", F.expr("bigint(position)"))
+
+
 def tile_ends(rows: DataFrame, group: Sequence[str], order: Sequence[str], tiles: int) -> DataFrame:
     """The row that ends each of a group's first ``tiles - 1`` tiles.
 

@@ -20,7 +20,7 @@ class ConstraintError(ValueError):
 
     def __init__(self, violations: dict[tuple[str, str], int]):
         self.violations = violations
-        broken = (f"{table} {rule} ({count})" for (table, rule), count in sorted(violations.items()))
+        broken = sorted(f"{table} {rule} ({count})" for (table, rule), count in violations.items())
         super().__init__(f"broken constraints: {'; '.join(broken)}")
 
 
@@ -28,7 +28,8 @@ def check_not_null(feeds: Feeds) -> DataFrame:
     """For every required column, the feed's records and how many of them lack a value."""
 
     def count_missing(table: Table) -> DataFrame:
-        flags = feeds[table].selectExpr("record_id", *(f"{c} IS NULL AS {c}" for c in table.required))
+        missing = (f"{column} IS NULL AS {column}" for column in table.required)
+        flags = feeds[table].selectExpr("record_id", *missing)
         return _count_flags(table, flags.distinct(), table.required)
 
     return union_all(map(count_missing, feeds))
@@ -116,7 +117,8 @@ def constraint_violations(warehouse: Warehouse) -> DataFrame:
         rows = warehouse[table]
         row_rules = {f"not_null:{column}": any_null([column]) for column in table.required}
         row_rules |= {f"check:{column}": fails_check(table, column) for column in table.checks}
-        counts.append(_tally(table, rows, {r: F.count_if(broken) for r, broken in row_rules.items()}))
+        offences = {rule: F.count_if(is_broken) for rule, is_broken in row_rules.items()}
+        counts.append(_tally(table, rows, offences))
 
         repeated = rows.dropna(subset=table.key).groupBy(*table.key).count().where("count > 1")
         counts.append(_tally(table, repeated, {"primary_key": F.expr("sum(count - 1)")}))
@@ -137,7 +139,8 @@ def require_constraints(warehouse: Warehouse) -> None:
 
 def _records_per(feed: DataFrame, columns: list[str]) -> DataFrame:
     """The number of distinct records for each null-free value of some columns."""
-    return feed.dropna(subset=columns).groupBy(*columns).agg(F.expr("count(DISTINCT record_id) AS records"))
+    records = F.expr("count(DISTINCT record_id) AS records")
+    return feed.dropna(subset=columns).groupBy(*columns).agg(records)
 
 
 def _count_flags(table: Table, flags: DataFrame, columns: list[str]) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions import series, stock
-from shelfspark.functions.calendar import each_of
-from shelfspark.functions.series import MEAN_DAYS, VOLATILITY_DAYS, sample_stddev, square
+from shelfspark.functions.series import MEAN_DAYS, VOLATILITY_DAYS, WEEK_DAYS, sample_stddev, square
 from shelfspark.functions.stock import DEFAULT_SERVICE_LEVEL, DEFAULT_Z, SERVICE_LEVEL_Z
 from shelfspark.operators.demand import daily_units, running_demand
 from shelfspark.operators.inventory import STOCK_COLUMNS, latest_inventory, supplied_products
 from shelfspark.operators.suppliers import LEAD_DAYS, delivery_rates, delivery_totals
+from shelfspark.sources.scratch import materialize
 from shelfspark.sources.warehouse import Warehouse
 
 POLICY_INPUTS = (
@@ -45,11 +45,8 @@ def replenishment_recommendation(
     ``service_level`` is one of the targets in ``SERVICE_LEVEL_Z``, in percent.
     """
     z = SERVICE_LEVEL_Z[service_level]
-    return (
-        demand_asof_snapshot(warehouse)
-        .withColumns({"target_service_level": F.lit(service_level / 100), "service_level_z": F.lit(z)})
-        .transform(_recommend, _contracted_safety(z))
-    )
+    target = {"target_service_level": F.lit(service_level / 100), "service_level_z": F.lit(z)}
+    return _recommend(demand_asof_snapshot(warehouse).withColumns(target), _contracted_safety(z))
 
 
 def replenishment_history(warehouse: Warehouse) -> DataFrame:
@@ -208,17 +205,17 @@ def _policy_inputs(warehouse: Warehouse, products: DataFrame | None = None) -> D
     """
     calendar = warehouse.calendar
     day = F.col("day")
-    latest = (
+    latest = materialize(
         latest_inventory(warehouse.snapshots)
         .withColumn("day", _policy_day(warehouse))
         .where(day >= MEAN_DAYS)
     )
-    demand = daily_units(warehouse).withColumnRenamed("product_id", "sold_id")
+    demand = _demand_before(warehouse, latest).withColumnRenamed("product_id", "sold_id")
     age = day - calendar.to_day("order_date")
     units = F.coalesce("net_units", F.lit(0))
     in_window = (F.col("sold_id") == F.col("product_id")) & age.between(1, VOLATILITY_DAYS)
     return (
-        latest.join(demand.hint("merge"), in_window, "left")
+        latest.join(demand, in_window, "left")
         .groupBy(*latest.columns)
         .agg(
             F.sum(F.when(age <= MEAN_DAYS, units).otherwise(0)).alias("week_units"),
@@ -237,6 +234,23 @@ def _policy_inputs(warehouse: Warehouse, products: DataFrame | None = None) -> D
     )
 
 
+def _demand_before(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+    """Daily demand that covers the 28 days before each product's ``day``.
+
+    The last five weeks do for every product counted in the last one, which is nearly all. Older
+    lines are needed only for the rest.
+    """
+    calendar = warehouse.calendar
+    recent = calendar.tail(VOLATILITY_DAYS + WEEK_DAYS)
+    stale = latest.where(F.col("day") < calendar.days - WEEK_DAYS)
+    demand = daily_units(warehouse, recent)
+    (oldest,) = stale.agg(F.min("day")).first()
+    if oldest is None:
+        return demand
+    earlier = calendar.clip(calendar.date_of(oldest - VOLATILITY_DAYS), recent.date_of(-1))
+    return demand.union(daily_units(warehouse.for_products(stale), earlier))
+
+
 def _contracted_safety(z: Column | float) -> Column:
     return stock.safety_units(F.col("demand_stddev_28d"), F.col("lead_time_days"), z)
 

@@ -118,8 +118,8 @@ def replenishment_queue(
     )
     priority = [urgency("recommended_action"), F.desc("recommended_reorder_qty")]
     queue = materialize(first_rows(shown, length, *priority, "product_name", "product_id"))
-    evidenced = queue.where(F.col("snapshot_date") >= warehouse.calendar.last).select("product_id")
-    evidence = sku_forecast_evidence(warehouse.for_products([row[0] for row in evidenced.collect()]))
+    up_to_date = queue.where(F.col("snapshot_date") >= warehouse.calendar.last)
+    evidence = sku_forecast_evidence(warehouse.for_products(up_to_date))
     joined = queue.join(evidence, "product_id", "left").drop("snapshot_date", "evidence_end")
     return joined.select("position", *(name for name in joined.columns if name != "position"))
 

@@ -1,31 +1,56 @@
-"""The two ways in which order lines meet their orders.
+"""Where order lines meet their orders, which is the largest step of most queries.
 
-Both facts grow without bound, so they are merge-joined rather than broadcast, unless the caller
-has cut the orders down to a few days.
+Both facts grow without bound, so they are merge-joined rather than broadcast. Only where the
+orders are cut down to a short period is Spark left to choose by their size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import Calendar
+from shelfspark.functions.joins import salted_join, within_range
 from shelfspark.functions.money import line_totals
+from shelfspark.sources.schema import STORED_MONTH
 from shelfspark.sources.warehouse import Warehouse
 
 
+def dated_lines(
+    warehouse: Warehouse, days: Calendar | None = None, product: Sequence[str] = ()
+) -> DataFrame:
+    """The lines of some days, by default all, with their order's and some ``product`` columns.
+
+    A stored warehouse has made the join with orders already, and only the months in question are
+    read. Otherwise that join comes last, so that distinct orders are counted without a new shuffle.
+    """
+    lines = warehouse.filed_lines
+    if lines is None:
+        return with_order(warehouse, with_product(warehouse, warehouse.lines, *product), days)
+    if days is not None:
+        lines = lines.where(F.col(STORED_MONTH).isin(days.months()) & days.holds("order_date"))
+    return with_product(warehouse, lines, *product)
+
+
 def with_order(warehouse: Warehouse, lines: DataFrame, days: Calendar | None = None) -> DataFrame:
-    """Add the order's columns to lines or totals of lines, keeping only ``days`` if given."""
-    if days is None or days == warehouse.calendar:
-        return lines.join(warehouse.orders.hint("merge"), "order_id")
-    orders = warehouse.orders.where(days.holds("order_date"))
-    if 2 * days.days > warehouse.calendar.days:
+    """Join lines to their orders, or to those of some days. Bulk orders are salted."""
+    orders = warehouse.orders
+    if days is not None:
+        orders = orders.where(days.holds("order_date"))
+    if days is not None and 2 * days.days < warehouse.calendar.days:
+        lines = within_range(lines, orders, "order_id")
+    else:
         orders = orders.hint("merge")
-    return lines.join(orders, "order_id")
+    return salted_join(lines, orders, "order_id", warehouse.bulk_orders, "line_no")
 
 
-def dated_lines(warehouse: Warehouse, days: Calendar | None = None) -> DataFrame:
-    """Every line with its order's date, customer and promotion."""
-    return with_order(warehouse, warehouse.lines, days)
+def with_product(warehouse: Warehouse, rows: DataFrame, *columns: str) -> DataFrame:
+    """Add some of the catalogue's columns to rows with a ``product_id``."""
+    if not columns:
+        return rows
+    return rows.join(warehouse.products.select("product_id", *columns), "product_id")
 
 
 def order_totals(warehouse: Warehouse, keep_empty: bool = False) -> DataFrame:
@@ -33,5 +58,5 @@ def order_totals(warehouse: Warehouse, keep_empty: bool = False) -> DataFrame:
 
     Lines are totalled before the join, so the largest order is one row like any other.
     """
-    totals = warehouse.lines.groupBy("order_id").agg(*line_totals())
-    return warehouse.orders.join(totals.hint("merge"), "order_id", "left" if keep_empty else "inner")
+    totals = warehouse.lines.groupBy("order_id").agg(*line_totals()).hint("merge")
+    return warehouse.orders.join(totals, "order_id", "left" if keep_empty else "inner")

@@ -43,37 +43,30 @@ def with_scores(customers: DataFrame, population: str | None = None) -> DataFram
     scored by comparing against those. ``population`` names a column of calendar periods that are
     scored separately.
     """
-    customers = materialize(customers)
     period = F.col(population) if population else F.lit(0)
+    customers = materialize(customers.withColumn("period", period))
     measured = customers.select(
-        period.alias("period"),
-        "customer_id",
-        F.posexplode(F.array(*RFM_MEASURES)).alias("measure", "value"),
+        "period", "customer_id", F.posexplode(F.array(*RFM_MEASURES)).alias("measure", "value")
     )
-    # Twelve ends per period, sorted so that each measure's four lie side by side.
-    ends = (
+    ends_by_measure = (
+        f"collect_list(struct(value, customer_id)) FILTER (WHERE measure = {index}) AS {name}_ends"
+        for index, name in enumerate(RFM_MEASURES)
+    )
+    one_per_period = (
         tile_ends(measured, ["period", "measure"], ["value", "customer_id"], QUINTILES)
         .groupBy("period")
-        .agg(F.expr("sort_array(collect_list(struct(measure, value, customer_id))) AS ends"))
-        .agg(F.expr("map_from_entries(collect_list(struct(period, ends)))"))
+        .agg(*map(F.expr, ends_by_measure))
     )
 
     def quintile(measure: str) -> Column:
-        index = RFM_MEASURES.index(measure)
-        own = f"struct({index} AS measure, {measure} AS value, customer_id)"
-        places = range(index * (QUINTILES - 1), (index + 1) * (QUINTILES - 1))
-        return F.expr("1L + " + " + ".join(f"int(ends[{place}] < {own})" for place in places))
-
-    return (
-        customers.withColumn("ends", F.try_element_at(ends.scalar(), period))
-        .withColumns(
-            {
-                "recency_score": QUINTILES + 1 - quintile("recency_days"),
-                "frequency_score": quintile("orders"),
-                "monetary_score": quintile("net_sales_minor"),
-            }
-        )
-        .drop("ends")
+        own = f"struct({measure} AS value, customer_id)"
+        return F.expr(f"1L + size(filter({measure}_ends, last -> last < {own}))")
+
+    return customers.join(F.broadcast(one_per_period), "period").select(
+        *customers.drop("period").columns,
+        (QUINTILES + 1 - quintile("recency_days")).alias("recency_score"),
+        quintile("orders").alias("frequency_score"),
+        quintile("net_sales_minor").alias("monetary_score"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import month_of, week_of
-from shelfspark.functions.frames import spread, sums, union_all
+from shelfspark.functions.frames import reaches_share, spread, sums, union_all
 from shelfspark.operators.sales import dated_lines
 from shelfspark.operators.segments import RFM_MEASURES, customer_value
 from shelfspark.operators.suppliers import LEAD_DAYS
@@ -28,8 +28,7 @@ _BLOCK_DAYS = 8
 def buyer_sketches(warehouse: Warehouse) -> DataFrame:
     """Per category and month, the number of lines and a mergeable sketch of their buyers."""
     return (
-        dated_lines(warehouse)
-        .join(warehouse.products.select("product_id", "category"), "product_id")
+        dated_lines(warehouse, product=["category"])
         .groupBy("category", month_of("order_date").alias("order_month"))
         .agg(F.count("*").alias("order_lines"), _customer_sketch())
     )
@@ -47,7 +46,9 @@ def buyer_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(warehouse: Warehouse, windows: Sequence[int] = (7, 28, 90)) -> DataFrame:
+def approx_active_customers(
+    warehouse: Warehouse, windows: Sequence[int] = (7, 28, 90)
+) -> DataFrame:
     """Orders and estimated distinct customers in trailing windows that end on every day.
 
     Orders are read once into a sketch per day, and all later work is sized by the calendar. A
@@ -65,7 +66,7 @@ def approx_active_customers(warehouse: Warehouse, windows: Sequence[int] = (7, 2
         .agg(*sums("orders"), F.hll_union_agg("sketch", True).alias("sketch"))
         .withColumn("sketch", F.expr("if(orders > 0, sketch, NULL)"))
     )
-    covers_block = F.expr(f"last_day >= block + {_BLOCK_DAYS - 1} AND last_day - window_days < block")
+    covers_block = F.expr(f"last_day - block BETWEEN {_BLOCK_DAYS - 1} AND window_days - 1")
     return (
         pieces.withColumn("window_days", F.explode(F.lit(list(windows))))
         .withColumn("start", F.coalesce("day", "block"))
@@ -134,7 +135,7 @@ def approx_best_sellers(warehouse: Warehouse, min_share: Fraction = Fraction(1,
     )
     one_per_week = weekly.groupBy("week_start").agg(F.sum("estimated_units").alias("week_units"))
     return weekly.join(F.broadcast(one_per_week), "week_start").where(
-        F.col("estimated_units") * min_share.denominator >= F.col("week_units") * min_share.numerator
+        reaches_share(F.col("estimated_units"), F.col("week_units"), min_share)
     )
 
 

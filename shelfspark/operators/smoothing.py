@@ -27,7 +27,8 @@ def exponential_smoothing_forecast(
     days = warehouse.calendar.days
     training_days = days - HOLDOUT_DAYS
     fits = F.transform(F.lit(sorted(weights)), lambda alpha: _fit(alpha, training_days))
-    best = F.expr(f"filter(fits, fit -> fit.error <= array_min(fits.error) * (1 + {_TOLERANCE}))[0]")
+    least_error = f"array_min(fits.error) * (1 + {_TOLERANCE})"
+    best = F.expr(f"filter(fits, fit -> fit.error <= {least_error})[0]")
     holdout = F.expr(
         f"transform(sequence({training_days}, {days - 1}), day -> coalesce(recent[day], 0))"
     )

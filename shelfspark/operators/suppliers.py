@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import each_month, month_of
-from shelfspark.functions.frames import sums
 from shelfspark.sources.warehouse import Warehouse
 
 LEAD_DAYS = "datediff(received_date, ordered_date)"

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import union_all
 from shelfspark.functions.rules import is_valid
+from shelfspark.operators.ordering import first_per_group
 from shelfspark.sources.schema import VERSION, Table
 
 
+def distinct_records(feed: DataFrame) -> DataFrame:
+    """Each record once, however often it was delivered."""
+    return feed.dropDuplicates(["record_id"])
+
+
 def newest(versions: DataFrame, key: Sequence[str], order: Sequence[str] = VERSION) -> DataFrame:
-    """The last row of each key. Spark keeps one per key and task before it shuffles."""
-    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
-    return versions.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")
+    """The last row of each key."""
+    return first_per_group(versions, 1, key, *map(F.desc_nulls_last, order)).drop("position")
 
 
 def newest_valid(feed: DataFrame, table: Table) -> DataFrame:
@@ -23,19 +28,9 @@ def newest_valid(feed: DataFrame, table: Table) -> DataFrame:
     return newest(feed.where(is_valid(table)), table.key)
 
 
-def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a much smaller one.
-
-    Incoming keys are mostly recent ids or dates, so their range is pushed into the scan, where
-    Parquet statistics skip the older files.
-    """
-    leading = key[0]
-    low, high = (incoming.agg(bound(leading)).scalar() for bound in (F.min, F.max))
-    wanted = incoming.select(*key).distinct().hint("rebalance")
-    return stored.where(F.col(leading).between(low, high)).join(wanted, list(key), "semi")
-
-
-def revisions(known: DataFrame, arrived: DataFrame, table: Table, oldest: bool = False) -> DataFrame:
+def revisions(
+    known: DataFrame, arrived: DataFrame, table: Table, oldest: bool = False
+) -> DataFrame:
     """Each key's ruling version before (``sign`` -1) and after (``sign`` +1) records arrived.
 
     Adding up signed rows keeps any additive total current: what a correction replaces is taken

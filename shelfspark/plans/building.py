@@ -1,29 +1,35 @@
 """Creating a stored warehouse: dimensions whole, facts by calendar month.
 
-Lines are filed under their order's month, so one month of sales can be read, joined or replaced
-without touching any other.
+Lines are filed under their order's month and carry a copy of its columns. One month of sales can
+so be read or replaced without touching any other, and queries are spared their largest join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.calendar import month_label
+from shelfspark.functions.calendar import Calendar, month_label
 from shelfspark.functions.frames import union_all
 from shelfspark.operators.marts import MARTS, RELATIONS, register_views
 from shelfspark.operators.quality import require_constraints
-from shelfspark.operators.sales import with_order
+from shelfspark.operators.sales import dated_lines, with_order
 from shelfspark.session import map_together, run_together
-from shelfspark.sources.schema import ENVELOPE, FACTS, LINES, TABLES, VERSION, Table
+from shelfspark.sources.schema import (
+    ENVELOPE,
+    FACTS,
+    LINES,
+    ORDERS,
+    STORED_MONTH,
+    TABLES,
+    VERSION,
+    Table,
+)
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
-STORED_MONTH = "stored_month"
-
 
 def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Warehouse:
     """Store the six input tables and register them and the nine marts for SQL.
@@ -39,7 +45,9 @@ def store_warehouse(source: Warehouse, warehouse_dir: str) -> Warehouse:
     """Publish all six tables if they keep every constraint, and reopen them."""
     spark = source.spark
     with Store(spark, warehouse_dir).transaction() as store:
-        run_together(spark, lambda: require_constraints(source), lambda: _write(store, source, TABLES))
+        run_together(
+            spark, lambda: require_constraints(source), lambda: _write(store, source, TABLES)
+        )
     return Warehouse.open(spark, warehouse_dir)
 
 
@@ -53,9 +61,9 @@ def replace_months(source: Warehouse, warehouse_dir: str, months: Mapping[Table,
     """Write one month, given as YYYY-MM, of some facts again from the source."""
 
     def replace(table: Table) -> None:
-        first = date.fromisoformat(f"{months[table]}-01")
-        in_month = F.col(table.date_column).between(first, F.last_day(F.lit(first)))
-        rows = _file(table, _dated(source, table, source[table]).where(in_month))
+        days = Calendar.month(months[table])
+        rows = dated_lines(source, days) if table is LINES else source[table]
+        rows = _file(table, rows.where(days.holds(table.date_column)))
         store.replace_partitions(table.name, rows, [months[table]])
 
     with Store(source.spark, warehouse_dir).transaction() as store:
@@ -97,16 +105,14 @@ def month_sizes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def stored_form(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Rows or records as they are stored: with their version, if any, and their month."""
-    return _file(table, _dated(warehouse, table, rows))
+    if table is LINES:
+        rows = with_order(warehouse, rows.drop(*ORDERS.attributes))
+    return _file(table, rows)
 
 
 def stored_month(table: Table) -> Column:
     """The partition that a dated row belongs in."""
-    return (month_label(table.date_column) if table.date_column else F.lit("all")).alias(STORED_MONTH)
-
-
-def _dated(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    return with_order(warehouse, rows) if table is LINES else rows
+    return month_label(table.date_column) if table.date_column else F.lit("all")
 
 
 def _file(table: Table, rows: DataFrame) -> DataFrame:
@@ -114,7 +120,8 @@ def _file(table: Table, rows: DataFrame) -> DataFrame:
         name if name in rows.columns else F.expr(f"CAST(NULL AS {ENVELOPE[name]}) AS {name}")
         for name in VERSION
     )
-    return rows.select(*table.columns, *version, stored_month(table))
+    copied = ORDERS.attributes if table is LINES else []
+    return rows.select(*table.columns, *copied, *version, stored_month(table).alias(STORED_MONTH))
 
 
 def _write(store: Store, source: Warehouse, tables: Iterable[Table]) -> None:

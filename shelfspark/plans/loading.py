@@ -6,26 +6,29 @@ effect, so the answer to any failure is to start it again.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import union_all
+from shelfspark.functions.joins import matching
 from shelfspark.operators import intake
 from shelfspark.operators.history import delivery_promises, product_version_history
-from shelfspark.operators.versions import matching
-from shelfspark.plans.building import STORED_MONTH, stored_form
-from shelfspark.session import map_together, run_together
+from shelfspark.operators.versions import distinct_records
+from shelfspark.plans.building import stored_form, stored_month
+from shelfspark.session import background, map_together
 from shelfspark.sources.feeds import Feeds, read_feeds
 from shelfspark.sources.schema import (
     LINES,
     ORDERS,
     PRODUCTS,
     PURCHASE_ORDERS,
+    STORED_MONTH,
     TABLES,
+    VERSION,
     Table,
     with_ancestors,
 )
@@ -39,19 +42,11 @@ PROMISE_VERSIONS = "purchase_order_versions"
 PROMISES = "purchase_order_promises"
 
 
-@dataclass(frozen=True)
-class Load:
-    """What a merge did: per table, every record screened and the winner of each key."""
+class Load(NamedTuple):
+    """What a merge made of one feed: every record screened, and the winner of each key."""
 
-    screened: dict[Table, DataFrame]
-    winners: dict[Table, DataFrame]
-
-    def outcomes(self) -> DataFrame:
-        """One row per record, with what became of it."""
-        return union_all(
-            intake.record_outcomes(table, records, self.winners[table])
-            for table, records in self.screened.items()
-        )
+    screened: DataFrame
+    winners: DataFrame
 
 
 def quarantine_name(table: Table) -> str:
@@ -64,36 +59,44 @@ def load_feeds(
 ) -> DataFrame:
     """Validate feeds, quarantine bad records, upsert the rest, and account for every record."""
     with Store(spark, warehouse_dir).transaction() as store:
-        load = merge_feeds(store, read_feeds(spark, feed_dir, with_ancestors(*tables)))
-    return load.outcomes()
+        loads = merge_feeds(store, read_feeds(spark, feed_dir, with_ancestors(*tables)))
+    return union_all(intake.record_outcomes(table, *load) for table, load in loads.items())
 
 
-def merge_feeds(store: Store, feeds: Feeds) -> Load:
+def merge_feeds(store: Store, feeds: Feeds) -> dict[Table, Load]:
     """Upsert the newest loadable record of each key, within the caller's transaction.
 
     Only months that gain or lose a row are written again. Orphans from earlier loads get another
     chance, so a feed loaded in portions gives the same tables as one loaded whole.
     """
-    spark = store.spark
-    screened = _screen_parents_first(store, feeds)
+    before = store.frozen()
+    screened: dict[Table, Future] = {}
+    winners: dict[Table, Future] = {}
+
+    def screen(table: Table) -> DataFrame:
+        parents = {parent: screened[parent].result() for parent in table.parents if parent in feeds}
+        feed = _with_held_orphans(before, table, feeds[table])
+        return materialize(intake.screen(Warehouse.stored(before), table, feed, parents))
 
     def pick_winners(table: Table) -> DataFrame:
-        return materialize(intake.winning_records(table, screened[table], store.read(table.name)))
+        stored = before.read(table.name).select(*table.columns, *VERSION, STORED_MONTH)
+        return materialize(intake.winning_records(table, screened[table].result(), stored))
 
-    winners, _ = run_together(
-        spark,
-        lambda: map_together(spark, pick_winners, feeds),
-        lambda: map_together(spark, lambda table: _quarantine(store, table, screened[table]), feeds),
-    )
-    changes = {
-        table: records.where(F.col("outcome") != intake.SUPERSEDED).where(
-            "record_id IS DISTINCT FROM replaces.record_id"
-        )
-        for table, records in winners.items()
-    }
-    affected = set(feeds) | ({LINES} if ORDERS in feeds and LINES.name in store else set())
-    _for_each_table(spark, partial(_upsert, store, changes), affected)
-    return Load(screened, winners)
+    def quarantine(table: Table) -> None:
+        _quarantine(store, table, screened[table].result())
+
+    def upsert(table: Table) -> None:
+        causes = {table, ORDERS} if table is LINES else {table}
+        _upsert(store, table, {cause: winners[cause].result() for cause in causes & set(feeds)})
+
+    with background(store.spark) as start:
+        for table in (table for table in TABLES if table in feeds):
+            screened[table] = start(screen, table)
+            winners[table] = start(pick_winners, table)
+            start(quarantine, table)
+        follow_orders = {LINES} if ORDERS in feeds and LINES.name in store else set()
+        _write_tables(store.spark, upsert, set(feeds) | follow_orders)
+    return {table: Load(screened[table].result(), winners[table].result()) for table in feeds}
 
 
 def load_purchase_orders(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> DataFrame:
@@ -104,8 +107,8 @@ def load_purchase_orders(spark: SparkSession, feed_dir: str, warehouse_dir: str)
     key = list(PURCHASE_ORDERS.key)
     with Store(spark, warehouse_dir).transaction() as store:
         before = store.read(PURCHASE_ORDERS.name)
-        load = merge_feeds(store, read_feeds(spark, feed_dir, with_ancestors(PURCHASE_ORDERS)))
-        records = intake.loadable(load.screened[PURCHASE_ORDERS])
+        loads = merge_feeds(store, read_feeds(spark, feed_dir, with_ancestors(PURCHASE_ORDERS)))
+        records = intake.loadable(loads[PURCHASE_ORDERS].screened)
         versions = [matching(before, records, key), records]
         if PROMISE_VERSIONS in store:
             versions.append(store.read(PROMISE_VERSIONS))
@@ -135,10 +138,10 @@ def append_batches(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> Da
         accepted = new.where("accepted")
 
         def append(table: Table) -> None:
-            records = feeds[table].join(accepted, "batch_id", "semi").distinct()
+            records = distinct_records(feeds[table].join(accepted, "batch_id", "semi"))
             store.append(table.name, stored_form(Warehouse.stored(store), table, records))
 
-        _for_each_table(spark, append, set(feeds))
+        _write_tables(spark, append, set(feeds))
     return store.read(BATCH_LEDGER).join(verdicts, offer, "semi")
 
 
@@ -153,21 +156,11 @@ def write_product_history(
         return store.write(PRODUCT_HISTORY, history)
 
 
-def _screen_parents_first(store: Store, feeds: Feeds) -> dict[Table, DataFrame]:
-    warehouse = Warehouse.stored(store)
-    screened: dict[Table, DataFrame] = {}
-
-    def screen(table: Table) -> DataFrame:
-        feed = feeds[table]
-        if quarantine_name(table) in store:
-            held = store.read(quarantine_name(table)).where(F.col("reason") == intake.ORPHAN)
-            feed = feed.unionByName(held.drop("reason"))
-        return materialize(intake.screen(warehouse, table, feed, screened))
-
-    while waiting := [table for table in feeds if table not in screened]:
-        ready = [table for table in waiting if not set(table.parents) & set(waiting)]
-        screened |= map_together(store.spark, screen, ready)
-    return screened
+def _with_held_orphans(store: Store, table: Table, feed: DataFrame) -> DataFrame:
+    if quarantine_name(table) not in store:
+        return feed
+    held = store.read(quarantine_name(table)).where(F.col("reason") == intake.ORPHAN)
+    return feed.unionByName(held.drop("reason"))
 
 
 def _quarantine(store: Store, table: Table, screened: DataFrame) -> None:
@@ -178,27 +171,30 @@ def _quarantine(store: Store, table: Table, screened: DataFrame) -> None:
     store.write(name, rejected)
 
 
-def _upsert(store: Store, changes: dict[Table, DataFrame], table: Table) -> None:
-    """Write the months that changes enter or leave; lines also follow an order that moves."""
-    warehouse = Warehouse.stored(store)
-    left = F.col(f"replaces.{STORED_MONTH}")
-    touched = []
-    for cause in {table, ORDERS} & set(changes) if table is LINES else [table]:
-        records = changes[cause]
-        if cause is not table:
-            records = records.where("trunc(order_date, 'month') != trunc(replaces.order_date, 'month')")
-        touched += [stored_form(warehouse, cause, records).select(STORED_MONTH), records.select(left)]
-    months = [month for (month,) in union_all(touched).dropna().distinct().collect()]
-
+def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None:
+    """Write the months that winning records enter or leave. Lines also follow their orders."""
+    is_news = f"outcome != '{intake.SUPERSEDED}' AND record_id IS DISTINCT FROM replaces.record_id"
+    changes = {cause: records.where(is_news) for cause, records in winners.items()}
+    touched = union_all(_months(store, cause, records) for cause, records in changes.items())
+    months = [month for (month,) in touched.dropna().distinct().collect()]
+    if not months:
+        return
     rows = store.read(table.name, months)
     if table in changes:
-        kept = rows.join(changes[table], list(table.key), "anti")
-        rows = union_all([kept, changes[table]])
+        rows = union_all([rows.join(changes[table], list(table.key), "anti"), changes[table]])
     rows = stored_form(Warehouse.stored(store, months), table, rows)
     store.replace_partitions(table.name, rows, months)
 
 
-def _for_each_table(spark: SparkSession, write, tables: set[Table]) -> None:
+def _months(store: Store, table: Table, changes: DataFrame) -> DataFrame:
+    """The months in which a table's changed rows were or will be filed."""
+    if table is LINES:
+        return matching(store.read(ORDERS.name), changes, ORDERS.key).select(STORED_MONTH)
+    months = F.array(stored_month(table), F.col(f"replaces.{STORED_MONTH}"))
+    return changes.select(F.explode(months).alias(STORED_MONTH))
+
+
+def _write_tables(spark: SparkSession, write: Callable[[Table], None], tables: set[Table]) -> None:
     """Write tables side by side, except that lines wait for the orders that date them."""
 
     def write_in_turn(chain: tuple[Table, ...]) -> None:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.calendar import Calendar, month_label
 from shelfspark.operators.commercial import describe_product_days, product_day_totals
 from shelfspark.operators.demand import demand_daily
-from shelfspark.plans.building import STORED_MONTH
-from shelfspark.sources.schema import LINES, ORDERS
+from shelfspark.sources.schema import LINES, STORED_MONTH
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
@@ -24,12 +23,11 @@ _RESTATED_TOTALS = ["net_units", "net_sales_minor", "gross_margin_minor", "order
 def refresh_product_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Bring a stored warehouse's daily product mart up to date and list the rows that changed.
 
-    The mart notes the order and line files that each month was totalled from. Only months whose
-    files have changed since are read again: all of them at first, and none on a repeated run.
+    The mart notes the files of lines that each month was totalled from. Only months whose files
+    have changed since are read again: all of them at first, and none on a repeated run.
     """
     with Store(spark, warehouse_dir).transaction() as store:
-        orders, lines = store.partitions(ORDERS.name), store.partitions(LINES.name)
-        inputs = {month: orders.get(month, []) + folders for month, folders in lines.items()}
+        inputs = store.partitions(LINES.name)
         used = store.notes.get(PRODUCT_DAYS, {})
         stale = [month for month in inputs | used if inputs.get(month) != used.get(month)]
 

@@ -246,8 +246,8 @@ observed AS (
            stddev_samp(received_date - ordered_date) AS stddev_days
     FROM fact_purchase_order GROUP BY ALL HAVING count(received_date) >= 2
 )
-SELECT product_id, a AS lead_mean_days, v AS lead_stddev_days, ceil(safety)::INT AS safety_stock_qty,
-       ceil(mean_7d * a + safety)::INT AS reorder_point_qty,
+SELECT product_id, a AS lead_mean_days, v AS lead_stddev_days,
+       ceil(safety)::INT AS safety_stock_qty, ceil(mean_7d * a + safety)::INT AS reorder_point_qty,
        greatest(ceil(mean_7d * a + safety) - covered, 0)::INT AS reorder_qty
 FROM (
     SELECT *, ifnull(mean_days, lead_time_days) AS a, ifnull(stddev_days, 0) AS v,

@@ -91,7 +91,8 @@ supplier_record AS (
     FROM feed_supplier
 ),
 known_supplier AS (
-    SELECT supplier_id FROM dim_supplier UNION SELECT supplier_id FROM supplier_record WHERE loadable
+    SELECT supplier_id FROM dim_supplier
+    UNION SELECT supplier_id FROM supplier_record WHERE loadable
 ),
 product_record AS (
     SELECT DISTINCT *,

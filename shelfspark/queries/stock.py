@@ -71,7 +71,8 @@ held AS (
 ),
 sold AS (
     SELECT product_id, sum(kept) AS kept, sum(margin) AS margin FROM sale
-    WHERE (product_id, order_date) IN (SELECT product_id, snapshot_date FROM fact_inventory_snapshot)
+    WHERE (product_id, order_date)
+        IN (SELECT product_id, snapshot_date FROM fact_inventory_snapshot)
     GROUP BY ALL
 )
 SELECT product_id, category, snapshot_days, unit_days / snapshot_days AS mean_on_hand_qty,

@@ -262,7 +262,8 @@ FROM sale GROUP BY ALL"""
 PRODUCT_DAILY_REFRESH_SQL = f"""
 WITH {_MERGED}
 SELECT metric_date, product_id,
-       if(old.totals IS NULL, 'added', if(new.totals IS NULL, 'removed', 'restated')) AS change_kind,
+       if(old.totals IS NULL, 'added', if(new.totals IS NULL, 'removed', 'restated'))
+           AS change_kind,
        ifnull(new.totals[1], 0) AS net_units, ifnull(new.totals[2], 0) AS net_sales_minor,
        ifnull(new.totals[3], 0) AS gross_margin_minor, ifnull(new.totals[4], 0) AS orders,
        net_sales_minor - ifnull(old.totals[2], 0) AS net_sales_change_minor

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+import operator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_ACTIONS = 24
+
 # The library gives the same results without these. They only make it faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,20 +32,34 @@ def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Submit independent Spark actions at once and return their results in order.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(action, *arguments)``, which runs a Spark action in a thread of its own.
 
-    All of them have ended before a failure is raised, so none is still writing during clean-up.
+    An action may wait for those started before it. The block ends when all have, and only then
+    raises the first failure, so nothing is still writing during clean-up.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
+    started: list[Future] = []
+
+    def start(action: Callable, *arguments) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
+        yield start
+    for future in started:
+        future.result()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once and return their results in order."""
+    return list(map_together(spark, operator.call, actions).values())
 
 
 def map_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """``run_together`` for one action per item, such as one write per table."""
-    items = list(items)
-    results = run_together(spark, *(partial(action, item) for item in items))
-    return dict(zip(items, results, strict=True))
+    """Run one action per item at once, such as one write per table."""
+    with background(spark) as start:
+        running = {item: start(action, item) for item in items}
+    return {item: future.result() for item, future in running.items()}

@@ -21,12 +21,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def list(self, name: str) -> list[str]:
-        """Sorted names of the entries in a subfolder; none if it does not exist."""
-        path = self._path(name)
-        if not self._fs.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
+    def children(self, name: str) -> list[str]:
+        """Sorted names of the entries in a subfolder."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))

@@ -14,6 +14,9 @@ ENVELOPE = {"record_id": "bigint", "batch_id": "bigint", "recorded_at": "timesta
 # here, which sort before every record.
 VERSION = ("recorded_at", "record_id")
 
+# The partition column of a stored warehouse: YYYY-MM for facts, 'all' for dimensions.
+STORED_MONTH = "stored_month"
+
 
 def ddl(types: dict[str, str]) -> str:
     """A Spark schema string for columns and their types."""

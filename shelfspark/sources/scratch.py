@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from shelfspark.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PREFIX = "shelfspark-"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a one-machine session may leave it unset."""
@@ -20,14 +24,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfspark-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=_PREFIX))
     return context.getCheckpointDir()
 
 
 def scratch_location(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     root = Folder(spark, checkpoint_root(spark))
-    return root / root.reserve("shelfspark-", temporary=True)
+    return root / root.reserve(_PREFIX, temporary=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,7 +40,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting lineage, this gives later steps column pruning and the true size, which Spark
     checks before it broadcasts anything.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_location(spark)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _written(rows, scratch_location(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, as a stream that never ends needs it."""
+    root = Folder(rows.sparkSession, checkpoint_root(rows.sparkSession))
+    name = root.reserve(_PREFIX)
+    try:
+        yield _written(rows, root / name)
+    finally:
+        root.release(name)
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(f"{location}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{location}/rows")

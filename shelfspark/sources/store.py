@@ -14,6 +14,7 @@ Published files are never overwritten or removed. A location takes one writer at
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -26,12 +27,11 @@ from pyspark.sql.types import StructType
 from shelfspark.functions.frames import empty_frame
 from shelfspark.sources.files import Folder
 
-_VERSIONS = "_versions"
 _WRITE_ID = "write"
 
 
 def _version_file(version: int) -> str:
-    return f"{_VERSIONS}/{version:010d}.json"
+    return f"_versions/{version:010d}.json"
 
 
 @dataclass
@@ -140,7 +140,7 @@ class Store:
         )
         added = [folder]
         if entry.partition_by:
-            added = [f"{folder}/{child}" for child in self._root.list(folder) if "=" in child]
+            added = [f"{folder}/{child}" for child in self._root.children(folder) if "=" in child]
         entry.folders += added
         return self._read_folders(name, added)
 
@@ -154,7 +154,7 @@ class Store:
         self.append(name, rows)
         strays = set(map(entry.partition_of, entry.folders[len(kept) :])) - set(partitions)
         if strays:
-            raise ValueError(f"rows of {name} lie outside the replaced partitions: {sorted(strays)}")
+            raise ValueError(f"rows of {name} lie outside the replaced partitions, in {strays}")
 
     def compact(self, name: str, max_folders: int = 64) -> None:
         """Rewrite the partitions that appends have scattered over too many folders."""
@@ -164,9 +164,26 @@ class Store:
         if scattered:
             self.replace_partitions(name, self.read(name, scattered), scattered)
 
+    def superseded_folders(self, keep_from: int) -> list[str]:
+        """Folders that only versions before ``keep_from`` use, for a retention job to remove."""
+
+        def folders_in(versions: range) -> set[str]:
+            stores = (Store(self.spark, self._root.location, version) for version in versions)
+            entries = (entry for store in stores for entry in store._tables.values())
+            return {folder for entry in entries for folder in entry.folders}
+
+        superseded = folders_in(range(keep_from)) - folders_in(range(keep_from, keep_from + 1))
+        return sorted(self._root / folder for folder in superseded)
+
     def _newest_version(self) -> int:
-        files = (name for name in self._root.list(_VERSIONS) if name.endswith(".json"))
-        return max((int(name.removesuffix(".json")) for name in files), default=0)
+        # A stream publishes a version per micro-batch, too many to list, but without gaps.
+        def is_missing(version: int) -> bool:
+            return not self._root.exists(_version_file(version))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_missing)
 
     def _open(self, version: int) -> None:
         self.version = version

@@ -15,6 +15,11 @@ from shelfspark.sources import schema
 from shelfspark.sources.schema import Table
 from shelfspark.sources.store import Store
 
+_BULK_LINES = 1000
+
+# Any order beyond these holds under 0.1% of all lines.
+_MAX_BULK_ORDERS = 1000
+
 
 class Warehouse:
     """A retailer's two dimensions and four facts. A table is opened when it is first used."""
@@ -44,7 +49,7 @@ class Warehouse:
         store = store.frozen()
 
         def read(table: Table) -> DataFrame:
-            return store.read(table.name, months if table.date_column else None).select(table.columns)
+            return store.read(table.name, months if table in schema.FACTS else None)
 
         return cls(store.spark, read)
 
@@ -65,20 +70,22 @@ class Warehouse:
 
         return cls(spark, conform)
 
-    def for_products(self, product_ids: list[str]) -> Warehouse:
-        """The same warehouse and calendar, with only the rows of a few products."""
+    def for_products(self, products: DataFrame) -> Warehouse:
+        """The same warehouse and calendar, with only the rows of the listed ``product_id``s."""
 
         def narrow(table: Table) -> DataFrame:
+            rows = self._open_table(table)
             if "product_id" not in table.types:
-                return self[table]
-            return self[table].where(F.col("product_id").isin(product_ids))
+                return rows
+            return rows.join(products, "product_id", "semi")
 
         narrowed = Warehouse(self.spark, narrow)
-        narrowed.calendar = self.calendar
+        narrowed.calendar, narrowed.bulk_orders = self.calendar, self.bulk_orders
         return narrowed
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open_table(table)
+        rows = self._open_table(table)
+        return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)
 
     @property
     def suppliers(self) -> DataFrame:
@@ -104,6 +111,12 @@ class Warehouse:
     def purchase_orders(self) -> DataFrame:
         return self[schema.PURCHASE_ORDERS]
 
+    @property
+    def filed_lines(self) -> DataFrame | None:
+        """In a stored warehouse, the lines as filed: by month, with their order's columns."""
+        lines = self._open_table(schema.LINES)
+        return lines if schema.STORED_MONTH in lines.columns else None
+
     @cached_property
     def calendar(self) -> Calendar:
         """The days from the first order to the last, with or without lines.
@@ -111,3 +124,14 @@ class Warehouse:
         The two dates are fetched once so that date filters are literals and reach the scans.
         """
         return Calendar.of(self.orders, "order_date")
+
+    @cached_property
+    def bulk_orders(self) -> list[str]:
+        """The ids of the largest orders, if they have enough lines to unbalance a join.
+
+        An order can only have many lines by having high line numbers, so Parquet statistics
+        usually settle this without any rows being read.
+        """
+        overflow = self.lines.where(f"line_no > {_BULK_LINES}").groupBy("order_id").count()
+        largest = overflow.where(f"count > {_BULK_LINES}").orderBy(F.desc("count"), "order_id")
+        return [row.order_id for row in largest.take(_MAX_BULK_ORDERS)]

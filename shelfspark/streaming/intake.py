@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import union_all
+from shelfspark.functions.joins import join_aggregate, matching
 from shelfspark.functions.rules import broken_columns
-from shelfspark.operators.versions import matching
 from shelfspark.session import run_together
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import LINES, ORDERS
@@ -19,7 +19,8 @@ class OrderLineIngestStream(FeedStream):
     """Routes every line record, once, to the table 'accepted' or to 'quarantine'."""
 
     feeds = (LINES,)
-    destinations = accepted, quarantine = ("accepted", "quarantine")
+    accepted = "accepted"
+    quarantine = "quarantine"
 
     def create_tables(self, store: Store) -> None:
         store.create(self.accepted, LINES.feed_schema)
@@ -39,8 +40,11 @@ class OrderLineIngestStream(FeedStream):
         )
 
     def present(self, store: Store) -> DataFrame:
-        routed = (store.read(name).withColumn("destination", F.lit(name)) for name in self.destinations)
-        return union_all(routed).selectExpr(
+        routed = union_all(
+            store.read(name).withColumn("destination", F.lit(name))
+            for name in (self.accepted, self.quarantine)
+        )
+        return routed.selectExpr(
             "record_id", *LINES.key, "destination", "nvl(broken_columns, '') AS broken_columns"
         )
 
@@ -70,19 +74,19 @@ class UnmatchedLinesStream(FeedStream):
         waiting = listed.union(sales)
 
         hour = "unix_date(date(recorded_at)) * 24L + hour(recorded_at)"
-        # The hours before and after vouch for a line's hour from opposite ends, and may leave a gap.
+        # The hours before and after cover a line's hour from opposite ends, and may leave a gap.
         spans = (
             matching(store.read(self.order_times), waiting, ORDERS.key)
             .selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
             .groupBy("order_id", F.expr(f"{hour} + shift AS hour"))
             .agg(
-                F.expr("max(recorded_at + INTERVAL 1 HOUR) FILTER (WHERE shift >= 0) AS good_until"),
-                F.expr("min(recorded_at - INTERVAL 1 HOUR) FILTER (WHERE shift < 0) AS good_from"),
+                F.expr("max(if(shift >= 0, recorded_at, NULL)) + INTERVAL 1 HOUR AS good_until"),
+                F.expr("min(if(shift < 0, recorded_at, NULL)) - INTERVAL 1 HOUR AS good_from"),
             )
         )
         unmatched = (
             waiting.withColumn("hour", F.expr(hour))
-            .join(spans.hint("rebalance"), ["order_id", "hour"], "left")
+            .transform(join_aggregate, spans, ["order_id", "hour"], "left")
             .where("(recorded_at <= good_until OR recorded_at >= good_from) IS NOT TRUE")
         )
         store.write(self.table, unmatched.select(listed.columns).distinct())

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import each_of, month_label
 from shelfspark.functions.frames import sums, union_all
+from shelfspark.functions.joins import matching
 from shelfspark.functions.money import SALES_AND_MARGIN, line_totals
 from shelfspark.functions.rules import is_valid
 from shelfspark.functions.series import WEEK_DAYS
 from shelfspark.operators.sales import order_totals
-from shelfspark.operators.versions import matching, revisions
+from shelfspark.operators.versions import revisions
 from shelfspark.session import map_together
 from shelfspark.sources.feeds import Feeds
-from shelfspark.sources.schema import LINES, ORDERS, ddl
-from shelfspark.sources.scratch import materialize
+from shelfspark.sources.schema import LINES, ORDERS, Table, ddl
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming.base import FeedStream
@@ -44,7 +44,8 @@ class ProductDailyStream(FeedStream):
     def create_tables(self, store: Store) -> None:
         _create_logs(store)
         totals = ddl(dict.fromkeys((*self.measures, "orders"), "bigint"))
-        store.create(self.table, f"metric_date date, product_id string, {totals}, {MONTH} string", MONTH)
+        columns = f"metric_date date, product_id string, {totals}"
+        store.create(self.table, f"{columns}, {MONTH} string", MONTH)
 
     def apply(self, store: Store, arrived: Feeds) -> None:
         orders, lines = _revise_orders(store, arrived)
@@ -76,8 +77,10 @@ class CustomerValueStream(FeedStream):
 
     def create_tables(self, store: Store) -> None:
         _create_logs(store)
-        days = order_totals(self.warehouse(store)).selectExpr(
-            "customer_id", "order_date", "1L AS orders", *self.measures
+        days = (
+            order_totals(self.warehouse(store))
+            .groupBy("customer_id", "order_date")
+            .agg(F.count("*").alias("orders"), *sums(*self.measures))
         )
         store.write(self.table, self._customers(store, store.write(self.days, days)), BUCKET)
 
@@ -141,7 +144,9 @@ class TrailingDemandStream(FeedStream):
         deltas = (
             revisions(matching(log, records, key), records, LINES, oldest=True)
             .groupBy("product_id", F.col("recorded_at").cast("date").alias("day"))
-            .agg(F.sum("sign").alias("order_lines"), F.expr("sum(sign * quantity) AS units_ordered"))
+            .agg(
+                F.sum("sign").alias("order_lines"), F.expr("sum(sign * quantity) AS units_ordered")
+            )
             .withColumn(MONTH, month_label("day"))
         )
         add_totals(store, self.table, deltas, ["product_id", "day"], "order_lines")
@@ -171,9 +176,9 @@ def _revise_orders(
         lambda table: store.append(table.feed_name, arrived[table].where(is_valid(table))),
         (ORDERS, LINES),
     )
-    touched = materialize(union_all(rows.select("order_id") for rows in logged.values()).distinct())
+    touched = union_all(rows.select("order_id") for rows in logged.values())
 
-    def revise(table) -> DataFrame:
+    def revise(table: Table) -> DataFrame:
         known = earlier.read(table.feed_name)
         if warehouse:
             known = union_all([known, warehouse[table]])

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import month_label
-from shelfspark.functions.frames import join_aggregate, sums, union_all
+from shelfspark.functions.frames import sums, union_all
+from shelfspark.functions.joins import join_aggregate, matching
 from shelfspark.functions.rules import is_valid
 from shelfspark.functions.stock import stored_threshold_status
 from shelfspark.operators.inventory import latest_inventory
 from shelfspark.operators.suppliers import DELIVERY_MEASURES, delivery_rates, delivery_totals
-from shelfspark.operators.versions import matching, newest, revisions
+from shelfspark.operators.versions import newest, newest_valid, revisions
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import PURCHASE_ORDERS, SNAPSHOTS, VERSION
 from shelfspark.sources.store import Store
@@ -76,13 +77,16 @@ class StockAlertStream(FeedStream):
     def create_tables(self, store: Store) -> None:
         count = "product_id string, snapshot_date date, inventory_action string"
         store.create(self.counts, f"{count}, recorded_at timestamp_ntz, record_id bigint")
-        store.create(
-            self.table, f"{count}, previous_date date, previous_action string, {MONTH} string", MONTH
-        )
+        alert = f"{count}, previous_date date, previous_action string"
+        store.create(self.table, f"{alert}, {MONTH} string", MONTH)
 
     def apply(self, store: Store, arrived: Feeds) -> None:
-        valid = arrived[SNAPSHOTS].where(is_valid(SNAPSHOTS)).withColumns(stored_threshold_status())
-        logged = store.append(self.counts, valid.select("product_id", "inventory_action", *_COUNT_ORDER))
+        logged = store.append(
+            self.counts,
+            newest_valid(arrived[SNAPSHOTS], SNAPSHOTS)
+            .withColumns(stored_threshold_status())
+            .select("product_id", "inventory_action", *_COUNT_ORDER),
+        )
         earliest = logged.groupBy("product_id").agg(F.min("snapshot_date").alias("since"))
         # All older counts share the null day, of which only the latest survives.
         counts = join_aggregate(store.read(self.counts), earliest, "product_id").withColumn(
@@ -136,7 +140,9 @@ class SupplierReliabilityStream(FeedStream):
         )
         revised = revisions(matching(known, records, PURCHASE_ORDERS.key), records, PURCHASE_ORDERS)
         deltas = (
-            delivery_totals(revised, "sign").groupBy("supplier_id").agg(*signed_sums(*DELIVERY_MEASURES))
+            delivery_totals(revised, "sign")
+            .groupBy("supplier_id")
+            .agg(*signed_sums(*DELIVERY_MEASURES))
         )
         totals = store.read(self.table).unionByName(deltas).groupBy("supplier_id")
         store.write(self.table, totals.agg(*sums(*DELIVERY_MEASURES)).where("purchase_orders > 0"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import sums
-from shelfspark.sources.scratch import materialize
+from shelfspark.sources.scratch import materialized
 from shelfspark.sources.store import Store
 
 BUCKET = "bucket"
@@ -22,13 +22,16 @@ def bucket_of(store: Store, key: str) -> Column:
 
 
 def merge_into(
-    store: Store, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    store: Store,
+    name: str,
+    changes: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
     """Replace the partitions in which ``changes`` lie with ``combine(their rows, changes)``."""
-    changes = materialize(changes)
-    touched = changes.select(store.partition_column(name)).distinct()
-    partitions = [value for (value,) in touched.collect()]
-    store.replace_partitions(name, combine(store.read(name, partitions), changes), partitions)
+    with materialized(changes) as changes:
+        touched = changes.select(store.partition_column(name)).distinct()
+        partitions = [value for (value,) in touched.collect()]
+        store.replace_partitions(name, combine(store.read(name, partitions), changes), partitions)
 
 
 def signed_sums(*measures: str) -> list[Column]:
@@ -42,6 +45,7 @@ def add_totals(store: Store, name: str, deltas: DataFrame, key: Sequence[str], c
     measures = [column for column in deltas.columns if column not in group]
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).groupBy(*group).agg(*sums(*measures)).where(f"{count} != 0")
+        totals = stored.unionByName(changes).groupBy(*group).agg(*sums(*measures))
+        return totals.where(F.col(count) != 0)
 
     merge_into(store, name, deltas.where(" OR ".join(f"{m} != 0" for m in measures)), add)

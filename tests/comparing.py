@@ -24,7 +24,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in (name for table in TABLES for name in (table.name, table.feed_name)):
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -46,7 +47,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         ours, theirs = actual[name], expected[name]
         if pa.types.is_floating(ours.type):
             assert ours.is_null().equals(theirs.is_null()), name
-            np.testing.assert_allclose(ours.drop_null(), theirs.drop_null(), 1e-9, 2e-12, False, name)
+            np.testing.assert_allclose(
+                ours.drop_null(), theirs.drop_null(), 1e-9, 2e-12, equal_nan=False, err_msg=name
+            )
         elif not ours.equals(theirs):
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             raise AssertionError(next(f"{a} != {b}" for a, b in pairs if a[name] != b[name]))

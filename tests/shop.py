@@ -120,7 +120,8 @@ class Shop:
     def write(self, folder: Path | str) -> str:
         """Write tables as single files, and feeds as folders that ``deliver`` can add to."""
         for table in TABLES:
-            pq.write_table(_arrow(table.types, self.tables[table]), f"{folder}/{table.name}.parquet")
+            stored = _arrow(table.types, self.tables[table])
+            pq.write_table(stored, f"{folder}/{table.name}.parquet")
             deliver(folder, table, self.records[table])
         return str(folder)
 
@@ -161,24 +162,27 @@ def awkward_shop(seed: int = 7, days: int = 96) -> Shop:
         return key, pick(texts[:3]), pick([1, 4, 7, 30])
 
     def product(key):
-        return key, pick(texts), pick(texts[:4]), pick(suppliers[:4]), pick([50, 90]), pick([91, 300])
+        cost, price = pick([50, 90]), pick([91, 300])
+        return key, pick(texts), pick(texts[:4]), pick(suppliers[:4]), cost, price
 
     def order(key, first, last):
         customer = pick([*texts, *["guest"] * 12, *map(str, range(25))])
-        return key, day(between(first, last)), customer, pick([None, None, "NO_PROMOTION", *texts[:4]])
+        code = pick([None, None, "NO_PROMOTION", *texts[:4]])
+        return key, day(between(first, last)), customer, code
 
     def line(order_id, line_no):
         quantity = pick([1, 1, 2, 3, 40])
         returned = pick([0, 0, 0, 1, quantity])
-        return order_id, line_no, pick(selling), quantity, returned, pick([40, 120, 300]), pick([50, 90])
+        price, cost = pick([40, 120, 300]), pick([50, 90])
+        return order_id, line_no, pick(selling), quantity, returned, price, cost
 
     def count(on, key):
         return day(on), key, pick([0, 0, 3, 5, 900]), pick([0, 5, 400]), pick([0, 10]), pick([0, 5])
 
     def purchase(key):
         on = between(0, days)
-        came = pick([None, on, on + 3, on + 70])
-        return key, pick(suppliers[1:]), pick(products), day(on), day(on + pick([0, 3])), day(came), 5
+        due, came = pick([on, on + 3]), pick([None, on, on + 3, on + 70])
+        return key, pick(suppliers[1:]), pick(products), day(on), day(due), day(came), between(1, 9)
 
     shop = Shop()
     shop.tables[SUPPLIERS] = [supplier(key) for key in suppliers]
@@ -193,7 +197,8 @@ def awkward_shop(seed: int = 7, days: int = 96) -> Shop:
     shop.order(days // 2, Line(products[0], 30_000_000))
     for key in products[1:]:
         last = pick([-3, 5, days // 2, days - 1, days + 2])
-        shop.tables[SNAPSHOTS] += [count(on, key) for on in dice.sample(range(last - 40, last + 1), 30)]
+        counted = dice.sample(range(last - 40, last + 1), 30)
+        shop.tables[SNAPSHOTS] += [count(on, key) for on in counted]
 
     unknown = ["new", "NEW"]
     order_ids = [f"o{number}" for number in range(245, 275)]

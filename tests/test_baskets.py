@@ -28,9 +28,9 @@ def orders() -> list[list[str]]:
 @pytest.fixture(params=[100, 6, 0], ids=["no bulk", "some bulk", "all bulk"])
 def split(request, spark, orders) -> Baskets:
     lines = [
-        {"order_id": str(number), "product_id": product}
+        {"order_id": str(number), "line_no": line_no, "product_id": product}
         for number, order in enumerate(orders)
-        for product in order
+        for line_no, product in enumerate(order, 1)
     ]
     return Baskets.of(spark.createDataFrame(pa.Table.from_pylist(lines)), request.param)
 
@@ -62,7 +62,9 @@ def test_frequent_sets_equal_brute_force(split, orders):
 
 def test_orders_of_the_whole_catalogue_are_not_expanded_into_pairs(spark):
     lines = spark.range(3 * 50_000).selectExpr(
-        "string(id % 3) AS order_id", "lpad(id DIV 3, 5, '0') AS product_id"
+        "string(id % 3) AS order_id",
+        "1 + id DIV 3 AS line_no",
+        "lpad(id DIV 3, 5, '0') AS product_id",
     )
     companions = baskets.product_companions(Baskets.of(lines), top=1)
     counts = companions.groupBy("companion_id", "shared_orders").count()

@@ -19,7 +19,8 @@ NOISY = random.Random(1).choices([0, 0, 0, 1, 2, 9], k=45)
 
 @pytest.mark.parametrize("units", [NOISY, [2_000_000_000] * 8 + NOISY], ids=["small", "huge"])
 def test_features_use_earlier_days_only(spark, shop, units):
-    daily = demand.demand_daily(shop.demand(units).warehouse(spark)).orderBy("metric_date").collect()
+    warehouse = shop.demand(units).warehouse(spark)
+    daily = demand.demand_daily(warehouse).orderBy("metric_date").collect()
     assert [row.net_units for row in daily] == units
     for number, row in enumerate(daily):
         week, month = units[:number][-7:], units[:number][-28:]

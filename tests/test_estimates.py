@@ -46,8 +46,8 @@ def test_active_customers_are_close_in_every_window(spark, data_dir):
                count(DISTINCT customer_id) AS active_customers
         FROM (
             SELECT *, unnest([7, 28, 90]) AS window_days FROM (
-                SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
-                    AS metric_date
+                SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))
+                    ::DATE AS metric_date
                 FROM fact_order
             )
         )
@@ -83,7 +83,8 @@ def test_lead_time_percentiles_have_the_right_ranks(spark, data_dir):
             WHERE days IS NOT NULL
         )
         FULL JOIN (
-            SELECT *, unnest([0.5, 0.9, 0.95]) AS q, unnest([p50_days, p90_days, p95_days]) AS estimate
+            SELECT *, unnest([0.5, 0.9, 0.95]) AS q,
+                   unnest([p50_days, p90_days, p95_days]) AS estimate
             FROM result
         ) USING (supplier_id)
         GROUP BY supplier_id, q, received_orders

@@ -1,4 +1,4 @@
-"""Batch jobs under failure, repetition and piecemeal delivery. Bad rows are made up for the test."""
+"""Batch jobs that fail, repeat or get their input in pieces. Bad rows are made up for the test."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def assert_same_tables(one: Store, other: Store) -> None:
         assert_same_rows(one.read(name), other.read(name))
 
 
-def test_a_build_stores_its_input_unchanged_and_a_bad_one_keeps_it(spark, shop, awkward_dir, new_dir):
+def test_a_build_stores_its_input_and_a_bad_one_leaves_it(spark, shop, awkward_dir, new_dir):
     warehouse_dir = new_dir()
     build_warehouse(spark, awkward_dir, warehouse_dir)
     with pytest.raises(ConstraintError) as refusal:
@@ -102,7 +102,8 @@ def test_a_corrected_order_date_moves_its_lines_and_restates_the_mart(spark, sho
     for name in (LINES.name, refreshing.PRODUCT_DAYS):
         assert sorted(after.partitions(name)) == ["2025-12", "2026-02"]
         assert after.partitions(name)["2025-12"] == before.partitions(name)["2025-12"]
-    assert rows(after.read(loading.quarantine_name(LINES)), "order_id", "reason") == [("O1", "orphan")]
+    quarantine = after.read(loading.quarantine_name(LINES))
+    assert rows(quarantine, "order_id", "reason") == [("O1", "orphan")]
     rebuilt = commercial.product_daily(Warehouse.stored(after))
     assert_same_rows(refreshing.stored_product_daily(spark, warehouse_dir), rebuilt)
 
@@ -112,8 +113,8 @@ def test_a_corrected_order_date_moves_its_lines_and_restates_the_mart(spark, sho
 
 def test_a_late_version_still_counts_among_the_reschedules(spark, shop, stored, new_dir):
     def promise(due: int, on: int) -> str:
-        feeds = Shop()
-        feeds.records[PURCHASE_ORDERS] = [(on, 1, moment(on), "b0", "s", "p", day(0), day(due), None, 10)]
+        feeds, version = Shop(), ("b0", "s", "p", day(0), day(due), None, 10)
+        feeds.records[PURCHASE_ORDERS] = [(on, 1, moment(on), *version)]
         return feeds.write(new_dir())
 
     warehouse_dir = stored(shop.purchase(0, 5, None).write(new_dir()))
@@ -167,7 +168,7 @@ def test_a_backfill_replaces_only_its_range(spark, shop, new_dir):
     assert_same_rows(history, expected.select(history.columns))
 
 
-def test_the_export_is_ordered_json_with_nulls_and_survives_a_bad_run(wide_spark, awkward_dir, tmp_path):
+def test_the_export_is_ordered_json_and_survives_a_bad_run(wide_spark, awkward_dir, tmp_path):
     def published(name: str) -> list[dict]:
         (folder,) = Store(wide_spark, output_dir).partitions(name)[""]
         parts = sorted(Path(output_dir, folder).glob("part-*"))

@@ -14,7 +14,7 @@ from shelfspark import Warehouse
 from shelfspark.models import customers, demand, lifetime, risk
 from shelfspark.operators.segments import customer_value
 from shelfspark.queries import forecasting, planning
-from shelfspark.session import run_together
+from shelfspark.session import map_together
 from shelfspark.sources.schema import TABLES
 from tests.comparing import assert_same_rows
 from tests.shop import Line, rows
@@ -35,9 +35,8 @@ def predict(warehouse, new_dir):
             train(source, cutoff, model_dir)
             return score(source, model_dir).toArrow()
 
-        real, other = run_together(
-            warehouse.spark, lambda: scores(warehouse), lambda: scores(altered(warehouse, **rewritten))
-        )
+        sources = warehouse, altered(warehouse, **rewritten)
+        real, other = map_together(warehouse.spark, scores, sources).values()
         assert_same_rows(real.select(unaffected), other.select(unaffected))
         return real.to_pandas()
 
@@ -45,7 +44,8 @@ def predict(warehouse, new_dir):
 
 
 def altered(warehouse: Warehouse, **frames) -> Warehouse:
-    return Warehouse.of(warehouse.spark, **{table.name: warehouse[table] for table in TABLES} | frames)
+    unchanged = {table.name: warehouse[table] for table in TABLES}
+    return Warehouse.of(warehouse.spark, **(unchanged | frames))
 
 
 def days_before_end(warehouse: Warehouse, days: int):
@@ -177,7 +177,7 @@ def test_lifetime_value_predicts_a_held_out_quarter(warehouse):
 def test_a_regular_who_fell_silent_is_worth_less_than_one_who_did_not(spark, shop):
     for on in range(0, 100, 5):
         shop.order(on, Line(), customer="gone").order(on + 200, Line(), customer="here")
-    gone, here = lifetime.customer_lifetime_value(shop.warehouse(spark)).orderBy("customer_id").collect()
+    gone, here = sorted(lifetime.customer_lifetime_value(shop.warehouse(spark)).collect())
     assert gone.active_probability < 0.05 < 0.9 < here.active_probability
     assert 0 <= gone.remaining_margin_minor < here.remaining_margin_minor / 20
 
@@ -189,7 +189,7 @@ def test_a_regular_who_fell_silent_is_worth_less_than_one_who_did_not(spark, sho
         (planning.lead_time_demand_model, 33, [("p", 15, 15, approx(15))]),
     ],
 )
-def test_demand_models_start_with_exactly_enough_history(spark, shop, new_dir, query, needed, expected):
+def test_demand_models_start_with_enough_history(spark, shop, new_dir, query, needed, expected):
     assert query(spark, shop.demand([3] * (needed - 1)).write(new_dir())).isEmpty()
     enough = shop.order(needed - 1, Line(quantity=3)).write(new_dir())
     assert rows(query(spark, enough).drop("metric_date")) == expected

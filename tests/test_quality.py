@@ -52,7 +52,10 @@ def test_the_audit_reads_the_rows_it_is_given(spark, shop):
         "mart_inventory_action": {"reorder_gap_qty": "-1"},
         "mart_demand_daily": {"absolute_forecast_error": "-1"},
         "mart_forecast_evaluation": {"actual_units": "length(evaluation_grain)"},
-        "mart_replenishment_recommendation": {"snapshot_date": "DATE '2000-01-01'", "product_id": "'q'"},
+        "mart_replenishment_recommendation": {
+            "snapshot_date": "snapshot_date - 1",
+            "product_id": "'other'",
+        },
     }
     broken = {
         name: MARTS[name](warehouse).withColumns({c: F.expr(value) for c, value in fault.items()})
@@ -63,7 +66,7 @@ def test_the_audit_reads_the_rows_it_is_given(spark, shop):
 
 
 def test_frames_are_bound_by_name_and_converted(spark):
-    given = spark.sql("SELECT 5L AS lead_time_days, 'extra', 'n' AS supplier_name, 's' AS supplier_id")
+    given = spark.sql("SELECT 5L lead_time_days, 0 extra, 'n' supplier_name, 's' supplier_id")
     warehouse = Warehouse.of(spark, dim_supplier=given)
     assert dict(warehouse.suppliers.dtypes) == SUPPLIERS.types
     assert rows(warehouse.suppliers) == [("s", "n", 5)]

@@ -59,6 +59,21 @@ def test_replacing_a_partition_leaves_the_others_alone(spark, numbers, location)
     assert Store(spark, location).partitions("t") == {"1": untouched}
 
 
+def test_only_folders_that_no_kept_version_uses_are_superseded(spark, numbers, location):
+    with Store(spark, location).transaction() as store:
+        (replaced,) = store.partitions("t")["0"]
+        store.replace_partitions("t", numbers(8, 9), ["0"])
+    assert store.superseded_folders(keep_from=1) == []
+    assert store.superseded_folders(keep_from=2) == [f"file:{location}/{replaced}"]
+
+
+def test_the_newest_of_any_number_of_versions_is_found(spark, tmp_path):
+    for version in range(10):
+        with Store(spark, str(tmp_path)).transaction() as store:
+            assert store.version == version
+            store.notes["turn"] = version
+
+
 def test_compaction_keeps_the_rows(spark, numbers, location):
     with Store(spark, location).transaction() as store:
         store.append("t", numbers(4, 5))

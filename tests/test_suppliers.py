@@ -28,7 +28,8 @@ def test_the_rolling_rate_pools_orders_and_runs_through_empty_months(spark, shop
     shop.purchase(0, 200, 155)
     trend = suppliers.supplier_reliability_trend(shop.warehouse(spark))
     months = rows(trend, "receipt_month", "received_orders", "on_time_rate_3m")
-    assert [month[1:] for month in months] == [(1, 0), (3, 0.75), (0, 0.75), (0, 1), (0, None), (1, 1)]
+    expected = [(1, 0), (3, 0.75), (0, 0.75), (0, 1), (0, None), (1, 1)]
+    assert [month[1:] for month in months] == expected
 
 
 def test_age_bands_include_their_upper_ends(spark, shop):
