@@ -21,7 +21,6 @@ from shelfspark.streaming import intake, sales, supply
 
 # A job's options are the required parameters of its function, after the session.
 JOBS: dict[str, Callable] = {
-    "build": building.build_warehouse,
     "load": loading.load_feeds,
     "load-purchase-orders": loading.load_purchase_orders,
     "append": loading.append_batches,
@@ -55,8 +54,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = command(spark or create_session(), **options)
     except ConstraintError as error:
         parser.exit(1, f"nothing was published; {error}\n")
-    if not isinstance(result, DataFrame):
-        return
     if "position" in result.columns[:1]:
         result = result.orderBy("position")
     if save:
@@ -65,6 +62,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(truncate=40)
 
 
+def _build(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
+    """Validate the six input tables and publish them as a stored warehouse."""
+    building.store_warehouse(Warehouse.open(spark, input_dir), warehouse_dir)
+    return building.month_sizes(spark, warehouse_dir)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a named query on a folder of tables or a stored warehouse."""
     return named_queries()[name](spark, data_dir)
@@ -119,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--warehouse-dir")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    for name, job in JOBS.items():
+    for name, job in {"build": _build, **JOBS}.items():
         command = add(name, job)
         _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
         for parameter in parameters:

@@ -118,7 +118,16 @@ def count_sets(
     if not baskets.bulk_orders:
         return hopeful
     hopeful = materialize(hopeful)
-    hits = _look_up(hopeful, members, baskets.bulk)
+
+    # Each set is looked for in the bulk orders of whichever member is in the fewest.
+    presence = materialize(baskets.bulk.groupBy("product_id").count())
+    searched = hopeful
+    for member in members:
+        searched = searched.join(presence.toDF(member, f"{member}_count"), member)
+    rarest = F.least(*(F.expr(f"struct({name}_count AS n, {name} AS id)") for name in members))
+    searched = searched.where(F.col("orders") + rarest["n"] >= min_orders)
+    places = dict.fromkeys(["rarest", *members], baskets.bulk)
+    hits = _look_up(searched.withColumn("rarest", rarest["id"]), places)
     return (
         union_all([hopeful, hits.selectExpr(*members, "1 AS orders", "1 AS in_bulk")])
         .groupBy(*members)
@@ -127,15 +136,15 @@ def count_sets(
     )
 
 
-def _look_up(sets: DataFrame, members: Sequence[str], bulk: DataFrame) -> DataFrame:
-    """One row per set and bulk order that holds all of its members."""
-
-    def holding(member: str) -> DataFrame:
-        return bulk.select("order_id", F.col("product_id").alias(member))
-
-    found = sets.join(holding(members[0]), members[0])
-    for member in members[1:]:
-        found = found.join(holding(member), ["order_id", member], "semi")
+def _look_up(sets: DataFrame, places: dict[str, DataFrame]) -> DataFrame:
+    """One row per set and order that holds each named column's product in the given rows."""
+    (first, holding), *others = (
+        (name, rows.selectExpr("order_id", f"product_id AS {name}"))
+        for name, rows in places.items()
+    )
+    found = sets.join(holding, first)
+    for name, holding in others:
+        found = found.join(holding, ["order_id", name], "semi")
     return found
 
 
@@ -178,7 +187,8 @@ def _overlapping(bulk: DataFrame, min_orders: int) -> DataFrame:
     """Ordered pairs of products, equal ones included, that share ``min_orders`` of these orders.
 
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006): the smallest order that such
-    a pair shares is not among the ``min_orders - 1`` largest of either, so those are not searched.
+    a pair shares is not among the ``min_orders - 1`` largest of either. Those are not searched,
+    and only the pairs found elsewhere are looked up in them.
     """
     largest = first_per_group(bulk, min_orders - 1, ["product_id"], F.desc("lines"), "order_id")
     prefix = bulk.join(largest, ["order_id", "product_id"], "anti")
@@ -189,10 +199,22 @@ def _overlapping(bulk: DataFrame, min_orders: int) -> DataFrame:
         "order_id", "product_id AS product_2", f"explode(sequence(0, {_SALTS - 1})) AS salt"
     )
     tile = ["order_id", "salt"]
-    candidates = spread(left, *tile).join(right.hint("merge"), tile).select(*PAIR).distinct()
-    return (
-        _look_up(candidates, PAIR, bulk)
+    candidates = materialize(
+        spread(left, *tile)
+        .join(right.hint("merge"), tile)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("orders"))
+    )
+    unsearched = (
+        _look_up(candidates, places).selectExpr(*PAIR, "1 AS orders")
+        for places in (
+            {"product_1": largest, "product_2": bulk},
+            {"product_2": largest, "product_1": prefix},
+        )
+    )
+    return (
+        union_all([candidates, *unsearched])
+        .groupBy(*PAIR)
+        .agg(*sums("orders"))
         .where(F.col("orders") >= min_orders)
     )

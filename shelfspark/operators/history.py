@@ -25,15 +25,24 @@ from shelfspark.sources.scratch import materialize
 from shelfspark.sources.warehouse import Warehouse
 
 
-def product_version_history(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
-    """Each product's successive states with the times between which they held.
+def product_entries(known: DataFrame, feed: DataFrame) -> DataFrame:
+    """A product's ruling state at each instant, from valid records and what was ``known`` before.
+
+    That is the catalogue, whose rows have no time, or entries returned earlier.
+    """
+    states = union_all([known, feed.where(is_valid(PRODUCTS))]).select(*PRODUCTS.columns, *VERSION)
+    return newest(states, ["product_id", "recorded_at"])
+
+
+def product_version_history(entries: DataFrame) -> DataFrame:
+    """From ``product_entries``, each product's versions and the times between which they held.
 
     A record that changes nothing opens no version. The catalogue's own row has no start, and the
     current version no end.
     """
     key = ["product_id"]
     state = F.struct(*PRODUCTS.attributes)
-    entries = sort_into_ranges(_product_entries(warehouse, feeds), *key, "recorded_at")
+    entries = sort_into_ranges(entries, *key, "recorded_at")
     changes = with_previous(entries, "before", state, key).where(~state.eqNullSafe(F.col("before")))
     versions = materialize(
         with_total_before(materialize(changes.drop("before")), "earlier", F.lit(1), key).select(
@@ -77,7 +86,8 @@ def discount_against_list_price(warehouse: Warehouse, feeds: Feeds) -> DataFrame
         "order_id", "record_id AS line_record", "product_id", "quantity", "unit_price_minor"
     )
     instant = ["product_id", "recorded_at"]
-    prices = _product_entries(warehouse, feeds).select(*instant, "list_price_minor")
+    entries = product_entries(warehouse.products, feeds[PRODUCTS])
+    prices = entries.select(*instant, "list_price_minor")
     sales = join_aggregate(lines, orders, "order_id").drop("order_id")
     # A price has no line record, so it sorts ahead of the lines of the same instant.
     timeline = sort_into_ranges(union_all([prices, sales]), *instant, "line_record")
@@ -150,9 +160,3 @@ def point_in_time_demand(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
             "net_units",
         )
     )
-
-
-def _product_entries(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
-    """The catalogue's rows, without a time, and the ruling valid record of each later instant."""
-    records = newest(feeds[PRODUCTS].where(is_valid(PRODUCTS)), ["product_id", "recorded_at"])
-    return union_all([warehouse.products, records.select(*PRODUCTS.columns, "recorded_at")])

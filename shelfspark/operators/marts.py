@@ -15,6 +15,7 @@ from shelfspark.operators.inventory import inventory_action
 from shelfspark.operators.replenishment import replenishment_recommendation
 from shelfspark.operators.segments import customer_rfm
 from shelfspark.operators.suppliers import supplier_reliability
+from shelfspark.session import map_together
 from shelfspark.sources.schema import TABLES
 from shelfspark.sources.warehouse import Warehouse
 
@@ -43,11 +44,15 @@ def relation(warehouse: Warehouse, name: str) -> DataFrame:
 def register_views(warehouse: Warehouse, names: Iterable[str] = RELATIONS) -> None:
     """Make tables and marts available to ``spark.sql`` as temporary views.
 
-    They are computed when queried, except that ``mart_customer_rfm`` ranks its customers now.
+    Marts are computed when they are queried, but for the few results that one needs more than
+    once, such as the customers' totals, which are stored now.
     """
-    for name in names:
+
+    def register(name: str) -> None:
         relation(warehouse, name).createOrReplaceTempView(name)
 
+    map_together(warehouse.spark, register, names)
+
 
 def run_sql(warehouse: Warehouse, text: str, parameters: dict | list | None = None) -> DataFrame:
     """Run Spark SQL over the tables and marts that it names.

@@ -69,6 +69,7 @@ def tile_ends(rows: DataFrame, group: Sequence[str], order: Sequence[str], tiles
     Tiles are those of ``ntile``: sizes differ by at most one, larger ones first. A row's tile is
     one more than the number of its group's ends that sort before it, so these few rows are enough
     to assign tiles anywhere without another sort. An empty tile repeats the end before it.
+    Groups may be of any size but must be few, such as calendar periods: the ends are broadcast.
     """
     ranged = sort_into_ranges(rows, *group, *order)
     whole_group = Window.partitionBy(*group)
@@ -86,7 +87,7 @@ def tile_ends(rows: DataFrame, group: Sequence[str], order: Sequence[str], tiles
         .where("nth > through - held AND nth <= through")
         .selectExpr(f"last_row - (through - nth) AS {ROW}")
     )
-    return ranged.join(wanted, ROW).select(rows.columns)
+    return ranged.join(F.broadcast(wanted), ROW).select(rows.columns)
 
 
 def with_total_before(

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from shelfspark.functions.frames import union_all
 from shelfspark.functions.joins import matching
 from shelfspark.operators import intake
-from shelfspark.operators.history import delivery_promises, product_version_history
+from shelfspark.operators.history import delivery_promises, product_entries, product_version_history
 from shelfspark.operators.versions import distinct_records
 from shelfspark.plans.building import stored_form, stored_month
 from shelfspark.session import background, map_together
-from shelfspark.sources.feeds import Feeds, read_feeds
+from shelfspark.sources.feeds import Feeds, read_feed, read_feeds
 from shelfspark.sources.schema import (
     LINES,
     ORDERS,
@@ -37,6 +37,7 @@ from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
 BATCH_LEDGER = "batch_ledger"
+PRODUCT_ENTRIES = "product_entries"
 PRODUCT_HISTORY = "product_history"
 PROMISE_VERSIONS = "purchase_order_versions"
 PROMISES = "purchase_order_promises"
@@ -148,11 +149,19 @@ def append_batches(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> Da
 def write_product_history(
     spark: SparkSession, feed_dir: str, warehouse_dir: str, output_dir: str
 ) -> DataFrame:
-    """Publish the version history that starts from a catalogue and follows the product feed."""
-    history = product_version_history(
-        Warehouse.open(spark, warehouse_dir), read_feeds(spark, feed_dir, [PRODUCTS])
-    )
+    """Add the product feed to the published version history, and return all of it.
+
+    A product's history starts from its catalogue row as first seen. The entries behind the versions
+    are kept, so old feed files can go and a late record still finds its place between the others.
+    """
+    known = Warehouse.open(spark, warehouse_dir).products
     with Store(spark, output_dir).transaction() as store:
+        if PRODUCT_ENTRIES in store:
+            earlier = store.read(PRODUCT_ENTRIES)
+            seen = earlier.select("product_id").distinct()
+            known = union_all([earlier, known.join(seen, "product_id", "anti")])
+        entries = product_entries(known, read_feed(spark, feed_dir, PRODUCTS))
+        history = product_version_history(store.write(PRODUCT_ENTRIES, entries))
         return store.write(PRODUCT_HISTORY, history)
 
 

@@ -189,7 +189,7 @@ def safety_stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Every day's reorder point beside the demand of the lead time that starts on it. Needs OUTLOOK.
-_TRIAL = """
+TRIAL = """
 trial AS (
     SELECT *, ceil(mean_7d * lead_time_days + 1.645 * stddev_28d * sqrt(lead_time_days))::BIGINT
                AS point,
@@ -201,7 +201,7 @@ trial AS (
 )"""
 
 SAFETY_STOCK_COVERAGE_SQL = f"""
-WITH {OUTLOOK}, {_TRIAL}
+WITH {OUTLOOK}, {TRIAL}
 SELECT product_id, lead_time_days, count(*) AS tested_days,
        count(*) FILTER (needed <= point) AS covered_days,
        covered_days / tested_days AS coverage_rate,

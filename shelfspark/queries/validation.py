@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import audit, quality
 from shelfspark.queries import customers, forecasting, margins, planning, purchasing, stock
 from shelfspark.sources.feeds import read_feeds
-from shelfspark.sources.schema import TABLES
+from shelfspark.sources.schema import TABLES, Table
 from shelfspark.sources.warehouse import Warehouse
 
 
@@ -86,6 +86,38 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
 )
 
 
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offences against each of the 58 constraints in the six tables themselves."""
+    return quality.constraint_violations(Warehouse.open(spark, data_dir))
+
+
+def _offences(table: Table) -> dict[str, str]:
+    """For each of a table's rules, a condition that holds once per offence."""
+    key = ", ".join(table.key)
+    has_key = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
+    orphans = {
+        f"foreign_key:{column}": f"""{column} IS NOT NULL
+            AND ({column} IN (SELECT {column} FROM {parent.name})) IS NOT TRUE"""
+        for column, parent in table.foreign_keys.items()
+    }
+    return {
+        **{f"not_null:{column}": f"{column} IS NULL" for column in table.required},
+        **{f"check:{column}": f"NOT ({check})" for column, check in table.checks.items()},
+        "primary_key": f"{has_key} AND row_number() OVER (PARTITION BY {key}) > 1",
+        **orphans,
+    }
+
+
+CHECK_WAREHOUSE_CONSTRAINTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{rule}' AS rule, count(*) FILTER (offends) AS violations
+    FROM (SELECT {condition} AS offends FROM {table.name})
+    """
+    for table in TABLES
+    for rule, condition in _offences(table).items()
+)
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the nine marts against the facts and their invariants."""
     return audit.mart_reconciliation(Warehouse.open(spark, data_dir))

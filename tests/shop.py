@@ -194,6 +194,7 @@ def awkward_shop(seed: int = 7, days: int = 96) -> Shop:
         for line_no in dice.sample(range(1, 30), pick([0, 1, 1, 2, 5, 20])):
             shop.add(LINES, *line(f"o{number}", line_no))
     shop.order(days - 1, customer="never buys")
+    shop.order(days - 2, *(Line(pick(selling)) for _ in range(2100)))
     shop.order(days // 2, Line(products[0], 30_000_000))
     for key in products[1:]:
         last = pick([-3, 5, days // 2, days - 1, days + 2])

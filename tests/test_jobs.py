@@ -125,6 +125,23 @@ def test_a_late_version_still_counts_among_the_reschedules(spark, shop, stored,
     assert rows(merged, *columns) == [(day(9), day(5), 2)]
 
 
+def test_the_product_history_outlives_its_feed_files_and_takes_late_records(spark, shop, new_dir):
+    def versions_after(catalogue: Shop, name: str, on: int) -> list[tuple]:
+        catalogue.records[PRODUCTS] = [(on, 1, moment(on), "p", name, "c", "s", 100, 200)]
+        data_dir = catalogue.write(new_dir())
+        history = loading.write_product_history(spark, data_dir, data_dir, output_dir)
+        return rows(history, "version_no", "product_name", "valid_from", "valid_to")
+
+    output_dir = new_dir()
+    assert versions_after(shop, "Product", on=5) == [(1, "Product", None, None)]
+    for _ in range(2):
+        assert versions_after(Shop().product("p", name="Loaded since"), "Briefly", on=3) == [
+            (1, "Product", None, moment(3)),
+            (2, "Briefly", moment(3), moment(5)),
+            (3, "Product", moment(5), None),
+        ]
+
+
 def test_batches_are_appended_whole_and_only_once(spark, shop, stored, new_dir):
     shop.send(ORDERS, "good", day(0), "a", None, batch=1).send(LINES, "good", 1, *Line(), batch=1)
     shop.send(ORDERS, "bad", day(0), "a", None, batch=2)

@@ -47,14 +47,14 @@ def test_the_audit_reads_the_rows_it_is_given(spark, shop):
         "mart_product_daily": {"cogs_minor": "1", "gross_margin_rate": "-1"},
         "mart_promotion_margin": {"net_sales_minor": "1", "unit_return_rate": "2"},
         "mart_supplier_reliability": {"on_time_delivery_rate": "-1"},
-        "mart_customer_rfm": {"monetary_score": "6", "customer_id": "'other'"},
+        "mart_customer_rfm": {"monetary_score": "6", "customer_id": "upper(customer_id)"},
         "mart_customer_cohort": {"retention_rate": "2"},
         "mart_inventory_action": {"reorder_gap_qty": "-1"},
         "mart_demand_daily": {"absolute_forecast_error": "-1"},
         "mart_forecast_evaluation": {"actual_units": "length(evaluation_grain)"},
         "mart_replenishment_recommendation": {
             "snapshot_date": "snapshot_date - 1",
-            "product_id": "'other'",
+            "product_id": "upper(product_id)",
         },
     }
     broken = {
