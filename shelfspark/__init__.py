@@ -2,6 +2,7 @@
 
 from shelfspark.operators.marts import MARTS, register_views, run_sql
 from shelfspark.operators.quality import ConstraintError
+from shelfspark.plans.appending import append_rows
 from shelfspark.plans.building import build_warehouse, store_warehouse
 from shelfspark.session import create_session
 from shelfspark.sources.store import Store
@@ -12,6 +13,7 @@ __all__ = [
     "ConstraintError",
     "Store",
     "Warehouse",
+    "append_rows",
     "build_warehouse",
     "create_session",
     "register_views",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.marts import run_sql
 from shelfspark.operators.quality import ConstraintError
-from shelfspark.plans import building, loading, nightly, publishing, refreshing
+from shelfspark.plans import appending, building, loading, nightly, publishing, refreshing
 from shelfspark.queries import named_queries
 from shelfspark.session import create_session
 from shelfspark.sources.store import Store
@@ -21,9 +21,10 @@ from shelfspark.streaming import intake, sales, supply
 
 # A job's options are the required parameters of its function, after the session.
 JOBS: dict[str, Callable] = {
+    "reload-month": building.reload_month,
     "load": loading.load_feeds,
     "load-purchase-orders": loading.load_purchase_orders,
-    "append": loading.append_batches,
+    "append": appending.append_batches,
     "product-history": loading.write_product_history,
     "nightly": nightly.refresh_replenishment,
     "refresh-product-daily": refreshing.refresh_product_daily,

@@ -95,9 +95,10 @@ def week_of(column: Column | str) -> Column:
     return F.trunc(column, "week")
 
 
-def month_label(column: Column | str) -> Column:
+def month_label(column: str) -> Column:
     """A date's month as YYYY-MM."""
-    return F.date_format(column, "yyyy-MM")
+    # Much cheaper per row than date_format, which goes through a timestamp and a time zone.
+    return F.expr(f"concat(lpad(year({column}), 4, '0'), '-', lpad(month({column}), 2, '0'))")
 
 
 def months_from(first: str, last: str) -> Column:

@@ -7,7 +7,7 @@ however much the product sells, and the grid is generated from those in the fina
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,15 +88,20 @@ def demand_days(warehouse: Warehouse) -> DataFrame:
 
 
 def demand_daily(
-    warehouse: Warehouse, start: date | None = None, end: date | None = None
+    warehouse: Warehouse,
+    start: date | None = None,
+    end: date | None = None,
+    mean_days: int = MEAN_DAYS,
+    volatility_days: int = VOLATILITY_DAYS,
 ) -> DataFrame:
-    """The gap-free demand history, with a seven-day forecast and 28-day volatility.
+    """The gap-free demand history, with a trailing-mean forecast and the volatility of demand.
 
-    Both use earlier days only. Given dates, just those days and the 28 before them are read, and
-    the rows equal those of the full history.
+    Both use earlier days only, and their columns are named after their lengths. Given dates, just
+    those days and what they look back on are read, and the rows equal those of the full history.
     """
     wanted = warehouse.calendar.clip(start, end)
-    read = warehouse.calendar.clip(wanted.first - timedelta(days=VOLATILITY_DAYS), wanted.last)
+    read = warehouse.calendar.clip(wanted.date_of(-max(mean_days, volatility_days)), wanted.last)
+    forecast, volatility = f"forecast_{mean_days}d_mean", f"demand_stddev_{volatility_days}d"
     day = F.col("day")
     return (
         running_demand(warehouse, read)
@@ -108,11 +113,11 @@ def demand_daily(
             "category",
             "supplier_id",
             series.units_on(day).alias("net_units"),
-            series.mean_before(day).alias("forecast_7d_mean"),
-            series.stddev_before(day).alias("demand_stddev_28d"),
-            series.days_before(day, MEAN_DAYS).cast("long").alias("forecast_history_days"),
+            series.mean_before(day, mean_days).alias(forecast),
+            series.stddev_before(day, volatility_days).alias(volatility),
+            series.days_before(day, mean_days).cast("long").alias("forecast_history_days"),
         )
-        .withColumn("absolute_forecast_error", F.expr("abs(net_units - forecast_7d_mean)"))
+        .withColumn("absolute_forecast_error", F.expr(f"abs(net_units - {forecast})"))
     )
 
 

@@ -54,18 +54,18 @@ ALL_BASELINES = (
 )
 
 
-def seasonal_naive_forecast(warehouse: Warehouse) -> DataFrame:
-    """Each day's demand beside that of a week earlier, over all history and the coming week."""
+def seasonal_naive_forecast(warehouse: Warehouse, season_days: int = WEEK_DAYS) -> DataFrame:
+    """Each day's demand beside that of a season earlier, over all history and one season more."""
     calendar = warehouse.calendar
     day = F.col("day")
     return (
         running_demand(warehouse, calendar)
-        .withColumn("day", each_of(range(calendar.days + WEEK_DAYS if calendar.days else 0)))
+        .withColumn("day", each_of(range(calendar.days + season_days if calendar.days else 0)))
         .select(
             calendar.to_date(day).alias("metric_date"),
             "product_id",
             units_on(day).alias("net_units"),
-            units_on(day - WEEK_DAYS).alias("forecast_seasonal_naive"),
+            units_on(day - season_days).alias("forecast_seasonal_naive"),
         )
     )
 
@@ -76,7 +76,7 @@ def holdout_calendar(warehouse: Warehouse) -> Calendar:
     return calendar.tail(HOLDOUT_DAYS).clip(start=calendar.date_of(WEEK_DAYS))
 
 
-def holdout_predictions(warehouse: Warehouse) -> DataFrame:
+def holdout_predictions(warehouse: Warehouse, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Every one-day-ahead prediction behind ``forecast_evaluation``."""
     day = F.col("day")
     predictions = (
@@ -87,19 +87,19 @@ def holdout_predictions(warehouse: Warehouse) -> DataFrame:
         )
         for baseline in STANDARD_BASELINES
     )
-    return _holdout_days(warehouse).select(
+    return _holdout(warehouse, holdout_days).select(
         "metric_date", "product_id", "category", F.inline(F.array(*predictions))
     )
 
 
-def forecast_evaluation(warehouse: Warehouse) -> DataFrame:
+def forecast_evaluation(warehouse: Warehouse, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """The policy's trailing mean against a weekly naive forecast, per product and per category.
 
     Both are scored on the same days, one day ahead. A category pools the daily errors of its
     products; it neither averages their ratios nor scores a forecast of its total.
     """
     totals = (
-        _with_errors(_holdout_days(warehouse), STANDARD_BASELINES)
+        _with_errors(_holdout(warehouse, holdout_days), STANDARD_BASELINES)
         .groupingSets([["category", "product_id"], ["category"]], "category", "product_id")
         .agg(*_scored_dates(), *_error_totals(STANDARD_BASELINES))
     )
@@ -114,7 +114,7 @@ def forecast_evaluation(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def sku_forecast_evidence(warehouse: Warehouse) -> DataFrame:
+def sku_forecast_evidence(warehouse: Warehouse, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Both baselines' holdout errors side by side. A null WAPE means there was no demand."""
     evidence = []
     for role, baseline in {"policy": POLICY, "seasonal": SEASONAL}.items():
@@ -125,7 +125,7 @@ def sku_forecast_evidence(warehouse: Warehouse) -> DataFrame:
             wape.alias(f"{role}_wape"),
         ]
     return (
-        _with_errors(_holdout_days(warehouse), STANDARD_BASELINES)
+        _with_errors(_holdout(warehouse, holdout_days), STANDARD_BASELINES)
         .groupBy("product_id")
         .agg(F.max("metric_date").alias("evidence_end"), *_error_totals(STANDARD_BASELINES))
         .select("product_id", "evidence_end", *evidence)
@@ -207,8 +207,8 @@ def _product_days(warehouse: Warehouse, calendar: Calendar, days: range) -> Data
     )
 
 
-def _holdout_days(warehouse: Warehouse) -> DataFrame:
-    recent = warehouse.calendar.tail(WEEK_DAYS + HOLDOUT_DAYS)
+def _holdout(warehouse: Warehouse, days: int) -> DataFrame:
+    recent = warehouse.calendar.tail(WEEK_DAYS + days)
     return _product_days(warehouse, recent, range(WEEK_DAYS, recent.days))
 
 

@@ -59,10 +59,10 @@ def product_version_history(entries: DataFrame) -> DataFrame:
 
 
 def delivery_promises(versions: DataFrame) -> DataFrame:
-    """From all versions of purchase orders: the date first promised, and how often it moved."""
+    """From purchase orders' distinct versions: the date first promised, and how often it moved."""
     key = ["purchase_order_id"]
     promised = F.col("expected_date")
-    ranged = sort_into_ranges(versions.select(*key, *VERSION, promised).distinct(), *key, *VERSION)
+    ranged = sort_into_ranges(versions, *key, *VERSION)
     return (
         with_previous(ranged, "before", promised, key)
         .groupBy(*key)

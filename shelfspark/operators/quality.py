@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import union_all
+from shelfspark.functions.joins import matching
 from shelfspark.functions.rules import any_null, fails_check
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import TABLES, Table
@@ -110,8 +111,11 @@ def column_profile(warehouse: Warehouse) -> DataFrame:
     return union_all(map(profile, TABLES))
 
 
-def constraint_violations(warehouse: Warehouse) -> DataFrame:
-    """Every constraint of the six tables as ``table_name``, ``rule`` and its ``violations``."""
+def constraint_violations(warehouse: Warehouse, added_to: Warehouse | None = None) -> DataFrame:
+    """Every constraint of the six tables as ``table_name``, ``rule`` and its ``violations``.
+
+    With ``added_to``, the tables are checked as additions to a warehouse that is already sound.
+    """
     counts = []
     for table in TABLES:
         rows = warehouse[table]
@@ -120,19 +124,23 @@ def constraint_violations(warehouse: Warehouse) -> DataFrame:
         offences = {rule: F.count_if(is_broken) for rule, is_broken in row_rules.items()}
         counts.append(_tally(table, rows, offences))
 
-        repeated = rows.dropna(subset=table.key).groupBy(*table.key).count().where("count > 1")
+        holders = rows.dropna(subset=table.key)
+        if added_to:
+            holders = holders.union(matching(added_to[table], rows, table.key))
+        repeated = holders.groupBy(*table.key).count().where("count > 1")
         counts.append(_tally(table, repeated, {"primary_key": F.expr("sum(count - 1)")}))
 
         for column, parent in table.foreign_keys.items():
-            used = rows.dropna(subset=column).groupBy(column).count()
-            orphans = used.join(warehouse[parent], column, "anti")
+            orphans = rows.dropna(subset=column).groupBy(column).count()
+            for home in filter(None, (warehouse, added_to)):
+                orphans = orphans.join(home[parent].select(column).distinct(), column, "anti")
             counts.append(_tally(table, orphans, {f"foreign_key:{column}": F.sum("count")}))
     return union_all(counts).fillna(0)
 
 
-def require_constraints(warehouse: Warehouse) -> None:
-    """Raise ``ConstraintError`` unless all six tables keep every constraint."""
-    broken = constraint_violations(warehouse).where("violations > 0").collect()
+def require_constraints(warehouse: Warehouse, added_to: Warehouse | None = None) -> None:
+    """Raise ``ConstraintError`` if ``constraint_violations`` finds any."""
+    broken = constraint_violations(warehouse, added_to).where("violations > 0").collect()
     if broken:
         raise ConstraintError({(row.table_name, row.rule): row.violations for row in broken})
 

@@ -51,6 +51,7 @@ def exponential_smoothing_forecast(
             f"filter(sales, sale -> sale.day < {training_days}) AS training",
             f"map_from_entries(filter(sales, sale -> sale.day >= {training_days})) AS recent",
         )
+        .withColumn("last_sold", F.expr("array_prepend(training.day, -1)"))
         .select("product_id", "recent", fits.alias("fits"))
         .select("product_id", holdout.alias("holdout"), best.alias("best"))
         .withColumn("end", F.aggregate("holdout", F.expr("struct(best.level, 0D AS error)"), score))
@@ -100,28 +101,31 @@ def _fit(alpha: Column, days: int) -> Column:
     """``(alpha, level, error)`` after smoothing the sales in ``training`` over ``days`` days.
 
     Between two sales the level decays geometrically and is itself the error, so a run of zeros is
-    crossed in one step and the work follows the sales, not the calendar.
+    crossed in one step and the work follows the sales, not the calendar. ``last_sold`` holds the
+    day of the sale before each one, and then that of the last.
     """
     decay = 1 - alpha
 
-    def coast(state: Column, day: Column) -> tuple[Column, Column]:
-        level = state.level * F.pow(decay, day - state.day)
-        missed = (state.level * state.level - level * level) / (1 - decay * decay)
-        return level, state.error + missed
+    def coast(state: Column, fade: Column) -> tuple[Column, Column]:
+        missed = state.level * state.level * (1 - fade * fade) / (1 - decay * decay)
+        return state.level * fade, state.error + missed
 
     def observe(state: Column, sale: Column) -> Column:
-        level, error = coast(state, sale.day)
-        # The first day has no forecast: its demand becomes the level, at no error.
-        level = F.when(sale.day == 0, sale.units).otherwise(level)
+        level, error = coast(state, sale.fade)
+        miss = level - sale.units
         return F.struct(
-            (sale.day + 1).alias("day"),
-            _smooth(alpha, sale.units, level).alias("level"),
-            (error + F.pow(level - sale.units, 2)).alias("error"),
+            _smooth(alpha, sale.units, level).alias("level"), (error + miss * miss).alias("error")
         )
 
     def finish(state: Column) -> Column:
-        level, error = coast(state, F.lit(days))
+        level, error = coast(state, F.pow(decay, F.expr(f"{days - 1} - array_max(last_sold)")))
         return F.struct(alpha.alias("alpha"), level.alias("level"), error.alias("error"))
 
-    start = F.expr("struct(0 AS day, 0D AS level, 0D AS error)")
-    return F.aggregate("training", start, observe, finish)
+    def with_fade(sale: Column, index: Column) -> Column:
+        zeros = sale.day - F.get("last_sold", index) - 1
+        return F.struct(sale.units.cast("double").alias("units"), F.pow(decay, zeros).alias("fade"))
+
+    # The first day has no forecast: starting from its own demand makes its error zero.
+    first_day = "if(get(training, 0).day = 0, training[0].units, 0D)"
+    start = F.expr(f"struct({first_day} AS level, 0D AS error)")
+    return F.aggregate(F.transform("training", with_fade), start, observe, finish)

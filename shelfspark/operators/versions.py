@@ -15,7 +15,8 @@ from shelfspark.sources.schema import VERSION, Table
 
 def distinct_records(feed: DataFrame) -> DataFrame:
     """Each record once, however often it was delivered."""
-    return feed.dropDuplicates(["record_id"])
+    # Compared as one value, so that this never relies on a partitioning by one hot column.
+    return feed.selectExpr("struct(*) AS record").distinct().select("record.*")
 
 
 def newest(versions: DataFrame, key: Sequence[str], order: Sequence[str] = VERSION) -> DataFrame:

@@ -6,7 +6,7 @@ so be read or replaced without touching any other, and queries are spared their
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,17 +57,30 @@ def copy_warehouse(source: Warehouse, warehouse_dir: str, tables: Iterable[Table
         _write(store, source, tables)
 
 
+def reload_month(spark: SparkSession, input_dir: str, warehouse_dir: str, month: str) -> DataFrame:
+    """Replace one month, given as YYYY-MM, of all four facts, and list what is then stored."""
+    replace_months(Warehouse.open(spark, input_dir), warehouse_dir, dict.fromkeys(FACTS, month))
+    return month_sizes(spark, warehouse_dir)
+
+
 def replace_months(source: Warehouse, warehouse_dir: str, months: Mapping[Table, str]) -> None:
-    """Write one month, given as YYYY-MM, of some facts again from the source."""
+    """Write one month of some facts again from a source that agrees with the other months.
+
+    Lines carry their order's columns, so a month of either is always replaced in both.
+    """
+    sales_months = {months[table] for table in (ORDERS, LINES) if table in months}
+    wanted = {table: {month} for table, month in months.items()}
+    wanted |= dict.fromkeys((ORDERS, LINES), sales_months)
 
     def replace(table: Table) -> None:
-        days = Calendar.month(months[table])
-        rows = dated_lines(source, days) if table is LINES else source[table]
-        rows = _file(table, rows.where(days.holds(table.date_column)))
-        store.replace_partitions(table.name, rows, [months[table]])
+        for month in wanted[table]:
+            days = Calendar.month(month)
+            rows = dated_lines(source, days) if table is LINES else source[table]
+            rows = _file(table, rows.where(days.holds(table.date_column)))
+            store.replace_partitions(table.name, rows, [month])
 
     with Store(source.spark, warehouse_dir).transaction() as store:
-        map_together(source.spark, replace, months)
+        map_together(source.spark, replace, wanted)
 
 
 def latest_months(spark: SparkSession, warehouse_dir: str) -> dict[Table, str]:
@@ -103,6 +116,17 @@ def month_sizes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return union_all(map(sizes, TABLES))
 
 
+def write_tables(spark: SparkSession, write: Callable[[Table], None], tables: set[Table]) -> None:
+    """Write tables side by side, except that lines wait for the orders that date them."""
+
+    def write_in_turn(chain: tuple[Table, ...]) -> None:
+        for table in chain:
+            write(table)
+
+    sales = tuple(table for table in (ORDERS, LINES) if table in tables)
+    map_together(spark, write_in_turn, [sales, *((table,) for table in tables - set(sales))])
+
+
 def stored_form(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Rows or records as they are stored: with their version, if any, and their month."""
     if table is LINES:

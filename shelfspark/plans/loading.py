@@ -1,4 +1,4 @@
-"""Bringing raw feeds into a stored warehouse.
+"""Merging raw feeds into a stored warehouse, and keeping the history that a merge overwrites.
 
 Each job publishes all of its tables in one step and can be run again on the same input without
 effect, so the answer to any failure is to start it again.
@@ -6,7 +6,7 @@ effect, so the answer to any failure is to start it again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from concurrent.futures import Future
 from typing import NamedTuple
 
@@ -18,8 +18,8 @@ from shelfspark.functions.joins import matching
 from shelfspark.operators import intake
 from shelfspark.operators.history import delivery_promises, product_entries, product_version_history
 from shelfspark.operators.versions import distinct_records
-from shelfspark.plans.building import stored_form, stored_month
-from shelfspark.session import background, map_together
+from shelfspark.plans.building import stored_form, stored_month, write_tables
+from shelfspark.session import background
 from shelfspark.sources.feeds import Feeds, read_feed, read_feeds
 from shelfspark.sources.schema import (
     LINES,
@@ -36,7 +36,6 @@ from shelfspark.sources.scratch import materialize
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
-BATCH_LEDGER = "batch_ledger"
 PRODUCT_ENTRIES = "product_entries"
 PRODUCT_HISTORY = "product_history"
 PROMISE_VERSIONS = "purchase_order_versions"
@@ -95,57 +94,32 @@ def merge_feeds(store: Store, feeds: Feeds) -> dict[Table, Load]:
             screened[table] = start(screen, table)
             winners[table] = start(pick_winners, table)
             start(quarantine, table)
+        if PURCHASE_ORDERS in feeds and PROMISE_VERSIONS in store:
+            start(lambda: _track_promises(store, before, screened[PURCHASE_ORDERS].result()))
         follow_orders = {LINES} if ORDERS in feeds and LINES.name in store else set()
-        _write_tables(store.spark, upsert, set(feeds) | follow_orders)
+        write_tables(store.spark, upsert, set(feeds) | follow_orders)
     return {table: Load(screened[table].result(), winners[table].result()) for table in feeds}
 
 
 def load_purchase_orders(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> DataFrame:
     """Merge purchase orders and keep each one's first promised date and number of reschedules.
 
-    A moved date would otherwise hide that a delivery was late. Returns the merged table.
+    A moved date would otherwise hide that a delivery was late. From now on every load of this
+    warehouse keeps the promises current. Returns the merged table.
     """
-    key = list(PURCHASE_ORDERS.key)
     with Store(spark, warehouse_dir).transaction() as store:
-        before = store.read(PURCHASE_ORDERS.name)
-        loads = merge_feeds(store, read_feeds(spark, feed_dir, with_ancestors(PURCHASE_ORDERS)))
-        records = intake.loadable(loads[PURCHASE_ORDERS].screened)
-        versions = [matching(before, records, key), records]
-        if PROMISE_VERSIONS in store:
-            versions.append(store.read(PROMISE_VERSIONS))
-        known = union_all(versions).select(*key, "recorded_at", "record_id", "expected_date")
-        store.write(PROMISES, delivery_promises(store.write(PROMISE_VERSIONS, known.distinct())))
+        if PROMISE_VERSIONS not in store:
+            columns = [*PURCHASE_ORDERS.key, *VERSION, "expected_date"]
+            store.create(PROMISE_VERSIONS, store.read(PURCHASE_ORDERS.name).select(columns).schema)
+        merge_feeds(store, read_feeds(spark, feed_dir, with_ancestors(PURCHASE_ORDERS)))
     return (
         Warehouse.stored(store)
-        .purchase_orders.join(store.read(PROMISES), key, "left")
+        .purchase_orders.join(store.read(PROMISES), "purchase_order_id", "left")
         .withColumn("first_expected_date", F.coalesce("first_expected_date", "expected_date"))
         .fillna({"reschedules": 0})
     )
 
 
-def append_batches(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> DataFrame:
-    """Append each batch whole, or refuse it whole if any of its records is bad.
-
-    Nothing is updated. Verdicts go into a ledger, and a batch that is offered again keeps its
-    verdict unless its size has changed. Returns the verdicts of the batches in the feeds.
-    """
-    feeds = read_feeds(spark, feed_dir)
-    offer = ["batch_id", "records"]
-    with Store(spark, warehouse_dir).transaction() as store:
-        verdicts = materialize(intake.assess_batches(Warehouse.stored(store), feeds))
-        if BATCH_LEDGER not in store:
-            store.create(BATCH_LEDGER, verdicts.schema)
-        new = store.append(BATCH_LEDGER, verdicts.join(store.read(BATCH_LEDGER), offer, "anti"))
-        accepted = new.where("accepted")
-
-        def append(table: Table) -> None:
-            records = distinct_records(feeds[table].join(accepted, "batch_id", "semi"))
-            store.append(table.name, stored_form(Warehouse.stored(store), table, records))
-
-        _write_tables(spark, append, set(feeds))
-    return store.read(BATCH_LEDGER).join(verdicts, offer, "semi")
-
-
 def write_product_history(
     spark: SparkSession, feed_dir: str, warehouse_dir: str, output_dir: str
 ) -> DataFrame:
@@ -180,6 +154,15 @@ def _quarantine(store: Store, table: Table, screened: DataFrame) -> None:
     store.write(name, rejected)
 
 
+def _track_promises(store: Store, before: Store, screened: DataFrame) -> None:
+    """Keep every version of the purchase orders that feeds have touched, and what they promised."""
+    known = before.read(PROMISE_VERSIONS)
+    records = intake.loadable(screened)
+    replaced = matching(before.read(PURCHASE_ORDERS.name), records, PURCHASE_ORDERS.key)
+    versions = distinct_records(union_all([known, replaced, records]).select(known.columns))
+    store.write(PROMISES, delivery_promises(store.write(PROMISE_VERSIONS, versions)))
+
+
 def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None:
     """Write the months that winning records enter or leave. Lines also follow their orders."""
     is_news = f"outcome != '{intake.SUPERSEDED}' AND record_id IS DISTINCT FROM replaces.record_id"
@@ -201,14 +184,3 @@ def _months(store: Store, table: Table, changes: DataFrame) -> DataFrame:
         return matching(store.read(ORDERS.name), changes, ORDERS.key).select(STORED_MONTH)
     months = F.array(stored_month(table), F.col(f"replaces.{STORED_MONTH}"))
     return changes.select(F.explode(months).alias(STORED_MONTH))
-
-
-def _write_tables(spark: SparkSession, write: Callable[[Table], None], tables: set[Table]) -> None:
-    """Write tables side by side, except that lines wait for the orders that date them."""
-
-    def write_in_turn(chain: tuple[Table, ...]) -> None:
-        for table in chain:
-            write(table)
-
-    sales = tuple(table for table in (ORDERS, LINES) if table in tables)
-    map_together(spark, write_in_turn, [sales, *((table,) for table in tables - set(sales))])

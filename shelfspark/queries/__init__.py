@@ -6,7 +6,7 @@ stores something does so in a fresh scratch folder, which makes these calls dry
 
 Where a result can be stated exactly, a constant ending in ``_SQL`` follows the function. It says
 the same in the plainest SQL (DuckDB's dialect), with no thought for scale, and the tests compare
-the two.
+the two. For a result that also holds estimates, ``_FACTS_SQL`` states the columns that are exact.
 """
 
 from __future__ import annotations

@@ -210,11 +210,34 @@ def approx_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_buyer_sketches(spark, data_dir, scratch_location(spark))
 
 
+EXACT_CATEGORY_BUYERS_SQL = f"""
+WITH {SALE}
+SELECT if(category IS NULL, if(order_month IS NULL, 'total', 'month'),
+          if(order_month IS NULL, 'category', 'category_month')) AS grain,
+       category, order_month, count(*) AS order_lines, count(DISTINCT customer_id) AS buyers
+FROM sale GROUP BY CUBE (category, order_month)
+"""
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, about how many customers ordered in the last 7, 28 and 90 days."""
     return sketches.approx_active_customers(Warehouse.open(spark, data_dir))
 
 
+EXACT_ACTIVE_CUSTOMERS_SQL = """
+WITH days AS (
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+               AS metric_date
+    FROM fact_order
+)
+SELECT metric_date, window_days, count(order_id) AS orders,
+       count(DISTINCT customer_id) AS active_customers
+FROM (SELECT *, unnest([7, 28, 90]) AS window_days FROM days)
+LEFT JOIN fact_order ON order_date > metric_date - window_days AND order_date <= metric_date
+GROUP BY ALL
+"""
+
+
 def approx_rfm_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quintile boundaries of recency, frequency and spend."""
     return sketches.approx_rfm_boundaries(Warehouse.open(spark, data_dir))
@@ -229,6 +252,14 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.score_repeat_purchase(warehouse, model_dir)
 
 
+REPEAT_PURCHASE_MODEL_FACTS_SQL = """
+SELECT customer_id, count(*) FILTER (age >= 0) AS prior_orders,
+       min(age) FILTER (age >= 0) AS recency_days, bool_or(age < 0) AS ordered_again
+FROM (SELECT *, max(order_date) OVER () - 60 - order_date AS age FROM fact_order)
+GROUP BY ALL HAVING prior_orders > 0
+"""
+
+
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict returns for the last 90 days' lines from the lines before them."""
     warehouse = Warehouse.open(spark, data_dir)
@@ -237,6 +268,13 @@ def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.score_return_risk(warehouse, model_dir)
 
 
+RETURN_RISK_MODEL_FACTS_SQL = f"""
+WITH {SALE}
+SELECT order_id, line_no, returned_qty > 0 AS was_returned FROM sale
+WHERE order_date > (SELECT max(order_date) - 90 FROM fact_order)
+"""
+
+
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six customer groups learned from recency, frequency and spend."""
     values = materialize(customer_value(spark, data_dir))
@@ -245,6 +283,16 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.assign_customer_clusters(values, model_dir)
 
 
+CUSTOMER_CLUSTERS_FACTS_SQL = f"""
+WITH {_RFM} SELECT customer_id, recency_days, orders, net_sales_minor FROM rfm
+"""
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discounted margin that each customer is expected to bring from now on."""
     return lifetime.customer_lifetime_value(Warehouse.open(spark, data_dir))
+
+
+CUSTOMER_LIFETIME_VALUE_FACTS_SQL = f"""
+WITH {_RFM} SELECT customer_id, orders, gross_margin_minor FROM rfm
+"""

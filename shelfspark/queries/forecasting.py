@@ -291,6 +291,16 @@ def evaluation_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.evaluation_manifest(Warehouse.open(spark, data_dir))
 
 
+EVALUATION_MANIFEST_FACTS_SQL = f"""
+WITH {SALE}, {DEMAND}
+SELECT 1 AS schema_version, 12 AS metric_decimal_places,
+       (SELECT count(*) FROM fact_order) AS order_count,
+       (SELECT count(*) FROM dim_product) AS product_count, min(metric_date)::TEXT AS history_start,
+       max(metric_date)::TEXT AS history_end, count(*) AS sku_days
+FROM demand
+"""
+
+
 def rolling_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast evaluation repeated for every week of history."""
     return forecast.rolling_holdout_evaluation(Warehouse.open(spark, data_dir))
@@ -415,3 +425,10 @@ def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = warehouse.calendar.last - timedelta(days=forecast.HOLDOUT_DAYS)
     train_demand_forecast(warehouse, cutoff, model_dir)
     return score_demand_forecast(warehouse, model_dir)
+
+
+DEMAND_FORECAST_MODEL_FACTS_SQL = f"""
+WITH {OUTLOOK}
+SELECT metric_date, product_id, net_units, week_ago AS seasonal_naive_units FROM outlook
+WHERE days_after < 7 AND days_before + days_after + 1 >= 42
+"""

@@ -189,7 +189,7 @@ def safety_stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Every day's reorder point beside the demand of the lead time that starts on it. Needs OUTLOOK.
-TRIAL = """
+_TRIAL = """
 trial AS (
     SELECT *, ceil(mean_7d * lead_time_days + 1.645 * stddev_28d * sqrt(lead_time_days))::BIGINT
                AS point,
@@ -201,7 +201,7 @@ trial AS (
 )"""
 
 SAFETY_STOCK_COVERAGE_SQL = f"""
-WITH {OUTLOOK}, {TRIAL}
+WITH {OUTLOOK}, {_TRIAL}
 SELECT product_id, lead_time_days, count(*) AS tested_days,
        count(*) FILTER (needed <= point) AS covered_days,
        covered_days / tested_days AS coverage_rate,
@@ -286,3 +286,10 @@ def lead_time_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = calendar.last - timedelta(days=min(longest, calendar.days))
     train_lead_time_demand(warehouse, cutoff, model_dir)
     return score_lead_time_demand(warehouse, model_dir)
+
+
+LEAD_TIME_DEMAND_MODEL_FACTS_SQL = f"""
+WITH {OUTLOOK}, {_TRIAL}
+SELECT product_id, needed AS actual_units, point AS policy_point_qty FROM trial
+WHERE days_after + 1 = (SELECT max(lead_time_days) FROM dim_supplier) AND days_before >= 28
+"""

@@ -103,6 +103,12 @@ def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.approx_lead_time_percentiles(Warehouse.open(spark, data_dir))
 
 
+OBSERVED_LEAD_TIMES_SQL = """
+SELECT supplier_id, received_date - ordered_date AS days FROM fact_purchase_order
+WHERE received_date IS NOT NULL
+"""
+
+
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict lateness for the last 90 days' purchase orders from the receipts before them."""
     warehouse = Warehouse.open(spark, data_dir)
@@ -110,3 +116,9 @@ def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = scratch_location(spark)
     risk.train_late_delivery(warehouse, cutoff, model_dir)
     return risk.score_late_delivery(warehouse, model_dir)
+
+
+LATE_DELIVERY_MODEL_FACTS_SQL = """
+SELECT purchase_order_id, supplier_id, received_date > expected_date AS is_late
+FROM fact_purchase_order QUALIFY ordered_date > max(ordered_date) OVER () - 90
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import inventory, lost_demand
-from shelfspark.queries.shared_sql import SALE, STOCK
+from shelfspark.queries.shared_sql import DEMAND, SALE, STOCK
 from shelfspark.sources.warehouse import Warehouse
 
 
@@ -115,6 +115,14 @@ def stockout_lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost_demand.stockout_lost_demand(Warehouse.open(spark, data_dir))
 
 
+STOCKOUT_LOST_DEMAND_FACTS_SQL = f"""
+WITH {SALE}, {DEMAND}
+SELECT metric_date, product_id, net_units
+FROM demand JOIN fact_inventory_snapshot USING (product_id)
+WHERE snapshot_date = metric_date AND on_hand_qty = 0
+"""
+
+
 def stock_movement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes between snapshots that receipts and sales leave unexplained."""
     return inventory.stock_movement_reconciliation(Warehouse.open(spark, data_dir))

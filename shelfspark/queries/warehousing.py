@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import quality
 from shelfspark.operators.marts import RELATIONS, run_sql
-from shelfspark.plans import building, loading, nightly, refreshing
+from shelfspark.plans import appending, building, loading, nightly, refreshing
 from shelfspark.queries.planning import REPLENISHMENT_RECOMMENDATION_SQL
 from shelfspark.queries.shared_sql import NEWEST_FIRST, RECORDS, SALE, STOCK
 from shelfspark.queries.validation import MARTS
@@ -134,7 +134,7 @@ WHERE inventory_action != 'healthy' GROUP BY ALL
 
 def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feeds' batches to a stored copy, each whole or not at all."""
-    return loading.append_batches(spark, data_dir, _stored_copy(spark, data_dir, TABLES))
+    return appending.append_batches(spark, data_dir, _stored_copy(spark, data_dir, TABLES))
 
 
 VALIDATED_APPEND_SQL = """

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import copy, deepcopy
@@ -29,6 +28,9 @@ from shelfspark.sources.files import Folder
 
 _WRITE_ID = "write"
 
+# Up to this many partitions, every task writes a file to each, which spares a shuffle.
+_FILES_PER_TASK = 4
+
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
@@ -77,13 +79,9 @@ class Store:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later writes do not change the DataFrame."""
-        entry = self._entry(name)
-        folders = [
-            folder
-            for folder in entry.folders
-            if partitions is None or entry.partition_of(folder) in partitions
-        ]
-        return self._read_folders(name, folders)
+        stored = self.partitions(name)
+        wanted = stored.keys() if partitions is None else stored.keys() & partitions
+        return self._read_folders(name, sorted(folder for key in wanted for folder in stored[key]))
 
     def frozen(self) -> Store:
         """A view of the tables as they are now, which later writes do not change."""
@@ -129,38 +127,24 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return just those, as stored."""
-        entry = self._entry(name)
-        folder = self._root.reserve(f"{name}/{_WRITE_ID}=")
-        self._unpublished.append(folder)
-        if entry.partition_by:
-            # Gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", entry.partition_by)
-        rows.write.option("ignoreNullFields", False).save(
-            self._root / folder, entry.format, partitionBy=entry.partition_by
-        )
-        added = [folder]
-        if entry.partition_by:
-            added = [f"{folder}/{child}" for child in self._root.children(folder) if "=" in child]
-        entry.folders += added
-        return self._read_folders(name, added)
+        return self._add(name, rows, regroup=True)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the content of some partitions. One that gets no rows disappears."""
         if not partitions:
             return
-        entry = self._entry(name)
+        entry, partitions = self._entry(name), set(partitions)
         kept = [folder for folder in entry.folders if entry.partition_of(folder) not in partitions]
         entry.folders = list(kept)
-        self.append(name, rows)
-        strays = set(map(entry.partition_of, entry.folders[len(kept) :])) - set(partitions)
+        self._add(name, rows, regroup=len(partitions) > _FILES_PER_TASK)
+        strays = set(map(entry.partition_of, entry.folders[len(kept) :])) - partitions
         if strays:
             raise ValueError(f"rows of {name} lie outside the replaced partitions, in {strays}")
 
     def compact(self, name: str, max_folders: int = 64) -> None:
         """Rewrite the partitions that appends have scattered over too many folders."""
-        entry = self._entry(name)
-        counts = Counter(map(entry.partition_of, entry.folders))
-        scattered = [partition for partition, count in counts.items() if count > max_folders]
+        stored = self.partitions(name)
+        scattered = [partition for partition in stored if len(stored[partition]) > max_folders]
         if scattered:
             self.replace_partitions(name, self.read(name, scattered), scattered)
 
@@ -175,6 +159,22 @@ class Store:
         superseded = folders_in(range(keep_from)) - folders_in(range(keep_from, keep_from + 1))
         return sorted(self._root / folder for folder in superseded)
 
+    def _add(self, name: str, rows: DataFrame, regroup: bool) -> DataFrame:
+        entry = self._entry(name)
+        folder = self._root.reserve(f"{name}/{_WRITE_ID}=")
+        self._unpublished.append(folder)
+        if regroup and entry.partition_by:
+            # Gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", entry.partition_by)
+        rows.write.option("ignoreNullFields", False).save(
+            self._root / folder, entry.format, partitionBy=entry.partition_by
+        )
+        added = [folder]
+        if entry.partition_by:
+            added = [f"{folder}/{child}" for child in self._root.children(folder) if "=" in child]
+        entry.folders += added
+        return self._read_folders(name, added)
+
     def _newest_version(self) -> int:
         # A stream publishes a version per micro-batch, too many to list, but without gaps.
         def is_missing(version: int) -> bool:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from shelfspark.sources.schema import TABLES
 
 
-def sql_of(query: Callable) -> str | None:
+def sql_of(query: Callable, ending: str = "SQL") -> str | None:
     """The plain SQL statement that stands beside a query, if it has one."""
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_{ending}", None)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -29,11 +29,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def run_plain_sql(data_dir: str, sql: str, **results: DataFrame) -> pa.Table:
-    """Run SQL over a data folder and, under the given names, over Spark results."""
+def run_plain_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run SQL over a data folder."""
     with connect(data_dir) as connection:
-        for name, result in results.items():
-            connection.register(name, result.toArrow())
         return connection.sql(sql).to_arrow_table()
 
 

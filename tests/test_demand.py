@@ -44,6 +44,17 @@ def test_a_date_range_equals_that_part_of_the_full_history(spark, shop, first, l
     assert_same_rows(demand.demand_daily(warehouse, day(first), day(last)), part)
 
 
+def test_window_lengths_can_be_chosen(spark, shop):
+    warehouse = shop.demand(NOISY).warehouse(spark)
+    daily = demand.demand_daily(warehouse, start=day(44), mean_days=40, volatility_days=9)
+    features = rows(daily, "forecast_40d_mean", "demand_stddev_9d")
+    assert features == [(mean(NOISY[4:44]), approx(stdev(NOISY[35:44])))]
+    evidence = forecast.sku_forecast_evidence(warehouse, holdout_days=1)
+    assert rows(evidence, "seasonal_samples", "seasonal_mae") == [(1, abs(NOISY[44] - NOISY[37]))]
+    seasonal = forecast.seasonal_naive_forecast(warehouse, season_days=2)
+    assert rows(seasonal)[-1] == (day(46), "p", None, NOISY[44])
+
+
 def test_scores_of_a_step_in_demand(spark, shop):
     evaluation = forecast.forecast_evaluation(shop.demand(STEP).warehouse(spark))
     assert rows(evaluation.where("product_id = 'p'"), "baseline", *forecast.SCORES) == [

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfspark import Store
 from shelfspark.operators import sketches
 from shelfspark.plans.publishing import BUYER_SKETCHES, publish_buyer_sketches
 from shelfspark.queries import customers, purchasing
-from shelfspark.queries.shared_sql import SALE
 from tests.comparing import assert_same_rows, run_plain_sql
 from tests.shop import Line, rows
 
@@ -28,34 +28,20 @@ def assert_counts_are_close(estimated, exact, column: str) -> None:
     assert np.all(error <= np.maximum(0.04 * truth, 2))
 
 
+def assert_is_quantile(estimate: int, values: pd.Series, share: float) -> None:
+    assert (values == estimate).any()
+    assert (values < estimate).mean() - 0.002 <= share <= (values <= estimate).mean() + 0.002
+
+
 def test_category_buyers_are_close_at_every_grain(spark, data_dir):
-    exact = f"""
-        WITH {SALE}
-        SELECT if(category IS NULL, if(order_month IS NULL, 'total', 'month'),
-                  if(order_month IS NULL, 'category', 'category_month')) AS grain,
-               category, order_month, count(*) AS order_lines, count(DISTINCT customer_id) AS buyers
-        FROM sale GROUP BY CUBE (category, order_month)
-    """
-    estimated = customers.approx_category_buyers(spark, data_dir)
-    assert_counts_are_close(estimated, run_plain_sql(data_dir, exact), "buyers")
+    exact = run_plain_sql(data_dir, customers.EXACT_CATEGORY_BUYERS_SQL)
+    assert_counts_are_close(customers.approx_category_buyers(spark, data_dir), exact, "buyers")
 
 
 def test_active_customers_are_close_in_every_window(spark, data_dir):
-    exact = """
-        SELECT metric_date, window_days, count(order_id) AS orders,
-               count(DISTINCT customer_id) AS active_customers
-        FROM (
-            SELECT *, unnest([7, 28, 90]) AS window_days FROM (
-                SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))
-                    ::DATE AS metric_date
-                FROM fact_order
-            )
-        )
-        LEFT JOIN fact_order ON order_date > metric_date - window_days AND order_date <= metric_date
-        GROUP BY ALL
-    """
+    exact = run_plain_sql(data_dir, customers.EXACT_ACTIVE_CUSTOMERS_SQL)
     estimated = customers.approx_active_customers(spark, data_dir)
-    assert_counts_are_close(estimated, run_plain_sql(data_dir, exact), "active_customers")
+    assert_counts_are_close(estimated, exact, "active_customers")
 
 
 def test_a_window_without_orders_has_no_customers(spark, shop):
@@ -74,37 +60,20 @@ def test_stored_sketches_count_a_returning_buyer_once(spark, shop, new_dir):
 
 
 def test_lead_time_percentiles_have_the_right_ranks(spark, data_dir):
-    ranks = """
-        SELECT count(*) = received_orders AND bool_or(days = estimate)
-               AND avg((days < estimate)::INT) <= q + 0.002
-               AND avg((days <= estimate)::INT) >= q - 0.002 AS fits
-        FROM (
-            SELECT supplier_id, received_date - ordered_date AS days FROM fact_purchase_order
-            WHERE days IS NOT NULL
-        )
-        FULL JOIN (
-            SELECT *, unnest([0.5, 0.9, 0.95]) AS q,
-                   unnest([p50_days, p90_days, p95_days]) AS estimate
-            FROM result
-        ) USING (supplier_id)
-        GROUP BY supplier_id, q, received_orders
-    """
-    result = purchasing.approx_lead_time_percentiles(spark, data_dir)
-    assert set(run_plain_sql(data_dir, ranks, result=result)["fits"].to_pylist()) == {True}
+    observed = run_plain_sql(data_dir, purchasing.OBSERVED_LEAD_TIMES_SQL).to_pandas()
+    found = purchasing.approx_lead_time_percentiles(spark, data_dir).collect()
+    assert sorted(row.supplier_id for row in found) == sorted(set(observed.supplier_id))
+    for row in found:
+        days = observed.days[observed.supplier_id == row.supplier_id]
+        assert row.received_orders == len(days)
+        for percentile in (50, 90, 95):
+            assert_is_quantile(row[f"p{percentile}_days"], days, percentile / 100)
 
 
 def test_rfm_boundaries_have_the_right_ranks(spark, data_dir):
-    ranks = f"""
-        SELECT count(*) = customers AND bool_or(value = boundary)
-               AND 100 * avg((value < boundary)::INT) <= percentile + 0.2
-               AND 100 * avg((value <= boundary)::INT) >= percentile - 0.2 AS fits
-        FROM (
-            SELECT unnest(['recency_days', 'orders', 'net_sales_minor']) AS measure,
-                   unnest([recency_days, orders, net_sales_minor]) AS value
-            FROM ({customers.CUSTOMER_VALUE_SQL})
-        )
-        FULL JOIN result USING (measure)
-        GROUP BY measure, percentile, customers
-    """
-    result = customers.approx_rfm_boundaries(spark, data_dir)
-    assert run_plain_sql(data_dir, ranks, result=result)["fits"].to_pylist() == [True] * 12
+    values = run_plain_sql(data_dir, customers.CUSTOMER_VALUE_SQL).to_pandas()
+    found = customers.approx_rfm_boundaries(spark, data_dir).collect()
+    assert len(found) == 12
+    for row in found:
+        assert row.customers == len(values)
+        assert_is_quantile(row.boundary, values[row.measure], row.percentile / 100)

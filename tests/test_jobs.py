@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark import ConstraintError, Store, Warehouse, build_warehouse
+from shelfspark import ConstraintError, Store, Warehouse, append_rows, build_warehouse
 from shelfspark.operators import commercial, demand, quality
-from shelfspark.plans import building, loading, nightly, publishing, refreshing
+from shelfspark.plans import appending, building, loading, nightly, publishing, refreshing
 from shelfspark.queries import named_queries, warehousing
 from shelfspark.session import run_together
 from shelfspark.sources.schema import LINES, ORDERS, PRODUCTS, PURCHASE_ORDERS, SNAPSHOTS, TABLES
@@ -60,6 +60,13 @@ def test_replacing_a_month_touches_no_other(spark, shop, stored, new_dir):
     assert rows(Warehouse.open(spark, warehouse_dir).snapshots, "on_hand_qty") == [(1,), (8,), (9,)]
 
 
+def test_replacing_a_month_of_orders_takes_their_lines_along(spark, shop, stored, new_dir):
+    warehouse_dir = stored(shop.order(0, Line()).write(new_dir()))
+    redated = Shop().order(9, Line()).warehouse(spark)
+    building.replace_months(redated, warehouse_dir, {ORDERS: "2025-12"})
+    assert rows(demand.daily_units(Warehouse.open(spark, warehouse_dir))) == [("p", day(9), 1)]
+
+
 def test_loading_in_portions_or_twice_gives_the_same_tables(spark, awkward_dir, stored, new_dir):
     def load_whole() -> Store:
         warehouse_dir = stored(awkward_dir)
@@ -151,13 +158,30 @@ def test_batches_are_appended_whole_and_only_once(spark, shop, stored, new_dir):
     data_dir = shop.write(new_dir())
     warehouse_dir = stored(data_dir)
     for _ in range(2):
-        verdicts = loading.append_batches(spark, data_dir, warehouse_dir)
+        verdicts = appending.append_batches(spark, data_dir, warehouse_dir)
         assert rows(verdicts) == [(1, 2, 0, True), (2, 2, 1, False), (3, 1, 1, False)]
         warehouse = Warehouse.open(spark, warehouse_dir)
         assert rows(warehouse.orders, "order_id") == [("good",)]
         assert rows(warehouse.lines, *LINES.key) == [("good", 1)]
 
 
+def test_inserted_rows_must_fit_the_stored_ones(spark, shop, stored, new_dir):
+    def insert(additions: Shop) -> Warehouse:
+        frames = additions.warehouse(spark)
+        return append_rows(spark, location, fact_order=frames.orders, fact_order_line=frames.lines)
+
+    location = stored(shop.order(0, Line()).write(new_dir()))
+    with pytest.raises(ConstraintError) as refusal:
+        insert(Shop().add(LINES, "o0", 1, *Line()).add(LINES, "o1", 1, *Line(returned=2)))
+    rules = {rule for _, rule in refusal.value.violations}
+    assert rules == {"primary_key", "foreign_key:order_id", "check:returned_qty"}
+
+    additions = Shop().add(ORDERS, "o1", day(40), "a", None)
+    grown = insert(additions.add(LINES, "o0", 2, *Line()).add(LINES, "o1", 1, *Line()))
+    sales = rows(commercial.product_daily(grown), "metric_date", "net_units")
+    assert sales == [(day(0), 2), (day(40), 1)]
+
+
 def test_the_nightly_run_can_stop_after_loading(spark, awkward_dir, stored, new_dir, monkeypatch):
     locations = awkward_dir, stored(awkward_dir), new_dir()
     with monkeypatch.context() as patch, pytest.raises(Stopped):

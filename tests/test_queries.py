@@ -7,60 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfspark.queries import named_queries
-from shelfspark.queries.customers import CUSTOMER_VALUE_SQL
-from shelfspark.queries.planning import TRIAL
-from shelfspark.queries.shared_sql import OUTLOOK, SALE
 from tests.comparing import assert_same_rows, run_plain_sql, sql_of
 
 QUERIES = named_queries()
 
-# The columns that are exact in results that also hold an estimate or free text.
-EXACT_PARTS = {
-    "customer_clusters": f"""
-        SELECT customer_id, recency_days, orders, net_sales_minor FROM ({CUSTOMER_VALUE_SQL})
-    """,
-    "customer_lifetime_value": f"""
-        SELECT customer_id, orders, gross_margin_minor FROM ({CUSTOMER_VALUE_SQL})
-    """,
-    "demand_forecast_model": f"""
-        WITH {OUTLOOK}
-        SELECT metric_date, product_id, net_units, week_ago AS seasonal_naive_units FROM outlook
-        WHERE days_after < 7
-    """,
-    "evaluation_manifest": f"""
-        WITH {OUTLOOK}
-        SELECT (SELECT count(*) FROM fact_order) AS order_count, count(*) AS sku_days,
-               min(metric_date)::TEXT AS history_start, max(metric_date)::TEXT AS history_end
-        FROM demand
-    """,
-    "late_delivery_model": """
-        SELECT purchase_order_id, supplier_id, received_date > expected_date AS is_late
-        FROM fact_purchase_order QUALIFY ordered_date > max(ordered_date) OVER () - 90
-    """,
-    "lead_time_demand_model": f"""
-        WITH {OUTLOOK}, {TRIAL}
-        SELECT product_id, needed AS actual_units, point AS policy_point_qty FROM trial
-        WHERE days_after + 1 = (SELECT max(lead_time_days) FROM dim_supplier)
-    """,
-    "repeat_purchase_model": """
-        SELECT customer_id, count(*) FILTER (age >= 0) AS prior_orders,
-               min(age) FILTER (age >= 0) AS recency_days, bool_or(age < 0) AS ordered_again
-        FROM (SELECT *, max(order_date) OVER () - 60 - order_date AS age FROM fact_order)
-        GROUP BY ALL HAVING prior_orders > 0
-    """,
-    "return_risk_model": f"""
-        WITH {SALE}
-        SELECT order_id, line_no, returned_qty > 0 AS was_returned FROM sale
-        WHERE order_date > (SELECT max(order_date) - 90 FROM fact_order)
-    """,
-    "stockout_lost_demand": f"""
-        WITH {OUTLOOK}
-        SELECT metric_date, product_id, net_units
-        FROM demand JOIN fact_inventory_snapshot USING (product_id)
-        WHERE snapshot_date = metric_date AND on_hand_qty = 0
-    """,
-}
-
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
@@ -90,6 +40,6 @@ def test_query(results, folders, name, data):
         assert result.num_rows > 0
     if sql := sql_of(QUERIES[name]):
         assert_same_rows(result, run_plain_sql(folders[data], sql))
-    elif name in EXACT_PARTS:
-        exact = run_plain_sql(folders[data], EXACT_PARTS[name])
-        assert_same_rows(result.select(exact.column_names), exact)
+    if sql := sql_of(QUERIES[name], "FACTS_SQL"):
+        facts = run_plain_sql(folders[data], sql)
+        assert_same_rows(result.select(facts.column_names), facts)
