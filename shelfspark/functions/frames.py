@@ -21,6 +21,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def distinct_values(rows: DataFrame, column: Column | str) -> list:
+    """The non-null values of a column that has few, such as months or hash buckets."""
+    return [value for (value,) in rows.select(column).distinct().collect() if value is not None]
+
+
 def sums(*columns: str) -> list[Column]:
     """Aggregates that total each column under its own name."""
     return [F.expr(f"sum({column}) AS {column}") for column in columns]

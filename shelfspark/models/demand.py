@@ -25,9 +25,8 @@ from shelfspark.operators.inventory import supplied_products
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
-# The longest look back that a feature takes, and the most recent days that a model learns from.
+# The longest look back that a feature takes.
 LONG_DAYS = 91
-TRAINING_DAYS = 91
 
 # A forecast model needs four weeks to look back on and one to learn the weekdays from.
 MIN_FORECAST_HISTORY = VOLATILITY_DAYS + WEEK_DAYS
@@ -47,9 +46,7 @@ def train_demand_forecast(warehouse: Warehouse, cutoff: date, model_dir: str) ->
     decide the fit alone. With these weights, forecasts add up to demand on the training days.
     """
     known = warehouse.calendar.clip(end=cutoff)
-    read = known.tail(LONG_DAYS + TRAINING_DAYS)
-    days = range(max(VOLATILITY_DAYS, read.days - TRAINING_DAYS), read.days)
-    rows = _forecast_rows(warehouse, read, days).selectExpr(
+    rows = _forecast_rows(warehouse, known, range(VOLATILITY_DAYS, known.days)).selectExpr(
         *_FEATURES, f"net_units AS {LABEL}", "1 / (1 + quarter) AS weight"
     )
     model = fit_least_squares(rows, _FEATURES, "weight")
@@ -84,7 +81,7 @@ def train_lead_time_demand(
     in units of each product's own spread and apart for slow and fast sellers, whose tails differ.
     A lead time that would run past the cutoff is cut short there.
     """
-    known = warehouse.calendar.clip(end=cutoff).tail(LONG_DAYS + 4 * TRAINING_DAYS)
+    known = warehouse.calendar.clip(end=cutoff)
     origins = range(known.days - WEEK_DAYS, 2 * WEEK_DAYS - 1, -WEEK_DAYS)
     horizon = F.least("lead_time_days", known.days - F.col("day"))
     # In hundredths on a near-logarithmic scale there are under 10,000 values, so the quantile can

@@ -48,7 +48,7 @@ class Baskets:
         )
         # Line numbers are unique within an order, so without a high one there is nothing to count.
         all_short = lines.where(F.col("line_no") > max_ordinary_lines).isEmpty()
-        large = large.limit(0) if all_short else materialize(large)
+        large = large.where("false") if all_short else materialize(large)
         ordinary = materialize(
             items.join(large, "order_id", "anti")
             .transform(spread, "order_id")

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import union_all
-from shelfspark.functions.joins import join_aggregate, matching
+from shelfspark.functions.joins import join_aggregate, matching, within_range
 from shelfspark.functions.rules import any_null, fails_check, is_valid
 from shelfspark.operators.versions import distinct_records, newest
 from shelfspark.sources.feeds import Feeds
-from shelfspark.sources.schema import ENVELOPE, VERSION, Table
+from shelfspark.sources.schema import ENVELOPE, FACTS, VERSION, Table
 from shelfspark.sources.warehouse import Warehouse
 
 ORPHAN = "orphan"
@@ -27,20 +27,22 @@ def screen(
     A parent must be in the warehouse or among the loadable records of the feeds already
     ``screened``, so a damaged record takes its descendants with it.
     """
-    found = []
+    records, found = feed, []
     for column, parent in table.foreign_keys.items():
         keys = warehouse[parent].select(column)
+        if parent in FACTS:
+            keys = within_range(keys, feed, column)
         if parent in screened:
             keys = keys.union(loadable(screened[parent]).select(column).distinct())
         found.append(f"found_{column}")
-        feed = feed.join(keys.withColumn(found[-1], F.lit(True)), column, "left")
+        records = records.join(keys.withColumn(found[-1], F.lit(True)), column, "left")
     reason = (
         F.when(any_null(table.required), "missing_value")
         .when(fails_check(table), "failed_check")
         .when(any_null(found), ORPHAN)
     )
     # Removes repeated deliveries, and also the second match of a parent found in both places.
-    return distinct_records(feed.select(*ENVELOPE, *table.columns, reason.alias("reason")))
+    return distinct_records(records.select(*ENVELOPE, *table.columns, reason.alias("reason")))
 
 
 def loadable(screened: DataFrame) -> DataFrame:

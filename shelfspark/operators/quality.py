@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import union_all
-from shelfspark.functions.joins import matching
+from shelfspark.functions.joins import matching, within_range
 from shelfspark.functions.rules import any_null, fails_check
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import TABLES, Table
@@ -52,9 +52,10 @@ def check_primary_keys(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
 
     def clashes(table: Table) -> DataFrame:
         key = list(table.key)
+        nearby = within_range(warehouse[table], feeds[table], key[0])
         return (
             _records_per(feeds[table], key)
-            .join(warehouse[table].selectExpr(*key, "1 AS stored"), key, "left")
+            .join(nearby.selectExpr(*key, "1 AS stored"), key, "left")
             .selectExpr(
                 f"'{table.name}' AS table_name",
                 f"string({key[0]}) AS key_value",

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import union_all
+from shelfspark.functions.frames import distinct_values, union_all
 from shelfspark.functions.joins import matching
 from shelfspark.operators import intake
 from shelfspark.operators.history import delivery_promises, product_entries, product_version_history
@@ -168,7 +168,7 @@ def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None
     is_news = f"outcome != '{intake.SUPERSEDED}' AND record_id IS DISTINCT FROM replaces.record_id"
     changes = {cause: records.where(is_news) for cause, records in winners.items()}
     touched = union_all(_months(store, cause, records) for cause, records in changes.items())
-    months = [month for (month,) in touched.dropna().distinct().collect()]
+    months = distinct_values(touched, STORED_MONTH)
     if not months:
         return
     rows = store.read(table.name, months)

@@ -130,15 +130,18 @@ class Store:
         return self._add(name, rows, regroup=True)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the content of some partitions. One that gets no rows disappears."""
+        """Make ``rows`` the content of some partitions, and of any that do not exist yet.
+
+        A partition that gets no rows disappears. Rows for one that is kept are an error.
+        """
         if not partitions:
             return
         entry, partitions = self._entry(name), set(partitions)
         kept = [folder for folder in entry.folders if entry.partition_of(folder) not in partitions]
         entry.folders = list(kept)
         self._add(name, rows, regroup=len(partitions) > _FILES_PER_TASK)
-        strays = set(map(entry.partition_of, entry.folders[len(kept) :])) - partitions
-        if strays:
+        written = set(map(entry.partition_of, entry.folders[len(kept) :]))
+        if strays := written.intersection(map(entry.partition_of, kept)):
             raise ValueError(f"rows of {name} lie outside the replaced partitions, in {strays}")
 
     def compact(self, name: str, max_folders: int = 64) -> None:

@@ -68,16 +68,16 @@ class UnmatchedLinesStream(FeedStream):
         )
 
     def apply(self, store: Store, arrived: Feeds) -> None:
-        store.append(self.order_times, arrived[ORDERS].select("order_id", "recorded_at").dropna())
-        listed = store.read(self.table)
+        listed, earlier_times = store.read(self.table), store.read(self.order_times)
+        new_times = store.append(self.order_times, arrived[ORDERS].select(earlier_times.columns))
         sales = arrived[LINES].where("(returned_qty > 0) IS NOT TRUE").select(listed.columns)
-        waiting = listed.union(sales)
+        # Lines that are already listed have met all earlier order records.
+        times = new_times.unionByName(matching(earlier_times, sales, ORDERS.key))
 
         hour = "unix_date(date(recorded_at)) * 24L + hour(recorded_at)"
         # The hours before and after cover a line's hour from opposite ends, and may leave a gap.
         spans = (
-            matching(store.read(self.order_times), waiting, ORDERS.key)
-            .selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
+            times.selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
             .groupBy("order_id", F.expr(f"{hour} + shift AS hour"))
             .agg(
                 F.expr("max(if(shift >= 0, recorded_at, NULL)) + INTERVAL 1 HOUR AS good_until"),
@@ -85,7 +85,8 @@ class UnmatchedLinesStream(FeedStream):
             )
         )
         unmatched = (
-            waiting.withColumn("hour", F.expr(hour))
+            listed.union(sales)
+            .withColumn("hour", F.expr(hour))
             .transform(join_aggregate, spans, ["order_id", "hour"], "left")
             .where("(recorded_at <= good_until OR recorded_at >= good_from) IS NOT TRUE")
         )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import month_label
-from shelfspark.functions.frames import sums, union_all
-from shelfspark.functions.joins import join_aggregate, matching
+from shelfspark.functions.frames import distinct_values, sums, union_all
+from shelfspark.functions.joins import matching
 from shelfspark.functions.rules import is_valid
 from shelfspark.functions.stock import stored_threshold_status
 from shelfspark.operators.inventory import latest_inventory
 from shelfspark.operators.suppliers import DELIVERY_MEASURES, delivery_rates, delivery_totals
-from shelfspark.operators.versions import newest, newest_valid, revisions
+from shelfspark.operators.versions import newest, revisions
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import PURCHASE_ORDERS, SNAPSHOTS, VERSION
 from shelfspark.sources.store import Store
@@ -66,51 +66,60 @@ class InventoryActionStream(FeedStream):
 class StockAlertStream(FeedStream):
     """An alert for every count whose action differs from that of the product's count before.
 
-    A late count or recount can raise, alter or withdraw the alerts after it. They are derived
-    again from its day on, which needs just one older count per product.
+    A late count or recount can raise, alter or withdraw the alerts from its day on. Each count is
+    filed under the month of the next one, so the partitions from that day on also hold every
+    product's last count before it, however old, and no earlier partition is read.
     """
 
     feeds = (SNAPSHOTS,)
     table = "stock_alerts"
     counts = "counts"
 
+    # The partition of counts without a next one. It sorts after every month.
+    latest = "latest"
+
     def create_tables(self, store: Store) -> None:
         count = "product_id string, snapshot_date date, inventory_action string"
-        store.create(self.counts, f"{count}, recorded_at timestamp_ntz, record_id bigint")
-        alert = f"{count}, previous_date date, previous_action string"
-        store.create(self.table, f"{alert}, {MONTH} string", MONTH)
+        version = "recorded_at timestamp_ntz, record_id bigint"
+        following = "next_date date, next_action string"
+        previous = "previous_date date, previous_action string"
+        store.create(self.counts, f"{count}, {version}, {following}, {MONTH} string", MONTH)
+        store.create(self.table, f"{count}, {previous}, {MONTH} string", MONTH)
 
     def apply(self, store: Store, arrived: Feeds) -> None:
-        logged = store.append(
-            self.counts,
-            newest_valid(arrived[SNAPSHOTS], SNAPSHOTS)
-            .withColumns(stored_threshold_status())
-            .select("product_id", "inventory_action", *_COUNT_ORDER),
-        )
-        earliest = logged.groupBy("product_id").agg(F.min("snapshot_date").alias("since"))
-        # All older counts share the null day, of which only the latest survives.
-        counts = join_aggregate(store.read(self.counts), earliest, "product_id").withColumn(
-            "day", F.expr("if(snapshot_date >= since, snapshot_date, NULL)")
-        )
+        fresh = arrived[SNAPSHOTS].where(is_valid(SNAPSHOTS)).withColumns(stored_threshold_status())
+        counted_in = distinct_values(fresh, month_label("snapshot_date"))
+        if not counted_in:
+            return
+
+        def affected() -> set[str]:
+            months = store.partitions(self.counts)
+            return {self.latest, *(month for month in months if month >= min(counted_in))}
+
         by_date = Window.partitionBy("product_id").orderBy("snapshot_date")
-        steps = (
-            newest(counts, ["product_id", "day"], _COUNT_ORDER)
+        counts = (
+            newest(union_all([store.read(self.counts, affected()), fresh]), SNAPSHOTS.key)
             .select(
                 "product_id",
-                F.col("day").alias("snapshot_date"),
                 "inventory_action",
-                F.lag(counts.snapshot_date).over(by_date).alias("previous_date"),
-                F.lag("inventory_action").over(by_date).alias("previous_action"),
-                month_label("day").alias(MONTH),
+                *_COUNT_ORDER,
+                F.lead("snapshot_date").over(by_date).alias("next_date"),
+                F.lead("inventory_action").over(by_date).alias("next_action"),
             )
-            .where("snapshot_date IS NOT NULL")
+            .withColumn(MONTH, F.coalesce(month_label("next_date"), F.lit(self.latest)))
         )
-
-        def replace(alerts: DataFrame, steps: DataFrame) -> DataFrame:
-            standing = alerts.join(steps, list(SNAPSHOTS.key), "anti")
-            return standing.unionByName(steps.where("inventory_action != previous_action"))
-
-        merge_into(store, self.table, steps, replace)
+        store.replace_partitions(self.counts, counts, affected())
+
+        changes = store.read(self.counts, affected()).where("next_action != inventory_action")
+        alerts = changes.selectExpr(
+            "product_id",
+            "next_date AS snapshot_date",
+            "next_action AS inventory_action",
+            "snapshot_date AS previous_date",
+            "inventory_action AS previous_action",
+            MONTH,
+        )
+        store.replace_partitions(self.table, alerts, affected())
 
     def present(self, store: Store) -> DataFrame:
         return store.read(self.table).drop(MONTH)

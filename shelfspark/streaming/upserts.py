@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import sums
+from shelfspark.functions.frames import distinct_values, sums
 from shelfspark.sources.scratch import materialized
 from shelfspark.sources.store import Store
 
@@ -29,8 +29,7 @@ def merge_into(
 ) -> None:
     """Replace the partitions in which ``changes`` lie with ``combine(their rows, changes)``."""
     with materialized(changes) as changes:
-        touched = changes.select(store.partition_column(name)).distinct()
-        partitions = [value for (value,) in touched.collect()]
+        partitions = distinct_values(changes, store.partition_column(name))
         store.replace_partitions(name, combine(store.read(name, partitions), changes), partitions)
 
 
