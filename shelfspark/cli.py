@@ -1,4 +1,4 @@
-"""Run shelfspark's queries, jobs and streams from the command line or ``spark-submit``."""
+"""Run shelfspark's queries, jobs and streams from the command line or spark-submit."""
 
 from __future__ import annotations
 

@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import spread
 from shelfspark.models.linear import LABEL, LinearModel, fit_logistic
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
@@ -61,7 +60,7 @@ def train_customer_clusters(customers: DataFrame, model_dir: str, clusters: int
     count, *scaling = customers.selectExpr("count(*)", *moments).first()
     if count:
         point = array_to_vector(_point(scaling)).alias("features")
-        points = spread(customers, "customer_id").select(point)
+        points = customers.repartition("customer_id").select(point)
         # Only the row solver copes with fewer distinct points than clusters.
         fitted = KMeans(k=clusters, seed=1, maxIter=40, tol=0.01, solver="row").fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import reaches_share, spread, union_all
+from shelfspark.functions.frames import reaches_share, union_all
 from shelfspark.functions.joins import join_aggregate
 from shelfspark.operators.components import connected_components
 from shelfspark.operators.cooccurrence import (
@@ -52,7 +52,7 @@ def frequent_baskets(baskets: Baskets, min_orders: int = 20) -> DataFrame:
         *stem, last, added = members = MEMBERS[:size]
         endings = (
             sightings.join(levels[-1], [*stem, last], "semi")
-            .transform(spread, "order_id")
+            .repartition("order_id")
             .groupBy("order_id", *stem)
             .agg(F.sort_array(F.collect_list(last)).alias("products"))
             .where("size(products) > 1")

@@ -51,7 +51,7 @@ class Baskets:
         large = large.where("false") if all_short else materialize(large)
         ordinary = materialize(
             items.join(large, "order_id", "anti")
-            .transform(spread, "order_id")
+            .repartition("order_id")
             .groupBy("order_id")
             .agg(F.expr("sort_array(array_distinct(collect_list(product_id))) AS products"))
         )

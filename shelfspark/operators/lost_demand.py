@@ -20,7 +20,7 @@ def stockout_lost_demand(warehouse: Warehouse, context_days: int = 56) -> DataFr
 
     A product's normal pace is its units per order placed in the whole shop, on the days from
     ``context_days`` before its first stockout to as long after its last on which it was not empty
-    and had been launched. Multiplying by a day's orders gives ``expected_units``, which so follows
+    and had been launched. Multiplying by a day's orders gives ``expected_units``, which follows
     weekdays, seasons and closures; it is null if there are no such days.
 
     Orders are often still taken without stock, and single days are noisy. So the loss is what a

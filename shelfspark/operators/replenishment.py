@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions import series, stock
-from shelfspark.functions.frames import spread
+from shelfspark.functions.frames import spread, sums, union_all
 from shelfspark.functions.series import MEAN_DAYS, VOLATILITY_DAYS, WEEK_DAYS, sample_stddev, square
 from shelfspark.functions.stock import DEFAULT_SERVICE_LEVEL, DEFAULT_Z, SERVICE_LEVEL_Z
 from shelfspark.operators.demand import daily_units, running_demand
@@ -193,6 +193,42 @@ def order_quantity_scenarios(
     )
 
 
+def expedite_list(warehouse: Warehouse) -> DataFrame:
+    """Products that will run out before an order placed now could arrive.
+
+    The policy counts stock on order whenever it may come, so these can look healthy. Here the
+    latest count is run down at the mean demand, and open purchase orders are added on their
+    expected day, or the next one if overdue. ``next_receipt_date`` is the delivery to pull forward.
+    """
+    selling = materialize(
+        _policy_inputs(warehouse)
+        .where("week_units > 0")
+        .select("product_id", "snapshot_date", "lead_time_days", "week_units", "on_hand_qty")
+    )
+    deliveries = warehouse.purchase_orders.groupBy(
+        "product_id", "ordered_date", "expected_date", "received_date"
+    ).agg(F.sum("quantity").alias("units"))
+    inbound = (
+        selling.join(deliveries, "product_id")
+        .where("ordered_date <= snapshot_date AND (received_date <= snapshot_date) IS NOT TRUE")
+        .withColumn("day", F.expr("greatest(datediff(expected_date, snapshot_date), 1)"))
+    )
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    return (
+        union_all([selling.selectExpr("*", "on_hand_qty AS units", "0 AS day"), inbound])
+        .groupBy(*selling.columns, "day")
+        .agg(*sums("units"))
+        .withColumns({"supply": F.sum("units").over(by_day), "next": F.lead("day").over(by_day)})
+        .withColumn("short_on", F.expr(f"{MEAN_DAYS} * supply DIV week_units + 1"))
+        .where("short_on < least(next, lead_time_days)")
+        .groupBy("product_id", "snapshot_date", "on_hand_qty")
+        .agg(
+            F.expr("date_add(snapshot_date, int(min(short_on))) AS stockout_date"),
+            F.expr("date_add(snapshot_date, min(next)) AS next_receipt_date"),
+        )
+    )
+
+
 def _policy_day(warehouse: Warehouse) -> Column:
     """The number of the last calendar day on or before a snapshot."""
     calendar = warehouse.calendar

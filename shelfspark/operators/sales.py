@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.calendar import Calendar
 from shelfspark.functions.joins import salted_join, within_range
 from shelfspark.functions.money import line_totals
-from shelfspark.sources.schema import STORED_MONTH
+from shelfspark.sources.schema import ORDERS, STORED_MONTH
 from shelfspark.sources.warehouse import Warehouse
 
 
@@ -58,5 +58,7 @@ def order_totals(warehouse: Warehouse, keep_empty: bool = False) -> DataFrame:
 
     Lines are totalled before the join, so the largest order is one row like any other.
     """
+    if warehouse.filed_lines is not None and not keep_empty:
+        return warehouse.filed_lines.groupBy(*ORDERS.columns).agg(*line_totals())
     totals = warehouse.lines.groupBy("order_id").agg(*line_totals()).hint("merge")
     return warehouse.orders.join(totals, "order_id", "left" if keep_empty else "inner")

@@ -1,7 +1,7 @@
 """Creating a stored warehouse: dimensions whole, facts by calendar month.
 
-Lines are filed under their order's month and carry a copy of its columns. One month of sales can
-so be read or replaced without touching any other, and queries are spared their largest join.
+Lines are filed under their order's month and carry a copy of its columns. That way one month of
+sales can be read or replaced on its own, and queries are spared their largest join.
 """
 
 from __future__ import annotations

@@ -142,16 +142,18 @@ def write_product_history(
 def _with_held_orphans(store: Store, table: Table, feed: DataFrame) -> DataFrame:
     if quarantine_name(table) not in store:
         return feed
-    held = store.read(quarantine_name(table)).where(F.col("reason") == intake.ORPHAN)
-    return feed.unionByName(held.drop("reason"))
+    return feed.unionByName(store.read(quarantine_name(table), [intake.ORPHAN]).drop("reason"))
 
 
 def _quarantine(store: Store, table: Table, screened: DataFrame) -> None:
+    """Add newly rejected records. The held orphans were all screened again and start afresh."""
     name = quarantine_name(table)
+    if name not in store:
+        store.create(name, screened.schema, partition_by="reason")
+    store.drop_partitions(name, [intake.ORPHAN])
     rejected = screened.where("reason IS NOT NULL")
-    if name in store:
-        rejected = rejected.unionByName(store.read(name).join(screened, "record_id", "anti"))
-    store.write(name, rejected)
+    store.append(name, rejected.join(store.read(name), "record_id", "anti"))
+    store.compact(name)
 
 
 def _track_promises(store: Store, before: Store, screened: DataFrame) -> None:

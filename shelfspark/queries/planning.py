@@ -277,6 +277,31 @@ GROUP BY ALL
 """
 
 
+def expedite_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that will run out before a new order could arrive, given the deliveries due."""
+    return replenishment.expedite_list(Warehouse.open(spark, data_dir))
+
+
+EXPEDITE_LIST_SQL = f"""
+WITH {OUTLOOK}, {_ADVICE},
+inbound AS (
+    SELECT product_id, greatest(expected_date, snapshot_date + 1) AS due, quantity
+    FROM advice JOIN fact_purchase_order USING (product_id)
+    WHERE ordered_date <= snapshot_date AND ifnull(received_date, 'infinity') > snapshot_date
+),
+short AS (
+    SELECT product_id, snapshot_date, on_hand_qty, snapshot_date + ahead AS stockout_date,
+           min(due) FILTER (due > snapshot_date + ahead) AS next_receipt_date
+    FROM (SELECT *, unnest(range(1, lead_time_days))::INT AS ahead FROM advice)
+    LEFT JOIN inbound USING (product_id)
+    GROUP BY product_id, snapshot_date, on_hand_qty, ahead, week_units
+    HAVING 7 * (on_hand_qty + sum(if(due <= snapshot_date + ahead, quantity, 0)))
+        < week_units * ahead
+)
+SELECT DISTINCT ON (product_id) * FROM short ORDER BY stockout_date
+"""
+
+
 def lead_time_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned reorder points beside the formula's, tested on the last lead time of history."""
     warehouse = Warehouse.open(spark, data_dir)

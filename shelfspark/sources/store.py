@@ -136,14 +136,18 @@ class Store:
         """
         if not partitions:
             return
-        entry, partitions = self._entry(name), set(partitions)
-        kept = [folder for folder in entry.folders if entry.partition_of(folder) not in partitions]
-        entry.folders = list(kept)
+        self.drop_partitions(name, partitions)
+        kept = self.partitions(name)
         self._add(name, rows, regroup=len(partitions) > _FILES_PER_TASK)
-        written = set(map(entry.partition_of, entry.folders[len(kept) :]))
-        if strays := written.intersection(map(entry.partition_of, kept)):
+        now = self.partitions(name)
+        if strays := [partition for partition in kept if now[partition] != kept[partition]]:
             raise ValueError(f"rows of {name} lie outside the replaced partitions, in {strays}")
 
+    def drop_partitions(self, name: str, partitions: Collection[str]) -> None:
+        """Leave partitions out of the table from now on. Their files stay for earlier versions."""
+        entry, dropped = self._entry(name), set(partitions)
+        entry.folders = [kept for kept in entry.folders if entry.partition_of(kept) not in dropped]
+
     def compact(self, name: str, max_folders: int = 64) -> None:
         """Rewrite the partitions that appends have scattered over too many folders."""
         stored = self.partitions(name)

@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark import ConstraintError, Store, Warehouse, append_rows, build_warehouse
+from shelfspark import MARTS, ConstraintError, Store, Warehouse, append_rows, build_warehouse
 from shelfspark.operators import commercial, demand, quality
 from shelfspark.plans import appending, building, loading, nightly, publishing, refreshing
 from shelfspark.queries import named_queries, warehousing
-from shelfspark.session import run_together
+from shelfspark.session import map_together, run_together
 from shelfspark.sources.schema import LINES, ORDERS, PRODUCTS, PURCHASE_ORDERS, SNAPSHOTS, TABLES
 from tests.comparing import assert_same_rows, run_plain_sql, sql_of
 from tests.shop import Line, Shop, awkward_shop, day, deliver, moment, portions, rows
@@ -52,6 +52,11 @@ def test_a_build_stores_its_input_and_a_bad_one_leaves_it(spark, shop, awkward_d
     for table in TABLES:
         assert_same_rows(reopened[table], given[table])
 
+    marts = map_together(spark, lambda name: spark.table(name).toArrow(), MARTS)
+    for name, mart in marts.items():
+        sql = sql_of(named_queries()[name.removeprefix("mart_")])
+        assert_same_rows(mart, run_plain_sql(awkward_dir, sql))
+
 
 def test_replacing_a_month_touches_no_other(spark, shop, stored, new_dir):
     warehouse_dir = stored(shop.count(0, 1).count(31, 2).write(new_dir()))

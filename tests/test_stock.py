@@ -108,6 +108,13 @@ def test_the_queue_keeps_an_old_snapshot_but_hides_later_evidence(spark, shop):
     ]
 
 
+@pytest.mark.parametrize("due, listed", [(10, []), (11, [(day(10), day(11))])])
+def test_a_delivery_one_day_too_late_must_be_expedited(spark, shop, due, listed):
+    shop.demand([2] * 8).count(7, 4, on_order=10).purchase(5, due, None).purchase(0, 9, 7)
+    short = replenishment.expedite_list(shop.warehouse(spark))
+    assert rows(short, "stockout_date", "next_receipt_date") == listed
+
+
 def test_a_short_history_has_a_headline_without_cutoffs(spark, shop):
     warehouse = shop.demand([2] * 7).count(6, 1).warehouse(spark)
     advice = replenishment.replenishment_recommendation(warehouse)

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelfspark import Store
+from shelfspark.session import run_together
 from shelfspark.sources.files import Folder
 from shelfspark.sources.scratch import CHECKPOINT_SETTING, checkpoint_root
 from tests.shop import rows
@@ -50,6 +51,12 @@ def test_a_failure_leaves_the_files_as_they_were(spark, numbers, location):
     assert rows(store.read("t")) == rows(Store(spark, location).read("t")) == ORIGINAL
 
 
+def test_a_failure_is_raised_only_when_the_other_writes_have_ended(spark, numbers, location):
+    with pytest.raises(ZeroDivisionError), Store(spark, location).transaction() as store:
+        run_together(spark, lambda: 1 / 0, lambda: store.write("slow", numbers(4)))
+    assert list(Path(location, "slow").iterdir()) == []
+
+
 def test_replacing_a_partition_leaves_the_others_alone(spark, numbers, location):
     with Store(spark, location).transaction() as store:
         untouched = store.partitions("t")["1"]
