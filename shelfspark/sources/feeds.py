@@ -25,7 +25,8 @@ def stream_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same records as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(table.feed_schema)
+    # By default Spark skips a late file that is over a week older than the newest one.
+    reader = spark.readStream.schema(table.feed_schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a glob matches a single file as well.

@@ -30,10 +30,13 @@ class FeedStream(ABC):
     """
 
     feeds: ClassVar[tuple[Table, ...]]
+    needs_warehouse: ClassVar[bool] = False
 
     def __init__(
         self, spark: SparkSession, feed_dir: str, output_dir: str, warehouse_dir: str | None = None
     ):
+        if self.needs_warehouse and not warehouse_dir:
+            raise ValueError(f"{type(self).__name__} needs a warehouse_dir")
         self.spark = spark
         self.feed_dir = feed_dir
         self.output_dir = output_dir
@@ -55,7 +58,7 @@ class FeedStream(ABC):
         """Follow the feeds at an interval such as '1 minute', or until they are caught up with."""
         with Store(self.spark, self.output_dir).transaction() as store:
             if not store.version:
-                if self.warehouse_dir:
+                if self.needs_warehouse:
                     store.notes["warehouse_version"] = Store(self.spark, self.warehouse_dir).version
                 self.create_tables(store)
         records = union_all(
@@ -82,8 +85,6 @@ class FeedStream(ABC):
 
     def warehouse(self, store: Store) -> Warehouse:
         """The warehouse as it was when the stream first started, whatever was loaded since."""
-        if not self.warehouse_dir:
-            raise ValueError(f"{type(self).__name__} needs a warehouse_dir")
         return Warehouse.open(store.spark, self.warehouse_dir, store.notes["warehouse_version"])
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:

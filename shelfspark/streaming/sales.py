@@ -71,6 +71,7 @@ class CustomerValueStream(FeedStream):
     """
 
     feeds = (ORDERS, LINES)
+    needs_warehouse = True
     table = "customer_value"
     days = "customer_days"
     measures = ("net_units", *SALES_AND_MARGIN)
@@ -128,6 +129,7 @@ class TrailingDemandStream(FeedStream):
     """
 
     feeds = (LINES,)
+    needs_warehouse = True
     table = "new_units"
 
     def create_tables(self, store: Store) -> None:

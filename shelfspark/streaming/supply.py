@@ -27,6 +27,7 @@ class InventoryActionStream(FeedStream):
     """Each catalogued product's latest count and its action, on top of the warehouse."""
 
     feeds = (SNAPSHOTS,)
+    needs_warehouse = True
     table = "stock_status"
 
     def create_tables(self, store: Store) -> None:
@@ -132,6 +133,7 @@ class SupplierReliabilityStream(FeedStream):
     """
 
     feeds = (PURCHASE_ORDERS,)
+    needs_warehouse = True
     table = "supplier_totals"
 
     def create_tables(self, store: Store) -> None:

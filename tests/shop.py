@@ -131,12 +131,13 @@ class Shop:
         return quiet
 
 
-def deliver(folder: Path | str, table: Table, records: list[tuple]) -> None:
+def deliver(folder: Path | str, table: Table, records: list[tuple]) -> Path:
     """Add one file of records to a feed."""
     feed = Path(folder) / f"{table.feed_name}.parquet"
     feed.mkdir(exist_ok=True)
-    name = f"{len(list(feed.iterdir()))}.parquet"
-    pq.write_table(_arrow(ENVELOPE | table.types, records), feed / name)
+    file = feed / f"{len(list(feed.iterdir()))}.parquet"
+    pq.write_table(_arrow(ENVELOPE | table.types, records), file)
+    return file
 
 
 def portions(shop: Shop, count: int) -> list[dict[Table, list[tuple]]]:

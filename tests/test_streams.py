@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -80,14 +82,16 @@ def test_mishaps_do_not_change_the_final_result(runs, awkward_dir, stream_type):
     assert_same_rows(runs[stream_type].result(), expected)
 
 
-def test_a_recount_withdraws_an_alert(spark, shop, new_dir):
+def test_a_recount_withdraws_an_alert_however_old_its_file(spark, shop, new_dir):
     for on, on_hand in enumerate([9, 0, 9]):
         shop.send(SNAPSHOTS, day(on), "p", on_hand, 0, 5, 2)
     data_dir = shop.write(new_dir())
     stream = supply.StockAlertStream(spark, data_dir, new_dir())
     alerts = rows(stream.catch_up(), "snapshot_date", "inventory_action")
     assert alerts == [(day(1), "stockout"), (day(2), "healthy")]
-    deliver(data_dir, SNAPSHOTS, [(4, 2, moment(101), day(1), "p", 9, 0, 5, 2)])
+    late_file = deliver(data_dir, SNAPSHOTS, [(4, 2, moment(101), day(1), "p", 9, 0, 5, 2)])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(late_file, (a_year_ago, a_year_ago))
     assert stream.catch_up().isEmpty()
 
 
