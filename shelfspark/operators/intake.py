@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import union_all
+from shelfspark.functions.frames import sums, union_all
 from shelfspark.functions.joins import join_aggregate, matching, within_range
 from shelfspark.functions.rules import any_null, fails_check, is_valid
 from shelfspark.operators.versions import distinct_records, newest
+from shelfspark.session import map_together
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import ENVELOPE, FACTS, VERSION, Table
+from shelfspark.sources.scratch import materialize
 from shelfspark.sources.warehouse import Warehouse
 
 ORPHAN = "orphan"
@@ -105,14 +107,16 @@ def assess_batches(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
                 records = join_aggregate(records, sent.distinct(), ["batch_id", column], "left")
                 found |= F.isnotnull(f"sent_{column}")
             good &= found
-        return records.select(
-            "batch_id", F.lit(table.name).alias("table_name"), "record_id", good.alias("good")
+        return materialize(
+            records.select("batch_id", "record_id", good.alias("good"))
+            .distinct()
+            .groupBy("batch_id")
+            .agg(F.count("*").alias("records"), F.expr("count_if(NOT good) AS bad_records"))
         )
 
     return (
-        union_all(map(assess, feeds))
-        .distinct()
+        union_all(map_together(warehouse.spark, assess, feeds).values())
         .groupBy("batch_id")
-        .agg(F.count("*").alias("records"), F.expr("count_if(NOT good) AS bad_records"))
+        .agg(*sums("records", "bad_records"))
         .withColumn("accepted", F.col("bad_records") == 0)
     )

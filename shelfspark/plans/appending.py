@@ -12,7 +12,6 @@ from shelfspark.operators.versions import distinct_records
 from shelfspark.plans.building import stored_form, write_tables
 from shelfspark.sources.feeds import read_feeds
 from shelfspark.sources.schema import TABLES, Table
-from shelfspark.sources.scratch import materialize
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
@@ -40,7 +39,7 @@ def append_batches(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> Da
     feeds = read_feeds(spark, feed_dir)
     offer = ["batch_id", "records"]
     with Store(spark, warehouse_dir).transaction() as store:
-        verdicts = materialize(assess_batches(Warehouse.stored(store), feeds))
+        verdicts = assess_batches(Warehouse.stored(store), feeds)
         if BATCH_LEDGER not in store:
             store.create(BATCH_LEDGER, verdicts.schema)
         new = store.append(BATCH_LEDGER, verdicts.join(store.read(BATCH_LEDGER), offer, "anti"))
