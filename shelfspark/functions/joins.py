@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +11,22 @@ from shelfspark.functions.frames import shuffle_width
 
 # Salts are hashed to tasks, so it takes several per task for the shares to even out.
 _SALTS_PER_TASK = 8
+_MIN_ROWS_PER_SALT = 100
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: list[str], salt_by: str
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Mapping[str, int], salt_by: str
 ) -> DataFrame:
-    """An inner join that deals the rows of a few ``hot`` keys to all tasks by another column."""
+    """An inner join that deals the rows of a few keys out to many tasks by another column.
+
+    ``hot`` gives each such key's number of rows, which limits how often its partner is copied.
+    """
     if not hot:
         return rows.join(lookup, key)
-    parts = F.when(F.col(key).isin(hot), _SALTS_PER_TASK * shuffle_width(rows)).otherwise(1)
+    most = _SALTS_PER_TASK * shuffle_width(rows)
+    salts = [min(count // _MIN_ROWS_PER_SALT + 1, most) for count in hot.values()]
+    salts_of_key = F.map_from_arrays(F.lit(list(hot)), F.lit(salts))[F.col(key)]
+    parts = F.when(F.col(key).isin(*hot), salts_of_key).otherwise(1)
     rows = rows.withColumn("salt", F.pmod(F.hash(salt_by), parts))
     lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return rows.join(lookup, [key, "salt"]).drop("salt")

@@ -38,6 +38,7 @@ class RiskModel:
     unit: str
 
     def train(self, rows: DataFrame, cutoff: date, model_dir: str) -> None:
+        """Publish the track records and the coefficients fitted on them."""
         fold = F.pmod(F.xxhash64(self.unit), _FOLDS).cast("int").alias("fold")
         rows = materialize(rows.select(fold, LABEL, *self.features, *self.keys))
         trials, events = rows.agg(F.count("*"), F.count_if(LABEL)).first()
@@ -57,10 +58,12 @@ class RiskModel:
             store.notes["model"] = asdict(fit_logistic(self._with_odds(store, rows), features))
 
     def score(self, rows: DataFrame, store: Store, name: str) -> DataFrame:
+        """Add the published model's probability as a column ``name``."""
         rows = self._with_odds(store, rows.withColumn("fold", F.lit(-1)))
         return rows.withColumn(name, LinearModel(**store.notes["model"]).probability())
 
     def _with_odds(self, store: Store, rows: DataFrame) -> DataFrame:
+        """Add each key's log-odds of the label over all folds but the row's own."""
         rate = store.notes["base_rate"]
         trials, events = (
             "nvl(" + " + ".join(f"if(fold = {n}, 0, {counts}[{n}])" for n in range(_FOLDS)) + ", 0)"

@@ -20,6 +20,16 @@ from shelfspark.sources.warehouse import Warehouse
 QUINTILES = 5
 RFM_MEASURES = ("recency_days", "orders", "net_sales_minor")
 
+# The six segments and the scores that qualify for them, in order of precedence.
+SEGMENT_RULES = {
+    "champions": "least(recency_score, frequency_score, monetary_score) >= 4",
+    "at_risk": "recency_score <= 2 AND frequency_score >= 3",
+    "loyal": "frequency_score >= 4",
+    "big_spenders": "monetary_score >= 4",
+    "new_or_promising": "recency_score >= 4 AND frequency_score <= 2",
+    "standard": "true",
+}
+
 
 def customer_value(warehouse: Warehouse) -> DataFrame:
     """Each customer's last order, totals and days from that order to the latest of anyone."""
@@ -72,15 +82,7 @@ def with_scores(customers: DataFrame, population: str | None = None) -> DataFram
 
 def segment() -> Column:
     """The first segment whose rule a row's three scores meet."""
-    rules = {
-        "champions": "least(recency_score, frequency_score, monetary_score) >= 4",
-        "at_risk": "recency_score <= 2 AND frequency_score >= 3",
-        "loyal": "frequency_score >= 4",
-        "big_spenders": "monetary_score >= 4",
-        "new_or_promising": "recency_score >= 4 AND frequency_score <= 2",
-        "standard": "true",
-    }
-    return F.coalesce(*(F.when(F.expr(rule), name) for name, rule in rules.items()))
+    return F.coalesce(*(F.when(F.expr(rule), name) for name, rule in SEGMENT_RULES.items()))
 
 
 def segment_promotion_margin(warehouse: Warehouse) -> DataFrame:

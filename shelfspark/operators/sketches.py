@@ -63,7 +63,8 @@ def approx_active_customers(
         union_all([sketched, every_day])
         .withColumn("block", F.expr(f"day - day % {_BLOCK_DAYS}"))
         .groupingSets([["block", "day"], ["block"]], "block", "day")
-        .agg(*sums("orders"), F.hll_union_agg("sketch", True).alias("sketch"))
+        .agg(*sums("orders"), F.hll_union_agg("sketch").alias("sketch"))
+        # The union of no sketches has another precision and would not merge.
         .withColumn("sketch", F.expr("if(orders > 0, sketch, NULL)"))
     )
     covers_block = F.expr(f"last_day - block BETWEEN {_BLOCK_DAYS - 1} AND window_days - 1")

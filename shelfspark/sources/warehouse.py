@@ -17,8 +17,8 @@ from shelfspark.sources.store import Store
 
 _BULK_LINES = 1000
 
-# Any order beyond these holds under 0.1% of all lines.
-_MAX_BULK_ORDERS = 1000
+# Any order beyond these holds under 1% of all lines, and is left to adaptive execution.
+_MAX_BULK_ORDERS = 100
 
 
 class Warehouse:
@@ -126,12 +126,12 @@ class Warehouse:
         return Calendar.of(self.orders, "order_date")
 
     @cached_property
-    def bulk_orders(self) -> list[str]:
-        """The ids of the largest orders, if they have enough lines to unbalance a join.
+    def bulk_orders(self) -> dict[str, int]:
+        """The largest orders, if they could unbalance a join, with their number of extra lines.
 
         An order can only have many lines by having high line numbers, so Parquet statistics
         usually settle this without any rows being read.
         """
         overflow = self.lines.where(f"line_no > {_BULK_LINES}").groupBy("order_id").count()
         largest = overflow.where(f"count > {_BULK_LINES}").orderBy(F.desc("count"), "order_id")
-        return [row.order_id for row in largest.take(_MAX_BULK_ORDERS)]
+        return dict(largest.take(_MAX_BULK_ORDERS))

@@ -68,7 +68,7 @@ def test_stored_sales_need_no_join_and_only_their_months(warehouse, new_dir, pla
 
 def test_an_order_with_nearly_all_lines_is_shared_among_the_tasks(wide_spark, shop):
     warehouse = shop.order(0, *[Line()] * 9000).order(1, Line()).warehouse(wide_spark)
-    assert warehouse.bulk_orders == ["o0"]
+    assert list(warehouse.bulk_orders) == ["o0"]
     loads = dict(dated_lines(warehouse).groupBy(F.spark_partition_id()).count().collect())
     assert sum(loads.values()) == 9001
     assert len(loads) == 3 and max(loads.values()) < 5000
