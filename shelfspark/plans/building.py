@@ -42,9 +42,13 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
 
 
 def store_warehouse(source: Warehouse, warehouse_dir: str) -> Warehouse:
-    """Publish all six tables if they keep every constraint, and reopen them."""
+    """Publish all six tables if they keep every constraint, and reopen them.
+
+    Ledgers, quarantines and marts of an earlier warehouse at the location do not carry over.
+    """
     spark = source.spark
     with Store(spark, warehouse_dir).transaction() as store:
+        store.clear()
         run_together(
             spark, lambda: require_constraints(source), lambda: _write(store, source, TABLES)
         )

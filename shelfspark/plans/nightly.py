@@ -26,6 +26,8 @@ def refresh_replenishment(
     was computed from, so a restart at any point does only what is left, and compares with the
     recommendations that planners last saw.
     """
+    if output_dir == warehouse_dir:
+        raise ValueError("the output needs a location of its own")
     output = Store(spark, output_dir)
 
     def publish_starting_point(warehouse: Warehouse) -> None:

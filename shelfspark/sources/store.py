@@ -106,6 +106,10 @@ class Store:
             self._root.create_text(_version_file(self.version + 1), self._describe())
             self.version += 1
 
+    def clear(self) -> None:
+        """Start the next version without any tables or notes. Earlier versions keep theirs."""
+        self._tables, self.notes = {}, {}
+
     def create(
         self,
         name: str,

@@ -35,7 +35,7 @@ class Warehouse:
         A stored one is opened as last published, or as of an earlier ``version``.
         """
         store = Store(spark, location, version)
-        if store.version:
+        if any(table.name in store for table in schema.TABLES):
             return cls.stored(store)
 
         def read(table: Table) -> DataFrame:

@@ -169,6 +169,9 @@ def test_batches_are_appended_whole_and_only_once(spark, shop, stored, new_dir):
         assert rows(warehouse.orders, "order_id") == [("good",)]
         assert rows(warehouse.lines, *LINES.key) == [("good", 1)]
 
+    building.store_warehouse(Warehouse.open(spark, data_dir), warehouse_dir)
+    assert appending.BATCH_LEDGER not in Store(spark, warehouse_dir)
+
 
 def test_inserted_rows_must_fit_the_stored_ones(spark, shop, stored, new_dir):
     def insert(additions: Shop) -> Warehouse:
