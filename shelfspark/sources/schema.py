@@ -28,7 +28,8 @@ class Table:
     """A warehouse table and the feed that carries its changes.
 
     ``checks`` maps a column to a SQL predicate that must not be false. Each of ``parents`` is
-    referred to through a column named like its key. Facts are filed under ``date_column``.
+    referred to through a column named like its key. Facts are filed under ``date_column``, which
+    for a line is its order's.
     """
 
     name: str

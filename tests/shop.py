@@ -155,7 +155,7 @@ def awkward_shop(seed: int = 7, days: int = 96) -> Shop:
     """
     dice = random.Random(seed)
     pick, between = dice.choice, dice.randint
-    texts = ["", " ", "a", "A", "a ", "é", "é", "～", "😀", 'say "hi",\n<b>', "it's", "null"]
+    texts = ["", " ", "a", "A", "a ", "é", "e\u0301", "～", "😀", 'say "hi",\n<b>', "it's", "null"]
     suppliers, products = texts[:5], [*texts, "p"]
     selling = products[:4] * 6 + products[:-2]
 
