@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import shuffle_width
@@ -12,6 +12,9 @@ from shelfspark.functions.frames import shuffle_width
 # Salts are hashed to tasks, so it takes several per task for the shares to even out.
 _SALTS_PER_TASK = 8
 _MIN_ROWS_PER_SALT = 100
+_MAX_HOT_KEYS = 100_000
+
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def salted_join(
@@ -32,6 +35,58 @@ def salted_join(
     return rows.join(lookup, [key, "salt"]).drop("salt")
 
 
+def skew_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which any key may have most of the rows.
+
+    The rows of the most frequent keys are dealt out to many tasks by another column, and their
+    partners are copied to each. Only the list of those keys is broadcast. It is longer than the
+    number of tasks, so every other key has less than a task's share of the rows.
+
+    ``counts`` holds each key's ``count`` of rows. Without it, ``rows`` is read once more.
+    """
+    most = _SALTS_PER_TASK * shuffle_width(rows)
+    hot = (
+        (rows.groupBy(key).count() if counts is None else counts)
+        .where(F.col("count") > _MIN_ROWS_PER_SALT)
+        .orderBy(F.desc("count"), key)
+        .limit(min(most, _MAX_HOT_KEYS))
+        .select(key, F.expr(f"least(count DIV {_MIN_ROWS_PER_SALT} + 1, {most}) AS salts"))
+    )
+    salts = F.coalesce("salts", F.when(F.col(key).isNull(), most).otherwise(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key, "left").withColumn("salt", salt).drop("salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(salt_by), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "salt"], how).drop("salt")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure whether a stored table of flat columns is small enough for every executor."""
+    size = F.lit(16 + 8 * len(stored.columns))
+    for name, kind in stored.dtypes:
+        if kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(name), F.lit(0))
+    return (stored.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, key: str, salt_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join without moving ``rows`` if the stored table proves small, else by ``skew_join``."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return skew_join(rows, stored, key, salt_by, how)
+
+
 def join_aggregate(
     rows: DataFrame, aggregate: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:

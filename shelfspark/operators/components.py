@@ -2,41 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.sources.scratch import materialize
+from shelfspark.functions.joins import skew_join
+from shelfspark.sources.scratch import Workspace, materialize
+
+# A graph with no more edges than this is a small part of one task's usual work.
+TASK_EDGES = 200_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """A ``component`` label, one of its own nodes, for each ``node`` that has an edge.
 
     ``edges`` holds ``node`` and ``neighbour``, with every edge in both directions. In each pass a
     node merges into whichever of itself and its neighbours has the lowest hash. A fresh hash
     removes a constant share of the nodes even from a long chain, so the number of passes is
-    logarithmic, and each works on a smaller graph than the last.
+    logarithmic, and each works on a smaller graph than the last. Once at most ``task_edges``
+    edges are left, a task merges them at once. Hubs and giant components are salted.
     """
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        own, other = (
-            F.struct(F.xxhash64(F.lit(len(merges)), name).alias("draw"), F.col(name).alias("id"))
-            for name in ("node", "neighbour")
-        )
-        merge = materialize(
-            edges.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("component"))
-        )
-        merges.append(merge)
-        edges = materialize(
-            edges.join(merge, "node")
-            .join(merge.toDF("neighbour", "adjacent"), "neighbour")
-            .where("component != adjacent")
-            .selectExpr("component AS node", "adjacent AS neighbour")
-            .distinct()
-        )
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return labels
+    with Workspace(edges.sparkSession) as work:
+        edges = work.store(edges.select("node", "neighbour"))
+        merges: list[DataFrame] = []
+        while edges.count() > task_edges:
+            merges.append(work.store(_merge_targets(edges, seed=len(merges))))
+            previous, edges = edges, work.store(_contracted(edges, merges[-1]))
+            work.release(previous)
+
+        labels = _merge_remainder(edges)
+        for merge in reversed(merges):
+            final = labels.toDF("component", "final")
+            merged = skew_join(merge, final, "component", "node", "left")
+            labels = merged.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(labels)
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``component`` in this pass, and its ``count`` of edges."""
+    own, other = (
+        F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("id"))
+        for name in ("node", "neighbour")
+    )
+    lowest = F.min(F.least(own, other))["id"]
+    return edges.groupBy("node").agg(lowest.alias("component"), F.count("*").alias("count"))
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between the nodes that remain after a pass."""
+    far_end = merge.toDF("neighbour", "adjacent", "count")
+    edges = skew_join(edges, merge.drop("count"), "node", "neighbour", counts=merge)
+    edges = skew_join(edges, far_end.drop("count"), "neighbour", "node", counts=far_end)
+    apart = edges.where("component != adjacent")
+    return apart.selectExpr("component AS node", "adjacent AS neighbour").distinct()
+
+
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """Label a graph of checked size by hooking roots together and jumping pointers."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [column for pair in zip(*(batch.columns for batch in batches)) for column in pair]
+        if not ends:
+            return
+        coded = pa.concat_arrays(ends).dictionary_encode()
+        near, far = np.split(coded.indices.to_numpy(), 2)
+        root = np.arange(len(coded.dictionary))
+        while (root[near] != root[far]).any():
+            np.minimum.at(root, root[near], root[far])
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": coded.dictionary, "component": coded.dictionary.take(root)})
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

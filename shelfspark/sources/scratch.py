@@ -43,15 +43,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_location(rows.sparkSession))
 
 
+class Workspace:
+    """The intermediate tables of one job. Those still there are removed when its block ends.
+
+    A result that has to outlive the block is stored with ``materialize`` instead.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._root = Folder(spark, checkpoint_root(spark))
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._tables:
+            self._root.release(self._tables.popitem()[0])
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` until ``release`` or the end of the block."""
+        name = self._root.reserve(_PREFIX)
+        self._tables[name] = None
+        self._tables[name] = stored = _written(rows, self._root / name)
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing will read again."""
+        for name, stored in list(self._tables.items()):
+            if any(stored is table for table in tables):
+                del self._tables[name]
+                self._root.release(name)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, as a stream that never ends needs it."""
-    root = Folder(rows.sparkSession, checkpoint_root(rows.sparkSession))
-    name = root.reserve(_PREFIX)
-    try:
-        yield _written(rows, root / name)
-    finally:
-        root.release(name)
+    with Workspace(rows.sparkSession) as work:
+        yield work.store(rows)
 
 
 def _written(rows: DataFrame, location: str) -> DataFrame:
