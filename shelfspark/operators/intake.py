@@ -83,12 +83,17 @@ def record_outcomes(table: Table, screened: DataFrame, winners: DataFrame) -> Da
     )
 
 
-def assess_batches(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
+def assess_batches(
+    warehouse: Warehouse, feeds: Feeds, appended: Mapping[Table, DataFrame]
+) -> DataFrame:
     """Per batch, across all feeds: its records, the bad ones, and whether it may be appended.
 
     A good record is valid, is the first of its feed with a key that the warehouse lacks, and has
     its parents in the warehouse or in its own batch. No verdict depends on another, so all
     batches are assessed at once.
+
+    ``appended`` names the records, with their keys, that an earlier run put into the warehouse.
+    They stay good, and as in that run they are parents only within their own batch.
     """
 
     def assess(table: Table) -> DataFrame:
@@ -100,6 +105,8 @@ def assess_batches(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
         good = is_valid(table) & F.isnotnull("novel")
         for column, parent in table.foreign_keys.items():
             stored = warehouse[parent].selectExpr(column, f"true AS stored_{column}")
+            if parent in appended:
+                stored = stored.join(appended[parent], column, "anti")
             records = records.join(stored, column, "left")
             found = F.isnotnull(f"stored_{column}")
             if parent in feeds:
@@ -107,6 +114,10 @@ def assess_batches(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
                 records = join_aggregate(records, sent.distinct(), ["batch_id", column], "left")
                 found |= F.isnotnull(f"sent_{column}")
             good &= found
+        if table in appended:
+            held = appended[table].selectExpr("record_id", "true AS held")
+            records = records.join(held, "record_id", "left")
+            good |= F.isnotnull("held")
         return materialize(
             records.select("batch_id", "record_id", good.alias("good"))
             .distinct()

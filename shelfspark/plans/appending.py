@@ -6,12 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.functions.joins import within_range
 from shelfspark.operators.intake import assess_batches
 from shelfspark.operators.quality import require_constraints
 from shelfspark.operators.versions import distinct_records
 from shelfspark.plans.building import stored_form, write_tables
-from shelfspark.sources.feeds import read_feeds
-from shelfspark.sources.schema import TABLES, Table
+from shelfspark.session import map_together
+from shelfspark.sources.feeds import Feeds, read_feeds
+from shelfspark.sources.schema import TABLES, VERSION, Table
+from shelfspark.sources.scratch import materialize
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
@@ -33,22 +36,41 @@ def append_rows(spark: SparkSession, warehouse_dir: str, **frames: DataFrame) ->
 def append_batches(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> DataFrame:
     """Append each batch of the feeds whole, or refuse it whole if any of its records is bad.
 
-    Verdicts go into a ledger, and a batch that is offered again keeps its verdict unless its size
-    has changed. Returns the verdicts of the batches in the feeds.
+    Every batch is assessed on its records, whatever was sent under its id before, so a corrected
+    batch gets in and an accepted one is always in the warehouse. Records that an earlier run
+    appended are recognised by their id and content and are not appended again. The same feeds
+    therefore give the same verdicts and no further rows. Verdicts are also noted in a ledger.
     """
     feeds = read_feeds(spark, feed_dir)
-    offer = ["batch_id", "records"]
     with Store(spark, warehouse_dir).transaction() as store:
-        verdicts = assess_batches(Warehouse.stored(store), feeds)
+        appended = _appended_records(store, feeds) if BATCH_LEDGER in store else {}
+        verdicts = materialize(assess_batches(Warehouse.stored(store), feeds, appended))
         if BATCH_LEDGER not in store:
             store.create(BATCH_LEDGER, verdicts.schema)
-        new = store.append(BATCH_LEDGER, verdicts.join(store.read(BATCH_LEDGER), offer, "anti"))
-        accepted = {
-            table: distinct_records(feed.join(new.where("accepted"), "batch_id", "semi"))
-            for table, feed in feeds.items()
-        }
-        _append(store, accepted)
-    return store.read(BATCH_LEDGER).join(verdicts, offer, "semi")
+        store.append(BATCH_LEDGER, verdicts.join(store.read(BATCH_LEDGER), verdicts.columns, "anti"))
+
+        def additions(table: Table) -> DataFrame:
+            records = feeds[table].join(verdicts.where("accepted"), "batch_id", "semi")
+            if table in appended:
+                records = records.join(appended[table], "record_id", "anti")
+            return distinct_records(records)
+
+        _append(store, {table: additions(table) for table in feeds})
+    return verdicts
+
+
+def _appended_records(store: Store, feeds: Feeds) -> dict[Table, DataFrame]:
+    """The id and key of each record that is stored exactly as its feed has it."""
+
+    def find(table: Table) -> DataFrame:
+        def whole(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr(f"struct({', '.join([*VERSION, *table.columns])}) AS record")
+
+        stored = within_range(store.read(table.name), feeds[table], "record_id")
+        found = whole(stored).join(whole(feeds[table]), "record", "semi")
+        return materialize(found.select("record.*").select("record_id", *table.key))
+
+    return map_together(store.spark, find, feeds)
 
 
 def _append(store: Store, additions: Mapping[Table, DataFrame]) -> None:
