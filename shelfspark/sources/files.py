@@ -28,6 +28,10 @@ class Folder:
         """Sorted names of the entries in a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under a name."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

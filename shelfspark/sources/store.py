@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -77,6 +78,10 @@ class Store:
             folders.setdefault(entry.partition_of(folder), []).append(folder)
         return folders
 
+    def locations(self, name: str) -> list[str]:
+        """The folders that hold a table's rows and nothing else, for readers other than Spark."""
+        return [self._root / folder for folder in self._entry(name).folders]
+
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later writes do not change the DataFrame."""
         stored = self.partitions(name)
@@ -152,12 +157,28 @@ class Store:
         entry, dropped = self._entry(name), set(partitions)
         entry.folders = [kept for kept in entry.folders if entry.partition_of(kept) not in dropped]
 
-    def compact(self, name: str, max_folders: int = 64) -> None:
-        """Rewrite the partitions that appends have scattered over too many folders."""
-        stored = self.partitions(name)
-        scattered = [partition for partition in stored if len(stored[partition]) > max_folders]
-        if scattered:
-            self.replace_partitions(name, self.read(name, scattered), scattered)
+    def compact(
+        self,
+        name: str,
+        max_folders: int = 32,
+        rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge the small folders of each partition that appends have scattered over too many.
+
+        A folder takes part only if the smaller ones together are at least as large. Each time a row
+        is written again its folder therefore doubles, and large old folders are left alone.
+        """
+        merged = []
+        for folders in self.partitions(name).values():
+            if len(folders) > max_folders:
+                sizes, folders = zip(*sorted((self._root.size(each), each) for each in folders))
+                totals = enumerate(zip(sizes, accumulate(sizes)), 1)
+                outweighed = [count for count, (size, total) in totals if 2 * size <= total]
+                merged += folders[: max(outweighed, default=0)]
+        if merged:
+            entry = self._entry(name)
+            entry.folders = [folder for folder in entry.folders if folder not in merged]
+            self.append(name, rewrite(self._read_folders(name, merged)))
 
     def superseded_folders(self, keep_from: int) -> list[str]:
         """Folders that only versions before ``keep_from`` use, for a retention job to remove."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from shelfspark import Store
 from shelfspark.session import run_together
 from shelfspark.sources.files import Folder
-from shelfspark.sources.scratch import CHECKPOINT_SETTING, checkpoint_root
+from shelfspark.sources.scratch import CHECKPOINT_SETTING, Workspace, checkpoint_root
 from tests.shop import rows
 
 ORIGINAL = [(0, "0"), (1, "1"), (2, "0"), (3, "1")]
@@ -81,12 +82,29 @@ def test_the_newest_of_any_number_of_versions_is_found(spark, tmp_path):
             store.notes["turn"] = version
 
 
-def test_compaction_keeps_the_rows(spark, numbers, location):
+def test_compaction_merges_small_folders_and_leaves_a_large_one_alone(spark, numbers, location):
     with Store(spark, location).transaction() as store:
-        store.append("t", numbers(4, 5))
-        store.compact("t", max_folders=1)
-    assert [len(folders) for folders in store.partitions("t").values()] == [1, 1]
-    assert rows(store.read("t")) == [*ORIGINAL, (4, "0")]
+        store.append("t", numbers(100, 200_000, 2))
+        large = store.partitions("t")["0"][-1]
+        for number in (4, 6, 8):
+            store.append("t", numbers(number, number + 1))
+        before = rows(store.read("t"))
+        store.compact("t", max_folders=4)
+    assert sorted(map(len, store.partitions("t").values())) == [1, 2]
+    assert large in store.partitions("t")["0"]
+    assert rows(store.read("t")) == before
+
+
+def test_a_workspace_removes_its_tables_when_released_or_left(spark, numbers):
+    def exists(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    with pytest.raises(ZeroDivisionError), Workspace(spark) as work:
+        early, late = work.store(numbers(2)), work.store(numbers(2))
+        work.release(early)
+        assert exists(late) and not exists(early)
+        raise ZeroDivisionError
+    assert not exists(late)
 
 
 def test_a_writer_that_was_overtaken_fails(spark, location):
