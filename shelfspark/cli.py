@@ -19,7 +19,7 @@ from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming import intake, sales, supply
 
-# A job's options are the required parameters of its function, after the session.
+# A job's options are the text and date parameters of its function.
 JOBS: dict[str, Callable] = {
     "reload-month": building.reload_month,
     "load": loading.load_feeds,
@@ -29,7 +29,6 @@ JOBS: dict[str, Callable] = {
     "nightly": nightly.refresh_replenishment,
     "refresh-product-daily": refreshing.refresh_product_daily,
     "backfill-demand": refreshing.backfill_demand,
-    "export-evaluation": publishing.export_evaluation,
     "dashboard": publishing.publish_dashboard,
     "buyer-sketches": publishing.publish_buyer_sketches,
 }
@@ -79,6 +78,16 @@ def _sql(spark: SparkSession, text: str, warehouse_dir: str, parameters: dict |
     return run_sql(Warehouse.open(spark, warehouse_dir), text, parameters)
 
 
+def _export(
+    spark: SparkSession, warehouse_dir: str, output_dir: str, provenance: dict | None
+) -> DataFrame:
+    """Export the forecast evaluation as JSON Lines and say where each part of it is."""
+    export = publishing.export_evaluation(spark, warehouse_dir, output_dir, provenance)
+    for name, folder in export.folders.items():
+        print(f"{name}: {folder}")
+    return export.scores
+
+
 def _read(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Read a table that a job has published."""
     return Store(spark, location).read(table)
@@ -112,6 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--warehouse-dir", required=True)
     sql.add_argument("--parameters", type=json.loads, help="JSON: an object or an array")
 
+    export = add("export-evaluation", _export)
+    export.add_argument("--warehouse-dir", required=True)
+    export.add_argument("--output-dir", required=True)
+    export.add_argument("--provenance", type=json.loads, help="JSON: an object of plain values")
+
     read = add("read", _read)
     read.add_argument("table")
     read.add_argument("--location", required=True)
@@ -127,10 +141,11 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, job)
         _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
         for parameter in parameters:
-            if parameter.default is parameter.empty:
+            if parameter.annotation in (str, date):
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     type=date.fromisoformat if parameter.annotation is date else str,
-                    required=True,
+                    required=parameter.default is parameter.empty,
+                    default=argparse.SUPPRESS,
                 )
     return parser

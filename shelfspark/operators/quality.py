@@ -123,7 +123,8 @@ def constraint_violations(warehouse: Warehouse, added_to: Warehouse | None = Non
         row_rules = {f"not_null:{column}": any_null([column]) for column in table.required}
         row_rules |= {f"check:{column}": fails_check(table, column) for column in table.checks}
         offences = {rule: F.count_if(is_broken) for rule, is_broken in row_rules.items()}
-        counts.append(_tally(table, rows, offences))
+        if not table.foreign_keys:
+            counts.append(_tally(table, rows, offences))
 
         holders = rows.dropna(subset=table.key)
         if added_to:
@@ -131,11 +132,16 @@ def constraint_violations(warehouse: Warehouse, added_to: Warehouse | None = Non
         repeated = holders.groupBy(*table.key).count().where("count > 1")
         counts.append(_tally(table, repeated, {"primary_key": F.expr("sum(count - 1)")}))
 
-        for column, parent in table.foreign_keys.items():
-            orphans = rows.dropna(subset=column).groupBy(column).count()
-            for home in filter(None, (warehouse, added_to)):
-                orphans = orphans.join(home[parent].select(column).distinct(), column, "anti")
-            counts.append(_tally(table, orphans, {f"foreign_key:{column}": F.sum("count")}))
+        for column, parent in reversed(table.foreign_keys.items()):
+            named = (count.alias(rule) for rule, count in offences.items())
+            references = rows.groupBy(column).agg(F.count(column).alias("count"), *named)
+            homes = filter(None, (warehouse, added_to))
+            known = union_all(home[parent].selectExpr(column, "true AS known") for home in homes)
+            totals = {rule: F.sum(rule) for rule in offences}
+            totals[f"foreign_key:{column}"] = F.expr("sum(if(known, 0, count))")
+            counts.append(_tally(table, references.join(known.distinct(), column, "left"), totals))
+            # The rules for single rows share the scan of the first reference.
+            offences = {}
     return union_all(counts).fillna(0)
 
 

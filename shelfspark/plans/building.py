@@ -68,9 +68,11 @@ def reload_month(spark: SparkSession, input_dir: str, warehouse_dir: str, month:
 
 
 def replace_months(source: Warehouse, warehouse_dir: str, months: Mapping[Table, str]) -> None:
-    """Write one month of some facts again from a source that agrees with the other months.
+    """Write one month of some facts again from a source.
 
-    Lines carry their order's columns, so a month of either is always replaced in both.
+    Lines carry their order's columns, so a month of either is always replaced in both. If the new
+    rows break a constraint, among themselves or against the months that stay, ``ConstraintError``
+    is raised and nothing is published.
     """
     sales_months = {months[table] for table in (ORDERS, LINES) if table in months}
     wanted = {table: {month} for table, month in months.items()}
@@ -84,7 +86,12 @@ def replace_months(source: Warehouse, warehouse_dir: str, months: Mapping[Table,
             store.replace_partitions(table.name, rows, [month])
 
     with Store(source.spark, warehouse_dir).transaction() as store:
+        for table, replaced in wanted.items():
+            store.drop_partitions(table.name, replaced)
+        kept = Warehouse.stored(store)
         map_together(source.spark, replace, wanted)
+        written = {table.name: store.read(table.name, wanted[table]) for table in wanted}
+        require_constraints(Warehouse.of(source.spark, **written), added_to=kept)
 
 
 def latest_months(spark: SparkSession, warehouse_dir: str) -> dict[Table, str]:

@@ -43,7 +43,7 @@ PROMISES = "purchase_order_promises"
 
 
 class Load(NamedTuple):
-    """What a merge made of one feed: every record screened, and the winner of each key."""
+    """What a merge made of one feed: its records as screened, and the winner of each key."""
 
     screened: DataFrame
     winners: DataFrame
@@ -54,6 +54,11 @@ def quarantine_name(table: Table) -> str:
     return f"quarantine_{table.feed_name}"
 
 
+def retries_name(table: Table) -> str:
+    """The stored table that says what the last load made of the orphans held from earlier ones."""
+    return f"retries_{table.feed_name}"
+
+
 def load_feeds(
     spark: SparkSession, feed_dir: str, warehouse_dir: str, tables: Iterable[Table] = TABLES
 ) -> DataFrame:
@@ -67,15 +72,20 @@ def merge_feeds(store: Store, feeds: Feeds) -> dict[Table, Load]:
     """Upsert the newest loadable record of each key, within the caller's transaction.
 
     Only months that gain or lose a row are written again. Orphans from earlier loads get another
-    chance, so a feed loaded in portions gives the same tables as one loaded whole.
+    chance, so a feed loaded in portions gives the same tables as one loaded whole. Their outcomes
+    go to a table of retries and are not among the records returned.
     """
     before = store.frozen()
     screened: dict[Table, Future] = {}
     winners: dict[Table, Future] = {}
+    loads: dict[Table, Future] = {}
 
     def screen(table: Table) -> DataFrame:
         parents = {parent: screened[parent].result() for parent in table.parents if parent in feeds}
-        feed = _with_held_orphans(before, table, feeds[table])
+        feed = feeds[table]
+        if _holds_orphans(before, table):
+            held = before.read(quarantine_name(table), [intake.ORPHAN])
+            feed = feed.unionByName(held.drop("reason"))
         return materialize(intake.screen(Warehouse.stored(before), table, feed, parents))
 
     def pick_winners(table: Table) -> DataFrame:
@@ -85,6 +95,14 @@ def merge_feeds(store: Store, feeds: Feeds) -> dict[Table, Load]:
     def quarantine(table: Table) -> None:
         _quarantine(store, table, screened[table].result())
 
+    def account(table: Table) -> Load:
+        records, won = screened[table].result(), winners[table].result()
+        if _holds_orphans(before, table) or retries_name(table) in store:
+            retried = records.join(feeds[table], "record_id", "anti")
+            store.write(retries_name(table), intake.record_outcomes(table, retried, won))
+            records = records.join(feeds[table], "record_id", "semi")
+        return Load(records, won)
+
     def upsert(table: Table) -> None:
         causes = {table, ORDERS} if table is LINES else {table}
         _upsert(store, table, {cause: winners[cause].result() for cause in causes & set(feeds)})
@@ -93,12 +111,13 @@ def merge_feeds(store: Store, feeds: Feeds) -> dict[Table, Load]:
         for table in (table for table in TABLES if table in feeds):
             screened[table] = start(screen, table)
             winners[table] = start(pick_winners, table)
+            loads[table] = start(account, table)
             start(quarantine, table)
         if PURCHASE_ORDERS in feeds and PROMISE_VERSIONS in store:
             start(lambda: _track_promises(store, before, screened[PURCHASE_ORDERS].result()))
         follow_orders = {LINES} if ORDERS in feeds and LINES.name in store else set()
         write_tables(store.spark, upsert, set(feeds) | follow_orders)
-    return {table: Load(screened[table].result(), winners[table].result()) for table in feeds}
+    return {table: load.result() for table, load in loads.items()}
 
 
 def load_purchase_orders(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> DataFrame:
@@ -139,10 +158,9 @@ def write_product_history(
         return store.write(PRODUCT_HISTORY, history)
 
 
-def _with_held_orphans(store: Store, table: Table, feed: DataFrame) -> DataFrame:
-    if quarantine_name(table) not in store:
-        return feed
-    return feed.unionByName(store.read(quarantine_name(table), [intake.ORPHAN]).drop("reason"))
+def _holds_orphans(store: Store, table: Table) -> bool:
+    name = quarantine_name(table)
+    return name in store and intake.ORPHAN in store.partitions(name)
 
 
 def _quarantine(store: Store, table: Table, screened: DataFrame) -> None:
@@ -173,11 +191,15 @@ def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None
     months = distinct_values(touched, STORED_MONTH)
     if not months:
         return
-    rows = store.read(table.name, months)
+    kept, refiled = store.read(table.name, months), []
     if table in changes:
-        rows = union_all([rows.join(changes[table], list(table.key), "anti"), changes[table]])
-    rows = stored_form(Warehouse.stored(store, months), table, rows)
-    store.replace_partitions(table.name, rows, months)
+        kept = kept.join(changes[table], list(table.key), "anti")
+        refiled.append(changes[table])
+    if table is LINES and ORDERS in changes:
+        refiled.append(matching(kept, changes[ORDERS], ORDERS.key))
+        kept = kept.join(changes[ORDERS], "order_id", "anti")
+    rows = stored_form(Warehouse.stored(store, months), table, union_all(refiled))
+    store.replace_partitions(table.name, rows.unionByName(kept), months)
 
 
 def _months(store: Store, table: Table, changes: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.functions.frames import union_all
 from shelfspark.operators.replenishment import replenishment_recommendation
 from shelfspark.plans.loading import merge_feeds
 from shelfspark.session import run_together
-from shelfspark.sources.feeds import read_feeds
+from shelfspark.sources.feeds import Feeds, read_feeds
 from shelfspark.sources.schema import LINES, SNAPSHOTS, with_ancestors
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
@@ -18,13 +19,15 @@ MOVEMENTS = "movements"
 
 
 def refresh_replenishment(
-    spark: SparkSession, feed_dir: str, warehouse_dir: str, output_dir: str
+    spark: SparkSession, feed_dir: str, warehouse_dir: str, output_dir: str, run_id: str = ""
 ) -> DataFrame:
     """Load the feeds, publish new recommendations, and return how each product's has moved.
 
-    The warehouse and the output are published one after the other. The output notes which files it
-    was computed from, so a restart at any point does only what is left, and compares with the
-    recommendations that planners last saw.
+    The warehouse and the output are published one after the other. The output notes which feed
+    records and stored files it was computed from, so a restart at any point does only what is left
+    and keeps its movements. Any other run compares with the recommendations that planners last saw,
+    and shows no movement if nothing changed. ``run_id``, such as the business day, tells a new run
+    from a restart where both read the very same records.
     """
     if output_dir == warehouse_dir:
         raise ValueError("the output needs a location of its own")
@@ -35,15 +38,18 @@ def refresh_replenishment(
             with output.transaction():
                 output.write(RECOMMENDATIONS, replenishment_recommendation(warehouse))
 
+    feeds = read_feeds(spark, feed_dir, POLICY_TABLES)
     with Store(spark, warehouse_dir).transaction() as store:
         before_load = Warehouse.stored(store)
-        run_together(
+        checksum, *_ = run_together(
             spark,
+            lambda: _checksum(feeds),
             lambda: publish_starting_point(before_load),
-            lambda: merge_feeds(store, read_feeds(spark, feed_dir, POLICY_TABLES)),
+            lambda: merge_feeds(store, feeds),
         )
 
-    inputs = {table.name: store.partitions(table.name) for table in POLICY_TABLES}
+    files = {table.name: store.partitions(table.name) for table in POLICY_TABLES}
+    inputs = {"run_id": run_id, "feeds": checksum, "files": files}
     if output.notes.get("inputs") != inputs:
         with output.transaction():
             previous = output.read(RECOMMENDATIONS)
@@ -72,3 +78,9 @@ def recommendation_movements(previous: DataFrame, current: DataFrame) -> DataFra
         "recommended_action",
     )
     return before.join(after, "product_id", "full")
+
+
+def _checksum(feeds: Feeds) -> str:
+    """A value that changes with the feeds' records, and not with their order or files."""
+    hashes = union_all(feed.selectExpr("xxhash64(*) AS hash") for feed in feeds.values())
+    return str(hashes.selectExpr("sum(CAST(hash AS decimal(38, 0)))").first()[0])

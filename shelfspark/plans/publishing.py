@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,34 +20,57 @@ from shelfspark.sources.warehouse import Warehouse
 
 SCORES = "scores"
 MANIFEST = "manifest"
+PROVENANCE = "provenance"
 HEADLINE = "headline"
 BUYER_SKETCHES = "buyer_sketches"
 
 
-def export_evaluation(spark: SparkSession, warehouse_dir: str, output_dir: str) -> DataFrame:
-    """Export the forecast evaluation as JSON Lines with a manifest, and return it as read back."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
+class Export(NamedTuple):
+    """A published report: its scores as read back, and the folder of JSON Lines of each part."""
+
+    scores: DataFrame
+    folders: dict[str, str]
+
+
+def export_evaluation(
+    spark: SparkSession,
+    warehouse_dir: str,
+    output_dir: str,
+    provenance: Mapping[str, str | float | None] | None = None,
+) -> Export:
+    """Export the forecast evaluation as JSON Lines, with a manifest and its provenance.
+
+    ``provenance`` is what the caller knows about the data's origin, such as an extract's name. It
+    is written after the warehouse's location and version, which is null for plain files.
+    """
+    version = Store(spark, warehouse_dir).version
+    warehouse = Warehouse.open(spark, warehouse_dir, version)
+    origin = {"warehouse": str(warehouse_dir), "warehouse_version": version or None}
     scores = reports.evaluation_rows(forecast_evaluation(warehouse))
-    return write_evaluation(scores, reports.evaluation_manifest(warehouse), output_dir)
+    manifest = reports.evaluation_manifest(warehouse)
+    return write_evaluation(scores, manifest, {**origin, **(provenance or {})}, output_dir)
 
 
-def write_evaluation(scores: DataFrame, manifest: DataFrame, output_dir: str) -> DataFrame:
+def write_evaluation(
+    scores: DataFrame, manifest: DataFrame, provenance: Mapping, output_dir: str
+) -> Export:
     """Write scores in order of ``position`` across the part files, with explicit nulls."""
+    spark = scores.sparkSession
+    facts = (F.lit(value).alias(name) for name, value in provenance.items())
+    origin = spark.range(1).coalesce(1).select(*facts)
     require_finite(scores)
-    with Store(scores.sparkSession, output_dir).transaction() as store:
-        written, _ = run_together(
-            store.spark,
-            lambda: store.write(SCORES, scores.orderBy("position"), format="json"),
-            lambda: store.write(MANIFEST, manifest, format="json"),
-        )
-    return written
+    require_finite(origin)
+    parts = {SCORES: scores.orderBy("position"), MANIFEST: manifest, PROVENANCE: origin}
+    with Store(spark, output_dir).transaction() as store:
+        map_together(spark, lambda name: store.write(name, parts[name], format="json"), parts)
+    return Export(store.read(SCORES), {name: store.locations(name)[0] for name in parts})
 
 
 def require_finite(rows: DataFrame) -> None:
     """Raise ``ValueError`` on NaN or infinity, which JSON has no numbers for."""
     numbers = [name for name, kind in rows.dtypes if kind in ("float", "double")]
     # Spark orders NaN above infinity.
-    unwritable = " OR ".join(f"abs({name}) >= double('infinity')" for name in numbers)
+    unwritable = " OR ".join(f"abs(`{name}`) >= double('infinity')" for name in numbers)
     if offender := rows.where(unwritable or "false").first():
         raise ValueError(f"not a finite number in {offender}")
 

@@ -280,7 +280,7 @@ FROM evaluation
 
 def evaluation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the forecast evaluation as JSON and read its scores back."""
-    return export_evaluation(spark, data_dir, scratch_location(spark))
+    return export_evaluation(spark, data_dir, scratch_location(spark)).scores
 
 
 EVALUATION_EXPORT_SQL = EVALUATION_ROWS_SQL

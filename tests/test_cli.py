@@ -43,6 +43,13 @@ def test_a_job_takes_dates_and_its_table_can_be_read(run, data_dir, new_dir):
     assert rows(run(f"read demand_daily --location {output_dir}"), "net_units") == [(2,), (3,)]
 
 
+def test_an_export_says_where_its_parts_are(spark, run, data_dir, new_dir, capsys):
+    locations = f"--warehouse-dir {data_dir} --output-dir {new_dir()}"
+    run(f"""export-evaluation {locations} --provenance '{{"seed": 7}}'""")
+    folders = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
+    assert rows(spark.read.json(folders["provenance"]), "seed") == [(7,)]
+
+
 def test_a_stream_stops_when_it_has_caught_up(run, data_dir, new_dir):
     routed = run(f"stream order-line-ingest --feed-dir {data_dir} --output-dir {new_dir()}")
     assert rows(routed, "destination") == [("accepted",)]

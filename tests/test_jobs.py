@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,33 @@ def test_replacing_a_month_of_orders_takes_their_lines_along(spark, shop, stored
     assert rows(demand.daily_units(Warehouse.open(spark, warehouse_dir))) == [("p", day(9), 1)]
 
 
+def test_a_reloaded_month_that_breaks_a_constraint_is_not_published(spark, shop, stored, new_dir):
+    warehouse_dir = stored(shop.order(0, Line()).order(31, Line()).write(new_dir()))
+    redated = Shop().order(32, Line()).order(31, Line(returned=2), Line("unknown"))
+    with pytest.raises(ConstraintError) as refusal:
+        building.reload_month(spark, redated.write(new_dir()), warehouse_dir, "2026-01")
+    assert set(refusal.value.violations) == {
+        ("fact_order", "primary_key"),
+        ("fact_order_line", "primary_key"),
+        ("fact_order_line", "check:returned_qty"),
+        ("fact_order_line", "foreign_key:product_id"),
+    }
+    assert Store(spark, warehouse_dir).version == 1
+
+
+def test_a_load_reports_its_own_records_and_notes_retries_apart(spark, shop, stored, new_dir):
+    def load(feeds: Shop) -> tuple[list, list]:
+        outcomes = loading.load_feeds(spark, feeds.write(new_dir()), warehouse_dir, [LINES])
+        store, retries = Store(spark, warehouse_dir), loading.retries_name(LINES)
+        return rows(outcomes), rows(store.read(retries), "outcome") if retries in store else []
+
+    warehouse_dir = stored(shop.write(new_dir()))
+    assert load(Shop().send(LINES, "o", 1, *Line())) == ([(LINES.name, 1, "orphan")], [])
+    assert load(Shop()) == ([], [("orphan",)])
+    parent = Shop().send(ORDERS, "o", day(0), "a", None)
+    assert load(parent) == ([(ORDERS.name, 1, "inserted")], [("inserted",)])
+
+
 def test_loading_in_portions_or_twice_gives_the_same_tables(spark, awkward_dir, stored, new_dir):
     def load_whole() -> Store:
         warehouse_dir = stored(awkward_dir)
@@ -173,6 +201,19 @@ def test_batches_are_appended_whole_and_only_once(spark, shop, stored, new_dir):
     assert appending.BATCH_LEDGER not in Store(spark, warehouse_dir)
 
 
+def test_a_batch_sent_again_at_the_same_size_is_judged_by_its_records(spark, shop, stored, new_dir):
+    def offer(order_id: str, customer: str | None) -> tuple[bool, list]:
+        feeds = Shop().send(ORDERS, order_id, day(0), customer, None).write(new_dir())
+        verdict = appending.append_batches(spark, feeds, warehouse_dir).first()
+        return verdict.accepted, rows(Warehouse.open(spark, warehouse_dir).orders, "order_id")
+
+    warehouse_dir = stored(shop.write(new_dir()))
+    assert offer("first", None) == (False, [])
+    assert offer("first", "a") == (True, [("first",)])
+    assert offer("second", "a") == (True, [("first",), ("second",)])
+    assert offer("second", "changed") == (False, [("first",), ("second",)])
+
+
 def test_inserted_rows_must_fit_the_stored_ones(spark, shop, stored, new_dir):
     def insert(additions: Shop) -> Warehouse:
         frames = additions.warehouse(spark)
@@ -203,6 +244,18 @@ def test_the_nightly_run_can_stop_after_loading(spark, awkward_dir, stored, new_
         assert_same_rows(nightly.refresh_replenishment(spark, *locations), expected)
 
 
+def test_a_night_without_news_shows_no_movement(spark, shop, stored, empty_dir, new_dir):
+    def night(feed_dir: str) -> list[tuple]:
+        movements = nightly.refresh_replenishment(spark, feed_dir, *locations)
+        return rows(movements, "previous_action", "recommended_action")
+
+    shop.demand([1] * 8).count(7, 99).send(SNAPSHOTS, day(8), "p", 0, 0, 5, 2)
+    data_dir = shop.write(new_dir())
+    locations = stored(data_dir), new_dir()
+    assert night(data_dir) == [("healthy", "stockout")]
+    assert night(empty_dir) == [("stockout", "stockout")]
+
+
 def test_a_backfill_replaces_only_its_range(spark, shop, new_dir):
     output_dir = new_dir()
     old = shop.demand([1] * 70).write(new_dir())
@@ -219,12 +272,17 @@ def test_a_backfill_replaces_only_its_range(spark, shop, new_dir):
 
 def test_the_export_is_ordered_json_and_survives_a_bad_run(wide_spark, awkward_dir, tmp_path):
     def published(name: str) -> list[dict]:
-        (folder,) = Store(wide_spark, output_dir).partitions(name)[""]
-        parts = sorted(Path(output_dir, folder).glob("part-*"))
+        parts = sorted(Path(urlparse(folders[name]).path).rglob("part-*"))
         return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
     output_dir = str(tmp_path / "new" / "report")
-    scores = publishing.export_evaluation(wide_spark, awkward_dir, output_dir)
+    for run in (1, 2):
+        scores, folders = publishing.export_evaluation(
+            wide_spark, awkward_dir, output_dir, {"extract": "made up", "run": run}
+        )
+    assert published(publishing.PROVENANCE) == [
+        {"warehouse": awkward_dir, "warehouse_version": None, "extract": "made up", "run": 2}
+    ]
     report = published(publishing.SCORES)
     assert report == [row.asDict() for row in scores.orderBy("position").collect()]
     assert report[0]["product_id"] is None
@@ -235,7 +293,8 @@ def test_the_export_is_ordered_json_and_survives_a_bad_run(wide_spark, awkward_d
     for unwritable in ("NaN", "-Infinity"):
         bad = scores.withColumn("wape", F.lit(float(unwritable)))
         with pytest.raises(ValueError, match="finite"):
-            publishing.write_evaluation(bad, scores, output_dir)
+            publishing.write_evaluation(bad, scores, {}, output_dir)
+    assert Store(wide_spark, output_dir).locations(publishing.SCORES) == [folders["scores"]]
     assert published(publishing.SCORES) == report
 
 
