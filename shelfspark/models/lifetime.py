@@ -5,25 +5,29 @@ customer first leaves for good with one chance and otherwise buys with another.
 in both chances; the mix is learned here over a grid, in place of that paper's beta distributions.
 
 All that matters about a history is in how many periods the customer came back, the last of them
-and the customer's age. Spark reduces the orders to counts of these triples, of which there are
-under 50,000 for any number of customers, and the mix is fitted to those counts.
+and the customer's age. Spark reduces the orders to counts of these triples and sums over those in
+each pass of the fit. Only one matrix of the grid's size comes back, however long the histories.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import sums
 from shelfspark.operators.sales import order_totals
-from shelfspark.sources.scratch import materialize
+from shelfspark.sources.scratch import materialize, materialized
 from shelfspark.sources.warehouse import Warehouse
 
-MAX_PERIODS = 64
+# Tasks carry the functions they need, so executors work without an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The chances per period of buying and of leaving, for every kind of customer considered.
 _BUY, _LEAVE = (
@@ -32,91 +36,119 @@ _BUY, _LEAVE = (
 
 # A customer's margin per order is pulled towards everyone's by this many imagined orders.
 _PRIOR_ORDERS = 3
-_EM_STEPS = 200
+# The steps taken after each pass over the histories. The mix moves less and less per step.
+_STEPS_PER_PASS = (2, 6, 16, 32, 64, 80)
 
 _HISTORY = ["returns", "last_return", "age"]
 
 
 def customer_lifetime_value(
-    warehouse: Warehouse, annual_discount_rate: float = 0.1, horizon_days: int | None = None
+    warehouse: Warehouse,
+    annual_discount_rate: float = 0.1,
+    horizon_days: int | None = None,
+    period_days: int = 7,
 ) -> DataFrame:
     """Per customer, the chance of still being one, and the orders and margin expected from now on.
 
     Both are discounted to today and cover the remaining lifetime, or only ``horizon_days``. Only
-    orders with lines count.
+    orders with lines count, and today is the day of the last one. Time runs back from there in
+    steps of ``period_days``, however long the history is.
     """
-    calendar = warehouse.calendar
-    period_days = max(math.ceil(calendar.days / MAX_PERIODS), 1)
-    periods_ago = F.floor(F.datediff(F.lit(calendar.last), "order_date") / period_days).cast("int")
     customers = materialize(
         order_totals(warehouse)
-        .withColumn("ago", periods_ago)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("orders"),
             *sums("gross_margin_minor"),
-            # One bit per period counts the distinct ones without a second shuffle.
-            F.expr("bit_count(bit_or(shiftleft(1L, ago))) - 1 AS returns"),
-            F.expr("max(ago) - min(ago) AS last_return"),
-            F.max("ago").alias("age"),
+            F.collect_set("order_date").alias("days"),
         )
     )
-    histories = (
-        customers.groupBy(*_HISTORY)
-        .agg(F.count("*").alias("customers"), *sums("orders", "gross_margin_minor"))
-        .toArrow()
-        .sort_by([(name, "ascending") for name in _HISTORY])
+    today, usual_margin = customers.selectExpr(
+        "max(array_max(days))", "nvl(sum(gross_margin_minor) / sum(orders), 0D)"
+    ).first()
+    ago = F.transform("days", lambda day: F.floor(F.datediff(F.lit(today), day) / period_days))
+    customers = customers.withColumn("ago", F.array_distinct(ago)).selectExpr(
+        "*",
+        "size(ago) - 1 AS returns",
+        "array_max(ago) - array_min(ago) AS last_return",
+        "array_max(ago) AS age",
     )
-    seen = {name: histories[name].to_numpy() for name in histories.column_names}
-    active, periods = forecast_histories(
-        *(seen[name] for name in _HISTORY),
-        customers=seen["customers"],
-        discount=(1 + annual_discount_rate) ** (-period_days / 365),
-        horizon=math.inf if horizon_days is None else horizon_days / period_days,
-    )
-    outlook = warehouse.spark.createDataFrame(
-        histories.select(_HISTORY)
-        .append_column("active_probability", pa.array(active))
-        .append_column("buying_periods", pa.array(periods))
-    )
-    usual_margin = float(seen["gross_margin_minor"].sum() / max(seen["orders"].sum(), 1))
+    with materialized(customers.groupBy(*_HISTORY).count()) as histories:
+        mix = fit_mix(histories)
+
+    kept = (1 - _LEAVE) * (1 + annual_discount_rate) ** (-period_days / 365)
+    horizon = math.inf if horizon_days is None else horizon_days / period_days
+    periods_if_here = _BUY * kept * (1 - kept**horizon) / (1 - kept)
+
+    def forecast(returns: pa.Array, last_return: pa.Array, age: pa.Array) -> pa.Array:
+        likelihood, still_here = likelihoods(*map(np.asarray, (returns, last_return, age)))
+        here = still_here * mix / (likelihood @ mix)[:, None]
+        values = [np.minimum(here.sum(axis=1), 1), here @ periods_if_here]
+        return pa.StructArray.from_arrays(values, ["active", "periods"])
+
+    outlook = F.arrow_udf(forecast, "struct<active: double, periods: double>")(*_HISTORY)
     margin = F.col("gross_margin_minor") + _PRIOR_ORDERS * usual_margin
     order_margin = margin / (F.col("orders") + _PRIOR_ORDERS)
-    future_orders = F.expr("buying_periods * orders / (returns + 1)")
-    return customers.join(F.broadcast(outlook), _HISTORY).select(
+    future_orders = F.expr("outlook.periods * orders / (returns + 1)")
+    return customers.withColumn("outlook", outlook).select(
         "customer_id",
         "orders",
         "gross_margin_minor",
-        "active_probability",
+        F.col("outlook.active").alias("active_probability"),
         future_orders.alias("expected_orders"),
         order_margin.alias("expected_order_margin_minor"),
         (future_orders * order_margin).alias("remaining_margin_minor"),
     )
 
 
-def forecast_histories(
-    returns: np.ndarray,
-    last_return: np.ndarray,
-    age: np.ndarray,
-    customers: np.ndarray,
-    discount: float,
-    horizon: float,
+def fit_mix(histories: DataFrame) -> np.ndarray:
+    """The share of each kind of customer, by expectation maximisation over counted histories.
+
+    A step multiplies the mix by the slope of the log-likelihood. A pass also sums its curvature,
+    from which the slope at nearby mixes follows, so that one pass serves many steps.
+    """
+    mix = np.full(_BUY.size, 1 / _BUY.size)
+    for steps in _STEPS_PER_PASS:
+        curvature = _curvature(histories, mix)
+        if not curvature.any():
+            break
+        slope = curvature @ mix
+        for _ in range(steps):
+            mix = mix * slope**2 / np.maximum(curvature @ mix, sys.float_info.min)
+            # No kind dies out altogether, so that every history keeps an explanation.
+            mix = np.maximum(mix / mix.sum(), 1e-30)
+    return mix
+
+
+def likelihoods(
+    returns: np.ndarray, last_return: np.ndarray, age: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each history, the chance of not having left and the discounted buying periods to come."""
+    """Per history and kind, the chance of the history, and of that without having left.
+
+    Each history is scaled by a factor of its own, which keeps long ones from underflowing.
+    """
     returns, last_return, age = returns[:, None], last_return[:, None], age[:, None]
-    stay, skip = 1 - _LEAVE, 1 - _BUY
-    until_last = _BUY**returns * skip ** (last_return - returns) * stay**last_return
-    silent = (stay * skip) ** (age - last_return)
+    stay, skip = np.log1p(-_LEAVE), np.log1p(-_BUY)
+    until_last = returns * np.log(_BUY) + (last_return - returns) * skip + last_return * stay
+    until_last = np.exp(until_last - until_last.max(axis=1, keepdims=True))
+    silent = np.exp((age - last_return) * (stay + skip))
     still_here = until_last * silent
-    likelihood = still_here + until_last * _LEAVE * (1 - silent) / (1 - stay * skip)
+    return still_here + until_last * _LEAVE * (silent - 1) / np.expm1(stay + skip), still_here
 
-    mix = np.full(_BUY.size, 1 / _BUY.size)
-    shares = customers / max(customers.sum(), 1)
-    for _ in range(_EM_STEPS):
-        mix *= (shares / (likelihood @ mix)) @ likelihood
 
-    kept = stay * discount
-    periods_if_here = _BUY * kept * (1 - kept**horizon) / (1 - kept)
-    evidence = likelihood @ mix
-    active = np.minimum(still_here @ mix / evidence, 1)
-    return active, still_here @ (mix * periods_if_here) / evidence
+def _curvature(histories: DataFrame, mix: np.ndarray) -> np.ndarray:
+    """The sum over all customers of the outer product of their relative likelihoods."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((mix.size, mix.size))
+        for batch in batches:
+            likelihood, _ = likelihoods(*(batch[name].to_numpy() for name in _HISTORY))
+            relative = likelihood / (likelihood @ mix)[:, None]
+            total += (relative.T * batch["count"].to_numpy()) @ relative
+        yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
+
+    parts = histories.mapInArrow(add_up, "cell long, total double")
+    totals = parts.groupBy("cell").agg(*sums("total")).toArrow()
+    curvature = np.zeros(mix.size**2)
+    curvature[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+    return curvature.reshape(mix.size, mix.size)

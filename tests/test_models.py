@@ -174,6 +174,29 @@ def test_lifetime_value_predicts_a_held_out_quarter(warehouse):
     assert area_under_curve(scored.actual.notna(), scored.expected_orders.rank(pct=True)) > 0.8
 
 
+def test_orders_without_lines_change_no_lifetime_value(spark, shop):
+    for on in range(0, 900, 9):
+        shop.order(on, Line(), customer="regular").order(on // 2, Line(), customer=f"c{on % 7}")
+    before = lifetime.customer_lifetime_value(shop.warehouse(spark)).toArrow()
+    shop.order(-4000, customer="regular").order(1200, customer="new")
+    assert_same_rows(lifetime.customer_lifetime_value(shop.warehouse(spark)), before)
+
+
+def test_a_few_passes_fit_the_mix_as_well_as_a_pass_per_step(spark):
+    dice = np.random.default_rng(2)
+    age = dice.integers(0, 400, 3000)
+    last_return = np.minimum(age, dice.geometric(0.02, 3000) - 1)
+    returns = np.ceil(last_return * dice.beta(1, 4, 3000)).astype(int)
+    likelihood, _ = lifetime.likelihoods(returns, last_return, age)
+    plain = np.full(likelihood.shape[1], 1 / likelihood.shape[1])
+    for _ in range(200):
+        plain *= (likelihood / (likelihood @ plain)[:, None]).mean(axis=0)
+
+    histories = pd.DataFrame({"returns": returns, "last_return": last_return, "age": age})
+    fitted = lifetime.fit_mix(spark.createDataFrame(histories.assign(count=1)))
+    assert np.log(likelihood @ fitted).mean() == approx(np.log(likelihood @ plain).mean(), abs=1e-3)
+
+
 def test_a_regular_who_fell_silent_is_worth_less_than_one_who_did_not(spark, shop):
     for on in range(0, 100, 5):
         shop.order(on, Line(), customer="gone").order(on + 200, Line(), customer="here")
