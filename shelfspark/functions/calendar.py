@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -56,6 +57,16 @@ class Calendar:
         """The last ``days`` days, or all if there are fewer."""
         return self.clip(start=self.date_of(self.days - days))
 
+    def before_each(self, days: Iterable[int], length: int) -> list[Calendar]:
+        """The separate stretches that the ``length`` days before each of some days add up to."""
+        stretches: list[Calendar] = []
+        for day in sorted(days):
+            start = self.date_of(day - length)
+            if stretches and start <= stretches[-1].date_of(stretches[-1].days):
+                start = stretches.pop().first
+            stretches.append(self.clip(start, self.date_of(day - 1)))
+        return stretches
+
     def months(self) -> list[str]:
         """The months it touches, as YYYY-MM."""
         return sorted({self.date_of(day).isoformat()[:7] for day in range(self.days)})

@@ -70,21 +70,33 @@ def skew_join(
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure whether a stored table of flat columns is small enough for every executor."""
+    """Measure whether a stored table is small enough for every executor.
+
+    Its columns are plain values or arrays of numbers. Nothing fits where broadcasts are turned off.
+    """
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     size = F.lit(16 + 8 * len(stored.columns))
     for name, kind in stored.dtypes:
         if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            size += 16 + 8 * F.coalesce(F.array_size(name), F.lit(0))
     return (stored.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
-    rows: DataFrame, stored: DataFrame, key: str, salt_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    stored: DataFrame,
+    key: str,
+    salt_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join without moving ``rows`` if the stored table proves small, else by ``skew_join``."""
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)
-    return skew_join(rows, stored, key, salt_by, how)
+    return skew_join(rows, stored, key, salt_by, how, counts)
 
 
 def join_aggregate(

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.sources.scratch import materialize
+from shelfspark.sources.scratch import materialized
 
 LABEL = "label"
 
@@ -43,14 +43,14 @@ class LinearModel:
 
 def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LinearModel:
     """Fit the log-odds of a boolean ``LABEL``. With one outcome or none, they are a constant."""
-    rows = materialize(rows.select(F.col(LABEL).cast("int"), *features))
-    count, events = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    if events in (0, count):
-        return LinearModel(math.log((events + 1) / (count - events + 1)))
-    # A ridge penalty worth a few rows steadies small samples and vanishes on large ones.
-    estimator = LogisticRegression(labelCol=LABEL, regParam=2 / count, maxIter=30, tol=1e-4)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    fitted = estimator.fit(assembler.transform(rows))
+    with materialized(rows.select(F.col(LABEL).cast("int"), *features)) as rows:
+        count, events = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+        if events in (0, count):
+            return LinearModel(math.log((events + 1) / (count - events + 1)))
+        # A ridge penalty worth a few rows steadies small samples and vanishes on large ones.
+        estimator = LogisticRegression(labelCol=LABEL, regParam=2 / count, maxIter=30, tol=1e-4)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        fitted = estimator.fit(assembler.transform(rows))
     return LinearModel.of(features, fitted.intercept, fitted.coefficients)
 
 

@@ -2,10 +2,13 @@
 
 Both are logistic regressions in which an id, such as a supplier or a customer, enters through its
 own track record. Track records are tables joined by key, so the number of ids does not matter.
+Everything about a product comes in one join, and frequent ids are salted where a table is too large
+to broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -13,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import Calendar
+from shelfspark.functions.joins import lookup_join
 from shelfspark.functions.money import promotion
 from shelfspark.models.linear import LABEL, LinearModel, fit_logistic
 from shelfspark.operators.sales import dated_lines
 from shelfspark.session import map_together
-from shelfspark.sources.scratch import materialize
+from shelfspark.sources.scratch import Workspace, materialize
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
@@ -28,66 +32,90 @@ _FOLDS = 5
 class RiskModel:
     """A model of a boolean ``LABEL`` from numeric ``features`` and the track records of ``keys``.
 
+    Both may use the columns of the rows and those that ``catalogue`` selects from their product.
     ``keys`` gives each id column the number of average rows that its record starts with, so that
     a new or rare id counts as average. In training, rows see records that leave out their own
     fold of ``unit`` values; otherwise every record would give its own label away.
     """
 
-    features: tuple[str, ...]
+    features: dict[str, str]
     keys: dict[str, int]
+    catalogue: tuple[str, ...]
     unit: str
 
-    def train(self, rows: DataFrame, cutoff: date, model_dir: str) -> None:
+    def train(self, rows: DataFrame, products: DataFrame, cutoff: date, model_dir: str) -> None:
         """Publish the track records and the coefficients fitted on them."""
-        fold = F.pmod(F.xxhash64(self.unit), _FOLDS).cast("int").alias("fold")
-        rows = materialize(rows.select(fold, LABEL, *self.features, *self.keys))
-        trials, events = rows.agg(F.count("*"), F.count_if(LABEL)).first()
+        spark, catalogue = rows.sparkSession, products.selectExpr("product_id", *self.catalogue)
+        fold = F.pmod(F.xxhash64(self.unit), _FOLDS).cast("int")
 
         def by_fold(condition: str, name: str) -> Column:
-            counts = (f"count_if(fold = {n} AND {condition})" for n in range(_FOLDS))
+            counts = (f"sum(if(fold = {n} AND {condition}, count, 0))" for n in range(_FOLDS))
             return F.expr(f"array({', '.join(counts)}) AS {name}")
 
         def store_record(key: str) -> None:
-            record = rows.groupBy(key).agg(by_fold("true", "trials"), by_fold(LABEL, "events"))
+            cases = rows.withColumn("count", F.lit(1))
+            if key not in rows.columns:
+                per_product = rows.groupBy("product_id", "fold", LABEL).count()
+                cases = per_product.join(catalogue, "product_id")
+            record = cases.groupBy(key).agg(by_fold("true", "trials"), by_fold(LABEL, "events"))
             store.write(key, record)
 
-        with Store(rows.sparkSession, model_dir).transaction() as store:
+        with Workspace(spark) as work, Store(spark, model_dir).transaction() as store:
+            rows = work.store(rows.withColumn("fold", fold))
+            trials, events = rows.agg(F.count("*"), F.count_if(LABEL)).first()
             store.notes.update(cutoff=cutoff.isoformat(), base_rate=(events + 1) / (trials + 2))
-            map_together(store.spark, store_record, self.keys)
+            map_together(spark, store_record, self.keys)
             features = [*self.features, *(f"{key}_odds" for key in self.keys)]
-            store.notes["model"] = asdict(fit_logistic(self._with_odds(store, rows), features))
+            described = self._with_features(store, rows, products, work.store)
+            store.notes["model"] = asdict(fit_logistic(described, features))
 
-    def score(self, rows: DataFrame, store: Store, name: str) -> DataFrame:
+    def score(self, rows: DataFrame, products: DataFrame, store: Store, name: str) -> DataFrame:
         """Add the published model's probability as a column ``name``."""
-        rows = self._with_odds(store, rows.withColumn("fold", F.lit(-1)))
+        rows = self._with_features(store, rows.withColumn("fold", F.lit(-1)), products, materialize)
         return rows.withColumn(name, LinearModel(**store.notes["model"]).probability())
 
-    def _with_odds(self, store: Store, rows: DataFrame) -> DataFrame:
-        """Add each key's log-odds of the label over all folds but the row's own."""
+    def _with_features(
+        self, store: Store, rows: DataFrame, products: DataFrame, keep: Callable
+    ) -> DataFrame:
+        """Add the features, and each key's log-odds of the label over all folds but the row's."""
+        catalogue = products.selectExpr("product_id", *self.catalogue)
+        lookups = {}
+        for key in self.keys:
+            record = store.read(key).toDF(key, f"{key}_trials", f"{key}_events")
+            if key in catalogue.columns:
+                catalogue = lookup_join(catalogue, record, key, "product_id", "left")
+            else:
+                lookups[key] = record
+        for key, lookup in (lookups | {"product_id": keep(catalogue)}).items():
+            counts = None
+            if key in self.keys:
+                all_trials = " + ".join(f"trials[{n}]" for n in range(_FOLDS))
+                counts = store.read(key).selectExpr(key, f"{all_trials} AS count")
+            rows = lookup_join(rows, lookup, key, self.unit, "left", counts)
         rate = store.notes["base_rate"]
-        trials, events = (
-            "nvl(" + " + ".join(f"if(fold = {n}, 0, {counts}[{n}])" for n in range(_FOLDS)) + ", 0)"
-            for counts in ("trials", "events")
-        )
-        for key, prior in self.keys.items():
-            odds = f"({events} + {prior * rate}D) / ({trials} - {events} + {prior * (1 - rate)}D)"
-            rows = (
-                rows.join(store.read(key), key, "left")
-                .withColumn(f"{key}_odds", F.expr(f"ln({odds})"))
-                .drop("trials", "events")
-            )
-        return rows
+        odds = {f"{key}_odds": _log_odds(key, prior, rate) for key, prior in self.keys.items()}
+        return rows.withColumns({name: F.expr(sql) for name, sql in (self.features | odds).items()})
 
 
 LATE_DELIVERY = RiskModel(
-    features=("log_quantity", "log_lead_time", "unusual_supplier"),
+    features={
+        "log_quantity": "ln(quantity)",
+        "log_lead_time": "ln(lead_time_days)",
+        "unusual_supplier": "int(supplier_id != usual_supplier_id)",
+    },
     keys={"supplier_id": 5, "season": 50},
+    catalogue=("supplier_id AS usual_supplier_id",),
     unit="purchase_order_id",
 )
 
 RETURN_RISK = RiskModel(
-    features=("log_quantity", "log_price", "log_price_ratio"),
+    features={
+        "log_quantity": "ln(quantity)",
+        "log_price": "ln(unit_price_minor)",
+        "log_price_ratio": "ln(unit_price_minor / list_price_minor)",
+    },
     keys={"category": 50, "product_id": 100, "customer_id": 25, "promotion": 200},
+    catalogue=("category", "list_price_minor"),
     unit="order_id",
 )
 
@@ -95,28 +123,29 @@ RETURN_RISK = RiskModel(
 def train_late_delivery(warehouse: Warehouse, cutoff: date, model_dir: str) -> None:
     """Learn lateness from the purchase orders received by ``cutoff``, and publish the model."""
     received = _purchase_orders(warehouse).where(F.col("received_date") <= cutoff)
-    LATE_DELIVERY.train(received, cutoff, model_dir)
+    LATE_DELIVERY.train(received, warehouse.products, cutoff, model_dir)
 
 
 def score_late_delivery(warehouse: Warehouse, model_dir: str) -> DataFrame:
     """The chance of lateness for each purchase order placed after the stored model's cutoff."""
     store = Store(warehouse.spark, model_dir)
     placed = _purchase_orders(warehouse).where(F.col("ordered_date") > _cutoff(store))
-    return LATE_DELIVERY.score(placed, store, "late_probability").select(
+    return LATE_DELIVERY.score(placed, warehouse.products, store, "late_probability").select(
         "purchase_order_id", "supplier_id", F.col(LABEL).alias("is_late"), "late_probability"
     )
 
 
 def train_return_risk(warehouse: Warehouse, cutoff: date, model_dir: str) -> None:
     """Learn returns from the lines ordered by ``cutoff``, and publish the model."""
-    RETURN_RISK.train(_lines(warehouse, warehouse.calendar.clip(end=cutoff)), cutoff, model_dir)
+    known = _lines(warehouse, warehouse.calendar.clip(end=cutoff))
+    RETURN_RISK.train(known, warehouse.products, cutoff, model_dir)
 
 
 def score_return_risk(warehouse: Warehouse, model_dir: str) -> DataFrame:
     """The chance of a return for each line ordered after the stored model's cutoff."""
     store = Store(warehouse.spark, model_dir)
     recent = _lines(warehouse, warehouse.calendar.after(_cutoff(store)))
-    return RETURN_RISK.score(recent, store, "return_probability").select(
+    return RETURN_RISK.score(recent, warehouse.products, store, "return_probability").select(
         "order_id", "line_no", F.col(LABEL).alias("was_returned"), "return_probability"
     )
 
@@ -125,31 +154,33 @@ def _cutoff(store: Store) -> date:
     return date.fromisoformat(store.notes["cutoff"])
 
 
+def _log_odds(key: str, prior: int, rate: float) -> str:
+    """SQL for the log-odds in a key's track record, smoothed towards the overall rate."""
+
+    def other_folds(counts: str) -> str:
+        terms = (f"if(fold = {n}, 0, {key}_{counts}[{n}])" for n in range(_FOLDS))
+        return f"nvl({' + '.join(terms)}, 0)"
+
+    trials, events = other_folds("trials"), other_folds("events")
+    return f"ln(({events} + {prior * rate}D) / ({trials} - {events} + {prior * (1 - rate)}D))"
+
+
 def _purchase_orders(warehouse: Warehouse) -> DataFrame:
-    usual = warehouse.products.selectExpr("product_id", "supplier_id AS usual_supplier_id")
-    return (
-        warehouse.purchase_orders.join(usual, "product_id")
-        .join(warehouse.suppliers, "supplier_id")
-        .selectExpr(
-            "*",
-            f"received_date > expected_date AS {LABEL}",
-            "ln(quantity) AS log_quantity",
-            "ln(lead_time_days) AS log_lead_time",
-            "int(supplier_id != usual_supplier_id) AS unusual_supplier",
-            "month(ordered_date) AS season",
-        )
+    contracts = warehouse.suppliers.select("supplier_id", "lead_time_days")
+    orders = lookup_join(warehouse.purchase_orders, contracts, "supplier_id", "purchase_order_id")
+    return orders.selectExpr(
+        "*", f"received_date > expected_date AS {LABEL}", "month(ordered_date) AS season"
     )
 
 
 def _lines(warehouse: Warehouse, days: Calendar) -> DataFrame:
-    return (
-        dated_lines(warehouse, days, product=["category", "list_price_minor"])
-        .withColumn("promotion", promotion())
-        .selectExpr(
-            "*",
-            f"returned_qty > 0 AS {LABEL}",
-            "ln(quantity) AS log_quantity",
-            "ln(unit_price_minor) AS log_price",
-            "ln(unit_price_minor / list_price_minor) AS log_price_ratio",
-        )
+    return dated_lines(warehouse, days).select(
+        "order_id",
+        "line_no",
+        "product_id",
+        "customer_id",
+        "quantity",
+        "unit_price_minor",
+        promotion().alias("promotion"),
+        F.expr(f"returned_qty > 0 AS {LABEL}"),
     )

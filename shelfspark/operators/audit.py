@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from shelfspark.functions.frames import side_by_side, union_all
 from shelfspark.functions.money import line_totals
 from shelfspark.operators.marts import MARTS
+from shelfspark.operators.sales import joined_once
 from shelfspark.session import map_together
-from shelfspark.sources.scratch import materialize
+from shelfspark.sources.scratch import Workspace, materialize
 from shelfspark.sources.warehouse import Warehouse
 
 # What every row of a mart must satisfy, by rule name.
@@ -46,17 +47,23 @@ def mart_reconciliation(
 ) -> DataFrame:
     """Per rule, the rows examined and those that fail it. A null passes.
 
-    ``marts`` gives the rows to audit, such as stored copies; any not given are computed.
+    ``marts`` gives the rows to audit, such as stored copies; any not given are computed, all from
+    one join of lines and orders.
     """
     given = marts or {}
+    with Workspace(warehouse.spark) as work:
+        joined = joined_once(warehouse, work) if MARTS.keys() - given.keys() else warehouse
 
-    def rows_of(name: str) -> DataFrame:
-        if name in given:
-            return given[name]
-        rows = MARTS[name](warehouse)
-        return materialize(rows) if name in _SMALL_AND_READ_TWICE else rows
+        def rows_of(name: str) -> DataFrame:
+            if name in given:
+                return given[name]
+            rows = MARTS[name](joined)
+            return work.store(rows) if name in _SMALL_AND_READ_TWICE else rows
 
-    marts = map_together(warehouse.spark, rows_of, MARTS)
+        return materialize(_audit(warehouse, map_together(warehouse.spark, rows_of, MARTS)))
+
+
+def _audit(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> DataFrame:
     tallies = [_tally(marts[name], **rules) for name, rules in ROW_RULES.items()]
 
     totals = side_by_side(

@@ -18,7 +18,7 @@ from shelfspark.functions.calendar import Calendar, each_of
 from shelfspark.functions.frames import spread
 from shelfspark.functions.money import NO_PROMOTION, line_totals, promotion
 from shelfspark.functions.series import MEAN_DAYS, VOLATILITY_DAYS, sample_stddev, square
-from shelfspark.operators.sales import dated_lines
+from shelfspark.operators.sales import Days, dated_lines
 from shelfspark.sources.warehouse import Warehouse
 
 # Limits between demand patterns, from Syntetos, Boylan and Croston (2005).
@@ -26,7 +26,7 @@ INTERVAL_LIMIT = Decimal("1.32")
 VARIATION_LIMIT = Decimal("0.49")
 
 
-def daily_units(warehouse: Warehouse, days: Calendar | None = None) -> DataFrame:
+def daily_units(warehouse: Warehouse, days: Days = None) -> DataFrame:
     """``net_units`` per ``product_id`` and ``order_date``, for days with demand only."""
     return (
         _kept_lines(warehouse, days)
@@ -201,5 +201,5 @@ def demand_spikes(warehouse: Warehouse, deviations: int = 3, min_units: int = 5)
     )
 
 
-def _kept_lines(warehouse: Warehouse, days: Calendar | None = None) -> DataFrame:
+def _kept_lines(warehouse: Warehouse, days: Days = None) -> DataFrame:
     return dated_lines(warehouse, days).where("quantity > returned_qty")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.cohorts import customer_cohort
 from shelfspark.operators.commercial import product_daily, promotion_margin
@@ -55,10 +57,34 @@ def register_views(warehouse: Warehouse, names: Iterable[str] = RELATIONS) -> No
 
 
 def run_sql(warehouse: Warehouse, text: str, parameters: dict | list | None = None) -> DataFrame:
-    """Run Spark SQL over the tables and marts that it names.
+    """Run Spark SQL over this warehouse's tables and marts, and leave the session's views as is.
 
-    ``parameters`` are bound to ``:name`` or ``?`` markers as values and are never read as SQL.
+    ``parameters`` are bound to ``:name`` or ``?`` markers as values and are never read as SQL. A
+    table may be named through one, as in ``IDENTIFIER(:table)``. Only the marts in use are set up.
     """
-    words = set(re.findall(r"\w+", text.lower()))
-    register_views(warehouse, (name for name in RELATIONS if name in words))
-    return warehouse.spark.sql(text, args=parameters)
+    spark = warehouse.spark
+    named = set(RELATIONS) & set(re.findall(r"\w+", f"{text} {parameters}".lower()))
+    with _views_set_aside(spark):
+        register_views(warehouse, named)
+        try:
+            return spark.sql(text, args=parameters)
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+        # The statement may put a name together from pieces.
+        register_views(warehouse, set(RELATIONS) - named)
+        return spark.sql(text, args=parameters)
+
+
+@contextmanager
+def _views_set_aside(spark: SparkSession) -> Iterator[None]:
+    """Hide the temporary views that have the names of tables and marts, then put them back."""
+    views = {name: spark.table(name) for name in RELATIONS if spark.catalog.tableExists(name)}
+    hidden = {name: view for name, view in views.items() if spark.catalog.dropTempView(name)}
+    try:
+        yield
+    finally:
+        for name in RELATIONS:
+            spark.catalog.dropTempView(name)
+        for name, view in hidden.items():
+            view.createTempView(name)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions import series, stock
-from shelfspark.functions.frames import spread, sums, union_all
+from shelfspark.functions.frames import distinct_values, spread, sums, union_all
 from shelfspark.functions.series import MEAN_DAYS, VOLATILITY_DAYS, WEEK_DAYS, sample_stddev, square
 from shelfspark.functions.stock import DEFAULT_SERVICE_LEVEL, DEFAULT_Z, SERVICE_LEVEL_Z
 from shelfspark.operators.demand import daily_units, running_demand
@@ -193,12 +193,15 @@ def order_quantity_scenarios(
     )
 
 
-def expedite_list(warehouse: Warehouse) -> DataFrame:
+def expedite_list(warehouse: Warehouse, grace_days: int = 14) -> DataFrame:
     """Products that will run out before an order placed now could arrive.
 
     The policy counts stock on order whenever it may come, so these can look healthy. Here the
     latest count is run down at the mean demand, and open purchase orders are added on their
     expected day, or the next one if overdue. ``next_receipt_date`` is the delivery to pull forward.
+
+    An order more than ``grace_days`` overdue may never come and is not counted as supply.
+    ``overdue_units`` shows what all overdue orders hold, counted or not.
     """
     selling = materialize(
         _policy_inputs(warehouse)
@@ -211,13 +214,21 @@ def expedite_list(warehouse: Warehouse) -> DataFrame:
     inbound = (
         selling.join(deliveries, "product_id")
         .where("ordered_date <= snapshot_date AND (received_date <= snapshot_date) IS NOT TRUE")
-        .withColumn("day", F.expr("greatest(datediff(expected_date, snapshot_date), 1)"))
+        .withColumn("due", F.expr("datediff(expected_date, snapshot_date)"))
+        .withColumns(
+            {
+                "day": F.expr(f"if(-due > {grace_days}, 0, greatest(due, 1))"),
+                "units": F.expr(f"if(-due > {grace_days}, 0, units)"),
+                "overdue": F.expr("if(due < 0, units, 0)"),
+            }
+        )
     )
     by_day = Window.partitionBy("product_id").orderBy("day")
     return (
         union_all([selling.selectExpr("*", "on_hand_qty AS units", "0 AS day"), inbound])
         .groupBy(*selling.columns, "day")
-        .agg(*sums("units"))
+        .agg(*sums("units", "overdue"))
+        .withColumn("overdue", F.sum("overdue").over(Window.partitionBy("product_id")))
         .withColumns({"supply": F.sum("units").over(by_day), "next": F.lead("day").over(by_day)})
         .withColumn("short_on", F.expr(f"{MEAN_DAYS} * supply DIV week_units + 1"))
         .where("short_on < least(next, lead_time_days)")
@@ -225,6 +236,7 @@ def expedite_list(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.expr("date_add(snapshot_date, int(min(short_on))) AS stockout_date"),
             F.expr("date_add(snapshot_date, min(next)) AS next_receipt_date"),
+            F.expr("nvl(max(overdue), 0) AS overdue_units"),
         )
     )
 
@@ -276,16 +288,16 @@ def _demand_before(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
     """Daily demand that covers the 28 days before each product's ``day``.
 
     The last five weeks do for every product counted in the last one, which is nearly all. Older
-    lines are needed only for the rest.
+    lines are read only for the rest, and only on the days that one of their counts looks back on.
     """
     calendar = warehouse.calendar
     recent = calendar.tail(VOLATILITY_DAYS + WEEK_DAYS)
     stale = latest.where(F.col("day") < calendar.days - WEEK_DAYS)
     demand = daily_units(warehouse, recent)
-    (oldest,) = stale.agg(F.min("day")).first()
-    if oldest is None:
+    looked_back_on = calendar.before_each(distinct_values(stale, "day"), VOLATILITY_DAYS)
+    earlier = [stretch.clip(end=recent.date_of(-1)) for stretch in looked_back_on]
+    if not earlier:
         return demand
-    earlier = calendar.clip(calendar.date_of(oldest - VOLATILITY_DAYS), recent.date_of(-1))
     return demand.union(daily_units(warehouse.for_products(stale), earlier))
 
 

@@ -1,55 +1,87 @@
 """Where order lines meet their orders, which is the largest step of most queries.
 
-Both facts grow without bound, so they are merge-joined rather than broadcast. Only where the
-orders are cut down to a short period is Spark left to choose by their size.
+Both sides are first cut down to the days in question. Spark then picks the join by their sizes, so
+a filter that a caller adds later still counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.calendar import Calendar
-from shelfspark.functions.joins import salted_join, within_range
+from shelfspark.functions.calendar import Calendar, month_label
+from shelfspark.functions.joins import lookup_join, salted_join
 from shelfspark.functions.money import line_totals
-from shelfspark.sources.schema import ORDERS, STORED_MONTH
+from shelfspark.sources.schema import LINES, ORDERS, STORED_MONTH
+from shelfspark.sources.scratch import Workspace
 from shelfspark.sources.warehouse import Warehouse
 
+# One stretch of days, several, or all days.
+Days = Calendar | Sequence[Calendar] | None
 
-def dated_lines(
-    warehouse: Warehouse, days: Calendar | None = None, product: Sequence[str] = ()
-) -> DataFrame:
+
+def dated_lines(warehouse: Warehouse, days: Days = None, product: Sequence[str] = ()) -> DataFrame:
     """The lines of some days, by default all, with their order's and some ``product`` columns.
 
     A stored warehouse has made the join with orders already, and only the months in question are
     read. Otherwise that join comes last, so that distinct orders are counted without a new shuffle.
+    Best sellers are salted if the catalogue is too large to broadcast.
     """
+
+    def described(lines: DataFrame) -> DataFrame:
+        if not product:
+            return lines
+        catalogue = warehouse.products.select("product_id", *product)
+        return lookup_join(lines, catalogue, "product_id", F.struct(*LINES.key))
+
     lines = warehouse.filed_lines
     if lines is None:
-        return with_order(warehouse, with_product(warehouse, warehouse.lines, *product), days)
+        return with_order(warehouse, described(warehouse.lines), days)
     if days is not None:
-        lines = lines.where(F.col(STORED_MONTH).isin(days.months()) & days.holds("order_date"))
-    return with_product(warehouse, lines, *product)
+        months = sorted({month for stretch in _stretches(days) for month in stretch.months()})
+        lines = lines.where(F.col(STORED_MONTH).isin(months) & _ordered_on(days))
+    return described(lines)
 
 
-def with_order(warehouse: Warehouse, lines: DataFrame, days: Calendar | None = None) -> DataFrame:
-    """Join lines to their orders, or to those of some days. Bulk orders are salted."""
+def with_order(warehouse: Warehouse, lines: DataFrame, days: Days = None) -> DataFrame:
+    """Join lines to their orders, or to those of some days. Bulk orders are salted.
+
+    The range of order ids in each stretch of days is pushed into the scan of the lines.
+    """
     orders = warehouse.orders
+
+    def within_ids(stretch: Calendar) -> Column:
+        ids = F.when(stretch.holds("order_date"), F.col("order_id"))
+        return F.col("order_id").between(*(orders.agg(end(ids)).scalar() for end in (F.min, F.max)))
+
     if days is not None:
-        orders = orders.where(days.holds("order_date"))
-    if days is not None and 2 * days.days < warehouse.calendar.days:
-        lines = within_range(lines, orders, "order_id")
-    else:
-        orders = orders.hint("merge")
+        orders = orders.where(_ordered_on(days))
+        if days != warehouse.calendar:
+            lines = lines.where(_any(map(within_ids, _stretches(days))))
     return salted_join(lines, orders, "order_id", warehouse.bulk_orders, "line_no")
 
 
+def recent_sales(warehouse: Warehouse, days: int) -> Warehouse:
+    """The warehouse with only the orders and lines of its last days. Older ones are not read."""
+    recent = warehouse.calendar.tail(days)
+    lines = dated_lines(warehouse, recent).withColumn(STORED_MONTH, month_label("order_date"))
+    return warehouse.replacing({ORDERS: warehouse.orders.where(_ordered_on(recent)), LINES: lines})
+
+
+def joined_once(warehouse: Warehouse, work: Workspace) -> Warehouse:
+    """The same warehouse with its lines joined to their orders, for a job that reads them often."""
+    if warehouse.filed_lines is not None:
+        return warehouse
+    lines = dated_lines(warehouse).withColumn(STORED_MONTH, month_label("order_date"))
+    return warehouse.replacing({LINES: work.store(lines)})
+
+
 def with_product(warehouse: Warehouse, rows: DataFrame, *columns: str) -> DataFrame:
-    """Add some of the catalogue's columns to rows with a ``product_id``."""
-    if not columns:
-        return rows
+    """Add some of the catalogue's columns to totals, of which no product has many."""
     return rows.join(warehouse.products.select("product_id", *columns), "product_id")
 
 
@@ -62,3 +94,15 @@ def order_totals(warehouse: Warehouse, keep_empty: bool = False) -> DataFrame:
         return warehouse.filed_lines.groupBy(*ORDERS.columns).agg(*line_totals())
     totals = warehouse.lines.groupBy("order_id").agg(*line_totals()).hint("merge")
     return warehouse.orders.join(totals, "order_id", "left" if keep_empty else "inner")
+
+
+def _stretches(days: Calendar | Sequence[Calendar]) -> Sequence[Calendar]:
+    return [days] if isinstance(days, Calendar) else days
+
+
+def _ordered_on(days: Calendar | Sequence[Calendar]) -> Column:
+    return _any(stretch.holds("order_date") for stretch in _stretches(days))
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))

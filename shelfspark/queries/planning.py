@@ -284,11 +284,13 @@ def expedite_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPEDITE_LIST_SQL = f"""
 WITH {OUTLOOK}, {_ADVICE},
-inbound AS (
-    SELECT product_id, greatest(expected_date, snapshot_date + 1) AS due, quantity
+unreceived AS (
+    SELECT product_id, greatest(expected_date, snapshot_date + 1) AS due, quantity,
+           snapshot_date - expected_date AS days_overdue
     FROM advice JOIN fact_purchase_order USING (product_id)
     WHERE ordered_date <= snapshot_date AND ifnull(received_date, 'infinity') > snapshot_date
 ),
+inbound AS (FROM unreceived WHERE days_overdue <= 14),
 short AS (
     SELECT product_id, snapshot_date, on_hand_qty, snapshot_date + ahead AS stockout_date,
            min(due) FILTER (due > snapshot_date + ahead) AS next_receipt_date
@@ -298,7 +300,11 @@ short AS (
     HAVING 7 * (on_hand_qty + sum(if(due <= snapshot_date + ahead, quantity, 0)))
         < week_units * ahead
 )
-SELECT DISTINCT ON (product_id) * FROM short ORDER BY stockout_date
+SELECT DISTINCT ON (product_id) *, (
+    SELECT ifnull(sum(quantity), 0)::BIGINT FROM unreceived
+    WHERE product_id = short.product_id AND days_overdue > 0
+) AS overdue_units
+FROM short ORDER BY stockout_date
 """
 
 

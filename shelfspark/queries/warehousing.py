@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import quality
 from shelfspark.operators.marts import RELATIONS, run_sql
+from shelfspark.operators.sales import recent_sales
 from shelfspark.plans import appending, building, loading, nightly, refreshing
 from shelfspark.queries.planning import REPLENISHMENT_RECOMMENDATION_SQL
 from shelfspark.queries.shared_sql import NEWEST_FIRST, RECORDS, SALE, STOCK
@@ -117,7 +118,8 @@ FROM filed GROUP BY ALL
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last four weeks' sales of products whose stock needs attention, asked in SQL."""
     parameters = {"excluded_action": "healthy", "days": 28}
-    return run_sql(Warehouse.open(spark, data_dir), RECENT_SALES_BY_STOCK_ACTION, parameters)
+    warehouse = recent_sales(Warehouse.open(spark, data_dir), parameters["days"])
+    return run_sql(warehouse, RECENT_SALES_BY_STOCK_ACTION, parameters)
 
 
 WAREHOUSE_SQL_SQL = f"""

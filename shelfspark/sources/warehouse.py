@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +83,14 @@ class Warehouse:
         narrowed.calendar, narrowed.bulk_orders = self.calendar, self.bulk_orders
         return narrowed
 
+    def replacing(self, tables: Mapping[Table, DataFrame]) -> Warehouse:
+        """A warehouse with other rows in some tables."""
+
+        def read(table: Table) -> DataFrame:
+            return tables[table] if table in tables else self._open_table(table)
+
+        return Warehouse(self.spark, read)
+
     def __getitem__(self, table: Table) -> DataFrame:
         rows = self._open_table(table)
         return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import Warehouse
-from shelfspark.operators import commercial, demand, forecast
+from shelfspark.functions.joins import skew_join
+from shelfspark.models import risk
+from shelfspark.operators import audit, commercial, demand, forecast, replenishment, sales
 from shelfspark.operators.sales import dated_lines
 from shelfspark.operators.versions import newest_valid
 from shelfspark.plans.building import copy_warehouse
+from shelfspark.queries.warehousing import warehouse_sql
 from shelfspark.sources.feeds import read_feed
 from shelfspark.sources.schema import LINES
 from tests.comparing import assert_same_rows
-from tests.shop import Line
+from tests.shop import Line, day
 
 
 @pytest.fixture
@@ -34,6 +37,12 @@ def warehouse(wide_spark, sample_dir) -> Warehouse:
     return Warehouse.open(wide_spark, sample_dir)
 
 
+def assert_shared_among_tasks(rows: DataFrame, total: int) -> None:
+    loads = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(loads.values()) == total
+    assert len(loads) == 3 and max(loads.values()) < 0.555 * total
+
+
 def test_distinct_orders_are_counted_in_the_partitions_of_the_join(warehouse, plan_of):
     plan = plan_of(commercial.product_day_totals(warehouse))
     assert plan.count("Exchange hashpartitioning") == 3
@@ -69,6 +78,48 @@ def test_stored_sales_need_no_join_and_only_their_months(warehouse, new_dir, pla
 def test_an_order_with_nearly_all_lines_is_shared_among_the_tasks(wide_spark, shop):
     warehouse = shop.order(0, *[Line()] * 9000).order(1, Line()).warehouse(wide_spark)
     assert list(warehouse.bulk_orders) == ["o0"]
-    loads = dict(dated_lines(warehouse).groupBy(F.spark_partition_id()).count().collect())
-    assert sum(loads.values()) == 9001
-    assert len(loads) == 3 and max(loads.values()) < 5000
+    assert_shared_among_tasks(dated_lines(warehouse), 9001)
+
+
+def test_a_best_seller_and_a_guest_account_are_shared_among_the_tasks(wide_spark, shop, new_dir):
+    for number in range(3000):
+        shop.order(number % 2, *[Line(returned=int(number % 5 == 0))] * 3, customer="guest")
+    warehouse_dir, model_dir = new_dir(), new_dir()
+    copy_warehouse(shop.warehouse(wide_spark), warehouse_dir)
+    warehouse = Warehouse.open(wide_spark, warehouse_dir)
+    assert_shared_among_tasks(dated_lines(warehouse, product=["category"]), 9000)
+    risk.train_return_risk(warehouse, day(0), model_dir)
+    scores = risk.score_return_risk(warehouse, model_dir)
+    assert_shared_among_tasks(scores.where("return_probability > 0"), 4500)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"SortMergeJoin \[(?:customer|product)_id#\d+, salt", plan)) == 2
+
+
+def test_hot_and_null_keys_of_an_outer_join_are_shared_among_the_tasks(wide_spark):
+    lookup = wide_spark.range(3).selectExpr("id AS key", "id * 10 AS value")
+    for key, value in (("sign(id + 1)::long", 10), ("if(id < 0, id, NULL)", None)):
+        rows = wide_spark.range(9000).selectExpr("id", f"{key} AS key")
+        joined = skew_join(rows, lookup, "key", "id", "left")
+        assert_shared_among_tasks(joined.where(F.col("value").eqNullSafe(value)), 9000)
+
+
+def test_an_old_count_adds_only_its_own_months_to_the_scan(wide_spark, shop, new_dir, plan_of):
+    shop.product("q").demand([1] * 400).demand([2] * 400, "q").count(399, 5)
+    warehouse_dir = new_dir()
+    copy_warehouse(shop.count(40, 5, product="q").warehouse(wide_spark), warehouse_dir)
+    advice = replenishment.replenishment_recommendation(Warehouse.open(wide_spark, warehouse_dir))
+    filters = " ".join(re.findall(r"PartitionFilters: \[[^\]]*", plan_of(advice)))
+    assert set(re.findall(r"\d{4}-\d\d", filters)) == {"2025-12", "2026-01", "2026-12", "2027-01"}
+    assert dict(advice.select("product_id", "policy_demand_mean_7d").collect()) == {"p": 1, "q": 2}
+
+
+def test_a_question_about_recent_sales_reads_only_their_lines(wide_spark, sample_dir, plan_of):
+    scans = re.findall(r"FileScan[^\n]*fact_order_line", plan_of(warehouse_sql(wide_spark, sample_dir)))
+    assert scans and all(re.search(r"order_id#\d+ >= (Reused)?Subquery", scan) for scan in scans)
+
+
+def test_the_audit_joins_lines_to_orders_once(spark, shop, monkeypatch):
+    joins, join = [], sales.with_order
+    monkeypatch.setattr(sales, "with_order", lambda *given: joins.append(given) or join(*given))
+    found = audit.mart_reconciliation(shop.demand([2] * 9).count(8, 1).warehouse(spark))
+    assert found.where("violations > 0").isEmpty() and len(joins) == 1

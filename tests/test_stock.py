@@ -115,6 +115,15 @@ def test_a_delivery_one_day_too_late_must_be_expedited(spark, shop, due, listed)
     assert rows(short, "stockout_date", "next_receipt_date") == listed
 
 
+@pytest.mark.parametrize(
+    "overdue, listed", [(14, []), (15, [(day(10), None, 50)]), (200, [(day(10), None, 50)])]
+)
+def test_supply_that_is_long_overdue_is_not_counted_on(spark, shop, overdue, listed):
+    shop.demand([2] * 8).count(7, 4, on_order=50).purchase(-300, 7 - overdue, None, quantity=50)
+    short = replenishment.expedite_list(shop.warehouse(spark))
+    assert rows(short, "stockout_date", "next_receipt_date", "overdue_units") == listed
+
+
 def test_a_short_history_has_a_headline_without_cutoffs(spark, shop):
     warehouse = shop.demand([2] * 7).count(6, 1).warehouse(spark)
     advice = replenishment.replenishment_recommendation(warehouse)
