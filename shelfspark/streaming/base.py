@@ -1,8 +1,8 @@
 """What all feed streams share: reading, checkpointing and publishing each micro-batch.
 
 Feeds run days late and correct old records, so no watermark could drop state without changing a
-result. State therefore lives in stored tables rather than in executor memory. Each micro-batch
-publishes its tables in one step, and applying a record twice has no effect, so a batch that Spark
+result. State therefore lives in stored logs rather than in executor memory. Each micro-batch
+publishes its additions in one step, and applying a record twice has no effect, so a batch that Spark
 replays after a failure is just one more repeated delivery.
 """
 
@@ -20,6 +20,7 @@ from shelfspark.sources.feeds import Feeds, stream_feed
 from shelfspark.sources.schema import Table
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
+from shelfspark.streaming.logs import Log
 
 
 class FeedStream(ABC):
@@ -30,6 +31,7 @@ class FeedStream(ABC):
     """
 
     feeds: ClassVar[tuple[Table, ...]]
+    logs: ClassVar[tuple[Log, ...]]
     needs_warehouse: ClassVar[bool] = False
 
     def __init__(
@@ -48,7 +50,7 @@ class FeedStream(ABC):
 
     @abstractmethod
     def apply(self, store: Store, arrived: Feeds) -> None:
-        """Update the tables with one micro-batch of raw records."""
+        """Append to the logs what one micro-batch of raw records changes."""
 
     @abstractmethod
     def present(self, store: Store) -> DataFrame:
@@ -94,6 +96,6 @@ class FeedStream(ABC):
         }
         with Store(batch.sparkSession, self.output_dir).transaction() as store:
             self.apply(store, arrived)
-            for name in store.names:
-                store.compact(name)
+            for log in self.logs:
+                log.compact(store)
             store.notes["micro_batch"] = batch_id

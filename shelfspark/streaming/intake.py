@@ -6,30 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import union_all
-from shelfspark.functions.joins import join_aggregate, matching
+from shelfspark.functions.joins import join_aggregate
 from shelfspark.functions.rules import broken_columns
 from shelfspark.session import run_together
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import LINES, ORDERS
 from shelfspark.sources.store import Store
 from shelfspark.streaming.base import FeedStream
+from shelfspark.streaming.logs import Log
 
 
 class OrderLineIngestStream(FeedStream):
     """Routes every line record, once, to the table 'accepted' or to 'quarantine'."""
 
     feeds = (LINES,)
-    accepted = "accepted"
-    quarantine = "quarantine"
+    accepted = Log("accepted", "record_id")
+    quarantine = Log("quarantine", "record_id")
+    logs = (accepted, quarantine)
 
     def create_tables(self, store: Store) -> None:
-        store.create(self.accepted, LINES.feed_schema)
-        store.create(self.quarantine, f"{LINES.feed_schema}, broken_columns string")
+        store.create(self.accepted.name, LINES.feed_schema)
+        store.create(self.quarantine.name, f"{LINES.feed_schema}, broken_columns string")
 
     def apply(self, store: Store, arrived: Feeds) -> None:
-        def route(name: str, records: DataFrame) -> None:
-            seen = matching(store.read(name), records, ["record_id"])
-            store.append(name, records.distinct().join(seen, "record_id", "anti"))
+        def route(log: Log, records: DataFrame) -> None:
+            seen = log.lookup(store, records)
+            log.append(store, records.distinct().join(seen, "record_id", "anti"))
 
         checked = arrived[LINES].withColumn("broken_columns", broken_columns(LINES))
         is_sound = F.col("broken_columns") == ""
@@ -41,8 +43,7 @@ class OrderLineIngestStream(FeedStream):
 
     def present(self, store: Store) -> DataFrame:
         routed = union_all(
-            store.read(name).withColumn("destination", F.lit(name))
-            for name in (self.accepted, self.quarantine)
+            log.current(store).withColumn("destination", F.lit(log.name)) for log in self.logs
         )
         return routed.selectExpr(
             "record_id", *LINES.key, "destination", "nvl(broken_columns, '') AS broken_columns"
@@ -58,21 +59,23 @@ class UnmatchedLinesStream(FeedStream):
     """
 
     feeds = (ORDERS, LINES)
-    table = "unmatched_lines"
-    order_times = "order_times"
+    order_times = Log("order_times", "order_id")
+    listed = Log.of_versions("unmatched_lines", "order_id", "record_id", order=["matched"])
+    logs = (order_times, listed)
+    line = ("record_id", "order_id", "line_no", "recorded_at")
 
     def create_tables(self, store: Store) -> None:
-        store.create(self.order_times, "order_id string, recorded_at timestamp_ntz")
-        store.create(
-            self.table, "record_id bigint, order_id string, line_no int, recorded_at timestamp_ntz"
-        )
+        moment = "order_id string, recorded_at timestamp_ntz"
+        store.create(self.order_times.name, moment)
+        store.create(self.listed.name, f"{moment}, record_id bigint, line_no int, matched boolean")
 
     def apply(self, store: Store, arrived: Feeds) -> None:
-        listed, earlier_times = store.read(self.table), store.read(self.order_times)
-        new_times = store.append(self.order_times, arrived[ORDERS].select(earlier_times.columns))
-        sales = arrived[LINES].where("(returned_qty > 0) IS NOT TRUE").select(listed.columns)
+        sales = arrived[LINES].where("(returned_qty > 0) IS NOT TRUE").select(*self.line)
+        earlier_times = self.order_times.lookup(store, sales)
+        new_times = self.order_times.append(store, arrived[ORDERS].select(earlier_times.columns))
         # Lines that are already listed have met all earlier order records.
-        times = new_times.unionByName(matching(earlier_times, sales, ORDERS.key))
+        waiting = self.listed.lookup(store, new_times).where("NOT matched")
+        times = new_times.unionByName(earlier_times)
 
         hour = "unix_date(date(recorded_at)) * 24L + hour(recorded_at)"
         # The hours before and after cover a line's hour from opposite ends, and may leave a gap.
@@ -84,13 +87,15 @@ class UnmatchedLinesStream(FeedStream):
                 F.expr("min(if(shift < 0, recorded_at, NULL)) - INTERVAL 1 HOUR AS good_from"),
             )
         )
-        unmatched = (
-            listed.union(sales)
+        matched = F.expr("(recorded_at <= good_until OR recorded_at >= good_from) IS TRUE")
+        # A new line is news if it finds no order, and a listed one if it does.
+        changes = (
+            union_all([waiting.selectExpr(*self.line, "true AS listed"), sales])
             .withColumn("hour", F.expr(hour))
             .transform(join_aggregate, spans, ["order_id", "hour"], "left")
-            .where("(recorded_at <= good_until OR recorded_at >= good_from) IS NOT TRUE")
+            .where(matched == F.isnotnull("listed"))
         )
-        store.write(self.table, unmatched.select(listed.columns).distinct())
+        self.listed.append(store, changes.select(*self.line, matched.alias("matched")))
 
     def present(self, store: Store) -> DataFrame:
-        return store.read(self.table)
+        return self.listed.current(store).where("NOT matched").select(*self.line)

@@ -10,115 +10,100 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.calendar import each_of, month_label
+from shelfspark.functions.calendar import each_of
 from shelfspark.functions.frames import sums, union_all
-from shelfspark.functions.joins import matching
 from shelfspark.functions.money import SALES_AND_MARGIN, line_totals
 from shelfspark.functions.rules import is_valid
 from shelfspark.functions.series import WEEK_DAYS
 from shelfspark.operators.sales import order_totals
 from shelfspark.operators.versions import revisions
-from shelfspark.session import map_together
+from shelfspark.session import map_together, run_together
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import LINES, ORDERS, Table, ddl
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming.base import FeedStream
-from shelfspark.streaming.upserts import (
-    BUCKET,
-    MONTH,
-    add_totals,
-    bucket_of,
-    merge_into,
-    signed_sums,
-)
+from shelfspark.streaming.logs import EDITION, Log, edition, signed_sums, touched
+
+_RECORDS = {table: Log(table.feed_name, "order_id") for table in (ORDERS, LINES)}
 
 
 class ProductDailyStream(FeedStream):
     """Units, sales, margin and orders per day and product, from the feeds alone."""
 
     feeds = (ORDERS, LINES)
-    table = "product_daily"
+    totals = Log.of_totals("product_daily", "metric_date", "product_id")
+    logs = (*_RECORDS.values(), totals)
     measures = ("units_ordered", "returned_units", *SALES_AND_MARGIN)
 
     def create_tables(self, store: Store) -> None:
-        _create_logs(store)
+        _create_record_logs(store)
         totals = ddl(dict.fromkeys((*self.measures, "orders"), "bigint"))
-        columns = f"metric_date date, product_id string, {totals}"
-        store.create(self.table, f"{columns}, {MONTH} string", MONTH)
+        store.create(self.totals.name, f"metric_date date, product_id string, {totals}")
 
     def apply(self, store: Store, arrived: Feeds) -> None:
         orders, lines = _revise_orders(store, arrived)
-        deltas = (
+        self.totals.append(
+            store,
             lines.groupBy("order_id", "sign", "product_id")
             .agg(*line_totals(*self.measures))
             .join(orders, ["order_id", "sign"])
             .groupBy(F.col("order_date").alias("metric_date"), "product_id")
-            .agg(*signed_sums(*self.measures), F.sum("sign").alias("orders"))
-            .withColumn(MONTH, month_label("metric_date"))
+            .agg(*signed_sums(*self.measures), F.sum("sign").alias("orders")),
         )
-        add_totals(store, self.table, deltas, ["metric_date", "product_id"], "orders")
 
     def present(self, store: Store) -> DataFrame:
-        return store.read(self.table).drop(MONTH)
+        return self.totals.current(store)
 
 
 class CustomerValueStream(FeedStream):
     """Every customer's last order, order count, sales and margin, on top of the warehouse.
 
-    A last order date cannot be taken back like a sum. So signed totals are kept per customer and
-    day, and the row of a touched customer is derived from those.
+    A touched customer gets a new row: the old one plus the batch's deltas. A last order date cannot
+    be taken back like a sum, so totals are also kept per customer and day. Those are read only for
+    the few customers from whom a correction takes an order away.
     """
 
     feeds = (ORDERS, LINES)
     needs_warehouse = True
-    table = "customer_value"
-    days = "customer_days"
+    customers = Log.of_versions("customer_value", "customer_id")
+    days = Log.of_totals("customer_days", "customer_id", "order_date")
+    logs = (*_RECORDS.values(), customers, days)
     measures = ("net_units", *SALES_AND_MARGIN)
 
     def create_tables(self, store: Store) -> None:
-        _create_logs(store)
-        days = (
-            order_totals(self.warehouse(store))
-            .groupBy("customer_id", "order_date")
-            .agg(F.count("*").alias("orders"), *sums(*self.measures))
-        )
-        store.write(self.table, self._customers(store, store.write(self.days, days)), BUCKET)
+        _create_record_logs(store)
+        orders = order_totals(self.warehouse(store))
+        days = orders.selectExpr("customer_id", "order_date", "1L AS orders", *self.measures)
+        days = self.days.start(store, days)
+        self.customers.start(store, self._per_customer(store, days, last_order="max(order_date)"))
 
     def apply(self, store: Store, arrived: Feeds) -> None:
         orders, lines = _revise_orders(store, arrived, self.warehouse(store))
-        deltas = store.append(
-            self.days,
+        deltas = self.days.append(
+            store,
             lines.groupBy("order_id", "sign")
             .agg(*line_totals(*self.measures))
             .join(orders, ["order_id", "sign"])
             .groupBy("customer_id", "order_date")
             .agg(F.sum("sign").alias("orders"), *signed_sums(*self.measures)),
         )
-
-        def recompute(stored: DataFrame, touched: DataFrame) -> DataFrame:
-            days = (
-                store.read(self.days)
-                .join(touched, "customer_id", "semi")
-                .groupBy("customer_id", "order_date")
-                .agg(*sums("orders", *self.measures))
-                .where("orders > 0")
-            )
-            others = stored.join(touched, "customer_id", "anti")
-            return others.unionByName(self._customers(store, days))
-
-        touched = deltas.select("customer_id", bucket_of(store, "customer_id")).distinct()
-        merge_into(store, self.table, touched, recompute)
+        before, remaining = run_together(
+            store.spark,
+            lambda: self.customers.lookup(store, deltas).where("orders > 0"),
+            lambda: self.days.lookup(store, deltas.where("orders < 0")),
+        )
+        parts = union_all([before, deltas, remaining.selectExpr("customer_id", "order_date AS kept")])
+        last_order = "nvl(max(kept), max(if(orders > 0, nvl(last_order_date, order_date), NULL)))"
+        self.customers.append(store, self._per_customer(store, parts, last_order))
 
     def present(self, store: Store) -> DataFrame:
-        return store.read(self.table).drop(BUCKET)
+        return self.customers.current(store).where("orders > 0").drop(EDITION)
 
-    def _customers(self, store: Store, days: DataFrame) -> DataFrame:
-        return (
-            days.groupBy("customer_id")
-            .agg(F.max("order_date").alias("last_order_date"), *sums("orders", *self.measures))
-            .select("*", bucket_of(store, "customer_id"))
-        )
+    def _per_customer(self, store: Store, parts: DataFrame, last_order: str) -> DataFrame:
+        last = F.expr(last_order).alias("last_order_date")
+        totals = parts.groupBy("customer_id").agg(last, *sums("orders", *self.measures))
+        return totals.select("*", edition(store))
 
 
 class TrailingDemandStream(FeedStream):
@@ -130,32 +115,34 @@ class TrailingDemandStream(FeedStream):
 
     feeds = (LINES,)
     needs_warehouse = True
-    table = "new_units"
+    records = _RECORDS[LINES]
+    totals = Log.of_totals("new_units", "day", "product_id")
+    logs = (records, totals)
 
     def create_tables(self, store: Store) -> None:
-        store.create(LINES.feed_name, LINES.feed_schema)
-        columns = "product_id string, day date, order_lines bigint, units_ordered bigint"
-        store.create(self.table, f"{columns}, {MONTH} string", MONTH)
+        store.create(self.records.name, LINES.feed_schema)
+        columns = "day date, product_id string, order_lines bigint, units_ordered bigint"
+        store.create(self.totals.name, columns)
 
     def apply(self, store: Store, arrived: Feeds) -> None:
-        key = list(LINES.key)
+        earlier = store.frozen()
         valid = arrived[LINES].where(is_valid(LINES))
-        loaded = matching(self.warehouse(store).lines, valid, key)
-        log = store.read(LINES.feed_name)
-        records = store.append(LINES.feed_name, valid.join(loaded, key, "anti"))
-        deltas = (
-            revisions(matching(log, records, key), records, LINES, oldest=True)
-            .groupBy("product_id", F.col("recorded_at").cast("date").alias("day"))
-            .agg(
-                F.sum("sign").alias("order_lines"), F.expr("sum(sign * quantity) AS units_ordered")
-            )
-            .withColumn(MONTH, month_label("day"))
+        loaded = touched(self.warehouse(store).lines, valid, "order_id")
+        records = self.records.append(store, valid.join(loaded, list(LINES.key), "anti"))
+        revised = revisions(self.records.lookup(earlier, records), records, LINES, oldest=True)
+        self.totals.append(
+            store,
+            revised.selectExpr(
+                "date(recorded_at) AS day",
+                "product_id",
+                "sign AS order_lines",
+                "sign * quantity AS units_ordered",
+            ),
         )
-        add_totals(store, self.table, deltas, ["product_id", "day"], "order_lines")
 
     def present(self, store: Store) -> DataFrame:
         return (
-            store.read(self.table)
+            self.totals.current(store)
             .withColumn("days_later", each_of(range(WEEK_DAYS)))
             .groupBy("product_id", F.date_add("day", "days_later").alias("window_last_day"))
             .agg(*sums("order_lines", "units_ordered"))
@@ -163,27 +150,27 @@ class TrailingDemandStream(FeedStream):
         )
 
 
-def _create_logs(store: Store) -> None:
-    for table in (ORDERS, LINES):
-        store.create(table.feed_name, table.feed_schema)
+def _create_record_logs(store: Store) -> None:
+    for table, log in _RECORDS.items():
+        store.create(log.name, table.feed_schema)
 
 
 def _revise_orders(
     store: Store, arrived: Feeds, warehouse: Warehouse | None = None
-) -> tuple[DataFrame, DataFrame]:
+) -> list[DataFrame]:
     """Log valid records; return ``revisions`` of the touched orders and of all their lines."""
     earlier = store.frozen()
     logged = map_together(
         store.spark,
-        lambda table: store.append(table.feed_name, arrived[table].where(is_valid(table))),
-        (ORDERS, LINES),
+        lambda table: _RECORDS[table].append(store, arrived[table].where(is_valid(table))),
+        _RECORDS,
     )
-    touched = union_all(rows.select("order_id") for rows in logged.values())
+    orders = union_all(rows.select("order_id") for rows in logged.values())
 
     def revise(table: Table) -> DataFrame:
-        known = earlier.read(table.feed_name)
+        known = _RECORDS[table].lookup(earlier, orders)
         if warehouse:
-            known = union_all([known, warehouse[table]])
-        return revisions(matching(known, touched, ORDERS.key), logged[table], table)
+            known = union_all([known, touched(warehouse[table], orders, "order_id")])
+        return revisions(known, logged[table], table)
 
-    return revise(ORDERS), revise(LINES)
+    return list(map_together(store.spark, revise, _RECORDS).values())

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.calendar import month_label
-from shelfspark.functions.frames import distinct_values, sums, union_all
-from shelfspark.functions.joins import matching
+from shelfspark.functions.frames import union_all
 from shelfspark.functions.rules import is_valid
 from shelfspark.functions.stock import stored_threshold_status
 from shelfspark.operators.inventory import latest_inventory
@@ -17,8 +15,9 @@ from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import PURCHASE_ORDERS, SNAPSHOTS, VERSION
 from shelfspark.sources.store import Store
 from shelfspark.streaming.base import FeedStream
-from shelfspark.streaming.upserts import BUCKET, MONTH, bucket_of, merge_into, signed_sums
+from shelfspark.streaming.logs import EDITION, Log, edition, signed_sums, touched
 
+_COUNT = ("product_id", "snapshot_date")
 # A later day outranks any recount of an earlier one.
 _COUNT_ORDER = ("snapshot_date", *VERSION)
 
@@ -28,27 +27,26 @@ class InventoryActionStream(FeedStream):
 
     feeds = (SNAPSHOTS,)
     needs_warehouse = True
-    table = "stock_status"
+    status = Log.of_versions("stock_status", "product_id", order=_COUNT_ORDER)
+    logs = (status,)
 
     def create_tables(self, store: Store) -> None:
         counts = latest_inventory(self.warehouse(store).snapshots).selectExpr(
             "*", "CAST(NULL AS timestamp_ntz) AS recorded_at", "bigint(NULL) AS record_id"
         )
-        store.write(self.table, self._status(store, counts), BUCKET)
+        self.status.start(store, self._assess(counts, self.warehouse(store).products))
 
     def apply(self, store: Store, arrived: Feeds) -> None:
-        def keep_latest(stored: DataFrame, counts: DataFrame) -> DataFrame:
-            return newest(stored.unionByName(counts), ["product_id"], _COUNT_ORDER)
-
-        counts = newest(arrived[SNAPSHOTS].where(is_valid(SNAPSHOTS)), ["product_id"], _COUNT_ORDER)
-        merge_into(store, self.table, self._status(store, counts), keep_latest)
+        valid = arrived[SNAPSHOTS].where(is_valid(SNAPSHOTS))
+        products = touched(self.warehouse(store).products, valid, "product_id")
+        self.status.append(store, self._assess(self.status.fold(valid), products))
 
     def present(self, store: Store) -> DataFrame:
-        return store.read(self.table).drop(*VERSION, BUCKET)
+        return self.status.current(store).drop(*VERSION)
 
-    def _status(self, store: Store, counts: DataFrame) -> DataFrame:
+    def _assess(self, counts: DataFrame, products: DataFrame) -> DataFrame:
         return (
-            counts.join(self.warehouse(store).products, "product_id")
+            counts.join(products, "product_id")
             .withColumns(stored_threshold_status())
             .select(
                 "product_id",
@@ -59,7 +57,6 @@ class InventoryActionStream(FeedStream):
                 "reorder_gap_qty",
                 "inventory_action",
                 *VERSION,
-                bucket_of(store, "product_id"),
             )
         )
 
@@ -67,63 +64,68 @@ class InventoryActionStream(FeedStream):
 class StockAlertStream(FeedStream):
     """An alert for every count whose action differs from that of the product's count before.
 
-    A late count or recount can raise, alter or withdraw the alerts from its day on. Each count is
-    filed under the month of the next one, so the partitions from that day on also hold every
-    product's last count before it, however old, and no earlier partition is read.
+    A late count or recount can raise, alter or withdraw its own alert and that of the next count.
+    Each count is stored with the date of the next one and sorted by it. A batch thus finds every
+    product's count before its own first day, however old, without reading the history before that.
     """
 
     feeds = (SNAPSHOTS,)
-    table = "stock_alerts"
-    counts = "counts"
-
-    # The partition of counts without a next one. It sorts after every month.
-    latest = "latest"
+    counts = Log("counts", "next_date", lambda rows: newest(rows, _COUNT, (*VERSION, EDITION)))
+    alerts = Log.of_versions("stock_alerts", *_COUNT)
+    logs = (counts, alerts)
 
     def create_tables(self, store: Store) -> None:
-        count = "product_id string, snapshot_date date, inventory_action string"
+        count = f"product_id string, snapshot_date date, inventory_action string, {EDITION} bigint"
         version = "recorded_at timestamp_ntz, record_id bigint"
-        following = "next_date date, next_action string"
-        previous = "previous_date date, previous_action string"
-        store.create(self.counts, f"{count}, {version}, {following}, {MONTH} string", MONTH)
-        store.create(self.table, f"{count}, {previous}, {MONTH} string", MONTH)
+        following = "next_date date, next_action string, next_was_known boolean"
+        store.create(self.counts.name, f"{count}, {version}, {following}")
+        store.create(self.alerts.name, f"{count}, previous_date date, previous_action string")
 
     def apply(self, store: Store, arrived: Feeds) -> None:
         fresh = arrived[SNAPSHOTS].where(is_valid(SNAPSHOTS)).withColumns(stored_threshold_status())
-        counted_in = distinct_values(fresh, month_label("snapshot_date"))
-        if not counted_in:
+        (first_day,) = fresh.agg(F.min("snapshot_date")).first()
+        if first_day is None:
             return
-
-        def affected() -> set[str]:
-            months = store.partitions(self.counts)
-            return {self.latest, *(month for month in months if month >= min(counted_in))}
-
-        by_date = Window.partitionBy("product_id").orderBy("snapshot_date")
-        counts = (
-            newest(union_all([store.read(self.counts, affected()), fresh]), SNAPSHOTS.key)
+        reaches_batch = F.isnull("next_date") | (F.col("next_date") >= first_day)
+        known = touched(store.read(self.counts.name).where(reaches_batch), fresh, "product_id")
+
+        def following(column: str) -> Column:
+            return F.lead(column).over(Window.partitionBy("product_id").orderBy("snapshot_date"))
+
+        relinked = self.counts.append(
+            store,
+            union_all([known, fresh])
+            .groupBy(*_COUNT)
+            .agg(
+                F.max(F.struct(*VERSION, "inventory_action")).alias("ruling"),
+                F.bool_or(F.isnull(EDITION)).alias("is_fresh"),
+                F.bool_or(F.isnotnull(EDITION)).alias("was_known"),
+            )
             .select(
-                "product_id",
-                "inventory_action",
-                *_COUNT_ORDER,
-                F.lead("snapshot_date").over(by_date).alias("next_date"),
-                F.lead("inventory_action").over(by_date).alias("next_action"),
+                *_COUNT,
+                "ruling.*",
+                edition(store),
+                following("snapshot_date").alias("next_date"),
+                following("ruling.inventory_action").alias("next_action"),
+                following("was_known").alias("next_was_known"),
+                (F.col("is_fresh") | following("is_fresh")).alias("changed"),
             )
-            .withColumn(MONTH, F.coalesce(month_label("next_date"), F.lit(self.latest)))
+            .where("changed")
+            .drop("changed"),
         )
-        store.replace_partitions(self.counts, counts, affected())
-
-        changes = store.read(self.counts, affected()).where("next_action != inventory_action")
-        alerts = changes.selectExpr(
+        # Where the action stays the same, a row serves only to withdraw a possible earlier alert.
+        steps = relinked.where("next_action != inventory_action OR next_was_known").selectExpr(
             "product_id",
             "next_date AS snapshot_date",
             "next_action AS inventory_action",
             "snapshot_date AS previous_date",
             "inventory_action AS previous_action",
-            MONTH,
+            EDITION,
         )
-        store.replace_partitions(self.table, alerts, affected())
+        self.alerts.append(store, steps)
 
     def present(self, store: Store) -> DataFrame:
-        return store.read(self.table).drop(MONTH)
+        return self.alerts.current(store).where("inventory_action != previous_action").drop(EDITION)
 
 
 class SupplierReliabilityStream(FeedStream):
@@ -134,31 +136,25 @@ class SupplierReliabilityStream(FeedStream):
 
     feeds = (PURCHASE_ORDERS,)
     needs_warehouse = True
-    table = "supplier_totals"
+    records = Log(PURCHASE_ORDERS.feed_name, "purchase_order_id")
+    totals = Log.of_totals("supplier_totals", "supplier_id")
+    logs = (records, totals)
 
     def create_tables(self, store: Store) -> None:
-        store.create(PURCHASE_ORDERS.feed_name, PURCHASE_ORDERS.feed_schema)
-        store.write(self.table, delivery_totals(self.warehouse(store).purchase_orders))
+        store.create(self.records.name, PURCHASE_ORDERS.feed_schema)
+        self.totals.start(store, delivery_totals(self.warehouse(store).purchase_orders))
 
     def apply(self, store: Store, arrived: Feeds) -> None:
-        warehouse = self.warehouse(store)
-        known = union_all([store.read(PURCHASE_ORDERS.feed_name), warehouse.purchase_orders])
-        records = store.append(
-            PURCHASE_ORDERS.feed_name,
-            arrived[PURCHASE_ORDERS]
-            .where(is_valid(PURCHASE_ORDERS))
-            .join(warehouse.suppliers, "supplier_id", "semi"),
-        )
-        revised = revisions(matching(known, records, PURCHASE_ORDERS.key), records, PURCHASE_ORDERS)
-        deltas = (
-            delivery_totals(revised, "sign")
-            .groupBy("supplier_id")
-            .agg(*signed_sums(*DELIVERY_MEASURES))
-        )
-        totals = store.read(self.table).unionByName(deltas).groupBy("supplier_id")
-        store.write(self.table, totals.agg(*sums(*DELIVERY_MEASURES)).where("purchase_orders > 0"))
+        warehouse, earlier = self.warehouse(store), store.frozen()
+        valid = arrived[PURCHASE_ORDERS].where(is_valid(PURCHASE_ORDERS))
+        records = self.records.append(store, valid.join(warehouse.suppliers, "supplier_id", "semi"))
+        loaded = touched(warehouse.purchase_orders, records, self.records.key)
+        known = union_all([self.records.lookup(earlier, records), loaded])
+        revised = delivery_totals(revisions(known, records, PURCHASE_ORDERS), "sign")
+        deltas = revised.groupBy("supplier_id").agg(*signed_sums(*DELIVERY_MEASURES))
+        self.totals.append(store, deltas)
 
     def present(self, store: Store) -> DataFrame:
-        return store.read(self.table).select(
+        return self.totals.current(store).select(
             "supplier_id", "purchase_orders", "open_units", *delivery_rates()
         )

@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from shelfspark import Store, Warehouse
 from shelfspark.plans.building import copy_warehouse
 from shelfspark.queries import streams
+from shelfspark.session import map_together
 from shelfspark.sources.schema import LINES, ORDERS, PURCHASE_ORDERS, SNAPSHOTS
 from shelfspark.streaming import intake, sales, supply
+from shelfspark.streaming.logs import touched
 from tests.comparing import assert_same_rows, run_plain_sql
-from tests.shop import Line, awkward_shop, day, deliver, moment, portions, rows
+from tests.shop import Line, Shop, awkward_shop, day, deliver, moment, portions, rows
 
 FINAL_RESULTS = {
     intake.OrderLineIngestStream: streams.STREAM_ORDER_LINE_INGEST_SQL,
@@ -57,6 +59,9 @@ def run_with_mishaps(spark, stream_type, data_dir: str, output_dir: str):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         catch_up(CrashesAfterPublishing, {})
     assert Store(spark, output_dir).notes["micro_batch"] == 1
+    with Store(spark, output_dir).transaction() as store:
+        for log in stream_type.logs:
+            store.compact(log.name, max_folders=1, rewrite=log.fold)
     return catch_up(stream_type, third).toArrow()
 
 
@@ -115,3 +120,45 @@ def test_a_stream_keeps_building_on_the_warehouse_it_started_from(spark, shop, n
     copy_warehouse(shop.warehouse(spark), warehouse_dir, [PURCHASE_ORDERS])
     deliver(data_dir, PURCHASE_ORDERS, [(1, 1, moment(4), *receipt)])
     assert rows(stream.catch_up()) == [("s", 1, 0, 4.0, 1.0, 0.0)]
+
+
+def rows_written_for_a_small_batch(spark, stream_type, size: int, data_dir, output_dir) -> int:
+    """Build up the state of so many products, customers and orders, then change one of each."""
+    shop = Shop().supplier("s")
+    for key in (f"k{number:04}" for number in range(size)):
+        shop.product(key).send(ORDERS, key, day(0), key, None, at=moment(0))
+        shop.send(LINES, key, 1, *Line(key)).send(SNAPSHOTS, day(0), key, 9, 0, 5, 2)
+        shop.send(PURCHASE_ORDERS, key, "s", key, day(0), day(5), None, 10)
+    stream = stream_type(spark, shop.write(data_dir), output_dir, data_dir)
+    stream.catch_up()
+    before = Store(spark, output_dir)
+
+    news = {
+        ORDERS: ("k0003", day(1), "k0004", None),
+        LINES: ("k0003", 2, *Line("k0005")),
+        SNAPSHOTS: (day(1), "k0003", 0, 0, 5, 2),
+        PURCHASE_ORDERS: ("k0003", "s", "k0003", day(0), day(5), day(4), 10),
+    }
+    for table, record in news.items():
+        deliver(data_dir, table, [(size + 1, 2, moment(100, 1), *record)])
+    stream.catch_up()
+    after = Store(spark, output_dir)
+    added = (set(after.locations(name)) - set(before.locations(name)) for name in after.names)
+    return sum(spark.read.parquet(folder).count() for folders in added for folder in folders)
+
+
+def test_what_a_batch_writes_does_not_grow_with_the_state(spark, new_dir):
+    cases = [(kind, size, new_dir(), new_dir()) for kind in FINAL_RESULTS for size in (50, 500)]
+    written = map_together(spark, lambda case: rows_written_for_a_small_batch(spark, *case), cases)
+    small, large = list(written.values())[::2], list(written.values())[1::2]
+    assert small == large
+    assert all(0 < count < 10 for count in large)
+
+
+def test_one_old_key_does_not_widen_a_lookup_to_the_whole_log(spark, tmp_path, capsys):
+    spark.range(1000).write.parquet(str(tmp_path / "log"))
+    incoming = spark.range(900, 1000).union(spark.range(1))
+    found = touched(spark.read.parquet(str(tmp_path / "log")), incoming, "id")
+    assert rows(found) == rows(incoming)
+    found.explain("formatted")
+    assert "Or(GreaterThanOrEqual(id,931),EqualTo(id,0))" in capsys.readouterr().out
