@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import reaches_share, union_all
-from shelfspark.functions.joins import join_aggregate
+from shelfspark.functions.joins import join_aggregate, lookup_join
 from shelfspark.operators.components import connected_components
 from shelfspark.operators.cooccurrence import (
     MEMBERS,
@@ -19,15 +19,15 @@ from shelfspark.operators.cooccurrence import (
     two_of,
 )
 from shelfspark.operators.ordering import first_per_group
-from shelfspark.sources.scratch import materialize
 
 
 def product_companions(baskets: Baskets, top: int = 5, min_orders: int = 2) -> DataFrame:
     """The products most often ordered with each product, and their share of its orders."""
-    pairs = _both_ways(frequent_pairs(baskets, min_orders, best=top), "product_id", "companion_id")
+    pairs = frequent_pairs(baskets.frequent(min_orders), min_orders, best=top)
+    pairs = _both_ways(pairs, "product_id", "companion_id")
     return (
         first_per_group(pairs, top, ["product_id"], F.desc("orders"), "companion_id")
-        .join(baskets.orders_per_product(), "product_id")
+        .join(baskets.products, "product_id")
         .selectExpr(
             "product_id",
             "position",
@@ -45,7 +45,8 @@ def frequent_baskets(baskets: Baskets, min_orders: int = 20) -> DataFrame:
     that differ in their last product. Spark's FP-growth has no limit on a set's size and would
     also list every longer set, exponentially many for a repeated large order.
     """
-    pairs = materialize(frequent_pairs(baskets, min_orders))
+    all_orders, baskets = baskets.count(), baskets.frequent(min_orders)
+    pairs = baskets.store(frequent_pairs(baskets, min_orders))
     levels = [pairs]
     sightings = two_of(baskets.ordinary, *PAIR)
     for size in range(3, len(MEMBERS) + 1):
@@ -63,14 +64,14 @@ def frequent_baskets(baskets: Baskets, min_orders: int = 20) -> DataFrame:
             steps = pairs.where(in_bulk).select(*PAIR).toDF(last, added)
             unseen = levels[-1].where(in_bulk).join(steps, last)
         is_last = size == len(MEMBERS)
-        sightings = two_of(endings if is_last else materialize(endings), last, added)
+        sightings = two_of(endings if is_last else baskets.store(endings), last, added)
         frequent = count_sets(baskets, sightings, unseen, members, min_orders)
-        levels.append(frequent if is_last else materialize(frequent))
+        levels.append(frequent if is_last else baskets.store(frequent))
     return union_all(levels).select(
         *MEMBERS,
         F.size(F.array_compact(F.array(*MEMBERS))).alias("set_size"),
         "orders",
-        F.try_divide("orders", F.lit(baskets.count())).alias("order_share"),
+        F.try_divide("orders", F.lit(all_orders)).alias("order_share"),
     )
 
 
@@ -85,15 +86,17 @@ def product_affinity_groups(
     Two products are linked if ``min_orders`` orders hold both and those are at least
     ``min_overlap`` of the orders that hold either. A group is named after its smallest id.
     """
-    pairs = frequent_pairs(baskets, min_orders)
-    popularity = materialize(baskets.orders_per_product())
+    pairs = baskets.store(frequent_pairs(baskets.frequent(min_orders, min_overlap), min_orders))
+    popularity = baskets.products.select("product_id", "product_orders")
+    counts = {member: pairs.groupBy(member).count() for member in PAIR}
     for member in PAIR:
-        pairs = pairs.join(popularity.toDF(member, f"{member}_orders"), member)
+        orders = popularity.toDF(member, f"{member}_orders")
+        pairs = lookup_join(pairs, orders, member, F.struct(*PAIR), counts=counts[member])
     either = F.expr("product_1_orders + product_2_orders - orders")
     strong = pairs.where(reaches_share(F.col("orders"), either, min_overlap))
-    links = materialize(_both_ways(strong, "node", "neighbour").select("node", "neighbour"))
+    links = baskets.store(_both_ways(strong, "node", "neighbour").select("node", "neighbour"))
 
-    members = materialize(connected_components(links))
+    members = connected_components(links)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

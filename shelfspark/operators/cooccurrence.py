@@ -3,19 +3,22 @@
 An ordinary basket is short, so listing its combinations costs a bounded amount per line. A bulk
 order may hold the whole catalogue and is never expanded that way. It stays as one row per product,
 and candidates are looked up in it. Candidates are the combinations seen in ordinary baskets, plus
-those that could reach the threshold in bulk orders alone.
+those that could reach the threshold in bulk orders alone. A small signature of each product's bulk
+orders bounds what they can add, and a candidate that falls short of the threshold even then is
+dropped before it is stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import spread, sums, union_all
-from shelfspark.functions.joins import join_aggregate
+from shelfspark.functions.joins import join_aggregate, lookup_join, skew_join
 from shelfspark.operators.ordering import first_per_group
 from shelfspark.sources.scratch import materialize
 
@@ -27,6 +30,10 @@ PAIR = list(MEMBERS[:2])
 
 # The number of tasks that may share the comparisons within one bulk order.
 _SALTS = 64
+# What is known about each member of a set before the bulk orders are searched.
+_FACTS = ("bulk_orders", "signature", "needed")
+# Shorter baskets have too few combinations to be worth clearing of rare products.
+_LONG_BASKET = 20
 
 
 @dataclass(frozen=True)
@@ -35,10 +42,17 @@ class Baskets:
 
     ordinary: DataFrame  # order_id, and a sorted array ``products``
     bulk: DataFrame  # order_id, its number of ``lines``, and one product_id per row
+    products: DataFrame  # product_id, its product_orders, bulk_orders and their signature
     bulk_orders: int
+    store: Callable[[DataFrame], DataFrame]  # keeps an intermediate table
 
     @classmethod
-    def of(cls, lines: DataFrame, max_ordinary_lines: int = MAX_ORDINARY_LINES) -> Baskets:
+    def of(
+        cls,
+        lines: DataFrame,
+        max_ordinary_lines: int = MAX_ORDINARY_LINES,
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> Baskets:
         """Split order lines into ordinary baskets and bulk orders."""
         items = lines.select("order_id", "product_id")
         large = (
@@ -48,29 +62,45 @@ class Baskets:
         )
         # Line numbers are unique within an order, so without a high one there is nothing to count.
         all_short = lines.where(F.col("line_no") > max_ordinary_lines).isEmpty()
-        large = large.where("false") if all_short else materialize(large)
-        ordinary = materialize(
+        large = large.where("false") if all_short else store(large)
+        ordinary = store(
             items.join(large, "order_id", "anti")
             .repartition("order_id")
             .groupBy("order_id")
             .agg(F.expr("sort_array(array_distinct(collect_list(product_id))) AS products"))
         )
         bulk = items.join(large, "order_id").distinct()
-        if all_short:
-            return cls(ordinary, bulk, 0)
-        return cls(ordinary, materialize(bulk), large.count())
+        bulk = bulk if all_short else store(bulk)
+        listed = ordinary.selectExpr("explode(products) AS product_id")
+        # Each bulk order sets one of 64 bits in the signature of its products.
+        products = union_all([listed, bulk]).groupBy("product_id").agg(
+            F.expr("count(*) AS product_orders"),
+            F.expr("count(order_id) AS bulk_orders"),
+            F.expr("bit_or(nvl2(order_id, shiftleft(1L, hash(order_id) & 63), 0)) AS signature"),
+        )
+        return cls(ordinary, bulk, store(products), 0 if all_short else large.count(), store)
 
     def count(self) -> int:
         return self.ordinary.count() + self.bulk_orders
 
-    def orders_per_product(self) -> DataFrame:
-        """``product_orders``: the number of orders that hold each ``product_id``."""
-        listed = self.ordinary.select(F.explode("products").alias("product_id"))
-        return (
-            listed.union(self.bulk.select("product_id"))
-            .groupBy("product_id")
-            .agg(F.count("*").alias("product_orders"))
+    def frequent(self, min_orders: int, min_share: Fraction = Fraction(0)) -> Baskets:
+        """The baskets to search for sets in ``min_orders`` and ``min_share`` of a member's orders.
+
+        Each product gets the number of orders ``needed`` by its sets. Those in fewer are taken out
+        of the long baskets, whose combinations are the costly ones.
+        """
+        above, below = min_share.numerator, min_share.denominator
+        needed = f"greatest({min_orders}, (product_orders * {above} + {below - 1}) DIV {below})"
+        products = self.products.selectExpr("*", f"{needed} AS needed")
+        products = products.where("product_orders >= needed")
+        is_long = F.size("products") > _LONG_BASKET
+        items = self.ordinary.where(is_long).selectExpr("order_id", "explode(products) product_id")
+        cleared = (
+            lookup_join(items, products.select("product_id"), "product_id", "order_id", "semi")
+            .groupBy("order_id")
+            .agg(F.expr("sort_array(collect_list(product_id)) AS products"))
         )
+        return replace(self, ordinary=self.ordinary.where(~is_long).union(cleared), products=products)
 
 
 def two_of(baskets: DataFrame, first: str, second: str) -> DataFrame:
@@ -86,12 +116,13 @@ def two_of(baskets: DataFrame, first: str, second: str) -> DataFrame:
 def frequent_pairs(baskets: Baskets, min_orders: int, best: int | None = None) -> DataFrame:
     """Pairs that share at least ``min_orders`` orders, as ``count_sets`` returns them.
 
+    ``baskets`` come from ``Baskets.frequent``.
     With ``best``, a pair may be left out if each of its products has that many partners that
     share more orders with it, or as many and have a smaller id.
     """
     unseen = None
     if baskets.bulk_orders >= min_orders:
-        unseen = _bulk_only_pairs(baskets.bulk, min_orders, best)
+        unseen = _bulk_only_pairs(baskets, min_orders, best)
     return count_sets(baskets, two_of(baskets.ordinary, *PAIR), unseen, PAIR, min_orders)
 
 
@@ -117,17 +148,19 @@ def count_sets(
     )
     if not baskets.bulk_orders:
         return hopeful
-    hopeful = materialize(hopeful)
 
-    # Each set is looked for in the bulk orders of whichever member is in the fewest.
-    presence = materialize(baskets.bulk.groupBy("product_id").count())
-    searched = hopeful
     for member in members:
-        searched = searched.join(presence.toDF(member, f"{member}_count"), member)
-    rarest = F.least(*(F.expr(f"struct({name}_count AS n, {name} AS id)") for name in members))
-    searched = searched.where(F.col("orders") + rarest["n"] >= min_orders)
-    places = dict.fromkeys(["rarest", *members], baskets.bulk)
-    hits = _look_up(searched.withColumn("rarest", rarest["id"]), places)
+        facts = baskets.products.select("product_id", *_FACTS).toDF(member, *_facts_of(member))
+        hopeful = lookup_join(hopeful, facts, member, F.struct(*members))
+    # Each set is looked for in the bulk orders of whichever member is in the fewest.
+    rarest = F.least(*(F.expr(f"struct({m}_bulk_orders AS n, {m} AS id)") for m in members))["id"]
+    most_added = _most_shared(members)
+    hopeful = baskets.store(
+        hopeful.where(F.col("orders") + most_added >= _needed(members)).select(
+            *members, "orders", "in_bulk", F.when(most_added > 0, rarest).alias("rarest")
+        )
+    )
+    hits = _look_up(hopeful.dropna(subset="rarest"), dict.fromkeys(["rarest", *members], baskets.bulk))
     return (
         union_all([hopeful, hits.selectExpr(*members, "1 AS orders", "1 AS in_bulk")])
         .groupBy(*members)
@@ -136,19 +169,34 @@ def count_sets(
     )
 
 
+def _facts_of(member: str) -> list[str]:
+    return [f"{member}_{fact}" for fact in _FACTS]
+
+
+def _needed(members: Sequence[str]) -> Column:
+    return F.greatest(*(f"{member}_needed" for member in members))
+
+
+def _most_shared(members: Sequence[str]) -> Column:
+    """A bound on the bulk orders that hold all members. A bit that not all have rules one out."""
+    common = " & ".join(f"{member}_signature" for member in members)
+    bounds = (f"{m}_bulk_orders - bit_count({m}_signature & ~({common}))" for m in members)
+    return F.expr(f"if(({common}) = 0, 0, least({', '.join(bounds)}))")
+
+
 def _look_up(sets: DataFrame, places: dict[str, DataFrame]) -> DataFrame:
     """One row per set and order that holds each named column's product in the given rows."""
     (first, holding), *others = (
         (name, rows.selectExpr("order_id", f"product_id AS {name}"))
         for name, rows in places.items()
     )
-    found = sets.join(holding, first)
+    found = skew_join(sets, holding, first, F.struct(*sets.columns))
     for name, holding in others:
         found = found.join(holding, ["order_id", name], "semi")
     return found
 
 
-def _bulk_only_pairs(bulk: DataFrame, min_orders: int, best: int | None) -> DataFrame:
+def _bulk_only_pairs(baskets: Baskets, min_orders: int, best: int | None) -> DataFrame:
     """Pairs that share ``min_orders`` bulk orders.
 
     Products in exactly the same bulk orders are interchangeable here, so only one ``model`` of
@@ -157,14 +205,14 @@ def _bulk_only_pairs(bulk: DataFrame, min_orders: int, best: int | None) -> Data
     """
     # A count and two independent 64-bit digests stand for a product's set of bulk orders.
     digest = "struct(count(*) AS n, bit_xor(xxhash64(order_id)), bit_xor(xxhash64(1, order_id)))"
-    digests = (
-        bulk.groupBy("product_id")
-        .agg(F.expr(digest).alias("digest"))
-        .where(F.col("digest.n") >= min_orders)
+    eligible = baskets.products.where("bulk_orders >= needed").select("product_id", *_FACTS)
+    digests = baskets.bulk.groupBy("product_id").agg(F.expr(digest).alias("digest"))
+    digests = digests.join(eligible, "product_id")
+    models = digests.groupBy("digest").agg(
+        F.min("product_id").alias("model"), *(F.min(fact).alias(fact) for fact in _FACTS)
     )
-    models = digests.groupBy("digest").agg(F.min("product_id").alias("model"))
-    kinds = materialize(join_aggregate(digests, models, "digest").drop("digest"))
-    of_models = bulk.join(kinds.where("product_id = model"), "product_id", "semi")
+    kinds = baskets.store(join_aggregate(digests.drop(*_FACTS), models, "digest").drop("digest"))
+    of_models = baskets.bulk.join(kinds.where("product_id = model"), "product_id")
 
     def leading(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
         # One more than asked for, since a product is of its own kind.
@@ -172,7 +220,7 @@ def _bulk_only_pairs(bulk: DataFrame, min_orders: int, best: int | None) -> Data
 
     members = kinds.selectExpr("model AS product_2", "product_id AS partner")
     partners = leading(members, "product_2", "partner")
-    offers = _overlapping(of_models, min_orders).join(partners, "product_2")
+    offers = _overlapping(of_models, min_orders, baskets.store).join(partners, "product_2")
     return (
         leading(offers, "product_1", F.desc("orders"), "partner")
         .join(kinds.withColumnRenamed("model", "product_1"), "product_1")
@@ -183,7 +231,7 @@ def _bulk_only_pairs(bulk: DataFrame, min_orders: int, best: int | None) -> Data
     )
 
 
-def _overlapping(bulk: DataFrame, min_orders: int) -> DataFrame:
+def _overlapping(bulk: DataFrame, min_orders: int, store: Callable) -> DataFrame:
     """Ordered pairs of products, equal ones included, that share ``min_orders`` of these orders.
 
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006): the smallest order that such
@@ -192,16 +240,18 @@ def _overlapping(bulk: DataFrame, min_orders: int) -> DataFrame:
     """
     largest = first_per_group(bulk, min_orders - 1, ["product_id"], F.desc("lines"), "order_id")
     prefix = bulk.join(largest, ["order_id", "product_id"], "anti")
-    left = prefix.selectExpr(
-        "order_id", "product_id AS product_1", f"pmod(hash(product_id), {_SALTS}) AS salt"
-    )
-    right = prefix.selectExpr(
-        "order_id", "product_id AS product_2", f"explode(sequence(0, {_SALTS - 1})) AS salt"
-    )
+
+    def side(member: str, salt: str) -> DataFrame:
+        columns = prefix.selectExpr("order_id", salt, "product_id", *_FACTS)
+        return columns.toDF(*tile, member, *_facts_of(member))
+
     tile = ["order_id", "salt"]
-    candidates = materialize(
+    left = side("product_1", f"pmod(hash(product_id), {_SALTS})")
+    right = side("product_2", f"explode(sequence(0, {_SALTS - 1}))")
+    candidates = store(
         spread(left, *tile)
         .join(right.hint("merge"), tile)
+        .where(_most_shared(PAIR) >= _needed(PAIR))
         .groupBy(*PAIR)
         .agg(F.count("*").alias("orders"))
     )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import baskets
 from shelfspark.operators.cooccurrence import Baskets
+from shelfspark.sources.scratch import Workspace, materialize
 from shelfspark.sources.warehouse import Warehouse
 
 _TOGETHER = """
@@ -23,7 +27,7 @@ together AS (
 
 def product_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most often ordered together with each product."""
-    return baskets.product_companions(Baskets.of(Warehouse.open(spark, data_dir).lines))
+    return _analysed(Warehouse.open(spark, data_dir), baskets.product_companions)
 
 
 PRODUCT_COMPANIONS_SQL = f"""
@@ -38,7 +42,7 @@ FROM together WHERE shared_orders >= 2 QUALIFY position <= 5
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of two to four products that at least 20 orders hold."""
-    return baskets.frequent_baskets(Baskets.of(Warehouse.open(spark, data_dir).lines))
+    return _analysed(Warehouse.open(spark, data_dir), baskets.frequent_baskets)
 
 
 FREQUENT_BASKETS_SQL = f"""
@@ -60,7 +64,7 @@ FROM held WHERE len(members) > 1 GROUP BY members
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products connected by chains of strong co-purchase."""
     warehouse = Warehouse.open(spark, data_dir)
-    return baskets.product_affinity_groups(warehouse.products, Baskets.of(warehouse.lines))
+    return _analysed(warehouse, partial(baskets.product_affinity_groups, warehouse.products))
 
 
 PRODUCT_AFFINITY_GROUPS_SQL = f"""
@@ -78,3 +82,9 @@ SELECT origin AS product_id, min(reach.product_id) AS group_id, count(*) AS grou
        (SELECT count(*) FROM link WHERE link.product_id = origin) AS linked_products
 FROM reach GROUP BY origin
 """
+
+
+def _analysed(warehouse: Warehouse, analysis: Callable[[Baskets], DataFrame]) -> DataFrame:
+    """Store the result of an analysis, and free the much larger tables behind it."""
+    with Workspace(warehouse.spark) as work:
+        return materialize(analysis(Baskets.of(warehouse.lines, store=work.store)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, permutations
 
 import pyarrow as pa
@@ -11,7 +12,8 @@ import pytest
 
 from shelfspark.operators import baskets
 from shelfspark.operators.components import connected_components
-from shelfspark.operators.cooccurrence import MEMBERS, Baskets
+from shelfspark.operators.cooccurrence import MEMBERS, PAIR, Baskets
+from shelfspark.sources.scratch import materialize
 from tests.shop import rows
 
 
@@ -25,14 +27,18 @@ def orders() -> list[list[str]]:
     return small + large + [products + only_in_bulk, only_in_bulk + products[20:]]
 
 
-@pytest.fixture(params=[100, 6, 0], ids=["no bulk", "some bulk", "all bulk"])
-def split(request, spark, orders) -> Baskets:
+def lines_of(spark, orders: list[list[str]]):
     lines = [
         {"order_id": str(number), "line_no": line_no, "product_id": product}
         for number, order in enumerate(orders)
         for line_no, product in enumerate(order, 1)
     ]
-    return Baskets.of(spark.createDataFrame(pa.Table.from_pylist(lines)), request.param)
+    return spark.createDataFrame(pa.Table.from_pylist(lines))
+
+
+@pytest.fixture(params=[100, 6, 0], ids=["no bulk", "some bulk", "all bulk"])
+def split(request, spark, orders) -> Baskets:
+    return Baskets.of(lines_of(spark, orders), request.param)
 
 
 def test_companions_equal_brute_force(split, orders):
@@ -71,9 +77,37 @@ def test_orders_of_the_whole_catalogue_are_not_expanded_into_pairs(spark):
     assert rows(counts) == [("00000", 3, 49_999), ("00001", 3, 1)]
 
 
-def test_components_follow_long_chains(spark):
-    links = spark.range(600).where("id % 200 != 199")
-    edges = links.selectExpr("stack(2, id, id + 1, id + 1, id) AS (node, neighbour)")
-    labels = dict(rows(connected_components(edges), "node", "component"))
+def test_many_bulk_orders_do_not_stop_the_pruning(spark):
+    dice = random.Random(8)
+    products = [f"p{number:03}" for number in range(300)]
+    orders = [dice.sample(products, 60) for _ in range(25)]
+    orders += [dice.sample(products, 5) for _ in range(400)] + [products[:3]] * 9
+    popularity = Counter(product for order in orders for product in order)
+    shared = Counter(pair for order in orders for pair in permutations(order, 2))
+    links = Counter(
+        one
+        for (one, other), n in shared.items()
+        if n >= 5 and 4 * n >= popularity[one] + popularity[other] - n
+    )
+    stored = []
+
+    def store(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    split = Baskets.of(lines_of(spark, orders), 10, store)
+    catalogue = split.products.select("product_id")
+    groups = baskets.product_affinity_groups(catalogue, split, 5, Fraction(1, 4))
+    assert dict(rows(groups.where("group_size > 1"), "product_id", "linked_products")) == links
+    largest = max(table.count() for table in stored if set(PAIR) <= set(table.columns))
+    assert len(links) > 20 and largest < len(shared) / 20
+
+
+@pytest.mark.parametrize("task_edges", [100, 10_000])
+def test_components_follow_long_chains_and_large_hubs(spark, task_edges):
+    chains = spark.range(400).where("id % 200 != 199").selectExpr("id", "id + 1 AS other")
+    links = chains.union(spark.range(401, 600).selectExpr("id", "400"))
+    edges = links.selectExpr("stack(2, id, other, other, id) AS (node, neighbour)")
+    labels = dict(rows(connected_components(edges, task_edges), "node", "component"))
     assert len(labels) == 600 and len(set(labels.values())) == 3
     assert all(label // 200 == node // 200 for node, label in labels.items())
