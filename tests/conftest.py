@@ -51,6 +51,8 @@ def wide_spark(wide_session) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Fifteen months of a shop with 400 products, with four weeks of feeds."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -66,3 +66,28 @@ def test_overdue_means_more_than_twice_the_median_gap(spark, shop):
         ("a", 3, 3.5, 5, 7, False),
         ("b", 3, 3.5, 5, 8, True),
     ]
+
+
+def test_a_customer_who_returns_pushes_the_others_down_a_quintile(spark, shop):
+    for customer in "abcde":
+        shop.order(0, Line(), customer=customer)
+    moves = segments.rfm_segment_migration(shop.order(40, Line(), customer="e").warehouse(spark))
+    assert [(row[0].isoformat(), *row[1:]) for row in rows(moves)] == [
+        ("2025-10-01", "none", "at_risk", 2),
+        ("2025-10-01", "none", "new_or_promising", 2),
+        ("2025-10-01", "none", "standard", 1),
+        ("2026-01-01", "at_risk", "at_risk", 1),
+        ("2026-01-01", "at_risk", "champions", 1),
+        ("2026-01-01", "new_or_promising", "new_or_promising", 1),
+        ("2026-01-01", "new_or_promising", "standard", 1),
+        ("2026-01-01", "standard", "at_risk", 1),
+    ]
+
+
+def test_promotions_share_out_the_sales_of_a_segment(spark, shop):
+    shop.order(0, Line()).order(1, Line(quantity=3, returned=1), promotion="NO_PROMOTION")
+    shop.order(2, Line(price=50), Line(price=150), promotion="X").order(2, promotion="unused")
+    assert rows(segments.segment_promotion_margin(shop.warehouse(spark))) == [
+        ("new_or_promising", "NO_PROMOTION", 1, 2, 600, 300, 0.25, 0.75),
+        ("new_or_promising", "X", 1, 1, 200, 0, 0.0, 0.25),
+    ]

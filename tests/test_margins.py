@@ -87,3 +87,13 @@ def test_a_line_meets_the_price_in_force_when_its_order_was_recorded(wide_spark,
         (day(2), 300, 150),
         (day(3), 300, 150),
     ]
+
+
+def test_subtotals_add_money_but_count_orders_and_customers_once(spark, shop):
+    shop.product("q", category="d").order(0, Line(), Line("q", 2)).order(31, Line(returned=1))
+    cube = {row[:4]: row[4:] for row in rows(commercial.margin_cube(shop.warehouse(spark)))}
+    assert len(cube) == 16
+    assert cube["total", None, None, None] == (600, 300, 0.5, 2, 1)
+    assert cube["category", None, "c", None] == (200, 100, 0.5, 2, 1)
+    assert cube["month+supplier", day(0), None, "s"] == (600, 300, 0.5, 1, 1)
+    assert cube["month+category+supplier", day(31), "c", "s"] == (0, 0, None, 1, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark import MARTS, Warehouse, run_sql
+from shelfspark import MARTS, Warehouse, register_views, run_sql
 from shelfspark.operators import quality
 from shelfspark.operators.audit import mart_reconciliation
 from shelfspark.sources.schema import (
@@ -40,6 +40,42 @@ def test_an_unknown_check_passes_unless_its_known_part_fails(spark, shop):
     assert rows(failing) == [("fact_order_line", "returned_qty", 1)]
 
 
+def test_a_missing_value_counts_once_per_record_and_column(spark, shop):
+    shop.send(ORDERS, None, None, "", None).send(ORDERS, "o", None, " ", None)
+    shop.records[ORDERS] *= 2
+    found = quality.check_not_null(shop.feeds(spark))
+    assert found.count() == 31
+    assert rows(found.where("records > 0"), "column_name", "records", "violations") == [
+        ("customer_id", 2, 0),
+        ("order_date", 2, 2),
+        ("order_id", 2, 1),
+    ]
+
+
+def test_a_key_clashes_with_the_warehouse_or_another_record_but_not_a_repeat(spark, shop):
+    shop.order(0, Line()).send(LINES, "o0", 1, *Line()).send(LINES, "O0", 1, *Line())
+    for product in ("p", "p", "p", None, None):
+        shop.send(SNAPSHOTS, day(0), product, 1, 1, 1, 1)
+    shop.records[LINES] *= 2
+    assert rows(quality.check_primary_keys(shop.warehouse(spark), shop.feeds(spark))) == [
+        ("fact_inventory_snapshot", "2025-12-01", "p", 3, False, 2),
+        ("fact_order_line", "o0", "1", 1, True, 1),
+    ]
+
+
+def test_a_parent_may_be_stored_or_in_its_feed_even_if_damaged(spark, shop):
+    shop.order(0).send(ORDERS, "sent", None, None, None)
+    for order_id in ("o0", "sent", "o0 ", "o0 ", "gone", None):
+        shop.send(LINES, order_id, 1, *Line())
+    shop.records[LINES] *= 2
+    found = quality.check_foreign_keys(shop.warehouse(spark), shop.feeds(spark))
+    assert found.count() == 6
+    assert rows(found.where("checked > 0")) == [
+        ("fact_order_line", "order_id", "fact_order", 5, 3, 2),
+        ("fact_order_line", "product_id", "dim_product", 6, 0, 0),
+    ]
+
+
 def test_the_audit_reads_the_rows_it_is_given(spark, shop):
     shop.demand([2] * 8).count(7, 1).purchase(0, 1, 1)
     warehouse = shop.warehouse(spark)
@@ -83,3 +119,15 @@ def test_sql_parameters_are_values(spark, shop):
     assert rows(run_sql(warehouse, named, {"name": sly})) == [("q",)]
     positional = "SELECT count(*) AS orders FROM fact_order WHERE order_date = ?"
     assert rows(run_sql(warehouse, positional, [day(0)])) == [(1,)]
+
+
+def test_sql_reads_the_given_warehouse_however_a_table_is_named(spark, shop):
+    session = spark.newSession()
+    small = shop.order(0, Line()).warehouse(session)
+    large = shop.order(1, Line()).order(2, Line()).warehouse(session)
+    register_views(small, ["fact_order"])
+    bound = "SELECT count(*) FROM IDENTIFIER(:table)"
+    assert run_sql(large, bound, {"table": "fact_order"}).first()[0] == 3
+    assert run_sql(large, "SELECT count(*) FROM IDENTIFIER('fact_' || 'order')").first()[0] == 3
+    assert session.table("fact_order").count() == 1
+    assert not session.catalog.tableExists("fact_order_line")
