@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import sums, union_all
-from shelfspark.functions.joins import join_aggregate, matching, within_range
+from shelfspark.functions.joins import join_aggregate, lookup_join, matching, within_range
 from shelfspark.functions.rules import any_null, fails_check, is_valid
 from shelfspark.operators.versions import distinct_records, newest
 from shelfspark.session import map_together
@@ -37,7 +37,7 @@ def screen(
         if parent in screened:
             keys = keys.union(loadable(screened[parent]).select(column).distinct())
         found.append(f"found_{column}")
-        records = records.join(keys.withColumn(found[-1], F.lit(True)), column, "left")
+        records = _with_parent(records, feed, keys.withColumn(found[-1], F.lit(True)), column)
     reason = (
         F.when(any_null(table.required), "missing_value")
         .when(fails_check(table), "failed_check")
@@ -105,9 +105,11 @@ def assess_batches(
         good = is_valid(table) & F.isnotnull("novel")
         for column, parent in table.foreign_keys.items():
             stored = warehouse[parent].selectExpr(column, f"true AS stored_{column}")
+            if parent in FACTS:
+                stored = within_range(stored, feeds[table], column)
             if parent in appended:
                 stored = stored.join(appended[parent], column, "anti")
-            records = records.join(stored, column, "left")
+            records = _with_parent(records, feeds[table], stored, column)
             found = F.isnotnull(f"stored_{column}")
             if parent in feeds:
                 sent = feeds[parent].selectExpr("batch_id", column, f"true AS sent_{column}")
@@ -131,3 +133,8 @@ def assess_batches(
         .agg(*sums("records", "bad_records"))
         .withColumn("accepted", F.col("bad_records") == 0)
     )
+
+
+def _with_parent(records: DataFrame, feed: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Left-join parent keys. Most records of a feed may name the same parent, or none."""
+    return lookup_join(records, keys, column, "record_id", "left", feed.groupBy(column).count())
