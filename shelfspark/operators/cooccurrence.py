@@ -100,7 +100,8 @@ class Baskets:
             .groupBy("order_id")
             .agg(F.expr("sort_array(collect_list(product_id)) AS products"))
         )
-        return replace(self, ordinary=self.ordinary.where(~is_long).union(cleared), products=products)
+        ordinary = self.ordinary.where(~is_long).union(cleared)
+        return replace(self, ordinary=ordinary, products=products)
 
 
 def two_of(baskets: DataFrame, first: str, second: str) -> DataFrame:
@@ -160,7 +161,8 @@ def count_sets(
             *members, "orders", "in_bulk", F.when(most_added > 0, rarest).alias("rarest")
         )
     )
-    hits = _look_up(hopeful.dropna(subset="rarest"), dict.fromkeys(["rarest", *members], baskets.bulk))
+    places = dict.fromkeys(["rarest", *members], baskets.bulk)
+    hits = _look_up(hopeful.dropna(subset="rarest"), places)
     return (
         union_all([hopeful, hits.selectExpr(*members, "1 AS orders", "1 AS in_bulk")])
         .groupBy(*members)

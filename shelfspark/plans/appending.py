@@ -47,7 +47,7 @@ def append_batches(spark: SparkSession, feed_dir: str, warehouse_dir: str) -> Da
         verdicts = materialize(assess_batches(Warehouse.stored(store), feeds, appended))
         if BATCH_LEDGER not in store:
             store.create(BATCH_LEDGER, verdicts.schema)
-        store.append(BATCH_LEDGER, verdicts.join(store.read(BATCH_LEDGER), verdicts.columns, "anti"))
+        store.append(BATCH_LEDGER, verdicts.subtract(store.read(BATCH_LEDGER)))
 
         def additions(table: Table) -> DataFrame:
             records = feeds[table].join(verdicts.where("accepted"), "batch_id", "semi")

@@ -2,8 +2,8 @@
 
 Feeds run days late and correct old records, so no watermark could drop state without changing a
 result. State therefore lives in stored logs rather than in executor memory. Each micro-batch
-publishes its additions in one step, and applying a record twice has no effect, so a batch that Spark
-replays after a failure is just one more repeated delivery.
+publishes its additions in one step, and applying a record twice has no effect, so a batch that
+Spark replays after a failure is just one more repeated delivery.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Tables that a micro-batch only appends to, so that what it writes follows its own size.
 
 A change is a new row: a signed delta of some totals, or a newer edition of a key's row. Readers
-fold those rows into the current ones. Compaction folds the small recent files in the same way, which
-keeps the readers' share of the work small.
+fold those rows into the current ones. Compaction folds the small recent files in the same way,
+which keeps the readers' share of the work small.
 """
 
 from __future__ import annotations
@@ -90,7 +90,8 @@ def touched(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     lowest = [value for (value,) in keys.orderBy(key).take(_STRAGGLERS + 1)]
     wanted = [F.col(key) >= value for value in lowest[_STRAGGLERS:]]
     wanted += [F.col(key) == value for value in lowest[:_STRAGGLERS]]
-    return join_aggregate(stored.where(reduce(operator.or_, wanted, F.lit(False))), keys, key, "semi")
+    nearby = stored.where(reduce(operator.or_, wanted, F.lit(False)))
+    return join_aggregate(nearby, keys, key, "semi")
 
 
 def edition(store: Store) -> Column:

@@ -93,7 +93,8 @@ class CustomerValueStream(FeedStream):
             lambda: self.customers.lookup(store, deltas).where("orders > 0"),
             lambda: self.days.lookup(store, deltas.where("orders < 0")),
         )
-        parts = union_all([before, deltas, remaining.selectExpr("customer_id", "order_date AS kept")])
+        kept = remaining.selectExpr("customer_id", "order_date AS kept")
+        parts = union_all([before, deltas, kept])
         last_order = "nvl(max(kept), max(if(orders > 0, nvl(last_order_date, order_date), NULL)))"
         self.customers.append(store, self._per_customer(store, parts, last_order))
 

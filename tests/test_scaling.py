@@ -114,7 +114,8 @@ def test_an_old_count_adds_only_its_own_months_to_the_scan(wide_spark, shop, new
 
 
 def test_a_question_about_recent_sales_reads_only_their_lines(wide_spark, sample_dir, plan_of):
-    scans = re.findall(r"FileScan[^\n]*fact_order_line", plan_of(warehouse_sql(wide_spark, sample_dir)))
+    plan = plan_of(warehouse_sql(wide_spark, sample_dir))
+    scans = re.findall(r"FileScan[^\n]*fact_order_line", plan)
     assert scans and all(re.search(r"order_id#\d+ >= (Reused)?Subquery", scan) for scan in scans)
 
 
