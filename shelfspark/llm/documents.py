@@ -78,4 +78,5 @@ def look_up(
     """
     stored = F.broadcast(stored) if fits_broadcast(stored) else stored
     named = docs.select(*name, F.struct("*").alias("row"))
-    return named.join(stored, [named[key].eqNullSafe(stored[key]) for key in named.columns[:-1]], how)
+    same = [named[key].eqNullSafe(stored[key]) for key in named.columns[:-1]]
+    return named.join(stored, same, how)

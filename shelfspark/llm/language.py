@@ -57,7 +57,7 @@ class Fusion:
 
 
 def page_evidence(pages: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
-    """The visible ``text``, the ``host`` and the ``declared`` language, from ``url`` and ``html``."""
+    """The visible ``text``, ``host`` and ``declared`` language, from ``url`` and ``html``."""
     return pages.select(
         *keys,
         F.regexp_replace("html", _NOT_CONTENT, " ").alias("text"),

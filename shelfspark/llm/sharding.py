@@ -142,7 +142,8 @@ def _keyed(rows: DataFrame, dimensions: int, group_bytes: float, work: Workspace
     keys = []
     for axis, (low, high) in enumerate(rows.agg(_extents("values", dimensions)).first()[0]):
         scale = ((1 << _COORDINATE_BITS) - 1) / (high - low) if low != high else 0.0
-        coordinate = F.coalesce(F.rint((values[axis] - (low or 0.0)) * scale).cast("long"), F.lit(0))
+        scaled = F.rint((values[axis] - (low or 0.0)) * scale)
+        coordinate = F.coalesce(scaled.cast("long"), F.lit(0))
         keys.append(F.shiftleft(coordinate, _TIE_BITS) + F.shiftrightunsigned(tie, 64 - _TIE_BITS))
     grouped = skew_join(rows, groups, "text_key", "doc_id", "left", counts=groups)
     return grouped.select("doc_id", "text_key", "size", "text_crc32", F.array(*keys).alias("keys"))

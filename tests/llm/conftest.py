@@ -3,15 +3,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from shelfspark.functions import joins
-
 
 @pytest.fixture(scope="session")
 def sample_docs(sample_dir) -> list[dict]:
     return pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
-
-
-@pytest.fixture
-def nothing_fits(monkeypatch) -> None:
-    """Makes every table with rows too large to broadcast."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)

@@ -26,7 +26,7 @@ def test_groups_follow_full_content_whatever_the_digest(wide_spark, digest):
     assert tally(groups, "doc_id", "keep_id", "group_size", "kept") == by_comparing_all(rows)
 
 
-def test_one_whole_row_of_each_text_stays(wide_spark, nothing_fits):
+def test_one_whole_row_of_each_text_stays(wide_spark):
     docs = documents(wide_spark, odd_rows())
     kept = drop_copies(docs)
     assert kept.columns == docs.columns

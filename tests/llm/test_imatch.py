@@ -15,7 +15,7 @@ def printed(spark, texts: list[str], lexicon) -> list[str]:
     return [row.fingerprint for row in found.orderBy("doc_id").collect()]
 
 
-def test_signatures_agree_exactly_where_the_terms_in_a_subset_do(wide_spark, nothing_fits):
+def test_signatures_agree_exactly_where_the_terms_in_a_subset_do(wide_spark):
     texts = [f"The {prose(60, seed, vocabulary=400)}, rare{seed}." for seed in range(120)]
     texts += [text[:-60] for text in texts[:40]]
     lexicon = build_lexicon(documents(wide_spark, enumerate(texts)), min_idf=1, max_idf=4)

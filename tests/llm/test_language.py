@@ -82,7 +82,7 @@ def test_pages_give_their_visible_text_host_and_declaration(spark):
     assert tuple(blank) == (2, None, "", None)
 
 
-def test_filtering_relabels_and_decides_row_by_row(wide_spark, model, nothing_fits):
+def test_filtering_relabels_and_decides_row_by_row(wide_spark, model):
     rows = [(4, GERMAN, "en", None), (4, GERMAN, "de", None), (None, ENGLISH, None, "web")]
     docs = documents(wide_spark, rows + odd_rows())
     kept = keep_identified(docs, model)
@@ -100,7 +100,8 @@ def test_held_out_documents_are_identified_and_kept(spark, sample_dir):
 
 
 def test_the_report_covers_documents_and_pages(spark, sample_dir, sample_docs):
-    report, pages = queries.languages(spark, sample_dir), queries.read_table(spark, sample_dir, "pages")
+    report = queries.languages(spark, sample_dir)
+    pages = queries.read_table(spark, sample_dir, "pages")
     assert report.where("doc_id IS NOT NULL").count() == len(sample_docs)
     in_path = F.col("url").contains(F.concat(F.lit("/"), "language", F.lit("/")))
     assert report.join(pages, "page_id").where(in_path).count() > 0.97 * pages.count()

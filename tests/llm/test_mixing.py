@@ -55,7 +55,8 @@ def test_all_marginals_are_met_at_once(docs):
 def test_raking_keeps_the_odds_ratio_of_a_worked_table(spark):
     cells = [("a", "x", 400), ("a", "y", 200), ("b", "x", 100), ("b", "y", 200)]
     profile = spark.createDataFrame(cells, "source string, lang string, tokens long")
-    fitted = mixing.calibrate(profile, {"source": {"a": 1, "b": 1}, "lang": {"x": 1, "y": 1}}, 1 / 3)
+    even = {"source": {"a": 1, "b": 1}, "lang": {"x": 1, "y": 1}}
+    fitted = mixing.calibrate(profile, even, token_share=1 / 3)
     # Margins of 150 with an odds ratio of 4 are 100, 50, 50 and 100 tokens.
     assert fitted.probabilities == pytest.approx([0.25, 0.25, 0.5, 0.5])
 
@@ -64,7 +65,8 @@ def test_a_scarce_value_is_taken_whole_and_one_without_weight_not_at_all(docs):
     drawn = mixture(docs, {"source": {"web": 1, "wiki": 9}}, token_share=0.4).draw(docs)
     chances = dict(drawn.select("source", "probability").distinct().collect())
     assert (chances["wiki"], chances["books"], chances[None]) == (pytest.approx(1), 0, 0)
-    assert drawn.selectExpr("sum(tokens * probability) / sum(tokens)").first()[0] == pytest.approx(0.4)
+    (share,) = drawn.selectExpr("sum(tokens * probability) / sum(tokens)").first()
+    assert share == pytest.approx(0.4)
 
 
 def test_contradicting_targets_leave_a_gap(spark):

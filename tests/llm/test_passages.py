@@ -18,7 +18,7 @@ from tests.llm.corpus import documents, odd_rows, prose, tally
 
 
 def by_listing_all_windows(rows: list[tuple], width: int) -> list[tuple]:
-    texts = [(row[0], math.inf if row[0] is None else row[0], (row[1] or "").encode()) for row in rows]
+    texts = [(n, math.inf if n is None else n, (text or "").encode()) for n, text, *_ in rows]
     first: dict[bytes, float] = {}
     for _, rank, text in sorted(texts, key=lambda each: each[1]):
         for start in range(len(text) - width + 1):

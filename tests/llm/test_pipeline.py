@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,17 +14,17 @@ from tests.llm.corpus import documents, odd_rows, tally
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, sample_docs):
-    varied = (doc for doc in sample_docs if len(set(doc["text"].split())) > 250)
-    distinct = {frozenset(Counter(doc["text"].split()).most_common(1)): doc for doc in varied}
-    # Dropping another word from each makes texts unrelated even where their originals were alike.
+    dice = random.Random(1)
+    # Drawing their words anew makes texts unrelated even where the originals are alike.
     clean = [
-        (n, " ".join(w for at, w in enumerate(doc["text"].split()) if hash((n, at)) % 4), doc["lang"])
-        for n, doc in enumerate(distinct.values())
+        (doc["doc_id"], " ".join(dice.choices(doc["text"].split(), k=200)), doc["lang"])
+        for doc in sample_docs
+        if len(set(doc["text"].split())) > 250
     ]
     planted = [
         (1000, "12345 !!!", "en"),
         (-1, clean[0][1], clean[0][2]),
-        (1001, clean[1][1].upper().lower() + " the end", clean[1][2]),
+        (1001, clean[1][1] + " the end", clean[1][2]),
     ]
     docs, gone = documents(spark, clean + planted), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

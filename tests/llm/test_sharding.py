@@ -29,7 +29,7 @@ def test_a_grid_is_cut_into_squares_along_the_widest_dimension(spark):
     docs = documents(spark, [(n, f"{n:03}") for n in range(256)])
     grid = [F.col("doc_id") % 16, F.expr("doc_id DIV 16")]
     shards = by_shard(assign_shards(docs, grid, target_bytes=64))
-    squares = [{(row.doc_id % 16 // 4, row.doc_id // 64) for row in rows} for rows in shards.values()]
+    squares = [{(r.doc_id % 16 // 4, r.doc_id // 64) for r in rows} for rows in shards.values()]
     assert sizes(shards) == [64] * 16
     assert all(len(square) == 1 for square in squares)
 
@@ -42,7 +42,7 @@ def test_the_median_is_weighted_by_bytes(spark):
 def test_a_hot_source_and_a_hot_text_are_split_but_small_groups_are_not(wide_spark):
     dice = random.Random(4)
     texts = ["hot " * 20 if n % 3 == 0 else f"{n // 6} " * (n // 6 % 30 + 1) for n in range(6000)]
-    rows = [(n, text, "en", dice.choice(["a", "a", "a", "b", None])) for n, text in enumerate(texts)]
+    rows = [(n, text, "en", dice.choice([*"aaab", None])) for n, text in enumerate(texts)]
     dimensions = ["source", "lang", text_size()]
     shards = by_shard(assign_shards(documents(wide_spark, rows), dimensions, 7))
     assert list(shards) == list(range(7))

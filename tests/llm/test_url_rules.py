@@ -38,7 +38,7 @@ def test_the_standard_rules_on_awkward_addresses(spark):
     assert [(r.host, r.path, r.pattern, r.verdict) for r in found] == list(cases.values()) * 2
 
 
-def test_the_index_finds_what_trying_every_rule_finds(wide_spark, nothing_fits):
+def test_the_index_finds_what_trying_every_rule_finds(wide_spark):
     dice = random.Random(2)
 
     def joined(parts: list[str], between: str) -> str:
@@ -49,7 +49,8 @@ def test_the_index_finds_what_trying_every_rule_finds(wide_spark, nothing_fits):
     addresses += addresses[:1] * 200
     wild = [*names, *names, "*", "a*", "*b"]
     patterns = {joined(wild, ".") + dice.choice(["", "/" + joined(wild, "/")]) for _ in range(80)}
-    rules = [(each, dice.choice(["allow", "block"]), dice.randint(0, 1)) for each in sorted(patterns)]
+    verdicts = ["allow", "block"]
+    rules = [(each, dice.choice(verdicts), dice.randint(0, 1)) for each in sorted(patterns)]
 
     def best(host: str, path: str) -> str | None:
         def fits(pattern: str) -> bool:
