@@ -84,14 +84,15 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, location: str) -> None:
-    """Write the documents as Parquet to a new location, a folder per shard, in slot order.
+    """Write the documents as Parquet to a new location, a folder per shard.
 
+    Several tasks may share a shard. Its files, in the order of their names, are in slot order.
     A column of ``docs`` named ``shard`` is replaced.
     """
     named = docs.drop("shard").select("doc_id", text_key(), F.struct("*").alias("row"))
     places = assignment.select("doc_id", "text_key", "shard").distinct().toDF("id", "key", "shard")
     placed = named.join(places, F.expr("doc_id <=> id AND text_key = key"))
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "doc_id", "text_key")
+    ordered = placed.orderBy("shard", "doc_id", "text_key")
     ordered.select("row.*", "shard").write.partitionBy("shard").parquet(location)
 
 

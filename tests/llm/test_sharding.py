@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,9 +35,12 @@ def test_a_grid_is_cut_into_squares_along_the_widest_dimension(spark):
     assert all(len(square) == 1 for square in squares)
 
 
-def test_the_median_is_weighted_by_bytes(spark):
+def test_the_median_is_weighted_by_bytes_and_shards_are_written_in_slot_order(spark, tmp_path):
     docs = documents(spark, [(n, str(n) * size) for n, size in enumerate([9, 9, 9, 9, 9, 49])])
-    assert [len(rows) for rows in by_shard(assign_shards(docs, ["doc_id"], 2)).values()] == [5, 1]
+    write_shards(docs, assign_shards(docs, ["doc_id"], 2), str(tmp_path / "out"))
+    files = (sorted(map(str, tmp_path.glob(f"out/shard={shard}/part-*"))) for shard in range(2))
+    written = [pq.read_table(parts)["doc_id"].to_pylist() for parts in files]
+    assert written == [[0, 1, 2, 3, 4], [5]]
 
 
 def test_a_hot_source_and_a_hot_text_are_split_but_small_groups_are_not(wide_spark):
