@@ -117,9 +117,8 @@ def two_of(baskets: DataFrame, first: str, second: str) -> DataFrame:
 def frequent_pairs(baskets: Baskets, min_orders: int, best: int | None = None) -> DataFrame:
     """Pairs that share at least ``min_orders`` orders, as ``count_sets`` returns them.
 
-    ``baskets`` come from ``Baskets.frequent``.
-    With ``best``, a pair may be left out if each of its products has that many partners that
-    share more orders with it, or as many and have a smaller id.
+    ``baskets`` come from ``Baskets.frequent``. With ``best``, a pair may be left out if each of its
+    products has that many partners that share more orders with it, or as many with a smaller id.
     """
     unseen = None
     if baskets.bulk_orders >= min_orders:
