@@ -175,9 +175,9 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, path: str):
         limit_batches(spark)
         tables = spark.sparkContext.broadcast(tuple(Vocabulary.read(path)))
-        self._encode = F.arrow_udf(
-            lambda texts: Vocabulary(*tables.value).encode(texts), "array<int>"
-        )
+        encode = F.arrow_udf(lambda texts: Vocabulary(*tables.value).encode(texts), "array<int>")
+        # Otherwise Spark encodes again for every later function that takes the ids.
+        self._encode = encode.asNondeterministic()
         self._decode = F.arrow_udf(lambda ids: Vocabulary(*tables.value).decode(ids), "string")
 
     def encode(self, text: Column | str) -> Column:

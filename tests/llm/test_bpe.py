@@ -80,6 +80,11 @@ def test_the_report_digests_ids_and_decoded_text(spark, sample_dir, sample_docs,
     assert tally(report, *report.columns) == Counter(map(summary, sample_docs))
 
 
+def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark, sample_dir, capsys):
+    queries.token_round_trip(spark, sample_dir).explain()
+    assert capsys.readouterr().out.count("(text#") == 1
+
+
 def test_another_kind_of_tokenizer_is_refused(path):
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.read(str(Path(path).with_name("word_bpe_49k.json")))
