@@ -2,7 +2,8 @@
 
 Spark deals the suffixes of all texts out to buckets of a fixed size, so that suffixes with equal
 leading bytes meet. Each bucket is ordered by deep-shallow sorting, which puts them side by side.
-What it finds goes back to the documents as byte ranges.
+What it finds goes back to the documents as byte ranges. The buckets are filled in a few waves, so
+that only a part of the array is on disk at a time.
 
 Frequent text cannot overload a bucket. A passage that many documents share is combined where it is
 read and leaves each batch once. A frequent phrase amid varying text is found beforehand in a
@@ -13,14 +14,13 @@ the result is exact whatever it holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import shuffle_width
+from shelfspark.functions.frames import shuffle_width, union_all
 from shelfspark.llm.batches import byte_strings, flat_bytes, map_batches, offsets_of
 from shelfspark.llm.documents import id_and_text, workspace
 from shelfspark.llm.suffix_buckets import ANCHOR_BYTES, Windows, fingerprints, first_twins
@@ -33,10 +33,11 @@ _HOT_SIGHTINGS = 64
 _MAX_HOT_KEYS = 1_000_000
 _HOT_RUNS_AT_ONCE = 10_000
 _RUNS_BEFORE_COMBINING = 500_000
+_TASKS_PER_PARTITION = 4
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 4 << 20
+    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 4 << 20, waves: int = 3
 ) -> DataFrame:
     """Cut from each text whatever a document with a smaller ``doc_id`` also holds.
 
@@ -46,38 +47,38 @@ def remove_repeated_passages(
     bytes. Those are binary, since a cut may fall inside a character.
 
     ``bucket_bytes`` is how much text one sort covers. A task needs some fifty times that in memory.
+    Each of the ``waves`` reads all texts, and together they shuffle about four times their size.
 
     A null text is empty. A null id counts as the largest. Rows with the same id take nothing from
     each other. An empty table gives an empty one.
     """
-    if not ANCHOR_BYTES <= min_bytes <= 1000:
-        raise ValueError(f"min_bytes must lie between {ANCHOR_BYTES} and 1000")
+    if not ANCHOR_BYTES <= min_bytes <= 1000 or min(bucket_bytes, waves) < 1:
+        raise ValueError(f"min_bytes must lie between {ANCHOR_BYTES} and 1000, the others above 0")
     windows = Windows(min_bytes)
     texts = id_and_text(docs).withColumns(
         {"doc": F.coalesce("doc_id", F.lit(_LAST_ID)), "variant": F.crc32("text")}
     )
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(total // bucket_bytes + 1, shuffle_width(docs))
+    buckets = max(total // (waves * bucket_bytes) + 1, shuffle_width(docs))
+    tasks = min(buckets, _TASKS_PER_PARTITION * shuffle_width(docs))
     with workspace(docs.sparkSession):
-        hot_keys = _hot_keys(texts, windows, total // buckets)
-        parcels = _parcels(texts, windows, buckets, hot_keys)
-        marks = _repeats(parcels, windows).groupBy("doc", "variant")
-        marks = materialize(marks.agg(F.collect_list("mark").alias("marks")))
+        hot_keys = _hot_keys(texts, windows, total // (waves * buckets))
+        found = []
+        for wave in range(waves):
+            dealt = _dealt(texts, windows, hot_keys, wave, waves, buckets)
+            marks = _repeats(dealt.repartitionById(tasks, "bucket"), windows)
+            found.append(materialize(marks))
+    marks = union_all(found).groupBy("doc", "variant").agg(F.collect_list("mark").alias("marks"))
     marked = texts.join(marks, ["doc", "variant"], "left").select("doc_id", "text", "marks")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return map_batches(marked, _cut, schema)
 
 
-def _runs(batch: pa.RecordBatch, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    names = batch["doc"].to_numpy(), batch["variant"].to_numpy()
-    return windows.runs(*flat_bytes(batch["text"]), *names)
-
-
 def _hot_keys(texts: DataFrame, windows: Windows, bucket_bytes: int) -> np.ndarray:
-    """The keys whose different runs would fill about half a bucket or more."""
+    """The keys whose different runs would fill about half a bucket or more, in ascending order."""
 
     def sight(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for runs, keys in _runs(batch, windows):
+        for runs, keys in windows.runs(batch, lambda _: True):
             prints = fingerprints(runs["bytes"])
             yield pa.record_batch({"key": keys.view(np.int64), "run": prints.view(np.int64)})
 
@@ -85,56 +86,43 @@ def _hot_keys(texts: DataFrame, windows: Windows, bucket_bytes: int) -> np.ndarr
     sample = texts.where(F.xxhash64("doc") % one_in == 0)
     seen = map_batches(sample, sight, "key long, run long").distinct().groupBy("key").count()
     hot = seen.where(F.col("count") >= _HOT_SIGHTINGS).orderBy(F.desc("count"), "key")
-    return hot.limit(_MAX_HOT_KEYS).toArrow()["key"].to_numpy().view(np.uint64)
+    return np.sort(hot.limit(_MAX_HOT_KEYS).toArrow()["key"].to_numpy().view(np.uint64))
 
 
-def _parcels(texts: DataFrame, windows: Windows, buckets: int, hot_keys: np.ndarray) -> DataFrame:
-    """The runs of all texts, packed per batch and bucket.
+def _dealt(
+    texts: DataFrame, windows: Windows, hot_keys: np.ndarray, wave: int, waves: int, buckets: int
+) -> DataFrame:
+    """Each ``run`` whose key belongs to a wave, with its ``bucket``.
 
-    A run that repeats another of its batch is ``decided``. Only its place is passed on, through a
-    bucket chosen by its document.
+    A run that repeats another of its batch is settled already. Only its place is passed on, through
+    a bucket chosen by its document.
     """
     hot = texts.sparkSession.sparkContext.broadcast(hot_keys)
 
-    def send(runs: np.ndarray, routes: np.ndarray, decided: bool) -> pa.RecordBatch:
-        bucket = (routes % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        used, counts = np.unique(bucket, return_counts=True)
-        groups = (runs.take(order[start:end]) for start, end in pairwise(offsets_of(counts)))
-        return pa.record_batch(
-            {
-                "bucket": used,
-                "decided": np.full(len(used), decided),
-                "count": counts,
-                "runs": pa.array([windows.pack(each, not decided) for each in groups], pa.binary()),
-            }
-        )
-
-    def send_decided(runs: np.ndarray) -> pa.RecordBatch:
-        return send(runs, runs["doc"].astype(np.uint64) + runs["variant"], decided=True)
+    def send(runs: np.ndarray, routes: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+        routes = np.where(settled, runs["doc"].astype(np.uint64) + runs["variant"], routes)
+        bucket = (routes % buckets).astype(np.int32)
+        return pa.record_batch({"bucket": bucket, "run": windows.pack(runs, settled)})
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for runs, keys in _runs(batch, windows):
+        for runs, keys in windows.runs(batch, lambda keys: (keys >> 20) % waves == wave):
             _, later = first_twins(runs)
-            is_hot = np.isin(keys, hot.value)
-            ordinary, crowded = ~later & ~is_hot, runs.compress(~later & is_hot)
-            yield send_decided(runs.compress(later))
-            yield send(runs.compress(ordinary), keys[ordinary] >> np.uint64(20), decided=False)
+            is_hot = hot.value.searchsorted(keys, "left") < hot.value.searchsorted(keys, "right")
+            whole = later | ~is_hot
+            yield send(runs.compress(whole), (keys[whole] >> 20) // waves, later[whole])
+            crowded = runs.compress(~whole)
             for start in range(0, len(crowded), _HOT_RUNS_AT_ONCE):
                 single = windows.split(crowded[start : start + _HOT_RUNS_AT_ONCE])
-                _, later = first_twins(single)
-                routes = fingerprints(single["bytes"])[~later] >> np.uint64(32)
-                yield send_decided(single.compress(later))
-                yield send(single.compress(~later), routes, decided=False)
+                yield send(single, fingerprints(single["bytes"]) >> 32, first_twins(single)[1])
 
-    return map_batches(texts, deal, "bucket long, decided boolean, count long, runs binary")
+    return map_batches(texts, deal, "bucket int, run binary")
 
 
-def _repeats(parcels: DataFrame, windows: Windows) -> DataFrame:
+def _repeats(dealt: DataFrame, windows: Windows) -> DataFrame:
     """A ``mark`` for each repeated byte range: its offset, with its length in the low bits."""
 
     def settle(held: list[np.ndarray]) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        runs = np.concatenate(held, dtype=windows.record)
+        runs = np.concatenate(held)
         held.clear()
         twin, later = first_twins(runs)
         renumbered = np.cumsum(~later) - 1
@@ -143,23 +131,20 @@ def _repeats(parcels: DataFrame, windows: Windows) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, arrived = [np.empty(0, windows.record)], 0
         for batch in batches:
-            for parcel in batch.to_pylist():
-                runs = windows.unpack(parcel["runs"], parcel["count"], not parcel["decided"])
-                if parcel["decided"]:
-                    yield _marks(runs)
-                    continue
-                held.append(runs)
-                arrived += len(runs)
-                # Every batch of the corpus may send the same run, so copies are dropped on the way.
-                if arrived > max(len(held[0]), _RUNS_BEFORE_COMBINING):
-                    marks, runs, _ = settle(held)
-                    held, arrived = [runs], 0
-                    yield marks
+            runs, settled = windows.unpack(batch["run"])
+            yield _marks(runs.compress(settled))
+            held.append(runs.compress(~settled))
+            arrived += len(held[-1])
+            # Every batch of the corpus may send the same run, so copies are dropped on the way.
+            if arrived > max(len(held[0]), _RUNS_BEFORE_COMBINING):
+                marks, runs, _ = settle(held)
+                held, arrived = [runs], 0
+                yield marks
         marks, runs, twin = settle(held)
         yield marks
         yield _marks(windows.repeated_parts(runs, twin))
 
-    return parcels.groupBy("bucket").applyInArrow(search, "doc long, variant long, mark long")
+    return dealt.groupBy("bucket").applyInArrow(search, "doc long, variant long, mark long")
 
 
 def _marks(runs: np.ndarray) -> pa.RecordBatch:

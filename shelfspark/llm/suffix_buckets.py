@@ -8,14 +8,13 @@ of a text about three times its size, instead of ``width`` times.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
 
-from shelfspark.llm.batches import BATCH_BYTES, ranges
+from shelfspark.llm.batches import BATCH_BYTES, byte_strings, flat_bytes, offsets_of, ranges
 from shelfspark.llm.suffix_sort import deep_shallow_order
 
 ANCHOR_BYTES = 12
@@ -24,7 +23,7 @@ _NO_WINDOW = np.iinfo(np.uint64).max
 # Bytes and runs to handle at once for the work arrays to stay in the processor's cache.
 _CACHED_BYTES = 1 << 15
 _CACHED_RUNS = 1 << 10
-_PLACE = [("doc", "<i8"), ("variant", "<u4"), ("offset", "<u4"), ("length", "<u2")]
+_PLACE = np.dtype([("doc", "<i8"), ("variant", "<u4"), ("offset", "<i4"), ("length", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -46,12 +45,14 @@ class Windows:
     @property
     def record(self) -> np.dtype:
         row = _row_size(self.width + self.per_run - 1)
-        return np.dtype([("bytes", "u1", row), *_PLACE], align=True)
+        return np.dtype([*_PLACE.descr, ("bytes", "u1", row)])
 
     def runs(
-        self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, variants: np.ndarray
+        self, batch: pa.RecordBatch, wanted: Callable[[np.ndarray], np.ndarray | bool]
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The runs of concatenated texts and their keys, a bounded block of bytes at a time."""
+        """The runs and keys of a batch's texts, if ``wanted``, a bounded block at a time."""
+        data, offsets = flat_bytes(batch["text"])
+        docs, variants = batch["doc"].to_numpy(), batch["variant"].to_numpy()
         for base in range(0, len(data) - self.width + 1, 2 * BATCH_BYTES):
             block = data[base : base + 2 * BATCH_BYTES + self.width - 1]
             keys = self._keys(block)
@@ -60,7 +61,8 @@ class Windows:
             keys[ranges(crossing, np.clip(ends, 0, len(keys)) - crossing)] = _NO_WINDOW
 
             edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
-            pieces = -(-np.diff(edges) // self.per_run) * (keys[edges[:-1]] != _NO_WINDOW)
+            taken = (keys[edges[:-1]] != _NO_WINDOW) & wanted(keys[edges[:-1]])
+            pieces = -(-np.diff(edges) // self.per_run) * taken
             starts = np.repeat(edges[:-1], pieces) + self.per_run * ranges(0, pieces)
             windows = np.minimum(np.repeat(edges[1:], pieces) - starts, self.per_run)
             text = np.searchsorted(ends, starts, side="right") - 1
@@ -75,7 +77,7 @@ class Windows:
         """Every window of the runs as a run of its own."""
         source, shift = self._windows_of(runs)
         single = runs.take(source)
-        single["offset"] += shift.astype(np.uint32)
+        single["offset"] += shift
         single["length"] = self.width
         self._fill(single, runs["bytes"].ravel(), source * runs["bytes"].shape[1] + shift)
         return single
@@ -87,45 +89,36 @@ class Windows:
         """
         distinct = np.flatnonzero(twin == np.arange(len(runs)))
         unique = runs.take(distinct)
-        prints = [np.empty(0, np.uint64)]
-        for start in range(0, len(unique), _CACHED_RUNS):
-            some = unique[start : start + _CACHED_RUNS]
-            prints.append(fingerprints(self._window_rows(some, *self._windows_of(some))))
-        suspects = _with_company(np.concatenate(prints))
-        ends = np.cumsum(unique["length"].astype(np.int64) - self.width + 1)
+        ends = np.cumsum(unique["length"] - self.width + 1)
+        suspects = _with_company(self._window_fingerprints(unique))
         source = np.searchsorted(ends, suspects, side="right")
         shift = suspects - np.concatenate(([0], ends))[source]
 
         docs = unique["doc"][source]
-        later = docs > docs[_first_equal(self._window_rows(unique, source, shift), docs)]
+        starts = source * unique["bytes"].shape[1] + shift
+        suffixes = _rows(unique["bytes"].ravel(), starts, self.width, _row_size(self.width))
+        later = docs > docs[_first_equal(suffixes, docs)]
         begin, end = np.full(len(runs), self.per_run), np.zeros(len(runs), np.int64)
         np.minimum.at(begin, distinct[source[later]], shift[later])
         np.maximum.at(end, distinct[source[later]], shift[later] + self.width)
         covered = np.flatnonzero(end[twin])
         parts = runs.take(covered)
-        parts["offset"] += begin[twin[covered]].astype(np.uint32)
+        parts["offset"] += begin[twin[covered]]
         parts["length"] = (end - begin)[twin[covered]]
         return parts
 
-    def pack(self, runs: np.ndarray, with_bytes: bool) -> bytes:
-        """Runs as one compressed value, field by field and without padding."""
-        fields = [_byte_planes(runs[name]) for name, _ in _PLACE]
-        if with_bytes:
-            columns = np.arange(runs["bytes"].shape[1], dtype=np.uint16)
-            fields.append(runs["bytes"][columns < runs["length"][:, None]].tobytes())
-        return zstandard.compress(b"".join(fields), 1)
+    def pack(self, runs: np.ndarray, bare: np.ndarray) -> pa.Array:
+        """Each run as one value without padding. Of those that are ``bare``, only the place."""
+        sizes = _PLACE.itemsize + runs["length"] * ~bare
+        used = np.tri(runs.itemsize, k=-1, dtype=bool).take(sizes, axis=0)
+        return byte_strings(runs.view(np.uint8)[used.ravel()], offsets_of(sizes)).cast(pa.binary())
 
-    def unpack(self, parcel: bytes, count: int, with_bytes: bool) -> np.ndarray:
+    def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The inverse of ``pack``."""
-        rest = np.frombuffer(zstandard.decompress(parcel), np.uint8)
-        runs = np.zeros(count, self.record)
-        for name, kind in _PLACE:
-            planes, rest = np.split(rest, [count * np.dtype(kind).itemsize])
-            runs[name] = planes.reshape(-1, count).T.copy().view(kind)[:, 0]
-        if with_bytes:
-            lengths = runs["length"].astype(np.int64)
-            self._fill(runs, rest, np.cumsum(lengths) - lengths)
-        return runs
+        data, offsets = flat_bytes(packed)
+        runs = _strings_at(data, offsets[:-1], self.record.itemsize).view(self.record)[:, 0]
+        _finish_rows(runs["bytes"], runs["length"])
+        return runs, np.diff(offsets) == _PLACE.itemsize
 
     def _keys(self, data: np.ndarray) -> np.ndarray:
         """The key of the window at each position: a sliding minimum, found by doubling."""
@@ -145,12 +138,26 @@ class Windows:
 
     def _windows_of(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each window, its run and where in the run it starts."""
-        counts = runs["length"].astype(np.int64) - self.width + 1
+        counts = runs["length"] - self.width + 1
         return np.repeat(np.arange(len(runs)), counts), ranges(0, counts)
 
-    def _window_rows(self, runs: np.ndarray, source: np.ndarray, shift: np.ndarray) -> np.ndarray:
-        starts = source * runs["bytes"].shape[1] + shift
-        return _rows(runs["bytes"].ravel(), starts, self.width, _row_size(self.width))
+    def _window_fingerprints(self, runs: np.ndarray) -> np.ndarray:
+        """A quick hash of every window, from the 8-byte words that cover it."""
+        counts = runs["length"] - self.width + 1
+        offsets = offsets_of(counts)
+        prints = np.empty(offsets[-1], np.uint64)
+        cover = [*range(0, self.width - 8, 8), self.width - 8]
+        for start in range(0, len(runs), _CACHED_RUNS):
+            end = min(start + _CACHED_RUNS, len(runs))
+            rows = runs["bytes"][start:end].copy()
+            shape = rows.shape[1] - 7, len(rows)
+            words = np.ndarray(shape, "<u8", rows, strides=(1, rows.shape[1])).copy()
+            total = np.zeros((self.per_run, len(rows)), np.uint64)
+            for at, multiplier in zip(cover, _multipliers(len(cover))):
+                total += words[at : at + self.per_run] * multiplier
+            exists = np.arange(self.per_run) < counts[start:end, None]
+            prints[offsets[start] : offsets[end]] = total.T[exists]
+        return prints
 
     def _fill(self, runs: np.ndarray, data: np.ndarray, starts: np.ndarray) -> None:
         runs["bytes"] = _rows(data, starts, runs["length"], runs["bytes"].shape[1])
@@ -198,20 +205,25 @@ def _first_equal(suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
     """The strings at some positions as rows of ``size`` bytes: zero-padded, then the length."""
-    rows = sliding_window_view(np.concatenate((data, np.zeros(size, np.uint8))), size)[starts]
-    masks = (np.tri(size, k=-1, dtype=np.uint8) * 255).view(np.uint64)
-    rows.view(np.uint64)[:] &= masks[lengths]
-    rows.view(">u2")[:, -1] = lengths
+    rows = _strings_at(data, starts, size)
+    _finish_rows(rows, lengths)
     return rows
 
 
-def _row_size(longest: int) -> int:
-    return (longest + 2 + 7) // 8 * 8
+def _strings_at(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    padded = np.concatenate((data, np.zeros(size, np.uint8)))
+    everywhere = np.ndarray(len(data) + 1, f"V{size}", padded, strides=(1,))
+    return everywhere[starts].view(np.uint8).reshape(-1, size)
+
+
+def _finish_rows(rows: np.ndarray, lengths: np.ndarray | int) -> None:
+    masks = (np.tri(rows.shape[1], k=-1, dtype=np.uint8) * 255).view(np.uint64)
+    rows.view(np.uint64)[:] &= masks.take(lengths, axis=0)
+    rows.view(">u2")[:, -1] = lengths
 
 
-def _byte_planes(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which compresses better."""
-    return numbers.copy().view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+def _row_size(longest: int) -> int:
+    return (longest + 2 + 7) // 8 * 8
 
 
 def _multipliers(count: int) -> np.ndarray:
