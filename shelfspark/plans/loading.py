@@ -55,7 +55,7 @@ def quarantine_name(table: Table) -> str:
 
 
 def retries_name(table: Table) -> str:
-    """The stored table that says what the last load made of the orphans held from earlier ones."""
+    """The stored table with the outcome of each held orphan whose parent a later load brought."""
     return f"retries_{table.feed_name}"
 
 
@@ -97,9 +97,12 @@ def merge_feeds(store: Store, feeds: Feeds) -> dict[Table, Load]:
 
     def account(table: Table) -> Load:
         records, won = screened[table].result(), winners[table].result()
-        if _holds_orphans(before, table) or retries_name(table) in store:
-            retried = records.join(feeds[table], "record_id", "anti")
-            store.write(retries_name(table), intake.record_outcomes(table, retried, won))
+        if retries_name(table) not in store:
+            store.create(retries_name(table), "table_name string, record_id bigint, outcome string")
+        if _holds_orphans(before, table):
+            adopted = records.where("reason IS NULL").join(feeds[table], "record_id", "anti")
+            store.append(retries_name(table), intake.record_outcomes(table, adopted, won))
+            store.compact(retries_name(table))
             records = records.join(feeds[table], "record_id", "semi")
         return Load(records, won)
 

@@ -38,8 +38,9 @@ def stored(spark, new_dir):
 
 
 def assert_same_tables(one: Store, other: Store) -> None:
+    """Only the notes on retried orphans may differ, since they tell how the records arrived."""
     assert one.names == other.names
-    for name in one.names:
+    for name in set(one.names) - set(map(loading.retries_name, TABLES)):
         assert_same_rows(one.read(name), other.read(name))
 
 
@@ -90,14 +91,15 @@ def test_a_reloaded_month_that_breaks_a_constraint_is_not_published(spark, shop,
 def test_a_load_reports_its_own_records_and_notes_retries_apart(spark, shop, stored, new_dir):
     def load(feeds: Shop) -> tuple[list, list]:
         outcomes = loading.load_feeds(spark, feeds.write(new_dir()), warehouse_dir, [LINES])
-        store, retries = Store(spark, warehouse_dir), loading.retries_name(LINES)
-        return rows(outcomes), rows(store.read(retries), "outcome") if retries in store else []
+        retries = Store(spark, warehouse_dir).read(loading.retries_name(LINES))
+        return rows(outcomes), rows(retries, "outcome")
 
     warehouse_dir = stored(shop.write(new_dir()))
     assert load(Shop().send(LINES, "o", 1, *Line())) == ([(LINES.name, 1, "orphan")], [])
-    assert load(Shop()) == ([], [("orphan",)])
+    assert load(Shop()) == ([], [])
     parent = Shop().send(ORDERS, "o", day(0), "a", None)
     assert load(parent) == ([(ORDERS.name, 1, "inserted")], [("inserted",)])
+    assert load(parent) == ([(ORDERS.name, 1, "unchanged")], [("inserted",)])
 
 
 def test_loading_in_portions_or_twice_gives_the_same_tables(spark, awkward_dir, stored, new_dir):
