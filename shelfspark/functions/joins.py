@@ -42,6 +42,7 @@ def skew_join(
     salt_by: Column | str,
     how: str = "inner",
     counts: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key may have most of the rows.
 
@@ -50,6 +51,7 @@ def skew_join(
     number of tasks, so every other key has less than a task's share of the rows.
 
     ``counts`` holds each key's ``count`` of rows. Without it, ``rows`` is read once more.
+    Spark underestimates ``exploded`` rows and might broadcast them, so those are merge-joined.
     """
     most = _SALTS_PER_TASK * shuffle_width(rows)
     hot = (
@@ -66,6 +68,7 @@ def skew_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(salt_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = dealt.hint("merge") if exploded else dealt
     return dealt.join(copied, [key, "salt"], how).drop("salt")
 
 
