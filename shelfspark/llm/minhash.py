@@ -166,7 +166,7 @@ def _bucket_members(nodes: DataFrame, banding: Banding, work: Workspace) -> Data
     )
     is_left = F.col("slot") < banding.collection_size
     collections = work.store(
-        skew_join(halves, shared, "half_key", "node", counts=shared)
+        skew_join(halves, shared, "half_key", "node", counts=shared, exploded=True)
         .groupBy("node")
         .agg(
             F.sum("count").alias("typicality"),
@@ -183,7 +183,7 @@ def _bucket_members(nodes: DataFrame, banding: Banding, work: Workspace) -> Data
         .agg(F.count("*").alias("count"), F.max(F.struct("typicality", "node")).alias("pivot"))
         .where("count > 1")
     )
-    members = skew_join(keyed, buckets, "bucket", "node", counts=buckets)
+    members = skew_join(keyed, buckets, "bucket", "node", counts=buckets, exploded=True)
     return members.select("bucket", "node", "pivot")
 
 

@@ -72,7 +72,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFram
     least_overlap = F.expr(f"bigint(size) * {threshold.numerator} DIV {threshold.denominator}")
     prefix = F.slice("ordered", 1, (F.col("shared") - least_overlap + 1).cast("int"))
     return (
-        skew_join(entries, shared, "shingle", "node", counts=shared)
+        skew_join(entries, shared, "shingle", "node", counts=shared, exploded=True)
         .groupBy("node", "component", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("ordered"),
