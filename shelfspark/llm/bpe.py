@@ -29,6 +29,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _KIND_PROBES = "a1."
 _SPACE = len(_KIND_PROBES)
 _NO_MERGE = np.iinfo(np.int32).max
+_ROUND_TRIP_BYTES = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -93,6 +94,14 @@ class Vocabulary(NamedTuple):
         texts = byte_strings(data, offsets).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``token_ids`` and what they are ``decoded`` to, a few texts at a time."""
+        _, offsets = flat_bytes(texts)
+        cuts = np.flatnonzero(np.diff(offsets[:-1] // _ROUND_TRIP_BYTES)) + 1
+        ids = [self.encode(texts[start:end]) for start, end in pairwise([0, *cuts, len(texts)])]
+        columns = [pa.concat_arrays(ids), pa.concat_arrays(map(self.decode, ids))]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
     def forced_boundaries(self, data: np.ndarray) -> np.ndarray:
         """Whether each byte is certain to start a token, given the byte before it."""
         forced = np.ones(len(data), bool)
@@ -179,6 +188,10 @@ class Tokenizer:
         # Otherwise Spark encodes again for every later function that takes the ids.
         self._encode = encode.asNondeterministic()
         self._decode = F.arrow_udf(lambda ids: Vocabulary(*tables.value).decode(ids), "string")
+        self._round_trip = F.arrow_udf(
+            lambda texts: Vocabulary(*tables.value).round_trip(texts),
+            "struct<token_ids: array<int>, decoded: string>",
+        )
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text. A null or empty text has none."""
@@ -188,6 +201,10 @@ class Tokenizer:
         """The text of an array of ids, special tokens included. Null gives the empty text."""
         return self._decode(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of ``token_ids`` and their ``decoded`` text, from one Python worker, not two."""
+        return self._round_trip(text)
+
 
 def _word_starts(points: np.ndarray, edge: np.ndarray) -> np.ndarray:
     """Whether a word starts at each code point, given the ``edge`` of every text and the end.

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfspark.llm import recipe
 from shelfspark.llm.documents import whole_text, workspace
@@ -50,15 +49,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's ``token_ids``, their number, and whether decoding them gives the text back."""
-    tokenizer = recipe.standard_tokenizer(spark)
-    ids = tokenizer.encode("text").alias("token_ids")
-    return docs.select("doc_id", "lang", "source", whole_text(), ids).select(
+    trip = recipe.standard_tokenizer(spark).round_trip("text").alias("trip")
+    return docs.select("doc_id", "lang", "source", whole_text(), trip).selectExpr(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == F.col("text")).alias("lossless"),
+        "trip.token_ids",
+        "bigint(size(trip.token_ids)) AS n_tokens",
+        "trip.decoded = text AS lossless",
     )
 
 

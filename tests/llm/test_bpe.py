@@ -63,10 +63,12 @@ def test_forced_boundaries_cut_inside_words_but_never_inside_tokens(vocabulary,
 
 def test_odd_rows_are_encoded_whole(spark, library):
     rows = [*odd_rows(), (9, "a" * 100_001), (10, "thereinto" * 20_000)]
-    ids = recipe.standard_tokenizer(spark).encode("text")
-    encoded = documents(spark, rows).select("text", ids).collect()
+    tokenizer = recipe.standard_tokenizer(spark)
+    ids = tokenizer.encode("text")
+    encoded = documents(spark, rows).select("text", ids, tokenizer.round_trip("text")).collect()
     assert len(encoded) == len(rows)
-    assert all(found == ids_of(library, text) for text, found in encoded)
+    assert all(found == ids_of(library, text) for text, found, _ in encoded)
+    assert all(tuple(trip) == (found, text or "") for text, found, trip in encoded)
     assert documents(spark, []).select(ids).collect() == []
 
 
