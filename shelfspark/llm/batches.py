@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The work arrays of a batch take up to forty times the size of its texts.
 BATCH_BYTES = 4 << 20
+_PORTION_BYTES = 1 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -43,6 +45,13 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def portions(texts: pa.Array) -> list[slice]:
+    """A batch in at least one slice of whole texts, for work that needs less memory that way."""
+    _, offsets = flat_bytes(texts)
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // _PORTION_BYTES)) + 1
+    return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)])]
+
+
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]

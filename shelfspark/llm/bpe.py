@@ -21,7 +21,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfspark.llm.batches import byte_strings, flat_bytes, limit_batches, offsets_of, ranges
+from shelfspark.llm.batches import (
+    byte_strings,
+    flat_bytes,
+    limit_batches,
+    offsets_of,
+    portions,
+    ranges,
+)
 
 # The endings that the tokenizer's word pattern splits off after an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -29,7 +36,6 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _KIND_PROBES = "a1."
 _SPACE = len(_KIND_PROBES)
 _NO_MERGE = np.iinfo(np.int32).max
-_ROUND_TRIP_BYTES = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -96,9 +102,7 @@ class Vocabulary(NamedTuple):
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
         """Each text's ``token_ids`` and what they are ``decoded`` to, a few texts at a time."""
-        _, offsets = flat_bytes(texts)
-        cuts = np.flatnonzero(np.diff(offsets[:-1] // _ROUND_TRIP_BYTES)) + 1
-        ids = [self.encode(texts[start:end]) for start, end in pairwise([0, *cuts, len(texts)])]
+        ids = [self.encode(texts[portion]) for portion in portions(texts)]
         columns = [pa.concat_arrays(ids), pa.concat_arrays(map(self.decode, ids))]
         return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 

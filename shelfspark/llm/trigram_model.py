@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import flat_bytes, limit_batches, map_batches
+from shelfspark.llm.batches import flat_bytes, limit_batches, map_batches, portions
 from shelfspark.llm.documents import whole_text
 
 MAX_LANGUAGES = 256
@@ -62,11 +62,13 @@ class TrigramModel:
         table = spark.sparkContext.broadcast(self.log_ratios)
 
         def score(texts: pa.Array) -> pa.Array:
-            features, offsets = _features(texts)
-            filled = np.flatnonzero(np.diff(offsets))
             sums = np.zeros((len(texts), len(table.value)))
-            for language, ratios in enumerate(table.value):
-                sums[filled, language] = np.add.reduceat(ratios[features], offsets[filled])
+            for portion in portions(texts):
+                features, offsets = _features(texts[portion])
+                filled = np.flatnonzero(np.diff(offsets))
+                for language, ratios in enumerate(table.value):
+                    totals = np.add.reduceat(ratios[features], offsets[filled])
+                    sums[portion.start + filled, language] = totals
             rows = np.arange(len(texts) + 1, dtype=np.int32) * sums.shape[1]
             return pa.ListArray.from_arrays(rows, sums.ravel() / 3)
 
@@ -74,11 +76,12 @@ class TrigramModel:
 
 
 def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    features, offsets = _features(batch["text"])
-    labels = np.repeat(batch["label"].to_numpy(), np.diff(offsets))
-    seen = np.bincount(labels * _FEATURES + features)
-    cells = np.flatnonzero(seen)
-    yield pa.record_batch({"cell": cells, "seen": seen[cells]})
+    for portion in portions(batch["text"]):
+        features, offsets = _features(batch["text"][portion])
+        labels = np.repeat(batch["label"][portion].to_numpy(), np.diff(offsets))
+        seen = np.bincount(labels * _FEATURES + features)
+        cells = np.flatnonzero(seen)
+        yield pa.record_batch({"cell": cells, "seen": seen[cells]})
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
