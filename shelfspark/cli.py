@@ -5,21 +5,37 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.marts import run_sql
 from shelfspark.operators.quality import ConstraintError
-from shelfspark.plans import appending, building, loading, nightly, publishing, refreshing
+from shelfspark.plans import (
+    appending,
+    building,
+    loading,
+    monitoring,
+    nightly,
+    publishing,
+    refreshing,
+    releasing,
+)
 from shelfspark.queries import named_queries
 from shelfspark.session import create_session
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming import intake, sales, supply
 
-# A job's options are the text and date parameters of its function.
+# A job's options are those parameters of its function that can be read from text.
+_OPTION_READERS = {
+    str: str,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    Mapping | None: json.loads,
+}
+
 JOBS: dict[str, Callable] = {
     "reload-month": building.reload_month,
     "load": loading.load_feeds,
@@ -30,6 +46,9 @@ JOBS: dict[str, Callable] = {
     "refresh-product-daily": refreshing.refresh_product_daily,
     "backfill-demand": refreshing.backfill_demand,
     "dashboard": publishing.publish_dashboard,
+    "release": releasing.publish_release,
+    "describe-release": releasing.describe_release,
+    "quarantine-report": monitoring.report_quarantine,
     "buyer-sketches": publishing.publish_buyer_sketches,
 }
 
@@ -141,10 +160,10 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, job)
         _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
         for parameter in parameters:
-            if parameter.annotation in (str, date):
+            if parameter.annotation in _OPTION_READERS:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    type=date.fromisoformat if parameter.annotation is date else str,
+                    type=_OPTION_READERS[parameter.annotation],
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
                 )

@@ -13,7 +13,7 @@ from shelfspark.functions.calendar import each_month, month_of
 from shelfspark.functions.frames import spread, sums, union_all
 from shelfspark.functions.money import LINE_MEASURES, line_totals
 from shelfspark.functions.stock import stored_threshold_status
-from shelfspark.operators.sales import dated_lines
+from shelfspark.operators.sales import dated_lines, with_product
 from shelfspark.sources.schema import SNAPSHOTS
 from shelfspark.sources.warehouse import Warehouse
 
@@ -56,6 +56,40 @@ def inventory_action(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def inventory_aging(warehouse: Warehouse) -> DataFrame:
+    """Each product's latest stock by the day it was received, with its age and value at cost.
+
+    The oldest units leave first, so stock fills the receipts known at its snapshot from the latest
+    backwards. Units that no receipt accounts for get a row without a date or an age.
+    """
+    counted = latest_inventory(warehouse.snapshots).where("on_hand_qty > 0")
+    receipts = (
+        warehouse.purchase_orders.where("received_date IS NOT NULL")
+        .groupBy("product_id", "received_date")
+        .agg(*sums("quantity"))
+    )
+    # A receipt without a date or a quantity comes last and takes whatever is left.
+    untraced = warehouse.products.select("product_id")
+    latest_first = Window.partitionBy("product_id").orderBy(F.desc_nulls_last("received_date"))
+    newer = F.sum("quantity").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        union_all([receipts, untraced])
+        .join(with_product(warehouse, counted, "category", "unit_cost_minor"), "product_id")
+        .where("received_date IS NULL OR received_date <= snapshot_date")
+        .withColumn("units", F.least("quantity", F.col("on_hand_qty") - F.nvl(newer, F.lit(0))))
+        .where("units > 0")
+        .selectExpr(
+            "product_id",
+            "category",
+            "snapshot_date",
+            "received_date",
+            "bigint(datediff(snapshot_date, received_date)) AS age_days",
+            "units",
+            "units * unit_cost_minor AS stock_value_minor",
+        )
+    )
+
+
 def month_end_stock_value(warehouse: Warehouse) -> DataFrame:
     """Each category's stock at today's cost at every month end, from the snapshots known by then.
 

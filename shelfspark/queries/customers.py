@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.models import customers, lifetime, risk
+from shelfspark.models import customers, lifetime, next_purchase, risk
 from shelfspark.operators import cohorts, segments, sketches
 from shelfspark.plans.publishing import publish_buyer_sketches
 from shelfspark.queries.shared_sql import SALE
@@ -260,6 +260,26 @@ GROUP BY ALL HAVING prior_orders > 0
 """
 
 
+def next_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's ten likeliest products as of 60 days ago, and whether they were ordered."""
+    warehouse = Warehouse.open(spark, data_dir)
+    model_dir = scratch_location(spark)
+    cutoff = warehouse.calendar.last - timedelta(days=60)
+    next_purchase.train_next_purchase(warehouse, cutoff, model_dir)
+    return next_purchase.score_next_purchase(warehouse, model_dir)
+
+
+NEXT_PURCHASE_MODEL_FACTS_SQL = f"""
+WITH {SALE}
+SELECT customer_id,
+       unnest(generate_series(1, (SELECT least(count(*), 10) FROM dim_product)))::INT AS position
+FROM (
+    SELECT DISTINCT customer_id FROM sale
+    WHERE order_date <= (SELECT max(order_date) - 60 FROM fact_order)
+)
+"""
+
+
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict returns for the last 90 days' lines from the lines before them."""
     warehouse = Warehouse.open(spark, data_dir)

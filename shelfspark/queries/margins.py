@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import commercial, history, sketches
+from shelfspark.operators import bridge, commercial, history, sketches
 from shelfspark.queries.shared_sql import NEWEST_FIRST, RECORDS, SALE, STOCK
 from shelfspark.sources.feeds import read_feeds
 from shelfspark.sources.schema import LINES, ORDERS, PRODUCTS
@@ -186,3 +186,45 @@ FROM (
 )
 QUALIFY 500 * estimated_units >= week_units
 """
+
+
+def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in margin, by volume, mix, price, cost and range."""
+    return bridge.margin_bridge(Warehouse.open(spark, data_dir))
+
+
+MARGIN_BRIDGE_SQL = f"""
+WITH {SALE},
+monthly AS (
+    SELECT product_id, category, order_month AS sales_month,
+           sum(kept) AS n, sum(revenue) AS s, sum(cost) AS c
+    FROM sale GROUP BY ALL
+),
+paired AS (
+    SELECT sales_month, category, was.n AS n0, was.s AS s0, was.c AS c0,
+           now.n AS n1, now.s AS s1, now.c AS c1, ifnull(s0 - c0, 0) AS m0,
+           ifnull(s1 - c1, 0) AS m1, ifnull(n0 > 0 AND n1 > 0, false) AS stayed
+    FROM monthly AS now
+    FULL JOIN (
+        SELECT * REPLACE ((sales_month + INTERVAL 1 MONTH)::DATE AS sales_month) FROM monthly
+    ) AS was USING (product_id, category, sales_month)
+),
+effects AS (
+    SELECT sales_month, category, sum(m0)::BIGINT AS previous_margin_minor,
+           sum(m1)::BIGINT AS gross_margin_minor,
+           sum(m0) FILTER (stayed) * (sum(n1) FILTER (stayed) / sum(n0) FILTER (stayed) - 1)
+               AS volume_effect_minor,
+           sum((n1 - n0) * m0 / n0) FILTER (stayed) - volume_effect_minor AS mix_effect_minor,
+           sum(s1 - n1 * s0 / n0) FILTER (stayed) AS price_effect_minor,
+           sum(n1 * c0 / n0 - c1) FILTER (stayed) AS cost_effect_minor,
+           sum(if(stayed, 0, m1 - m0))::BIGINT AS turnover
+    FROM paired
+    WHERE sales_month > (SELECT min(order_date) FROM fact_order)
+        AND sales_month <= (SELECT max(order_date) FROM fact_order)
+    GROUP BY sales_month, category
+)
+SELECT sales_month, category, previous_margin_minor, gross_margin_minor,
+       if(abs(COLUMNS('.*_effect_minor')) > 0.001, COLUMNS('.*_effect_minor'), 0),
+       turnover AS range_effect_minor
+FROM effects
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.models.demand import score_lead_time_demand, train_lead_time_demand
-from shelfspark.operators import replenishment, reports
+from shelfspark.operators import backtest, replenishment, reports
 from shelfspark.plans.publishing import publish_dashboard
+from shelfspark.plans.releasing import publish_release
 from shelfspark.queries.forecasting import EVALUATION
 from shelfspark.queries.purchasing import SUPPLIER_ON_TIME_KPI_SQL
 from shelfspark.queries.shared_sql import OUTLOOK, RELIABILITY
@@ -169,6 +170,46 @@ POSITIONAL JOIN ({SUPPLIER_ON_TIME_KPI_SQL})
 """
 
 
+def evidence_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the forecast report and dashboard as a draft, then as final, and list the latter."""
+    output_dir = scratch_location(spark)
+    publish_release(spark, data_dir, output_dir, "draft")
+    return publish_release(spark, data_dir, output_dir, "final")
+
+
+def replenishment_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service, stock and purchasing that following the policy would have given."""
+    return backtest.replenishment_policy_backtest(Warehouse.open(spark, data_dir))
+
+
+REPLENISHMENT_POLICY_BACKTEST_SQL = f"""
+WITH RECURSIVE {OUTLOOK},
+morning AS MATERIALIZED (
+    SELECT product_id, days_before AS today, lead_time_days, net_units,
+           ceil(mean_7d * lead_time_days + 1.645 * stddev_28d * sqrt(lead_time_days))::BIGINT
+               AS point
+    FROM outlook JOIN dim_supplier USING (supplier_id) WHERE days_before >= 7
+),
+evening AS (
+    SELECT product_id, today AS tomorrow, []::BIGINT[] AS bought, point AS opening,
+           0::BIGINT AS wanted, 0::BIGINT AS ordered, point AS closing
+    FROM morning WHERE today = 7
+    UNION ALL
+    SELECT morning.product_id, today + 1, [ordered] || bought[:lead_time_days - 1] AS recent,
+           closing + ifnull(recent[lead_time_days], 0) AS shelf, net_units,
+           greatest(point - closing - list_sum(recent), 0), greatest(shelf - net_units, 0)
+    FROM evening JOIN morning ON morning.product_id = evening.product_id AND today = tomorrow
+)
+SELECT product_id, sum(wanted)::BIGINT AS demand_units,
+       sum(greatest(wanted - opening, 0))::BIGINT AS lost_units,
+       (demand_units - lost_units) / nullif(demand_units, 0) AS fill_rate,
+       count(*) FILTER (wanted > opening) AS short_days,
+       count(*) FILTER (ordered > 0) AS purchase_orders, sum(ordered)::BIGINT AS ordered_units,
+       avg(closing) AS mean_on_hand_qty
+FROM evening WHERE tomorrow > 7 GROUP BY product_id
+"""
+
+
 def replenishment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy applied to every past snapshot, beside the thresholds stored then."""
     return replenishment.replenishment_history(Warehouse.open(spark, data_dir))

@@ -32,6 +32,35 @@ FROM stock JOIN dim_product USING (product_id) JOIN dim_supplier USING (supplier
 """
 
 
+def inventory_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's stock traced to the deliveries it came from, with its age and value."""
+    return inventory.inventory_aging(Warehouse.open(spark, data_dir))
+
+
+INVENTORY_AGING_SQL = f"""
+WITH {STOCK},
+traced AS (
+    SELECT product_id, received_date,
+           least(sum(quantity), on_hand_qty + sum(quantity) - sum(sum(quantity)) OVER since) AS held
+    FROM stock JOIN fact_purchase_order USING (product_id)
+    WHERE received_date <= snapshot_date
+    GROUP BY product_id, received_date, on_hand_qty
+    WINDOW since AS (PARTITION BY product_id ORDER BY received_date DESC)
+    QUALIFY held > 0
+),
+untraced AS (
+    SELECT product_id, NULL, on_hand_qty - ifnull(sum(held), 0)
+    FROM stock LEFT JOIN traced USING (product_id) GROUP BY product_id, on_hand_qty
+)
+SELECT product_id, category, snapshot_date, received_date,
+       snapshot_date - received_date AS age_days, held::BIGINT AS units,
+       units * unit_cost_minor AS stock_value_minor
+FROM (FROM traced UNION ALL FROM untraced)
+JOIN stock USING (product_id) JOIN dim_product USING (product_id)
+WHERE held > 0
+"""
+
+
 def month_end_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each category's stock at every month end."""
     return inventory.month_end_stock_value(Warehouse.open(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import quality
 from shelfspark.operators.marts import RELATIONS, run_sql
 from shelfspark.operators.sales import recent_sales
-from shelfspark.plans import appending, building, loading, nightly, refreshing
+from shelfspark.plans import appending, building, loading, monitoring, nightly, refreshing
 from shelfspark.queries.planning import REPLENISHMENT_RECOMMENDATION_SQL
 from shelfspark.queries.shared_sql import NEWEST_FIRST, RECORDS, SALE, STOCK
 from shelfspark.queries.validation import MARTS
@@ -193,6 +193,49 @@ FEED_LOAD_SQL = f"WITH {_MERGED}" + " UNION ALL ".join(
 )
 
 
+def quarantine_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long rejected feed records have waited, by table and reason."""
+    return monitoring.report_quarantine(spark, data_dir, data_dir, scratch_location(spark))
+
+
+def _lacking_parents(table: Table) -> str:
+    """SQL for the list of the parents that a record names and that exist nowhere."""
+    names = (
+        f"if({column} IN (FROM known_{column.removesuffix('_id')}), NULL, '{column} ' || {column})"
+        for column in table.foreign_keys
+    )
+    return f"[{', '.join(names)}]::VARCHAR[]"
+
+
+_JUDGED = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, recorded_at, {_lacking_parents(table)} AS lacking,
+           CASE WHEN missing THEN 'missing_value'
+                WHEN NOT valid THEN 'failed_check'
+                WHEN NOT loadable THEN 'orphan'
+           END AS reason,
+           EXISTS (
+               FROM {_RECORDS_OF[table.name]}
+               WHERE loadable AND {" AND ".join(f"{c} = sent.{c}" for c in table.key)}
+                   AND (recorded_at, record_id) > (sent.recorded_at, sent.record_id)
+           ) AS replaced
+    FROM {_RECORDS_OF[table.name]} AS sent
+    """
+    for table in TABLES
+)
+
+QUARANTINE_AGING_SQL = f"""
+WITH {RECORDS},
+waiting AS (
+    SELECT *, max(recorded_at::DATE) OVER () - recorded_at::DATE AS waited_days FROM ({_JUDGED})
+)
+SELECT table_name, reason, waited_days, count(*) AS records, min(recorded_at) AS oldest_recorded_at,
+       count(*) FILTER (replaced) AS replaced_records,
+       if(reason = 'orphan', list_unique(flatten(list(lacking))), 0)::BIGINT AS missing_parents
+FROM waiting WHERE reason IS NOT NULL GROUP BY table_name, reason, waited_days
+"""
+
+
 def order_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new lines, corrections and returns into a stored copy and return the whole table."""
     warehouse_dir = _stored_copy(spark, data_dir, [LINES])
