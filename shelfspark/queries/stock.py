@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.models import shop_demand
 from shelfspark.operators import inventory, lost_demand
 from shelfspark.queries.shared_sql import DEMAND, SALE, STOCK
+from shelfspark.sources.shop import read_shop_sales
 from shelfspark.sources.warehouse import Warehouse
 
 
@@ -152,6 +154,20 @@ WHERE snapshot_date = metric_date AND on_hand_qty = 0
 """
 
 
+def shop_lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and margin that the shop probably turned away on each day a product sold out."""
+    products = Warehouse.open(spark, data_dir).products
+    return shop_demand.shop_lost_demand(read_shop_sales(spark, data_dir), products)
+
+
+SHOP_LOST_DEMAND_FACTS_SQL = """
+SELECT sales_date, product_id, sold_qty FROM shop_sales_daily
+QUALIFY 0 = arg_max(ifnull(on_hand_qty, sold_qty), sales_date)
+    FILTER (on_hand_qty IS NOT NULL OR sold_qty > 0)
+    OVER (PARTITION BY product_id ORDER BY sales_date)
+"""
+
+
 def stock_movement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes between snapshots that receipts and sales leave unexplained."""
     return inventory.stock_movement_reconciliation(Warehouse.open(spark, data_dir))

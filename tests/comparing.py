@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfspark.sources.schema import TABLES
+from shelfspark.sources.shop import SHOP_SALES
 
 
 def sql_of(query: Callable, ending: str = "SQL") -> str | None:
@@ -22,7 +23,8 @@ def sql_of(query: Callable, ending: str = "SQL") -> str | None:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table and feed in a folder."""
     connection = duckdb.connect()
-    for name in (name for table in TABLES for name in (table.name, table.feed_name)):
+    names = [name for table in TABLES for name in (table.name, table.feed_name)]
+    for name in (*names, SHOP_SALES):
         path = Path(data_dir) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(name)

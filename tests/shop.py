@@ -24,6 +24,7 @@ from shelfspark.sources.schema import (
     TABLES,
     Table,
 )
+from shelfspark.sources.shop import SHOP_SALES, SHOP_SALES_TYPES
 
 FIRST_DAY = date(2025, 12, 1)
 
@@ -65,6 +66,7 @@ class Shop:
     def __init__(self):
         self.tables: dict[Table, list[tuple]] = defaultdict(list)
         self.records: dict[Table, list[tuple]] = defaultdict(list)
+        self.shelf_days: list[tuple] = []
 
     def add(self, table: Table, *values) -> Shop:
         self.tables[table].append(values)
@@ -97,6 +99,11 @@ class Shop:
         key = f"b{len(self.tables[PURCHASE_ORDERS])}"
         return self.add(PURCHASE_ORDERS, key, supplier, "p", day(on), day(due), day(came), quantity)
 
+    def shelf(self, on: int, sold: int, left: int | None, product="p", price=200) -> Shop:
+        """Add a product's day of sales from the shelf, with its closing stock."""
+        self.shelf_days.append((day(on), product, sold, left, price))
+        return self
+
     def send(self, table: Table, *values, at: datetime | None = None, batch: int = 1) -> Shop:
         """Add a feed record. Record ids count up from 1 in each feed."""
         record_id = len(self.records[table]) + 1
@@ -123,6 +130,7 @@ class Shop:
             stored = _arrow(table.types, self.tables[table])
             pq.write_table(stored, f"{folder}/{table.name}.parquet")
             deliver(folder, table, self.records[table])
+        pq.write_table(_arrow(SHOP_SALES_TYPES, self.shelf_days), f"{folder}/{SHOP_SALES}.parquet")
         return str(folder)
 
     def without_records(self) -> Shop:
@@ -222,6 +230,9 @@ def awkward_shop(seed: int = 7, days: int = 96) -> Shop:
             at = moment(between(days, days + 3), pick([0, 59, 60, 90, 120.001, 150, 200, 1439]))
             shop.send(table, *values, at=at, batch=between(1, 200))
         shop.records[table] += dice.choices(shop.records[table], k=amount // 5)
+    for key in products[1:]:
+        for on in dice.sample(range(days), pick([1, 2, 40])):
+            shop.shelf(on, pick([0, 0, 1, 4, 900]), pick([None, 0, 6]), key, pick([1, 120, 300]))
     return shop
 
 
