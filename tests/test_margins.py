@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import commercial, history
+from shelfspark.operators import bridge, commercial, history
 from shelfspark.sources.schema import LINES, ORDERS, PRODUCTS
 from tests.shop import Line, day, moment, rows
 
@@ -97,3 +97,23 @@ def test_subtotals_add_money_but_count_orders_and_customers_once(spark, shop):
     assert cube["category", None, "c", None] == (200, 100, 0.5, 2, 1)
     assert cube["month+supplier", day(0), None, "s"] == (600, 300, 0.5, 1, 1)
     assert cube["month+category+supplier", day(31), "c", "s"] == (0, 0, None, 1, 1)
+
+
+def test_the_bridge_splits_a_change_in_margin_into_five_effects(spark, shop):
+    shop.product("q").product("new").product("gone", category="other")
+    shop.order(0, Line("p", 10, 0, 200, 100), Line("q", 10, 0, 400, 100), Line("gone"))
+    shop.order(31, Line("p", 30, 0, 210, 100), Line("q", 12, 2, 400, 120), Line("new", 3))
+    # Twice the units double the old 4000, but all the extra ones earn 100 and not the mean of 200.
+    assert rows(bridge.margin_bridge(shop.warehouse(spark))) == [
+        (day(31), "c", 4000, 6400, 4000, -2000, 300, -200, 300),
+        (day(31), "other", 100, 0, 0, 0, 0, 0, -100),
+    ]
+
+
+def test_the_bridge_does_not_reach_across_a_month_without_net_units(spark, shop):
+    shop.order(0, Line()).order(62, Line(quantity=2)).order(90, Line(returned=1))
+    assert rows(bridge.margin_bridge(shop.warehouse(spark))) == [
+        (day(31), "c", 100, 0, 0, 0, 0, 0, -100),
+        (day(62), "c", 0, 200, 0, 0, 0, 0, 200),
+        (day(90), "c", 200, 0, 0, 0, 0, 0, -200),
+    ]

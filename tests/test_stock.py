@@ -155,3 +155,19 @@ def test_nothing_is_lost_while_orders_go_on_or_without_a_normal_day(spark, shop)
         shop.count(on, 0, product="never stocked")
     lost = stockout_lost_demand(shop.warehouse(spark))
     assert rows(lost, "expected_units", "lost_units") == [(None, 0)] * 6 + [(2, 0)] * 2
+
+
+@pytest.mark.parametrize(
+    "on_hand, expected",
+    [
+        (0, []),
+        (20, [(day(8), 2, 20, 2000)]),
+        (23, [(day(3), 7, 3, 300), (day(8), 2, 20, 2000)]),
+        (34, [(None, None, 4, 400), (day(3), 7, 10, 1000), (day(8), 2, 20, 2000)]),
+    ],
+)
+def test_stock_fills_the_receipts_before_its_count_from_the_latest(spark, shop, on_hand, expected):
+    for came in (3, 8, 8, 11, None):
+        shop.purchase(0, 1, came)
+    aged = inventory.inventory_aging(shop.count(4, 99).count(10, on_hand).warehouse(spark))
+    assert rows(aged, "received_date", "age_days", "units", "stock_value_minor") == expected
