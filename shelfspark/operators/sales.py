@@ -72,6 +72,15 @@ def recent_sales(warehouse: Warehouse, days: int) -> Warehouse:
     return warehouse.replacing({ORDERS: warehouse.orders.where(_ordered_on(recent)), LINES: lines})
 
 
+def all_sales(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse, for counting distinct orders over a history that no filter will narrow.
+
+    Its orders are merge-joined even while they would fit a broadcast. That leaves the lines of
+    each order in one task, so they need no shuffle of their own to be counted.
+    """
+    return warehouse.replacing({ORDERS: warehouse.orders.hint("merge")})
+
+
 def joined_once(warehouse: Warehouse, work: Workspace) -> Warehouse:
     """The same warehouse with its lines joined to their orders, for a job that reads them often."""
     if warehouse.filed_lines is not None:

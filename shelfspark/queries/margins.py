@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import bridge, commercial, history, sketches
+from shelfspark.operators.sales import all_sales
 from shelfspark.queries.shared_sql import NEWEST_FIRST, RECORDS, SALE, STOCK
 from shelfspark.sources.feeds import read_feeds
 from shelfspark.sources.schema import LINES, ORDERS, PRODUCTS
@@ -22,7 +23,7 @@ _ECONOMICS = """
 
 def product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, returns, sales, cost and margin for each product and day."""
-    return commercial.product_daily(Warehouse.open(spark, data_dir))
+    return commercial.product_daily(all_sales(Warehouse.open(spark, data_dir)))
 
 
 PRODUCT_DAILY_SQL = f"""
@@ -35,7 +36,7 @@ FROM sale GROUP BY ALL
 
 def promotion_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realized sales, margin and returns for each promotion code and category."""
-    return commercial.promotion_margin(Warehouse.open(spark, data_dir))
+    return commercial.promotion_margin(all_sales(Warehouse.open(spark, data_dir)))
 
 
 PROMOTION_MARGIN_SQL = f"""
@@ -49,7 +50,7 @@ FROM sale GROUP BY ALL
 
 def margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, margin, orders and customers by month, category and supplier, with all subtotals."""
-    return commercial.margin_cube(Warehouse.open(spark, data_dir))
+    return commercial.margin_cube(all_sales(Warehouse.open(spark, data_dir)))
 
 
 MARGIN_CUBE_SQL = f"""

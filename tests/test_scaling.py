@@ -49,6 +49,12 @@ def test_distinct_orders_are_counted_in_the_partitions_of_the_join(warehouse, pl
     assert "customer_id" not in plan
 
 
+def test_orders_are_merged_for_all_sales_and_otherwise_left_to_spark(spark, sample_dir, plan_of):
+    warehouse = Warehouse.open(spark.newSession(), sample_dir)
+    assert "SortMergeJoin" in plan_of(commercial.product_day_totals(sales.all_sales(warehouse)))
+    assert "BroadcastHashJoin" in plan_of(commercial.product_day_totals(warehouse))
+
+
 def test_the_demand_grid_is_generated_after_the_last_shuffle(warehouse, plan_of):
     after_generation = plan_of(demand.demand_daily(warehouse)).partition("Generate")[0]
     assert not re.search("Exchange|Sort|Window", after_generation)
