@@ -17,7 +17,7 @@ from itertools import permutations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +29,7 @@ INSTRUCTION_MARKS = {
     "user": ("[INST]", "[/INST]"),
     "assistant": ("[REPLY]", "</s>"),
 }
+SECTION_TURNS = 1000
 
 _PART_SCHEMA = pa.schema(
     {
@@ -144,11 +145,16 @@ class Template:
         return recovered if [turn[:2] for turn in recovered] == list(turns) else None
 
 
+def section_of_turn(section_turns: int = SECTION_TURNS) -> Column:
+    """The range of turn numbers that a row's ``turn`` lies in. A null one lies in the last."""
+    return F.coalesce(F.expr(f"turn DIV {section_turns}"), F.lit((1 << 63) - 1))
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     trained_roles: Collection[str] = ("assistant",),
-    section_turns: int = 1000,
+    section_turns: int = SECTION_TURNS,
     part_chars: int = 1 << 20,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training texts.
@@ -157,17 +163,17 @@ def format_conversations(
     ``trained_roles`` (code points, ``end`` exclusive), ``n_turns`` and ``n_escaped``. An ordinary
     conversation is one row. A huge one is spread over tasks by ``section``, a range of
     ``section_turns`` turn numbers, and a new ``part`` begins between turns after ``part_chars``
-    characters. Its rows, concatenated in that order, are its whole text.
+    characters. Its rows, concatenated in that order, are its whole text. The parts of a section
+    follow each other within one partition.
 
     A null role or text is empty. Null turn numbers come last; ties are ordered by role and text,
     and repeated rows all stay. Rows without ``conv_id`` are one conversation. An empty table gives
     an empty one.
     """
-    section = F.coalesce(F.expr(f"turn DIV {section_turns}"), F.lit((1 << 63) - 1))
     ordered = (
         turns.select(
             F.col("conv_id").cast("long"),
-            section.alias("section"),
+            section_of_turn(section_turns).alias("section"),
             *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
             "turn",
         )

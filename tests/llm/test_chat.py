@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfspark.llm.chat import Template, format_conversations
-from tests.llm.corpus import with_clashing_columns
+from shelfspark.llm.chat_digests import conversation_digests
+from tests.llm.corpus import tally, with_clashing_columns
 
 # The closer "]]" overlaps itself after a text that ends in "]", which only full escaping mends.
 OVERLAPPING = Template({"user": ("[u", "]]"), "assistant": ("[a", "]]")}, ("[r", "|", "]]"), ())
@@ -76,3 +79,28 @@ def test_a_huge_conversation_comes_in_bounded_parts_that_concatenate(wide_spark)
     texts = [part.formatted for part in parts.orderBy("section", "part").collect()]
     assert max(map(len, texts)) < 1000
     assert "".join(texts) == Template().render(turns)[0]
+
+
+@pytest.mark.parametrize("session", ["spark", "wide_spark"])
+def test_digests_read_back_equal_those_of_the_source(request, session):
+    spark = request.getfixturevalue(session)
+    # Each conversation's turn numbers, roles and texts, in the order they must come back in.
+    conversations = {
+        1: [(0, None, None), (1, "user", "&#60; [INST]"), *[(2, "assistant", "😀</s>")] * 2],
+        2: [(n, "assistant" if n % 2 else "user", f"</s>{n}") for n in range(-1500, 2500)],
+        3: [(5000 + n, "assistant", f"{n}é" * 600_000) for n in range(6)],
+        None: [(0, "assistant", "first"), (None, "assistant", "last")],
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+
+    def summary(conv_id: int | None) -> tuple:
+        turns = [(role or "", text or "") for _, role, text in conversations[conv_id]]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        replies = "".join(text for role, text in turns if role == "assistant")
+        of_whole, of_replies = (sha256(text.encode()).hexdigest() for text in (whole, replies))
+        formatted, _, _ = Template().render(turns)
+        return conv_id, len(turns), of_whole, len(replies), of_replies, len(formatted)
+
+    found = conversation_digests(turns_table(spark, rows[::-1]))
+    assert tally(found, *found.columns) == dict.fromkeys(map(summary, conversations), 1)
+    assert conversation_digests(turns_table(spark, [])).collect() == []
