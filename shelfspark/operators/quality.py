@@ -5,12 +5,13 @@ In a feed, a record that was delivered twice counts once, and text is compared e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import union_all
 from shelfspark.functions.joins import matching, within_range
 from shelfspark.functions.rules import any_null, fails_check
+from shelfspark.session import map_together
 from shelfspark.sources.feeds import Feeds
 from shelfspark.sources.schema import TABLES, Table
 from shelfspark.sources.warehouse import Warehouse
@@ -117,39 +118,47 @@ def constraint_violations(warehouse: Warehouse, added_to: Warehouse | None = Non
 
     With ``added_to``, the tables are checked as additions to a warehouse that is already sound.
     """
-    counts = []
-    for table in TABLES:
-        rows = warehouse[table]
-        row_rules = {f"not_null:{column}": any_null([column]) for column in table.required}
-        row_rules |= {f"check:{column}": fails_check(table, column) for column in table.checks}
-        offences = {rule: F.count_if(is_broken) for rule, is_broken in row_rules.items()}
-        if not table.foreign_keys:
-            counts.append(_tally(table, rows, offences))
-
-        holders = rows.dropna(subset=table.key)
-        if added_to:
-            holders = holders.union(matching(added_to[table], rows, table.key))
-        repeated = holders.groupBy(*table.key).count().where("count > 1")
-        counts.append(_tally(table, repeated, {"primary_key": F.expr("sum(count - 1)")}))
-
-        for column, parent in reversed(table.foreign_keys.items()):
-            named = (count.alias(rule) for rule, count in offences.items())
-            references = rows.groupBy(column).agg(F.count(column).alias("count"), *named)
-            homes = filter(None, (warehouse, added_to))
-            known = union_all(home[parent].selectExpr(column, "true AS known") for home in homes)
-            totals = {rule: F.sum(rule) for rule in offences}
-            totals[f"foreign_key:{column}"] = F.expr("sum(if(known, 0, count))")
-            counts.append(_tally(table, references.join(known.distinct(), column, "left"), totals))
-            # The rules for single rows share the scan of the first reference.
-            offences = {}
-    return union_all(counts).fillna(0)
+    return union_all(_table_violations(table, warehouse, added_to) for table in TABLES)
 
 
 def require_constraints(warehouse: Warehouse, added_to: Warehouse | None = None) -> None:
-    """Raise ``ConstraintError`` if ``constraint_violations`` finds any."""
-    broken = constraint_violations(warehouse, added_to).where("violations > 0").collect()
-    if broken:
-        raise ConstraintError({(row.table_name, row.rule): row.violations for row in broken})
+    """Raise ``ConstraintError`` if ``constraint_violations`` would find any.
+
+    The tables are checked side by side, so none waits while another's plan is revised.
+    """
+
+    def broken_rules(table: Table) -> list[Row]:
+        return _table_violations(table, warehouse, added_to).where("violations > 0").collect()
+
+    found = map_together(warehouse.spark, broken_rules, TABLES).values()
+    if broken := {(row.table_name, row.rule): row.violations for rows in found for row in rows}:
+        raise ConstraintError(broken)
+
+
+def _table_violations(table: Table, warehouse: Warehouse, added_to: Warehouse | None) -> DataFrame:
+    rows = warehouse[table]
+    row_rules = {f"not_null:{column}": any_null([column]) for column in table.required}
+    row_rules |= {f"check:{column}": fails_check(table, column) for column in table.checks}
+    offences = {rule: F.count_if(is_broken) for rule, is_broken in row_rules.items()}
+    counts = [] if table.foreign_keys else [_tally(table, rows, offences)]
+
+    holders = rows.dropna(subset=table.key)
+    if added_to:
+        holders = holders.union(matching(added_to[table], rows, table.key))
+    repeated = holders.groupBy(*table.key).count().where("count > 1")
+    counts.append(_tally(table, repeated, {"primary_key": F.expr("sum(count - 1)")}))
+
+    for column, parent in reversed(table.foreign_keys.items()):
+        named = (count.alias(rule) for rule, count in offences.items())
+        references = rows.groupBy(column).agg(F.count(column).alias("count"), *named)
+        homes = filter(None, (warehouse, added_to))
+        known = union_all(home[parent].selectExpr(column, "true AS known") for home in homes)
+        totals = {rule: F.sum(rule) for rule in offences}
+        totals[f"foreign_key:{column}"] = F.expr("sum(if(known, 0, count))")
+        counts.append(_tally(table, references.join(known.distinct(), column, "left"), totals))
+        # The rules for single rows share the scan of the first reference.
+        offences = {}
+    return union_all(counts).fillna(0)
 
 
 def _records_per(feed: DataFrame, columns: list[str]) -> DataFrame:
