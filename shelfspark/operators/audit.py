@@ -6,7 +6,7 @@ about, such as goods sold below cost or products that get no recommendation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +48,10 @@ def mart_reconciliation(
     """Per rule, the rows examined and those that fail it. A null passes.
 
     ``marts`` gives the rows to audit, such as stored copies; any not given are computed, all from
-    one join of lines and orders.
+    one join of lines and orders. The marts are audited side by side.
     """
     given = marts or {}
+    severity = F.when(F.col("rule").isin(*WARNINGS), "warning").otherwise("error").alias("severity")
     with Workspace(warehouse.spark) as work:
         joined = joined_once(warehouse, work) if MARTS.keys() - given.keys() else warehouse
 
@@ -60,33 +61,34 @@ def mart_reconciliation(
             rows = MARTS[name](joined)
             return work.store(rows) if name in _SMALL_AND_READ_TWICE else rows
 
-        return materialize(_audit(warehouse, map_together(warehouse.spark, rows_of, MARTS)))
-
-
-def _audit(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> DataFrame:
-    tallies = [_tally(marts[name], **rules) for name, rules in ROW_RULES.items()]
-
-    totals = side_by_side(
-        marts["mart_promotion_margin"].selectExpr("sum(net_sales_minor) AS reported"),
-        warehouse.lines.agg(*line_totals("net_sales_minor")),
-    )
-    tallies.append(_tally(totals, promotion_total="nvl(reported, 0) = nvl(net_sales_minor, 0)"))
-
-    first_months = marts["mart_customer_cohort"].where("cohort_age_months = 0")
-    tallies.append(_tally(first_months, cohort_complete="retention_rate = 1"))
-
-    pooling = _pooling_gaps(marts["mart_forecast_evaluation"])
-    tallies.append(_tally(pooling, category_pooling="day_gap = 0 AND unit_gap = 0"))
-
-    customers = _presence(warehouse.orders, marts["mart_customer_rfm"], "customer_id")
-    tallies.append(_tally(customers, customer_coverage="present"))
-
-    recommendations = marts["mart_replenishment_recommendation"]
-    products = _presence(warehouse.products, recommendations, "product_id")
-    tallies.append(_tally(products, product_coverage="present"))
-
-    severity = F.when(F.col("rule").isin(*WARNINGS), "warning").otherwise("error")
-    return union_all(tallies).select("rule", severity.alias("severity"), "checked", "violations")
+        def audit(name: str) -> DataFrame:
+            return work.store(union_all(_tallies(warehouse, name, rows_of(name))))
+
+        tallies = union_all(map_together(warehouse.spark, audit, MARTS).values())
+        return materialize(tallies.select("rule", severity, "checked", "violations"))
+
+
+def _tallies(warehouse: Warehouse, name: str, mart: DataFrame) -> Iterator[DataFrame]:
+    """The counts for one mart's ``ROW_RULES``, and for its rule that spans rows or tables."""
+    if name in ROW_RULES:
+        yield _tally(mart, **ROW_RULES[name])
+    match name:
+        case "mart_promotion_margin":
+            totals = side_by_side(
+                mart.selectExpr("sum(net_sales_minor) AS reported"),
+                warehouse.lines.agg(*line_totals("net_sales_minor")),
+            )
+            yield _tally(totals, promotion_total="nvl(reported, 0) = nvl(net_sales_minor, 0)")
+        case "mart_customer_cohort":
+            yield _tally(mart.where("cohort_age_months = 0"), cohort_complete="retention_rate = 1")
+        case "mart_forecast_evaluation":
+            yield _tally(_pooling_gaps(mart), category_pooling="day_gap = 0 AND unit_gap = 0")
+        case "mart_customer_rfm":
+            customers = _presence(warehouse.orders, mart, "customer_id")
+            yield _tally(customers, customer_coverage="present")
+        case "mart_replenishment_recommendation":
+            products = _presence(warehouse.products, mart, "product_id")
+            yield _tally(products, product_coverage="present")
 
 
 def _tally(rows: DataFrame, **rules: str) -> DataFrame:
