@@ -81,7 +81,8 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
     row. Documents with equal sets count as one node; every other link is confirmed on full sets.
 
     A null text or one without words is linked with nothing. A null id loses to any other. Repeated
-    rows get the same result. An empty table gives an empty one.
+    rows get the same result, and different texts that tie for a group's smallest id all stay. An
+    empty table gives an empty one.
     """
     texts = id_and_text(docs)
     with workspace(docs.sparkSession) as work:

@@ -103,6 +103,12 @@ def test_odd_rows_keep_one_whole_row_per_group(spark):
     assert tally(kept, "doc_id") == Counter((n,) for n in (1, 2, 3, 4, 4, None, -5, 7))
 
 
+def test_different_texts_that_tie_for_the_smallest_id_all_stay(spark):
+    text = prose(100, seed=6)
+    docs = documents(spark, [(1, text), (1, text), (1, f"{text} more"), (2, f"{text} else")])
+    assert tally(drop_near_duplicates(docs), "text") == {(text,): 1, (f"{text} more",): 1}
+
+
 def test_an_impossible_threshold_is_refused():
     with pytest.raises(ValueError, match="between 0 and 1"):
         Banding(threshold=Fraction(3, 2))
