@@ -16,43 +16,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.joins import lookup_join
 from shelfspark.llm.documents import whole_text
-from shelfspark.sources.scratch import materialize
+from shelfspark.sources.scratch import Workspace, materialize
 
-# Per column, the weight of each value. ``None`` stands for null and all values not named.
-Targets = Mapping[str, Mapping[str | None, float]]
+# The weight of each value of a column. In a mapping, ``None`` stands for null and all values not
+# named. In a table of ``value`` and ``weight``, null is a value like any other.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
-MAX_CELLS = 2_000_000
+# The totals of this many cells take some tens of MB, and a sweep over them less than a Spark job.
+LOCAL_CELLS = 250_000
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The calibrated probability of each cell that holds documents.
+    """The calibrated ``probability`` of each ``cell`` that holds documents and has weight.
 
     ``gap`` is the largest distance left between a marginal and its target, as a share of the
     sample. It is close to 0 unless the targets contradict each other on this corpus.
     """
 
     targets: Targets
-    cells: np.ndarray
-    probabilities: np.ndarray
+    probabilities: DataFrame
     gap: float
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """All rows with their ``probability`` and whether they are ``selected``. Nothing moves.
+        """All rows with their ``probability`` and whether they are ``selected``.
 
         The draw is a hash of the seed, ``doc_id`` and ``text``, so it survives retries and any
         partitioning, and repeated rows share their fate. Columns of those two names are replaced.
-        A cell that was not calibrated has probability 0.
+        A cell that was not calibrated has probability 0. Rows move only if the cells are too many
+        to broadcast.
         """
-        table = pa.table({"cell": self.cells, "probability": self.probabilities})
         chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / (1 << 53)
         rows = docs.drop("probability", "selected").select(
             F.struct("*").alias("row"), _cell(self.targets), chance.alias("chance")
         )
         probability = F.coalesce("probability", F.lit(0.0))
-        known = F.broadcast(docs.sparkSession.createDataFrame(table))
-        return rows.join(known, "cell", "left").select(
+        return lookup_join(rows, self.probabilities, "cell", "chance", "left").select(
             "row.*",
             probability.alias("probability"),
             (F.col("chance") < probability).alias("selected"),
@@ -80,24 +82,17 @@ def token_profile(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(docs.groupBy(*columns).agg(tokens))
 
 
-def tempered_weights(
-    profile: DataFrame, column: str, exponent: float, named: int = 100
-) -> dict[str | None, float]:
+def tempered_weights(profile: DataFrame, column: str, exponent: float) -> DataFrame:
     """Targets that flatten a column: each value's tokens to a power between 0 and 1.
 
-    The ``named`` largest values get a target each. All others, with null, share one, which is the
-    sum of their weights.
+    Every ``value`` that has tokens, null included, gets a ``weight`` of its own.
     """
-    weights = (
+    return (
         profile.groupBy(F.col(column).cast("string").alias("value"))
         .agg(F.sum("tokens").alias("tokens"))
         .where("tokens > 0")
-        .select("value", "tokens", F.pow("tokens", exponent).alias("weight"))
+        .select("value", F.pow("tokens", exponent).alias("weight"))
     )
-    largest = weights.where("value IS NOT NULL").orderBy(F.desc("tokens"), "value").limit(named)
-    targets = dict(largest.drop("tokens").collect())
-    rest = weights.where(F.col("value").isNull() | ~F.col("value").isin(*targets))
-    return targets | {None: rest.agg(F.sum("weight")).first()[0] or 0.0}
 
 
 def calibrate(
@@ -106,46 +101,132 @@ def calibrate(
     token_share: float,
     tolerance: float = 1e-9,
     max_sweeps: int = 2000,
+    local_cells: int = LOCAL_CELLS,
 ) -> Mixture:
     """Probabilities under which ``token_share`` of the tokens is drawn in the target proportions.
 
     No document is drawn twice. A value with too few tokens for its target is taken whole, and the
     other values of its column make up for it in proportion. A value without weight is left out.
 
-    Only one total per cell reaches this process. The targets, not the corpus, bound their number.
+    There may be any number of values and cells. The totals of up to ``local_cells`` cells are raked
+    in this process. More stay in Spark, which takes the same steps by grouped sums and joins.
     """
-    shape = [len(_named(weights)) + 1 for weights in targets.values()]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"the targets span more than {MAX_CELLS} cells")
-    if not 0 < token_share <= 1 or any(w < 0 for each in targets.values() for w in each.values()):
-        raise ValueError("token_share must lie in (0, 1], and no weight below 0")
-    totals = profile.groupBy(_cell(targets)).agg(F.sum("tokens").cast("double").alias("tokens"))
-    cells, tokens = (column.to_numpy() for column in totals.toArrow().sort_by("cell").columns)
-
-    levels = np.unravel_index(cells, shape)
-    weights = [
-        np.array([each.get(None, 0.0), *map(each.get, _named(each))], float)
-        for each in targets.values()
-    ]
-    wanted = np.all([weight[level] > 0 for weight, level in zip(weights, levels)], axis=0)
-    budget = min(token_share * tokens.sum(), tokens[wanted].sum())
-    tokens = tokens * wanted
-    goals = [
-        _fill(weight, np.bincount(level, tokens, len(weight)), budget)
-        for weight, level in zip(weights, levels)
-    ]
+    if not 0 < token_share <= 1:
+        raise ValueError("token_share must lie in (0, 1]")
+    levels = [f"level_{place}" for place in range(len(targets))]
+    with Workspace(profile.sparkSession) as work:
+        cells = work.store(_weighted_cells(profile, targets, levels, work))
+        count, wanted = cells.agg(F.count("*"), F.sum("tokens")).first()
+        (total,) = profile.agg(F.sum("tokens").cast("double")).first()
+        budget = min(token_share * (total or 0.0), wanted or 0.0)
+        raking = _Raking(levels, budget, math.log(token_share), tolerance, max_sweeps)
+        fitted, gap = raking.local(cells) if count <= local_cells else raking.spread(cells, work)
+        return Mixture(targets, materialize(fitted), gap)
+
+
+def _weighted_cells(
+    profile: DataFrame, targets: Targets, levels: Sequence[str], work: Workspace
+) -> DataFrame:
+    """The ``tokens`` of each ``cell`` whose values all have weight, with levels and weights."""
+    keys = [_level(*target).alias(level) for level, target in zip(levels, targets.items())]
+    cells = profile.groupBy(*keys).agg(F.sum("tokens").cast("double").alias("tokens"))
+    cells = cells.withColumn("cell", F.concat(*levels))
+    for level, weights in zip(levels, targets.values()):
+        if not isinstance(weights, DataFrame):
+            weights = profile.sparkSession.createDataFrame(
+                [(value, float(weight)) for value, weight in weights.items()],
+                "value string, weight double",
+            )
+        weight = F.sum("weight").cast("double").alias(f"{level}_weight")
+        stored = work.store(weights.groupBy(_level("value", weights).alias(level)).agg(weight))
+        if stored.where(f"{level}_weight < 0").count():
+            raise ValueError("no weight may lie below 0")
+        cells = lookup_join(cells, stored.where(f"{level}_weight > 0"), level, "cell")
+    return cells
+
 
-    log_factors = np.full(len(cells), math.log(token_share))
-    for _ in range(max_sweeps):
-        gap = 0.0
-        for goal, level in zip(goals, levels):
-            expected = np.bincount(level, tokens * np.exp(np.minimum(log_factors, 0)), len(goal))
-            gap = max(gap, np.abs(expected - goal).max() / max(budget, 1))
-            ratio = np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 0)
-            log_factors += np.log(ratio)[level]
-        if gap <= tolerance:
-            break
-    return Mixture(targets, cells, np.exp(np.minimum(log_factors, 0)) * wanted, float(gap))
+@dataclass(frozen=True)
+class _Raking:
+    """Two ways to the same ``probability`` of each ``cell``, and to the gap that is left."""
+
+    levels: Sequence[str]
+    budget: float
+    log_start: float
+    tolerance: float
+    max_sweeps: int
+
+    def local(self, cells: DataFrame) -> tuple[DataFrame, float]:
+        """Rake a table of checked size in this process."""
+        table = cells.toArrow().sort_by("cell")
+        tokens = table["tokens"].to_numpy()
+        margins = []
+        for name in self.levels:
+            level = table[name].combine_chunks().dictionary_encode().indices.to_numpy()
+            available = np.bincount(level, tokens)
+            weights = np.zeros(len(available))
+            weights[level] = table[f"{name}_weight"].to_numpy()
+            margins.append((_fill(weights, available, self.budget), level))
+
+        log_factors = np.full(len(tokens), self.log_start)
+        for _ in range(self.max_sweeps):
+            gap = 0.0
+            for goal, level in margins:
+                expected = np.bincount(level, tokens * np.exp(np.minimum(log_factors, 0)))
+                gap = max(gap, np.abs(expected - goal).max(initial=0) / max(self.budget, 1))
+                ratio = np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 0)
+                log_factors += np.log(ratio)[level]
+            if gap <= self.tolerance:
+                break
+        fitted = {"cell": table["cell"], "probability": np.exp(np.minimum(log_factors, 0))}
+        return cells.sparkSession.createDataFrame(pa.table(fitted)), float(gap)
+
+    def spread(self, cells: DataFrame, work: Workspace) -> tuple[DataFrame, float]:
+        """Rake a table of any size on the executors. Only single numbers reach this process."""
+        raked = cells.select("cell", "tokens", *self.levels, F.lit(self.log_start).alias("log"))
+        for level in self.levels:
+            raked = lookup_join(raked, _goals(cells, level, self.budget, work), level, "cell")
+        raked = work.store(raked)
+
+        probability = F.exp(F.least("log", F.lit(0.0)))
+        for _ in range(self.max_sweeps):
+            gap = 0.0
+            for level in self.levels:
+                margin = work.store(
+                    raked.groupBy(level).agg(
+                        F.max(f"{level}_goal").alias("goal"),
+                        F.sum(F.col("tokens") * probability).alias("expected"),
+                        F.count("*").alias("count"),
+                    )
+                )
+                (distance,) = margin.selectExpr("max(abs(expected - goal))").first()
+                gap = max(gap, distance / max(self.budget, 1))
+                steps = margin.selectExpr(level, "if(expected > 0, ln(goal / expected), 0) AS step")
+                moved = lookup_join(raked, steps, level, "cell", counts=margin)
+                moved = moved.withColumn("log", F.col("log") + F.col("step")).drop("step")
+                previous, raked = raked, work.store(moved)
+                work.release(previous, margin)
+            if gap <= self.tolerance:
+                break
+        return raked.select("cell", probability.alias("probability")), gap
+
+
+def _goals(cells: DataFrame, level: str, budget: float, work: Workspace) -> DataFrame:
+    """``_fill`` for the values of one column, which stay on the executors."""
+    values = work.store(
+        cells.groupBy(level).agg(
+            F.max(f"{level}_weight").alias("weight"), F.sum("tokens").alias("available")
+        )
+    )
+    weight, available = F.col("weight"), F.col("available")
+    rate, settled = 0.0, None
+    while True:
+        whole = weight * rate >= available
+        count, taken, open_weight = values.agg(
+            F.count_if(whole), F.sum(F.when(whole, available)), F.sum(F.when(~whole, weight))
+        ).first()
+        if count == settled or open_weight is None:
+            return values.select(level, F.least(weight * rate, available).alias(f"{level}_goal"))
+        rate, settled = max(rate, (budget - (taken or 0.0)) / open_weight), count
 
 
 def _fill(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
@@ -161,14 +242,13 @@ def _fill(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarr
 
 
 def _cell(targets: Targets) -> Column:
-    """One number for a row's values in all columns. Per column, 0 is for those not named."""
-    cell = F.lit(0).cast("long")
-    for column, weights in targets.items():
-        names = _named(weights)
-        place = F.array_position(F.lit(names).cast("array<string>"), F.col(column).cast("string"))
-        cell = cell * (len(names) + 1) + F.coalesce(place, F.lit(0))
-    return cell.alias("cell")
+    """One key for a row's values in all columns."""
+    return F.concat(*(_level(*target) for target in targets.items())).alias("cell")
 
 
-def _named(weights: Mapping[str | None, float]) -> list[str]:
-    return [value for value in weights if value is not None]
+def _level(column: str, weights: Weights) -> Column:
+    """A key for a row's value that is never null. It states its length, so keys can be chained."""
+    value = F.col(column).cast("string")
+    if not isinstance(weights, DataFrame):
+        value = F.when(value.isin([name for name in weights if name is not None]), value)
+    return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))

@@ -58,7 +58,8 @@ def test_raking_keeps_the_odds_ratio_of_a_worked_table(spark):
     even = {"source": {"a": 1, "b": 1}, "lang": {"x": 1, "y": 1}}
     fitted = mixing.calibrate(profile, even, token_share=1 / 3)
     # Margins of 150 with an odds ratio of 4 are 100, 50, 50 and 100 tokens.
-    assert fitted.probabilities == pytest.approx([0.25, 0.25, 0.5, 0.5])
+    probabilities = [row.probability for row in fitted.probabilities.orderBy("cell").collect()]
+    assert probabilities == pytest.approx([0.25, 0.25, 0.5, 0.5])
 
 
 def test_a_scarce_value_is_taken_whole_and_one_without_weight_not_at_all(docs):
@@ -84,10 +85,53 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitions(docs):
     assert first == again != other
 
 
-def test_tempering_pools_the_values_that_it_does_not_name(spark):
+def test_tempering_gives_every_value_its_own_weight(spark):
     totals = [("a", 100), ("b", 25), ("c", 9), (None, 4), ("d", 0)]
     profile = spark.createDataFrame(totals, "source string, tokens long")
-    assert mixing.tempered_weights(profile, "source", 0.5, named=2) == {"a": 10, "b": 5, None: 5}
+    weights = dict(mixing.tempered_weights(profile, "source", 0.5).collect())
+    assert weights == {"a": 10, "b": 5, "c": 3, None: 2}
+
+
+def test_each_of_thousands_of_unequal_sources_meets_its_own_target(spark):
+    # Made-up hosts, and a null one, whose words fall with their rank.
+    words = {f"host{rank}.example": 30_000 // rank for rank in range(1, 3001)} | {None: 70}
+    rows = [(i, "word " * count, "en", source) for i, (source, count) in enumerate(words.items())]
+    drawn = recipe.standard_mixture(documents(spark, rows))
+    chances = dict(drawn.select("source", "probability").collect())
+
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        rate = (low + high) / 2
+        taken = sum(min(count, rate * count**0.5) for count in words.values())
+        low, high = (rate, high) if taken < sum(words.values()) / 2 else (low, rate)
+    errors = [abs(chances[source] - min(1, rate / count**0.5)) for source, count in words.items()]
+    missed = sum(error > 1e-6 for error in errors)
+    assert not missed, f"{missed} probabilities are off, by up to {max(errors):.3f}"
+
+
+@pytest.mark.parametrize("session", ["spark", "wide_spark"])
+def test_raking_on_the_executors_takes_the_same_steps(request, session):
+    cells = request.getfixturevalue(session).range(0, 6000, numPartitions=2)
+    profile = cells.selectExpr(
+        "id AS doc_id",
+        "'' AS text",
+        "string(nullif(id DIV 3, 7)) AS source",
+        "array('en', 'de', 'fr')[int(id % 3)] AS lang",
+        "if(id < 5990, 60000 DIV (id + 1) * (1 + id % 5), 0) AS tokens",
+    )
+    sources = mixing.tempered_weights(profile, "source", 0.5)
+    targets = {"source": sources, "lang": {"en": 3, "de": 2}}
+    local, spread = (
+        mixing.calibrate(profile, targets, 0.35, max_sweeps=2, local_cells=bound)
+        for bound in (6000, 100)
+    )
+    expected, found = (
+        dict(fitted.draw(profile).select("doc_id", "probability").collect())
+        for fitted in (local, spread)
+    )
+    assert len(found) == 6000 and {0, 1} < set(found.values())
+    assert found == pytest.approx(expected, abs=1e-12)
+    assert spread.gap == pytest.approx(local.gap)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "wordless", "empty"])
