@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.joins import skew_join
 from shelfspark.sources.scratch import Workspace, materialize
 
-# A graph with no more edges than this is a small part of one task's usual work.
+# Tasks carry the functions they need, so executors work without an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task merges at most this many edges at a time, which bounds its memory.
 TASK_EDGES = 200_000
 
 
@@ -22,18 +27,21 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     ``edges`` holds ``node`` and ``neighbour``, with every edge in both directions. In each pass a
     node merges into whichever of itself and its neighbours has the lowest hash. A fresh hash
     removes a constant share of the nodes even from a long chain, so the number of passes is
-    logarithmic, and each works on a smaller graph than the last. Once at most ``task_edges``
-    edges are left, a task merges them at once. Hubs and giant components are salted.
+    logarithmic, and each works on a smaller graph than the last, until no edge is left. Before a
+    pass, every task merges its own edges, ``task_edges`` at a time. Hubs and giant components are
+    salted.
     """
     with Workspace(edges.sparkSession) as work:
         edges = work.store(edges.select("node", "neighbour"))
         merges: list[DataFrame] = []
-        while edges.count() > task_edges:
-            merges.append(work.store(_merge_targets(edges, seed=len(merges))))
-            previous, edges = edges, work.store(_contracted(edges, merges[-1]))
-            work.release(previous)
-
-        labels = _merge_remainder(edges)
+        while not edges.isEmpty():
+            seed = len(merges)
+            stars = work.store(_local_stars(edges, seed, task_edges))
+            merges.append(work.store(_merge_targets(stars, seed)))
+            previous, edges = edges, work.store(_contracted(stars, merges[-1]))
+            work.release(previous, stars)
+
+        labels = merges.pop().drop("count") if merges else edges.toDF("node", "component")
         for merge in reversed(merges):
             final = labels.toDF("component", "final")
             merged = skew_join(merge, final, "component", "node", "left")
@@ -44,7 +52,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``component`` in this pass, and its ``count`` of edges."""
     own, other = (
-        F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("id"))
+        F.struct(_draw(name, seed).alias("draw"), F.col(name).alias("id"))
         for name in ("node", "neighbour")
     )
     lowest = F.min(F.least(own, other))["id"]
@@ -60,20 +68,53 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return apart.selectExpr("component AS node", "adjacent AS neighbour").distinct()
 
 
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked size by hooking roots together and jumping pointers."""
+def _draw(name: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), name)
+
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [column for pair in zip(*(batch.columns for batch in batches)) for column in pair]
-        if not ends:
-            return
-        coded = pa.concat_arrays(ends).dictionary_encode()
-        near, far = np.split(coded.indices.to_numpy(), 2)
-        root = np.arange(len(coded.dictionary))
-        while (root[near] != root[far]).any():
-            np.minimum.at(root, root[near], root[far])
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": coded.dictionary, "component": coded.dictionary.take(root)})
+def _local_stars(edges: DataFrame, seed: int, task_edges: int) -> DataFrame:
+    """A graph with the same components, in which each group that a task sees has become a star.
+
+    The centre is the node with the lowest hash, so the pass that follows merges the star into it.
+    """
 
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars, _portions(batches, task_edges))
+
+    draws = {f"{name}_draw": _draw(name, seed) for name in ("node", "neighbour")}
+    return edges.where("node <= neighbour").withColumns(draws).mapInArrow(merge, edges.schema)
+
+
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """All rows, in tables of at most ``size``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            piece = batch.slice(start, size)
+            if sum(map(len, held)) + len(piece) > size:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(piece)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Link each node with its root, both ways, by hooking roots together and jumping pointers."""
+    coded = pa.concat_arrays(edges["node"].chunks + edges["neighbour"].chunks).dictionary_encode()
+    ends = coded.indices.to_numpy()
+    draws = np.empty(len(coded.dictionary), np.int64)
+    draws[ends] = np.append(edges["node_draw"].to_numpy(), edges["neighbour_draw"].to_numpy())
+    order = np.argsort(draws)
+    nodes, near = coded.dictionary.take(order), np.argsort(order)[ends]
+    far = np.roll(near, len(edges))
+
+    own = np.arange(len(nodes))
+    root = own.copy()
+    while (root[near] != root[far]).any():
+        np.minimum.at(root, root[near], root[far])
+        while (root != root[root]).any():
+            root = root[root]
+    leaves = own[root != own]
+    node, neighbour = np.append(own, root[leaves]), np.append(root, leaves)
+    return pa.record_batch({"node": nodes.take(node), "neighbour": nodes.take(neighbour)})

@@ -111,3 +111,20 @@ def test_components_follow_long_chains_and_large_hubs(spark, task_edges):
     labels = dict(rows(connected_components(edges, task_edges), "node", "component"))
     assert len(labels) == 600 and len(set(labels.values())) == 3
     assert all(label // 200 == node // 200 for node, label in labels.items())
+
+
+def test_a_small_graph_is_merged_by_several_tasks(spark, monkeypatch):
+    chains = spark.range(0, 300, numPartitions=4).selectExpr("id", "id + 3 AS other")
+    links = chains.union(spark.sql("SELECT 999L, 999L"))
+    edges = links.selectExpr("stack(2, id, other, other, id) AS (node, neighbour)")
+    tasks, map_in_arrow = [], type(edges).mapInArrow
+
+    def counted(table, *arguments):
+        tasks.append(table.rdd.getNumPartitions())
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(type(edges), "mapInArrow", counted)
+    labels = dict(rows(connected_components(edges), "node", "component"))
+    assert labels.pop(999) == 999 and len(labels) == 303 and len(set(labels.values())) == 3
+    assert all(label % 3 == node % 3 for node, label in labels.items())
+    assert tasks[0] > 1
