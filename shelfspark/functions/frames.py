@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# As many rows as one task sorts and groups in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -50,6 +53,21 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *key)
 
 
+def tasks_for(count: int) -> int:
+    """The number of tasks that so many rows call for."""
+    return -(-count // ROWS_PER_TASK)
+
+
+def in_portions(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """Partition by key ahead of a step that holds ``count`` rows, so that its tasks stay small.
+
+    Adaptive execution sizes tasks by compressed bytes, and narrow rows take ten times that or more
+    once they are sorted or hashed. Rows too few to fill every core are left to it.
+    """
+    tasks, cores = tasks_for(count), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *key) if tasks > min(cores, shuffle_width(rows)) else rows
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import month_of, week_of
-from shelfspark.functions.frames import sums
+from shelfspark.functions.frames import in_portions, sums
 from shelfspark.functions.joins import join_aggregate
 from shelfspark.functions.money import (
     LINE_MEASURES,
@@ -30,6 +32,12 @@ from shelfspark.sources.warehouse import Warehouse
 # Sums of squares below this are floating-point noise rather than variation.
 _NO_VARIATION = 1e-9
 
+_CUBE_WORDS = {"order_month": "month", "category": "category", "supplier_id": "supplier"}
+
+# Every subset of the columns that vary within an order, or a customer, leads one of these sorts.
+_ORDER_SORTS = (("category", "supplier_id"), ("supplier_id",))
+_CUSTOMER_SORTS = (tuple(_CUBE_WORDS), ("category", "supplier_id"), ("supplier_id", "order_month"))
+
 
 def product_day_totals(warehouse: Warehouse) -> DataFrame:
     """The line measures and distinct orders of each day and product that has a line."""
@@ -85,36 +93,49 @@ def promotion_margin(warehouse: Warehouse) -> DataFrame:
 def margin_cube(warehouse: Warehouse) -> DataFrame:
     """Money, distinct orders and distinct customers by month, category and supplier, subtotalled.
 
-    Subtotals are taken per order and then per customer, so both exact counts become plain counts.
-    A cube with two distinct aggregates would copy every line 24 times.
+    An order or a customer is marked on its first row in each group of each grain. Marks add up like
+    money, so subtotals are taken from the finest totals and no line is ever copied. However much a
+    customer buys, there is at most one row to mark for each of the finest groups.
     """
-    product = ["category", "supplier_id"]
-    buyer = ["customer_id", *product]
-    # Exploding, unlike grouping sets, keeps the lines partitioned by order and so saves a shuffle.
-    per_order = (
-        dated_lines(warehouse, product=product)
+    cell = list(_CUBE_WORDS)
+    per_order, order_marks = _mark_firsts(
+        dated_lines(warehouse, product=["category", "supplier_id"])
         .withColumn("order_month", month_of("order_date"))
-        .withColumn("category", F.expr("explode(array(category, NULL))"))
-        .withColumn("supplier_id", F.expr("explode(array(supplier_id, NULL))"))
-        .groupBy("order_id", "order_month", *buyer)
-        .agg(*line_totals(*SALES_AND_MARGIN))
+        .groupBy("order_id", "customer_id", *cell)
+        .agg(*line_totals(*SALES_AND_MARGIN)),
+        "order_id",
+        _ORDER_SORTS,
     )
-    monthly = [*buyer, "order_month"]
-    per_customer = per_order.groupingSets([monthly, buyer], *monthly).agg(
-        *sums(*SALES_AND_MARGIN), F.count("*").alias("orders")
+    measures = [*SALES_AND_MARGIN, *order_marks.values()]
+    per_customer, customer_marks = _mark_firsts(
+        per_order.groupBy("customer_id", *cell)
+        .agg(*sums(*measures))
+        .transform(in_portions, warehouse.line_count, "customer_id"),
+        "customer_id",
+        _CUSTOMER_SORTS,
     )
-    words = {"order_month": "month", "category": "category", "supplier_id": "supplier"}
-    grain = F.concat_ws("+", *(F.when(F.isnotnull(column), word) for column, word in words.items()))
+    totals = sums(*measures, *customer_marks.values())
+
+    def grain(columns: Sequence[str]) -> Column:
+        words = (F.when(F.grouping(column) == 0, _CUBE_WORDS[column]) for column in columns)
+        joined = F.concat_ws("+", *words)
+        return F.when(joined == "", "total").otherwise(joined)
+
+    def count(marks: dict[str, str], by: str) -> Column:
+        return F.coalesce(*(F.when(F.col(by) == name, F.col(mark)) for name, mark in marks.items()))
+
     return (
-        per_customer.groupBy(*words)
-        .agg(*sums(*SALES_AND_MARGIN, "orders"), F.count("*").alias("customers"))
+        per_customer.groupBy(*cell)
+        .agg(*totals)
+        .cube(*cell)
+        .agg(*totals, grain(cell).alias("grain"), grain(_ORDER_SORTS[0]).alias("order_grain"))
         .select(
-            F.when(grain == "", "total").otherwise(grain).alias("grain"),
-            *words,
+            "grain",
+            *cell,
             *SALES_AND_MARGIN,
             margin_rate(),
-            "orders",
-            "customers",
+            count(order_marks, "order_grain").alias("orders"),
+            count(customer_marks, "grain").alias("customers"),
         )
     )
 
@@ -228,3 +249,25 @@ def price_response(warehouse: Warehouse) -> DataFrame:
         )
         .drop("xx", "xy", "yy")
     )
+
+
+def _mark_firsts(
+    rows: DataFrame, unit: str, sorts: Sequence[Sequence[str]]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Add a column for each grain that leads a sort: 1 on a unit's first row in a group, else 0.
+
+    Returns the rows and the name of each grain's column.
+    """
+    names: dict[str, str] = {}
+    for sort in sorts:
+        in_turn = Window.partitionBy(unit).orderBy(*sort)
+        is_first, marks = F.row_number().over(in_turn) == 1, {}
+        for leading in (sort[:length] for length in range(len(sort) + 1)):
+            if leading:
+                is_first |= ~F.lag(leading[-1]).over(in_turn).eqNullSafe(F.col(leading[-1]))
+            words = [word for column, word in _CUBE_WORDS.items() if column in leading]
+            if (grain := "+".join(words) or "total") not in names:
+                names[grain] = "_".join(["first", unit, *words])
+                marks[names[grain]] = is_first.cast("int")
+        rows = rows.withColumns(marks)
+    return rows, names

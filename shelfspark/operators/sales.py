@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import Calendar, month_label
+from shelfspark.functions.frames import in_portions
 from shelfspark.functions.joins import lookup_join, salted_join
 from shelfspark.functions.money import line_totals
 from shelfspark.sources.schema import LINES, ORDERS, STORED_MONTH
@@ -73,12 +74,16 @@ def recent_sales(warehouse: Warehouse, days: int) -> Warehouse:
 
 
 def all_sales(warehouse: Warehouse) -> Warehouse:
-    """The same warehouse, for counting distinct orders over a history that no filter will narrow.
+    """The same warehouse, for working through a history that no filter will narrow much.
 
     Its orders are merge-joined even while they would fit a broadcast. That leaves the lines of
-    each order in one task, so they need no shuffle of their own to be counted.
+    each order in one task, so they need no shuffle of their own to be counted. More lines give
+    more of those tasks, not larger ones.
     """
-    return warehouse.replacing({ORDERS: warehouse.orders.hint("merge")})
+    orders = in_portions(warehouse.orders, warehouse.line_count, "order_id")
+    merged = warehouse.replacing({ORDERS: orders.hint("merge")})
+    merged.line_count = warehouse.line_count
+    return merged
 
 
 def joined_once(warehouse: Warehouse, work: Workspace) -> Warehouse:

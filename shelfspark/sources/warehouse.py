@@ -133,6 +133,11 @@ class Warehouse:
         """
         return Calendar.of(self.orders, "order_date")
 
+    @cached_property
+    def line_count(self) -> int:
+        """The number of order lines, by which the steps that hold them are sized."""
+        return self.lines.count()
+
     @cached_property
     def bulk_orders(self) -> dict[str, int]:
         """The largest orders, if they could unbalance a join, with their number of extra lines.
