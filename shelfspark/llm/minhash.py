@@ -153,7 +153,7 @@ def _long_lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _bucket_members(nodes: DataFrame, banding: Banding, work: Workspace) -> DataFrame:
-    """Each ``node`` of each ``bucket`` of two or more, and the bucket's most typical, ``pivot``.
+    """Each ``node`` of each ``bucket`` of two or more, its ``count`` and most typical ``pivot``.
 
     Only half-keys that two nodes have can be part of a shared table key, so the rest are dropped
     before pairing. Half-keys that the very same nodes have give the same buckets and are paired
@@ -185,7 +185,7 @@ def _bucket_members(nodes: DataFrame, banding: Banding, work: Workspace) -> Data
         .where("count > 1")
     )
     members = skew_join(keyed, buckets, "bucket", "node", counts=buckets, exploded=True)
-    return members.select("bucket", "node", "pivot")
+    return members.select("bucket", "node", "count", "pivot")
 
 
 def _linked_components(
@@ -194,7 +194,10 @@ def _linked_components(
     """The ``component`` of each ``node`` that has a confirmed link."""
     candidates = work.store(
         members.groupBy("node")
-        .agg(F.max("pivot")["node"].alias("neighbour"))
+        .agg(
+            F.max("pivot")["node"].alias("neighbour"),
+            F.max_by("bucket", "count").alias("fullest"),
+        )
         .join(nodes.select("node", "doc_id", "set_digest"), "node")
     )
     sets = work.store(
@@ -207,7 +210,7 @@ def _linked_components(
     labels = _components(links)
 
     placed = candidates.join(labels, "node", "left").selectExpr(
-        "node", "neighbour", "coalesce(component, node) AS component"
+        "node", "neighbour", "fullest", "coalesce(component, node) AS component"
     )
     undecided = work.store(sets.join(_in_divided_buckets(members, placed, work), "node"))
     further = work.store(links_between_groups(undecided, banding.threshold, work))
@@ -215,19 +218,28 @@ def _linked_components(
 
 
 def _in_divided_buckets(members: DataFrame, placed: DataFrame, work: Workspace) -> DataFrame:
-    """Nodes that share a bucket with a node of another group that they were not compared with."""
-    members = members.join(placed, "node")
+    """Nodes that share a bucket with a node of another group that they were not compared with.
+
+    One such bucket is enough, and a member of a large family is in hundreds. Each node therefore
+    tries its ``fullest`` bucket first, and its others only if that one is settled.
+    """
     compared = "count(*) = 2 AND min(neighbour) = max(neighbour) AND bool_or(node = neighbour)"
     divided = work.store(
-        members.groupBy("bucket")
+        members.join(placed, "node")
+        .groupBy("bucket")
         .agg(
             F.count("*").alias("count"),
             F.expr(f"min(component) = max(component) OR {compared}").alias("settled"),
         )
         .where("NOT settled")
     )
-    inside = skew_join(members, divided, "bucket", "node", "semi", counts=divided)
-    return inside.groupBy("node").agg(F.min("component").alias("component"))
+
+    def inside(rows: DataFrame) -> DataFrame:
+        hits = skew_join(rows, divided, "bucket", "node", "semi", counts=divided)
+        return hits.groupBy("node").agg(F.min("component").alias("component"))
+
+    found = work.store(inside(placed.withColumnRenamed("fullest", "bucket")))
+    return found.union(inside(members.join(placed.join(found, "node", "anti"), "node")))
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfspark.llm.set_links import links_between_groups
 from shelfspark.llm.shingles import shingle_sets
 from shelfspark.sources.scratch import Workspace
 from tests.llm.corpus import documents, odd_rows, prose, tally, words
+from tests.measuring import record_writes, steps_of
 
 
 def shingles_of(text: str | None, width: int) -> frozenset:
@@ -67,6 +68,22 @@ def test_groups_equal_those_from_comparing_all_pairs(wide_spark, banding):
     assert tally(groups, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_a_divided_family_is_not_listed_once_for_each_of_its_buckets(wide_spark, monkeypatch):
+    def bucket_matches(rows) -> list[int]:
+        return [
+            step.metrics().apply("numOutputRows").value()
+            for step in steps_of(rows)
+            if re.search(r"Join \[bucket.*LeftSemi", step.simpleString(9))
+        ]
+
+    texts = [" ".join(words(100, 0) + words(2 if n % 20 else 30, n + 1)) for n in range(200)]
+    matches = record_writes(monkeypatch, bucket_matches)
+    groups = near_duplicate_groups(documents(wide_spark, enumerate(texts)))
+    expected = by_comparing_all(texts, Banding())
+    assert tally(groups, "doc_id", "n_shingles", "component_id", "kept") == expected
+    assert 0 < sum(matches) < 2 * len(texts)
+
+
 def test_the_search_between_groups_misses_no_link_even_at_the_threshold(wide_spark):
     dice, threshold = random.Random(5), Fraction(3, 4)
     sets = [frozenset(dice.sample(range(12), dice.randint(1, 10))) for _ in range(150)]
