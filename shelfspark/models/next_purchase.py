@@ -18,11 +18,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import sums, union_all
-from shelfspark.functions.joins import join_aggregate, lookup_join, skew_join
+from shelfspark.functions.frames import in_portions
+from shelfspark.functions.joins import fits_broadcast, join_aggregate, lookup_join
 from shelfspark.operators.ordering import first_per_group
 from shelfspark.operators.sales import dated_lines
 from shelfspark.session import background
@@ -37,6 +37,8 @@ PURCHASES = "purchases"
 _FIRST_WEIGHTS = {"habit": 1.0, "trial": 0.1, "taste": 0.3, "crowd": 5.0}
 _FIT_PASSES = 8
 
+_ALL_PULLS = [f"all_{pull}" for pull in _FIRST_WEIGHTS]
+
 # Buyers are weighed in whole parts, so that their totals do not depend on the order of adding.
 _PARTS_PER_BUYER = 1_000_000
 
@@ -68,12 +70,15 @@ def train_next_purchase(
         with background(spark) as start:
             start(publish_tables)
             split = cutoff - timedelta(days=horizon_days)
-            earlier = history.withColumn("days", F.filter("days", lambda day: day <= split))
-            earlier = earlier.where("size(days) > 0")
-            later = history.where(F.array_max("days") > split).drop("days")
-            popularity = work.store(_popularity(warehouse, earlier, half_life_days))
-            purchases = work.store(_purchases(earlier, popularity))
-            weights = _fit_weights(work.store(_cases(later, purchases, popularity)))
+            earlier = history.withColumns(
+                {
+                    "later": F.array_max("days") > split,
+                    "days": F.filter("days", lambda day: day <= split),
+                }
+            )
+            known = earlier.where("size(days) > 0")
+            popularity = work.store(_popularity(warehouse, known, half_life_days))
+            weights = _fit_weights(work.store(_cases(earlier, popularity)))
         model.notes.update(cutoff=cutoff.isoformat(), weights=weights)
 
 
@@ -81,32 +86,49 @@ def recommend_products(model: Store, length: int = 10) -> DataFrame:
     """For each customer of a published model, the ``length`` likeliest products by ``position``.
 
     ``score`` is the chance of being the customer's next item. Ties go by ``product_id``.
+    Purchases are shuffled by customer, and candidates are formed and ranked where they arrive.
     """
     weights = model.notes["weights"]
     popularity, purchases = model.read(POPULARITY), model.read(PURCHASES)
     popular_first = F.desc("crowd"), "product_id"
-    crowd = F.col("crowd") * weights["crowd"]
-    best = popularity.orderBy(*popular_first).limit(length)
-    shop_leaders = best.agg(F.collect_list(F.struct("product_id", crowd.alias("pull")))).scalar()
+
+    def offer(times: str, share: str) -> Column:
+        return F.expr(f"struct(product_id, {times} AS times, {share} AS category_share, crowd)")
+
+    best = materialize(popularity.orderBy(*popular_first).limit(length))
+    shop_leaders = best.agg(F.collect_list(offer("int(NULL)", "0D"))).scalar()
+    # The shop's leaders fill any list, so nothing with less pull than the last of them gets in.
+    least_pull = best.agg(F.min("crowd") * weights["crowd"]).scalar()
     leaders = materialize(first_per_group(popularity, length, ["category"], *popular_first))
-    tastes = materialize(_tastes(purchases))
-    customers = materialize(_customers(purchases))
+    lists = (
+        leaders.groupBy("category")
+        .agg(F.collect_list(offer("int(NULL)", "category_share")).alias("leaders"))
+        .hint("broadcast" if fits_broadcast(leaders) else "rebalance")
+    )
 
-    own = join_aggregate(purchases, tastes, ["customer_id", "category"])
-    liked = lookup_join(tastes, leaders, "category", "customer_id")
-    pulled = union_all([own, liked]).withColumns(_pulls()).withColumn("pull", _weighted(weights))
-    offered = customers.select("customer_id", shop_leaders.alias("leaders"))
+    in_turn = Window.partitionBy("customer_id").orderBy("category")
+    offers = F.concat(
+        F.array(offer("times", "category_share")),
+        F.expr("if(category <=> previous, array(), leaders)"),
+        F.when(F.col("turn") == 1, shop_leaders).otherwise(F.array()),
+    )
     candidates = (
-        pulled.select("customer_id", "product_id", "pull")
-        .union(offered.select("customer_id", F.inline("leaders")))
-        .groupBy("customer_id", "product_id")
+        _with_totals(purchases, purchases.count() * length // 2)
+        .withColumns(
+            {"turn": F.row_number().over(in_turn), "previous": F.lag("category").over(in_turn)}
+        )
+        .join(lists, "category", "left")
+        .withColumn("offers", offers)
+        .select("customer_id", "category_times", *_ALL_PULLS, F.inline("offers"))
+        .withColumns(_pulls())
+        .withColumn("pull", _weighted(weights))
+        .where(F.col("pull") >= least_pull)
+        .groupBy("customer_id", _weighted(weights, "all_").alias("all_pull"), "product_id")
         .agg(F.max("pull").alias("pull"))
     )
-    chance = F.col("pull") / _weighted(weights, "all_")
-    return (
-        first_per_group(candidates, length, ["customer_id"], F.desc("pull"), "product_id")
-        .join(customers, "customer_id")
-        .select("customer_id", F.col("position").cast("int"), "product_id", chance.alias("score"))
+    listed = first_per_group(candidates, length, ["customer_id"], F.desc("pull"), "product_id")
+    return listed.selectExpr(
+        "customer_id", "int(position) AS position", "product_id", "pull / all_pull AS score"
     )
 
 
@@ -114,10 +136,18 @@ def score_next_purchase(warehouse: Warehouse, model_dir: str, length: int = 10)
     """``recommend_products``, and whether each product ``was_ordered`` after the cutoff."""
     model = Store(warehouse.spark, model_dir)
     since = warehouse.calendar.after(date.fromisoformat(model.notes["cutoff"]))
-    pair = ["customer_id", "product_id"]
-    ordered = dated_lines(warehouse, since).selectExpr(*pair, "true AS was_ordered").distinct()
+    ordered = (
+        dated_lines(warehouse, since)
+        .selectExpr("customer_id AS buyer_id", "product_id AS bought_id")
+        .distinct()
+    )
     listed = recommend_products(model, length)
-    return listed.join(ordered, pair, "left").select(*listed.columns, "was_ordered").fillna(False)
+    # With the customer as the only equality, the short lists need no shuffle by product.
+    same_product = F.col("bought_id").between(F.col("product_id"), F.col("product_id"))
+    is_hit = (F.col("buyer_id") == F.col("customer_id")) & same_product
+    return listed.join(ordered, is_hit, "left").select(
+        *listed.columns, F.isnotnull("bought_id").alias("was_ordered")
+    )
 
 
 def _popularity(warehouse: Warehouse, history: DataFrame, half_life_days: int) -> DataFrame:
@@ -147,10 +177,6 @@ def _purchases(history: DataFrame, popularity: DataFrame) -> DataFrame:
     return lookup_join(counts, popularity, "product_id", "customer_id")
 
 
-def _tastes(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy("customer_id", "category").agg(F.sum("times").alias("category_times"))
-
-
 def _pulls() -> dict[str, Column]:
     """The pulls besides ``crowd``. A null count means that nothing was bought."""
     return {
@@ -160,31 +186,38 @@ def _pulls() -> dict[str, Column]:
     }
 
 
-def _customers(purchases: DataFrame) -> DataFrame:
-    """Per customer, what each pull adds up to over the whole catalogue."""
-    return (
-        purchases.groupBy("customer_id")
-        .agg(*sums("times"), F.count("*").alias("products"))
-        .selectExpr(
-            "customer_id",
-            "times - products AS all_habit",
-            "products AS all_trial",
-            "times AS all_taste",
-            "1 AS all_crowd",
-        )
+def _with_totals(purchases: DataFrame, count: int) -> DataFrame:
+    """Add the customer's purchases in the category, and each pull's total over the catalogue.
+
+    Tasks are sized for ``count`` rows. A customer has at most one row for each product.
+    """
+    customer = Window.partitionBy("customer_id")
+    times, products = F.sum("times").over(customer), F.count("times").over(customer)
+    return in_portions(purchases.dropna(subset="customer_id"), count, "customer_id").withColumns(
+        {
+            "all_habit": times - products,
+            "all_trial": products,
+            "all_taste": times,
+            "all_crowd": F.lit(1),
+            "category_times": F.sum("times").over(customer.orderBy("category").rangeBetween(0, 0)),
+        }
     )
 
 
-def _cases(later: DataFrame, purchases: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each later purchase by a known customer, the pulls on that product and on all."""
-    known = skew_join(later, _customers(purchases), "customer_id", "product_id")
-    described = lookup_join(known, popularity, "product_id", "customer_id")
-    pair = ["customer_id", "product_id"]
+def _cases(history: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each ``later`` purchase by a known customer, the pulls on that product and on all."""
+    counts = history.selectExpr(
+        "customer_id", "product_id", "later", "nullif(size(days), 0) AS times"
+    )
+    described = lookup_join(counts, popularity, "product_id", "customer_id").selectExpr(
+        "customer_id", "category", "times", "if(later, struct(crowd, category_share), NULL) AS next"
+    )
     return (
-        join_aggregate(described, _tastes(purchases), ["customer_id", "category"], "left")
-        .join(purchases.select(*pair, "times"), pair, "left")
+        _with_totals(described, history.count())
+        .where("next IS NOT NULL AND all_trial > 0")
+        .select("*", "next.*")
         .withColumns(_pulls())
-        .select(*_FIRST_WEIGHTS, *(f"all_{pull}" for pull in _FIRST_WEIGHTS))
+        .select(*_FIRST_WEIGHTS, *_ALL_PULLS)
     )
 
 

@@ -55,3 +55,9 @@ def moved(shuffles: list[Shuffle], *columns: str) -> int:
 
 def test_the_margin_cube_copies_no_line_for_its_subtotals(shuffles):
     assert moved(shuffles("margin_cube"), "customer_id") <= ORDER_COUNT + 2 * LINE_COUNT
+
+
+def test_candidates_for_the_next_purchase_are_ranked_without_a_shuffle(shuffles):
+    found = shuffles("next_purchase_model")
+    assert moved(found, "pull") == moved(found, "score") == 0
+    assert moved(found) < 5 * LINE_COUNT
