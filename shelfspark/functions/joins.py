@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import shuffle_width
+from shelfspark.functions.frames import shuffle_width, tasks_for
 
 # Salts are hashed to tasks, so it takes several per task for the shares to even out.
 _SALTS_PER_TASK = 8
@@ -16,6 +16,10 @@ _MAX_HOT_KEYS = 100_000
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A key filter has rows of 16 words, with 16 bits for each key while that fits a broadcast.
+_FILTER_WORDS = 16
+_KEYS_PER_FILTER_ROW = 64
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: Mapping[str, int], salt_by: str
@@ -124,6 +128,45 @@ def within_range(stored: DataFrame, incoming: DataFrame, column: str) -> DataFra
     return stored.where(F.col(column).between(low, high))
 
 
+def split_by_keys(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may have an incoming key, and those that cannot, without a shuffle.
+
+    A Bloom filter of the incoming keys is broadcast. It lets a few other rows into the first part,
+    more of them once it has reached its largest size, so an exact join has to follow. A table
+    whose ``count`` of rows suits a single task goes into the first part whole.
+    """
+    if tasks_for(stored.count() if count is None else count) <= 1:
+        return stored, stored.where("false")
+    most = MAX_BROADCAST_BYTES // (8 * _FILTER_WORDS)
+    size = min(incoming.count() // _KEYS_PER_FILTER_ROW, most) + 1
+    row = F.expr(f"shiftrightunsigned(key_hash, 32) % {size}")
+    word = f"int(shiftrightunsigned(key_hash, 24) % {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {n}) & 63))" for n in (0, 6, 12, 18))
+    words = (f"bit_or(if(word = {n}, bits, 0L))" for n in range(_FILTER_WORDS))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(stored.schema[name].dataType) for name in key))
+    key_filter = (
+        incoming.select(key_hash.alias("key_hash"))
+        .repartition(row)
+        .select(row.alias("filter_row"), F.expr(f"{word} AS word"), F.expr(f"{bits} AS bits"))
+        .groupBy("filter_row")
+        .agg(F.expr(f"array({', '.join(words)}) AS filter_words"))
+    )
+    probed = stored.withColumn("key_hash", key_hash).join(
+        F.broadcast(key_filter), row == F.col("filter_row"), "left"
+    )
+    passes = F.expr(f"(({bits}) & ~filter_words[{word}]) <=> 0L")
+    return probed.where(passes).select(stored.columns), probed.where(~passes).select(stored.columns)
+
+
+def near_keys(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], count: int | None = None
+) -> DataFrame:
+    """All stored rows that have an incoming key and a few others, to shrink a join on that key."""
+    return split_by_keys(stored, incoming, key, count)[0]
+
+
 def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large table whose key occurs in a much smaller one."""
     nearby = within_range(stored, incoming, key[0])

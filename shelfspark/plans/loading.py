@@ -19,6 +19,7 @@ from shelfspark.operators import intake
 from shelfspark.operators.history import delivery_promises, product_entries, product_version_history
 from shelfspark.operators.versions import distinct_records
 from shelfspark.plans.building import stored_form, stored_month, write_tables
+from shelfspark.plans.refreshing import note_touched_days
 from shelfspark.session import background
 from shelfspark.sources.feeds import Feeds, read_feed, read_feeds
 from shelfspark.sources.schema import (
@@ -194,6 +195,9 @@ def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None
     months = distinct_values(touched, STORED_MONTH)
     if not months:
         return
+    before = store.frozen()
+    key = ORDERS.key if table is LINES else table.key
+    changed = union_all(records.select(*key) for records in changes.values())
     kept, refiled = store.read(table.name, months), []
     if table in changes:
         kept = kept.join(changes[table], list(table.key), "anti")
@@ -203,6 +207,8 @@ def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None
         kept = kept.join(changes[ORDERS], "order_id", "anti")
     rows = stored_form(Warehouse.stored(store, months), table, union_all(refiled))
     store.replace_partitions(table.name, rows.unionByName(kept), months)
+    if table is LINES:
+        note_touched_days(before, store, months, changed)
 
 
 def _months(store: Store, table: Table, changes: DataFrame) -> DataFrame:

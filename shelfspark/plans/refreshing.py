@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import Calendar, month_label
+from shelfspark.functions.frames import in_portions, union_all
+from shelfspark.functions.joins import near_keys, split_by_keys
 from shelfspark.operators.commercial import describe_product_days, product_day_totals
 from shelfspark.operators.demand import demand_daily
-from shelfspark.sources.schema import LINES, STORED_MONTH
+from shelfspark.sources.schema import LINES, ORDERS, STORED_MONTH
+from shelfspark.sources.scratch import materialize
 from shelfspark.sources.store import Store
 from shelfspark.sources.warehouse import Warehouse
 
 PRODUCT_DAYS = "product_daily"
+TOUCHED_DAYS = "touched_product_days"
 DEMAND = "demand_daily"
 
+_KEY = ["metric_date", "product_id"]
 _RESTATED_TOTALS = ["net_units", "net_sales_minor", "gross_margin_minor", "orders"]
 
 
@@ -24,22 +29,39 @@ def refresh_product_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Bring a stored warehouse's daily product mart up to date and list the rows that changed.
 
     The mart notes the files of lines that each month was totalled from. Only months whose files
-    have changed since are read again: all of them at first, and none on a repeated run.
+    have changed since are read again: all of them at first, and none on a repeated run. If a
+    single load has changed them, only the product-days that it touched are totalled again.
     """
     with Store(spark, warehouse_dir).transaction() as store:
         inputs = store.partitions(LINES.name)
         used = store.notes.get(PRODUCT_DAYS, {})
         stale = [month for month in inputs | used if inputs.get(month) != used.get(month)]
 
-        totals = _by_month(product_day_totals(Warehouse.stored(store, stale)))
+        if store.notes.get(TOUCHED_DAYS) == [used, inputs]:
+            store.notes[PRODUCT_DAYS] = inputs
+            return _restate_touched_days(store, stale)
+
+        warehouse = Warehouse.stored(store, stale)
+        totals = _totals(warehouse, warehouse.filed_lines)
         if PRODUCT_DAYS not in store:
             store.create(PRODUCT_DAYS, totals.schema, STORED_MONTH)
         before = store.read(PRODUCT_DAYS, stale)
-        store.replace_partitions(PRODUCT_DAYS, totals, stale)
+        store.replace_partitions(PRODUCT_DAYS, totals, stale, regroup=False)
         store.notes[PRODUCT_DAYS] = inputs
     return restatements(before, store.read(PRODUCT_DAYS, stale))
 
 
+def note_touched_days(before: Store, store: Store, months: list[str], orders: DataFrame) -> None:
+    """Tell the next refresh on which product-days some changed orders had or now have lines."""
+    files = [version.partitions(LINES.name) for version in (before, store)]
+    if store.notes.get(PRODUCT_DAYS) != files[0]:
+        return
+    lines = union_all(version.read(LINES.name, months) for version in (before, store))
+    touched = near_keys(lines, orders, ORDERS.key).join(orders, "order_id", "semi")
+    store.write(TOUCHED_DAYS, touched.select("order_date", "product_id").toDF(*_KEY).distinct())
+    store.notes[TOUCHED_DAYS] = files
+
+
 def stored_product_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The stored mart. Product attributes are joined on reading, so a renaming rewrites nothing."""
     store = Store(spark, warehouse_dir)
@@ -48,15 +70,14 @@ def stored_product_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """The product-days that were added, removed or restated, with their totals afterwards."""
-    key = ["metric_date", "product_id"]
-    old = before.select(*key, F.struct(*_RESTATED_TOTALS).alias("old"))
-    new = after.select(*key, F.struct(*_RESTATED_TOTALS).alias("new"))
+    old = before.select(*_KEY, F.struct(*_RESTATED_TOTALS).alias("old"))
+    new = after.select(*_KEY, F.struct(*_RESTATED_TOTALS).alias("new"))
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("restated")
     return (
-        old.join(new, key, "full")
+        old.join(new, _KEY, "full")
         .where("old IS DISTINCT FROM new")
         .select(
-            *key,
+            *_KEY,
             kind.alias("change_kind"),
             "new.*",
             F.expr("nvl(new.net_sales_minor, 0) - nvl(old.net_sales_minor, 0)").alias(
@@ -96,5 +117,23 @@ def backfill_demand(
     return store.read(DEMAND, months).where(in_range).drop(STORED_MONTH)
 
 
+def _restate_touched_days(store: Store, months: list[str]) -> DataFrame:
+    """Total the noted product-days again. The other rows of their months are copied in place."""
+    touched, warehouse = store.read(TOUCHED_DAYS), Warehouse.stored(store, months)
+    lines = warehouse.filed_lines.withColumn("metric_date", F.col("order_date"))
+    totals = _totals(warehouse, near_keys(lines, touched, _KEY, warehouse.line_count))
+    fresh = materialize(totals.join(touched, _KEY, "semi"))
+    near, far = split_by_keys(store.read(PRODUCT_DAYS, months), touched, _KEY)
+    moved = fresh.unionByName(near.join(touched, _KEY, "anti")).hint("rebalance", STORED_MONTH)
+    store.replace_partitions(PRODUCT_DAYS, moved.unionByName(far), months, regroup=False)
+    return restatements(near.join(touched, _KEY, "semi"), fresh)
+
+
+def _totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The mart's rows for some filed lines. Many lines are shuffled once, by day and product."""
+    lines = in_portions(lines, warehouse.line_count, "order_date", "product_id")
+    return _by_month(product_day_totals(warehouse.replacing({LINES: lines})))
+
+
 def _by_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(STORED_MONTH, month_label("metric_date"))

@@ -138,16 +138,19 @@ class Store:
         """Add rows to a table and return just those, as stored."""
         return self._add(name, rows, regroup=True)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partitions: Collection[str], regroup: bool = True
+    ) -> None:
         """Make ``rows`` the content of some partitions, and of any that do not exist yet.
 
-        A partition that gets no rows disappears. Rows for one that is kept are an error.
+        A partition that gets no rows disappears. Rows for one that is kept are an error. Without
+        ``regroup``, rows are not shuffled, and a task writes a file to each partition that it has.
         """
         if not partitions:
             return
         self.drop_partitions(name, partitions)
         kept = self.partitions(name)
-        self._add(name, rows, regroup=len(partitions) > _FILES_PER_TASK)
+        self._add(name, rows, regroup and len(partitions) > _FILES_PER_TASK)
         now = self.partitions(name)
         if strays := [partition for partition in kept if now[partition] != kept[partition]]:
             raise ValueError(f"rows of {name} lie outside the replaced partitions, in {strays}")

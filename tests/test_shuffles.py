@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.functions import frames
+from shelfspark.functions import frames, joins
 from shelfspark.queries import named_queries
 from shelfspark.sources.schema import LINES, ORDERS
 from tests.comparing import assert_same_rows, run_plain_sql, sql_of
@@ -61,3 +61,18 @@ def test_candidates_for_the_next_purchase_are_ranked_without_a_shuffle(shuffles)
     found = shuffles("next_purchase_model")
     assert moved(found, "pull") == moved(found, "score") == 0
     assert moved(found) < 5 * LINE_COUNT
+
+
+def test_a_refresh_after_a_load_totals_only_the_touched_product_days(shuffles):
+    assert 0 < moved(shuffles("product_daily_refresh"), "metric_date") < LINE_COUNT / 10
+
+
+@pytest.mark.parametrize("room, most", [(1 << 20, 300), (0, 3000)], ids=["roomy", "full"])
+def test_a_split_by_keys_loses_no_row_and_no_match(spark, monkeypatch, room, most):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    stored = spark.range(3000).selectExpr("id", "nullif(id % 1500, 7) AS key")
+    incoming = spark.range(1400, 4000).selectExpr("int(id) AS key")
+    parts = joins.split_by_keys(stored, incoming, ["key"], count=10**9)
+    near, far = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(near + far) == list(range(3000))
+    assert all(number % 1500 < 1400 for number in far) and len(near) <= most
