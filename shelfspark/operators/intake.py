@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import sums, union_all
-from shelfspark.functions.joins import join_aggregate, lookup_join, matching, within_range
+from shelfspark.functions.joins import (
+    join_aggregate,
+    lookup_join,
+    matching,
+    near_keys,
+    within_range,
+)
 from shelfspark.functions.rules import any_null, fails_check, is_valid
 from shelfspark.operators.versions import distinct_records, newest
 from shelfspark.session import map_together
@@ -33,7 +39,7 @@ def screen(
     for column, parent in table.foreign_keys.items():
         keys = warehouse[parent].select(column)
         if parent in FACTS:
-            keys = within_range(keys, feed, column)
+            keys = within_range(near_keys(keys, feed, [column]), feed, column)
         if parent in screened:
             keys = keys.union(loadable(screened[parent]).select(column).distinct())
         found.append(f"found_{column}")
@@ -60,7 +66,8 @@ def winning_records(table: Table, screened: DataFrame, stored: DataFrame) -> Dat
     """
     key = list(table.key)
     records = loadable(screened)
-    current = matching(stored, records, key).selectExpr(*key, "struct(*) AS replaces")
+    nearby = near_keys(stored, records, key)
+    current = matching(nearby, records, key).selectExpr(*key, "struct(*) AS replaces")
 
     def stored_values(columns: Sequence[str]) -> Column:
         return F.struct(*(f"replaces.{column}" for column in columns))

@@ -76,3 +76,9 @@ def test_a_split_by_keys_loses_no_row_and_no_match(spark, monkeypatch, room, mos
     near, far = ([row.id for row in part.collect()] for part in parts)
     assert sorted(near + far) == list(range(3000))
     assert all(number % 1500 < 1400 for number in far) and len(near) <= most
+
+
+def test_records_meet_the_rows_they_replace_without_a_shuffle_of_the_table(shuffles):
+    found = [shuffle for shuffle in shuffles("feed_load") if "order_date" not in shuffle.columns]
+    assert 0 < moved(found, "line_no", "record_id") < LINE_COUNT / 10
+    assert moved(found, "found_order_id") < ORDER_COUNT / 10
