@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import Calendar, month_label
-from shelfspark.functions.frames import union_all
+from shelfspark.functions.frames import tasks_for, union_all
 from shelfspark.operators.marts import MARTS, RELATIONS, register_views
 from shelfspark.operators.quality import require_constraints
-from shelfspark.operators.sales import dated_lines, with_order
+from shelfspark.operators.sales import all_sales, dated_lines, with_order
 from shelfspark.session import map_together, run_together
 from shelfspark.sources.schema import (
     ENVELOPE,
@@ -160,7 +160,11 @@ def _file(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _write(store: Store, source: Warehouse, tables: Iterable[Table]) -> None:
+    """A small table gets one file a month. A large one is filed by the tasks that hold its rows."""
+
     def write(table: Table) -> None:
-        store.write(table.name, stored_form(source, table, source[table]), STORED_MONTH)
+        count = source.line_count if table is LINES else source[table].count()
+        rows = stored_form(all_sales(source) if table is LINES else source, table, source[table])
+        store.write(table.name, rows, STORED_MONTH, regroup=tasks_for(count) <= 1)
 
     map_together(source.spark, write, tables)

@@ -128,11 +128,16 @@ class Store:
         self._tables[name] = _Entry(schema.jsonValue(), partition_by, format)
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        format: str = "parquet",
+        regroup: bool = True,
     ) -> DataFrame:
-        """Replace a whole table and return it as stored."""
+        """Replace a whole table and return it as stored. ``regroup`` shuffles it by partition."""
         self.create(name, rows.schema, partition_by, format)
-        return self.append(name, rows)
+        return self._add(name, rows, regroup)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return just those, as stored."""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from shelfspark import Warehouse
 from shelfspark.functions import frames, joins
+from shelfspark.plans.building import copy_warehouse
 from shelfspark.queries import named_queries
 from shelfspark.sources.schema import LINES, ORDERS
 from tests.comparing import assert_same_rows, run_plain_sql, sql_of
@@ -82,3 +84,14 @@ def test_records_meet_the_rows_they_replace_without_a_shuffle_of_the_table(shuff
     found = [shuffle for shuffle in shuffles("feed_load") if "order_date" not in shuffle.columns]
     assert 0 < moved(found, "line_no", "record_id") < LINE_COUNT / 10
     assert moved(found, "found_order_id") < ORDER_COUNT / 10
+
+
+def test_large_tables_are_filed_by_month_without_a_shuffle_of_their_own(
+    wide_spark, busy_dir, new_dir, monkeypatch
+):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    source, warehouse_dir = Warehouse.open(wide_spark, busy_dir), new_dir()
+    found = record_writes(monkeypatch, shuffles_of)
+    copy_warehouse(source, warehouse_dir, [ORDERS, LINES])
+    assert moved(found) == ORDER_COUNT + LINE_COUNT
+    assert_same_rows(Warehouse.open(wide_spark, warehouse_dir).lines, source.lines)
