@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.frames import distinct_values, union_all
-from shelfspark.functions.joins import matching
+from shelfspark.functions.joins import matching, near_keys, split_by_keys
 from shelfspark.operators import intake
 from shelfspark.operators.history import delivery_promises, product_entries, product_version_history
 from shelfspark.operators.versions import distinct_records
@@ -188,7 +188,10 @@ def _track_promises(store: Store, before: Store, screened: DataFrame) -> None:
 
 
 def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None:
-    """Write the months that winning records enter or leave. Lines also follow their orders."""
+    """Write the months that winning records enter or leave. Lines also follow their orders.
+
+    Rows that no change can concern are copied from file to file without a shuffle.
+    """
     is_news = f"outcome != '{intake.SUPERSEDED}' AND record_id IS DISTINCT FROM replaces.record_id"
     changes = {cause: records.where(is_news) for cause, records in winners.items()}
     touched = union_all(_months(store, cause, records) for cause, records in changes.items())
@@ -198,15 +201,20 @@ def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None
     before = store.frozen()
     key = ORDERS.key if table is LINES else table.key
     changed = union_all(records.select(*key) for records in changes.values())
-    kept, refiled = store.read(table.name, months), []
+    kept, untouched = split_by_keys(store.read(table.name, months), changed, key)
+    refiled = []
     if table in changes:
         kept = kept.join(changes[table], list(table.key), "anti")
         refiled.append(changes[table])
     if table is LINES and ORDERS in changes:
         refiled.append(matching(kept, changes[ORDERS], ORDERS.key))
         kept = kept.join(changes[ORDERS], "order_id", "anti")
-    rows = stored_form(Warehouse.stored(store, months), table, union_all(refiled))
-    store.replace_partitions(table.name, rows.unionByName(kept), months)
+    warehouse = Warehouse.stored(store, months)
+    if table is LINES:
+        warehouse = warehouse.replacing({ORDERS: near_keys(warehouse.orders, changed, key)})
+    moved = stored_form(warehouse, table, union_all(refiled)).unionByName(kept)
+    rows = moved.hint("rebalance", STORED_MONTH).unionByName(untouched)
+    store.replace_partitions(table.name, rows, months, regroup=False)
     if table is LINES:
         note_touched_days(before, store, months, changed)
 
@@ -214,6 +222,7 @@ def _upsert(store: Store, table: Table, winners: dict[Table, DataFrame]) -> None
 def _months(store: Store, table: Table, changes: DataFrame) -> DataFrame:
     """The months in which a table's changed rows were or will be filed."""
     if table is LINES:
-        return matching(store.read(ORDERS.name), changes, ORDERS.key).select(STORED_MONTH)
+        orders = near_keys(store.read(ORDERS.name), changes, ORDERS.key)
+        return matching(orders, changes, ORDERS.key).select(STORED_MONTH)
     months = F.array(stored_month(table), F.col(f"replaces.{STORED_MONTH}"))
     return changes.select(F.explode(months).alias(STORED_MONTH))

@@ -95,3 +95,7 @@ def test_large_tables_are_filed_by_month_without_a_shuffle_of_their_own(
     copy_warehouse(source, warehouse_dir, [ORDERS, LINES])
     assert moved(found) == ORDER_COUNT + LINE_COUNT
     assert_same_rows(Warehouse.open(wide_spark, warehouse_dir).lines, source.lines)
+
+
+def test_an_upsert_shuffles_only_the_rows_near_its_changes(shuffles):
+    assert 0 < moved(shuffles("order_line_upsert"), "order_id", "stored_month") < LINE_COUNT / 10
