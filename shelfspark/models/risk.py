@@ -77,7 +77,11 @@ class RiskModel:
     def _with_features(
         self, store: Store, rows: DataFrame, products: DataFrame, keep: Callable
     ) -> DataFrame:
-        """Add the features, and each key's log-odds of the label over all folds but the row's."""
+        """Add the features, and each key's log-odds of the label over all folds but the row's.
+
+        A track record is reduced to its log-odds at once, so that later joins need not move it.
+        """
+        rate = store.notes["base_rate"]
         catalogue = products.selectExpr("product_id", *self.catalogue)
         lookups = {}
         for key in self.keys:
@@ -92,9 +96,11 @@ class RiskModel:
                 all_trials = " + ".join(f"trials[{n}]" for n in range(_FOLDS))
                 counts = store.read(key).selectExpr(key, f"{all_trials} AS count")
             rows = lookup_join(rows, lookup, key, self.unit, "left", counts)
-        rate = store.notes["base_rate"]
-        odds = {f"{key}_odds": _log_odds(key, prior, rate) for key, prior in self.keys.items()}
-        return rows.withColumns({name: F.expr(sql) for name, sql in (self.features | odds).items()})
+            for joined, prior in self.keys.items():
+                if f"{joined}_trials" in lookup.columns:
+                    rows = rows.withColumn(f"{joined}_odds", F.expr(_log_odds(joined, prior, rate)))
+                    rows = rows.drop(f"{joined}_trials", f"{joined}_events")
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.features.items()})
 
 
 LATE_DELIVERY = RiskModel(

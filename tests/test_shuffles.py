@@ -99,3 +99,10 @@ def test_large_tables_are_filed_by_month_without_a_shuffle_of_their_own(
 
 def test_an_upsert_shuffles_only_the_rows_near_its_changes(shuffles):
     assert 0 < moved(shuffles("order_line_upsert"), "order_id", "stored_month") < LINE_COUNT / 10
+
+
+def test_track_records_are_not_shuffled_along_with_the_lines(shuffles, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    found = shuffles("return_risk_model")
+    assert moved(found, "quantity", "customer_id_trials") == 0
+    assert moved(found, "quantity", "customer_id_odds") >= LINE_COUNT
