@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import series
 from shelfspark.functions.calendar import Calendar, each_of
-from shelfspark.functions.frames import spread
+from shelfspark.functions.frames import in_portions, spread
 from shelfspark.functions.money import NO_PROMOTION, line_totals, promotion
 from shelfspark.functions.series import MEAN_DAYS, VOLATILITY_DAYS, sample_stddev, square
-from shelfspark.operators.sales import Days, dated_lines
+from shelfspark.operators.sales import Days, all_sales, dated_lines
 from shelfspark.sources.warehouse import Warehouse
 
 # Limits between demand patterns, from Syntetos, Boylan and Croston (2005).
@@ -170,7 +170,7 @@ def demand_spikes(warehouse: Warehouse, deviations: int = 3, min_units: int = 5)
         square(excess) * (count - 1) > deviations**2 * count * (count * squares - square(total))
     )
     return (
-        _kept_lines(warehouse)
+        _kept_lines(all_sales(warehouse))
         .withColumn("promoted", promotion() != NO_PROMOTION)
         .groupBy("order_id", "order_date", "promoted", "product_id")
         .agg(*line_totals("net_units"))
@@ -181,6 +181,7 @@ def demand_spikes(warehouse: Warehouse, deviations: int = 3, min_units: int = 5)
             F.max(units).alias("largest_order_units"),
         )
         .transform(spread, "product_id")
+        .transform(in_portions, warehouse.line_count, "product_id")
         .withColumn("day", warehouse.calendar.to_day("metric_date"))
         .withColumns(
             {

@@ -106,3 +106,9 @@ def test_track_records_are_not_shuffled_along_with_the_lines(shuffles, monkeypat
     found = shuffles("return_risk_model")
     assert moved(found, "quantity", "customer_id_trials") == 0
     assert moved(found, "quantity", "customer_id_odds") >= LINE_COUNT
+
+
+def test_spikes_are_found_in_tasks_of_a_bounded_size(shuffles):
+    found = shuffles("demand_spikes")
+    sized = [shuffle for shuffle in found if shuffle.columns & {"order_id", "metric_date"}]
+    assert len(sized) == 3 and all(each.rows <= ROWS_PER_TASK * each.tasks for each in sized)
