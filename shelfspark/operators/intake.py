@@ -107,12 +107,14 @@ def assess_batches(
         key = list(table.key)
         records = feeds[table]
         first_of_key = records.groupBy(*key).agg(F.min("record_id").alias("record_id"))
-        novel = first_of_key.join(matching(warehouse[table], records, key), key, "anti")
+        nearby = near_keys(warehouse[table], records, key)
+        novel = first_of_key.join(within_range(nearby, records, key[0]), key, "anti")
         records = records.join(novel.selectExpr("record_id", "true AS novel"), "record_id", "left")
         good = is_valid(table) & F.isnotnull("novel")
         for column, parent in table.foreign_keys.items():
             stored = warehouse[parent].selectExpr(column, f"true AS stored_{column}")
             if parent in FACTS:
+                stored = near_keys(stored, feeds[table], [column])
                 stored = within_range(stored, feeds[table], column)
             if parent in appended:
                 stored = stored.join(appended[parent], column, "anti")

@@ -29,6 +29,7 @@ def busy_dir(tmp_path_factory) -> str:
         shop.order(number % 150, *lines, customer=f"k{number % 211}")
     for number in range(0, 150, 33):
         shop.send(LINES, f"o{number}", 1, *Line("p5", 6, 2))
+    shop.send(LINES, "o1", 4, *Line("p5"))
     shop.send(ORDERS, "o7", day(70), "k7", None).count(149, 3, product="p0")
     return shop.write(tmp_path_factory.mktemp("busy"))
 
@@ -112,3 +113,9 @@ def test_spikes_are_found_in_tasks_of_a_bounded_size(shuffles):
     found = shuffles("demand_spikes")
     sized = [shuffle for shuffle in found if shuffle.columns & {"order_id", "metric_date"}]
     assert len(sized) == 3 and all(each.rows <= ROWS_PER_TASK * each.tasks for each in sized)
+
+
+def test_batches_are_assessed_without_a_shuffle_of_the_stored_keys(shuffles):
+    found = shuffles("validated_append")
+    keys = [shuffle for shuffle in found if shuffle.columns == set(LINES.key)]
+    assert 0 < moved(keys) + moved(found, "stored_order_id") < ORDER_COUNT / 10
