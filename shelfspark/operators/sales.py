@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import Calendar, month_label
 from shelfspark.functions.frames import in_portions
-from shelfspark.functions.joins import lookup_join, salted_join
+from shelfspark.functions.joins import lookup_join, near_keys, salted_join
 from shelfspark.functions.money import line_totals
 from shelfspark.sources.schema import LINES, ORDERS, STORED_MONTH
 from shelfspark.sources.scratch import Workspace
@@ -51,7 +51,8 @@ def dated_lines(warehouse: Warehouse, days: Days = None, product: Sequence[str]
 def with_order(warehouse: Warehouse, lines: DataFrame, days: Days = None) -> DataFrame:
     """Join lines to their orders, or to those of some days. Bulk orders are salted.
 
-    The range of order ids in each stretch of days is pushed into the scan of the lines.
+    The range of order ids in each stretch of days is pushed into the scan of the lines. Ids need
+    not follow dates, so for a minority of the days the lines are also filtered by the ids as such.
     """
     orders = warehouse.orders
 
@@ -63,6 +64,8 @@ def with_order(warehouse: Warehouse, lines: DataFrame, days: Days = None) -> Dat
         orders = orders.where(_ordered_on(days))
         if days != warehouse.calendar:
             lines = lines.where(_any(map(within_ids, _stretches(days))))
+        if 2 * sum(stretch.days for stretch in _stretches(days)) < warehouse.calendar.days:
+            lines = near_keys(lines, orders, ORDERS.key, warehouse.line_count)
     return salted_join(lines, orders, "order_id", warehouse.bulk_orders, "line_no")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.functions.calendar import Calendar
 from shelfspark.functions.frames import empty_frame
+from shelfspark.functions.joins import near_keys
 from shelfspark.sources import schema
 from shelfspark.sources.schema import Table
 from shelfspark.sources.store import Store
@@ -77,10 +78,13 @@ class Warehouse:
             rows = self._open_table(table)
             if "product_id" not in table.types:
                 return rows
+            if table is schema.LINES:
+                rows = near_keys(rows, products, ["product_id"], self.line_count)
             return rows.join(products, "product_id", "semi")
 
         narrowed = Warehouse(self.spark, narrow)
         narrowed.calendar, narrowed.bulk_orders = self.calendar, self.bulk_orders
+        narrowed.line_count = self.line_count
         return narrowed
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Warehouse:

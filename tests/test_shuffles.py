@@ -119,3 +119,7 @@ def test_batches_are_assessed_without_a_shuffle_of_the_stored_keys(shuffles):
     found = shuffles("validated_append")
     keys = [shuffle for shuffle in found if shuffle.columns == set(LINES.key)]
     assert 0 < moved(keys) + moved(found, "stored_order_id") < ORDER_COUNT / 10
+
+
+def test_only_the_lines_of_recent_orders_are_shuffled_for_a_release(shuffles):
+    assert 0 < moved(shuffles("evidence_release"), "order_id", "quantity") < LINE_COUNT
