@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import union_all
-from shelfspark.functions.joins import matching, within_range
+from shelfspark.functions.frames import in_portions, union_all
+from shelfspark.functions.joins import matching, near_keys, within_range
 from shelfspark.functions.rules import any_null, fails_check
 from shelfspark.session import map_together
 from shelfspark.sources.feeds import Feeds
@@ -53,10 +53,11 @@ def check_primary_keys(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
 
     def clashes(table: Table) -> DataFrame:
         key = list(table.key)
-        nearby = within_range(warehouse[table], feeds[table], key[0])
+        feed, count = feeds[table], feeds[table].count()
+        nearby = within_range(near_keys(warehouse[table], feed, key), feed, key[0])
         return (
-            _records_per(feeds[table], key)
-            .join(nearby.selectExpr(*key, "1 AS stored"), key, "left")
+            _records_per(in_portions(feed, count, "record_id"), key)
+            .join(in_portions(nearby.selectExpr(*key, "1 AS stored"), count, *key), key, "left")
             .selectExpr(
                 f"'{table.name}' AS table_name",
                 f"string({key[0]}) AS key_value",

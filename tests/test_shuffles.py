@@ -123,3 +123,7 @@ def test_batches_are_assessed_without_a_shuffle_of_the_stored_keys(shuffles):
 
 def test_only_the_lines_of_recent_orders_are_shuffled_for_a_release(shuffles):
     assert 0 < moved(shuffles("evidence_release"), "order_id", "quantity") < LINE_COUNT
+
+
+def test_keys_are_checked_without_a_shuffle_of_the_warehouse(shuffles):
+    assert 0 < moved(shuffles("check_primary_keys")) < ORDER_COUNT / 10
