@@ -138,6 +138,7 @@ def require_constraints(warehouse: Warehouse, added_to: Warehouse | None = None)
 
 def _table_violations(table: Table, warehouse: Warehouse, added_to: Warehouse | None) -> DataFrame:
     rows = warehouse[table]
+    size = rows.count()
     row_rules = {f"not_null:{column}": any_null([column]) for column in table.required}
     row_rules |= {f"check:{column}": fails_check(table, column) for column in table.checks}
     offences = {rule: F.count_if(is_broken) for rule, is_broken in row_rules.items()}
@@ -146,6 +147,7 @@ def _table_violations(table: Table, warehouse: Warehouse, added_to: Warehouse |
     holders = rows.dropna(subset=table.key)
     if added_to:
         holders = holders.union(matching(added_to[table], rows, table.key))
+    holders = in_portions(holders, size, *table.key)
     repeated = holders.groupBy(*table.key).count().where("count > 1")
     counts.append(_tally(table, repeated, {"primary_key": F.expr("sum(count - 1)")}))
 
@@ -154,6 +156,7 @@ def _table_violations(table: Table, warehouse: Warehouse, added_to: Warehouse |
         references = rows.groupBy(column).agg(F.count(column).alias("count"), *named)
         homes = filter(None, (warehouse, added_to))
         known = union_all(home[parent].selectExpr(column, "true AS known") for home in homes)
+        known = in_portions(known, size, column)
         totals = {rule: F.sum(rule) for rule in offences}
         totals[f"foreign_key:{column}"] = F.expr("sum(if(known, 0, count))")
         counts.append(_tally(table, references.join(known.distinct(), column, "left"), totals))

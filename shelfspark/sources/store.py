@@ -32,6 +32,9 @@ _WRITE_ID = "write"
 # Up to this many partitions, every task writes a file to each, which spares a shuffle.
 _FILES_PER_TASK = 4
 
+# Published files are never removed, so they are worth compressing well.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "json": {"ignoreNullFields": False}}
+
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
@@ -206,7 +209,7 @@ class Store:
         if regroup and entry.partition_by:
             # Gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", entry.partition_by)
-        rows.write.option("ignoreNullFields", False).save(
+        rows.write.options(**_WRITE_OPTIONS.get(entry.format, {})).save(
             self._root / folder, entry.format, partitionBy=entry.partition_by
         )
         added = [folder]

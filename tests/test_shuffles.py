@@ -6,6 +6,7 @@ import pytest
 
 from shelfspark import Warehouse
 from shelfspark.functions import frames, joins
+from shelfspark.operators.quality import constraint_violations
 from shelfspark.plans.building import copy_warehouse
 from shelfspark.queries import named_queries
 from shelfspark.sources.schema import LINES, ORDERS
@@ -127,3 +128,10 @@ def test_only_the_lines_of_recent_orders_are_shuffled_for_a_release(shuffles):
 
 def test_keys_are_checked_without_a_shuffle_of_the_warehouse(shuffles):
     assert 0 < moved(shuffles("check_primary_keys")) < ORDER_COUNT / 10
+
+
+def test_constraints_are_checked_in_tasks_of_a_bounded_size(wide_spark, busy_dir, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    found = shuffles_of(constraint_violations(Warehouse.open(wide_spark, busy_dir)))
+    assert moved(found, "line_no") == LINE_COUNT
+    assert all(each.rows <= ROWS_PER_TASK * each.tasks for each in found)

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfspark import Store
@@ -43,6 +44,11 @@ def test_writes_stay_invisible_until_the_transaction_ends(spark, numbers, locati
     assert rows(Store(spark, location, version=1).read("t")) == ORIGINAL
 
 
+def test_published_tables_are_compressed_with_zstandard(location):
+    footers = map(pq.read_metadata, Path(location).rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_a_failure_leaves_the_files_as_they_were(spark, numbers, location):
     files = set(Path(location).rglob("*"))
     store = Store(spark, location)
