@@ -135,3 +135,8 @@ def test_constraints_are_checked_in_tasks_of_a_bounded_size(wide_spark, busy_dir
     found = shuffles_of(constraint_violations(Warehouse.open(wide_spark, busy_dir)))
     assert moved(found, "line_no") == LINE_COUNT
     assert all(each.rows <= ROWS_PER_TASK * each.tasks for each in found)
+
+
+def test_product_days_are_totalled_in_tasks_of_a_bounded_size(shuffles):
+    (lines,) = (shuffle for shuffle in shuffles("product_daily") if "quantity" in shuffle.columns)
+    assert lines.rows == LINE_COUNT <= ROWS_PER_TASK * lines.tasks
