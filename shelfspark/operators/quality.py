@@ -146,7 +146,8 @@ def _table_violations(table: Table, warehouse: Warehouse, added_to: Warehouse |
 
     holders = rows.dropna(subset=table.key)
     if added_to:
-        holders = holders.union(matching(added_to[table], rows, table.key))
+        nearby = near_keys(added_to[table], rows, table.key)
+        holders = holders.union(matching(nearby, rows, table.key))
     holders = in_portions(holders, size, *table.key)
     repeated = holders.groupBy(*table.key).count().where("count > 1")
     counts.append(_tally(table, repeated, {"primary_key": F.expr("sum(count - 1)")}))
@@ -154,8 +155,10 @@ def _table_violations(table: Table, warehouse: Warehouse, added_to: Warehouse |
     for column, parent in reversed(table.foreign_keys.items()):
         named = (count.alias(rule) for rule, count in offences.items())
         references = rows.groupBy(column).agg(F.count(column).alias("count"), *named)
-        homes = filter(None, (warehouse, added_to))
-        known = union_all(home[parent].selectExpr(column, "true AS known") for home in homes)
+        homes = [warehouse[parent]]
+        if added_to:
+            homes.append(near_keys(added_to[parent], rows, [column]))
+        known = union_all(home.selectExpr(column, "true AS known") for home in homes)
         known = in_portions(known, size, column)
         totals = {rule: F.sum(rule) for rule in offences}
         totals[f"foreign_key:{column}"] = F.expr("sum(if(known, 0, count))")

@@ -140,3 +140,16 @@ def test_constraints_are_checked_in_tasks_of_a_bounded_size(wide_spark, busy_dir
 def test_product_days_are_totalled_in_tasks_of_a_bounded_size(shuffles):
     (lines,) = (shuffle for shuffle in shuffles("product_daily") if "quantity" in shuffle.columns)
     assert lines.rows == LINE_COUNT <= ROWS_PER_TASK * lines.tasks
+
+
+def test_additions_are_checked_without_a_shuffle_of_the_warehouse(
+    wide_spark, busy_dir, monkeypatch
+):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    added = Shop()
+    for order_id, line_no in (("o0", 1), ("o999", 4), ("unknown", 1)):
+        added.add(LINES, order_id, line_no, *Line("p0"))
+    found = constraint_violations(added.warehouse(wide_spark), Warehouse.open(wide_spark, busy_dir))
+    assert 0 < moved(shuffles_of(found), "order_id") < ORDER_COUNT / 10
+    broken = {row.rule: row.violations for row in found.collect() if row.violations}
+    assert broken == {"primary_key": 1, "foreign_key:order_id": 1}
