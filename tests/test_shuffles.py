@@ -21,7 +21,7 @@ ROWS_PER_TASK = 500
 
 @pytest.fixture(scope="module")
 def busy_dir(tmp_path_factory) -> str:
-    """Five months of sales, with a late return in each and one corrected order date."""
+    """Five months of sales, with a late return in each, a new line and corrected order dates."""
     shop = Shop().supplier("s0").supplier("s1").supplier("s2")
     for number in range(31):
         shop.product(f"p{number}", f"c{number % 4}", f"s{number % 3}")
@@ -30,7 +30,7 @@ def busy_dir(tmp_path_factory) -> str:
         shop.order(number % 150, *lines, customer=f"k{number % 211}")
     for number in range(0, 150, 33):
         shop.send(LINES, f"o{number}", 1, *Line("p5", 6, 2))
-    shop.send(LINES, "o1", 4, *Line("p5"))
+    shop.send(LINES, "o1", 4, *Line("p5")).send(ORDERS, "o40", day(130), "k40", None)
     shop.send(ORDERS, "o7", day(70), "k7", None).count(149, 3, product="p0")
     return shop.write(tmp_path_factory.mktemp("busy"))
 
