@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.frames import shuffle_width, tasks_for
+from shelfspark.functions.frames import in_portions, shuffle_width, tasks_for
 
 # Salts are hashed to tasks, so it takes several per task for the shares to even out.
 _SALTS_PER_TASK = 8
@@ -22,11 +22,17 @@ _KEYS_PER_FILTER_ROW = 64
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Mapping[str, int], salt_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: Mapping[str, int],
+    salt_by: str,
+    row_count: int = 0,
 ) -> DataFrame:
     """An inner join that deals the rows of a few keys out to many tasks by another column.
 
     ``hot`` gives each such key's number of rows, which limits how often its partner is copied.
+    Salting undoes any partitioning by ``key``, so ``row_count`` sizes the tasks of a salted join.
     """
     if not hot:
         return rows.join(lookup, key)
@@ -36,7 +42,7 @@ def salted_join(
     parts = F.when(F.col(key).isin(*hot), salts_of_key).otherwise(1)
     rows = rows.withColumn("salt", F.pmod(F.hash(salt_by), parts))
     lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return rows.join(lookup, [key, "salt"]).drop("salt")
+    return rows.join(in_portions(lookup, row_count, key, "salt"), [key, "salt"]).drop("salt")
 
 
 def skew_join(

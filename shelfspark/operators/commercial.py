@@ -40,16 +40,30 @@ _CUSTOMER_SORTS = (tuple(_CUBE_WORDS), ("category", "supplier_id"), ("supplier_i
 
 
 def product_day_totals(warehouse: Warehouse) -> DataFrame:
-    """The line measures and distinct orders of each day and product that has a line."""
+    """The line measures and distinct orders of each day and product that has a line.
+
+    More lines give more tasks, not larger ones. Where the join with orders has brought each
+    order's lines together, they are totalled there first, and no order id has to move again.
+    """
+    rows, key = dated_lines(warehouse), ["order_date", "product_id"]
+    if warehouse.filed_lines is None and not warehouse.bulk_orders:
+        rows = rows.groupBy("order_id", *key).agg(*line_totals())
+        totals = [*sums(*LINE_MEASURES), F.count("*").alias("orders")]
+    else:
+        totals = [*line_totals(), F.count_distinct("order_id").alias("orders")]
     return (
-        dated_lines(warehouse)
+        in_portions(rows, warehouse.line_count, *key)
         .groupBy(F.col("order_date").alias("metric_date"), "product_id")
-        .agg(*line_totals(), F.count_distinct("order_id").alias("orders"))
+        .agg(*totals)
     )
 
 
-def describe_product_days(totals: DataFrame, products: DataFrame) -> DataFrame:
-    """Complete ``product_day_totals`` with product attributes and the margin rate."""
+def describe_product_days(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Complete ``product_day_totals`` with product attributes and the margin rate.
+
+    The catalogue sets the number of tasks, so the totals stay in place if it can be broadcast.
+    """
+    products = in_portions(warehouse.products, warehouse.line_count, "product_id")
     return totals.join(products, "product_id").select(
         "metric_date",
         "product_id",
@@ -67,7 +81,7 @@ def product_daily(warehouse: Warehouse) -> DataFrame:
 
     Returns carry no date of their own, so they fall on the day of the original order.
     """
-    return describe_product_days(product_day_totals(warehouse), warehouse.products)
+    return describe_product_days(product_day_totals(warehouse), warehouse)
 
 
 def promotion_margin(warehouse: Warehouse) -> DataFrame:

@@ -66,14 +66,20 @@ def with_order(warehouse: Warehouse, lines: DataFrame, days: Days = None) -> Dat
             lines = lines.where(_any(map(within_ids, _stretches(days))))
         if 2 * sum(stretch.days for stretch in _stretches(days)) < warehouse.calendar.days:
             lines = near_keys(lines, orders, ORDERS.key, warehouse.line_count)
-    return salted_join(lines, orders, "order_id", warehouse.bulk_orders, "line_no")
+    count = warehouse.line_count if warehouse.bulk_orders else 0
+    return salted_join(lines, orders, "order_id", warehouse.bulk_orders, "line_no", count)
 
 
 def recent_sales(warehouse: Warehouse, days: int) -> Warehouse:
     """The warehouse with only the orders and lines of its last days. Older ones are not read."""
     recent = warehouse.calendar.tail(days)
     lines = dated_lines(warehouse, recent).withColumn(STORED_MONTH, month_label("order_date"))
-    return warehouse.replacing({ORDERS: warehouse.orders.where(_ordered_on(recent)), LINES: lines})
+    orders = warehouse.orders.where(_ordered_on(recent))
+    narrowed = warehouse.replacing({ORDERS: orders, LINES: lines})
+    if warehouse.filed_lines is None:
+        # Counting the recent lines would repeat their join; an upper bound is enough to size tasks.
+        narrowed.line_count = warehouse.line_count
+    return narrowed
 
 
 def all_sales(warehouse: Warehouse) -> Warehouse:

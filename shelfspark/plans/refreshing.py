@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.calendar import Calendar, month_label
-from shelfspark.functions.frames import in_portions, union_all
+from shelfspark.functions.frames import union_all
 from shelfspark.functions.joins import near_keys, split_by_keys
 from shelfspark.operators.commercial import describe_product_days, product_day_totals
 from shelfspark.operators.demand import demand_daily
@@ -65,7 +65,7 @@ def note_touched_days(before: Store, store: Store, months: list[str], orders: Da
 def stored_product_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The stored mart. Product attributes are joined on reading, so a renaming rewrites nothing."""
     store = Store(spark, warehouse_dir)
-    return describe_product_days(store.read(PRODUCT_DAYS), Warehouse.stored(store).products)
+    return describe_product_days(store.read(PRODUCT_DAYS), Warehouse.stored(store))
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -131,8 +131,9 @@ def _restate_touched_days(store: Store, months: list[str]) -> DataFrame:
 
 def _totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """The mart's rows for some filed lines. Many lines are shuffled once, by day and product."""
-    lines = in_portions(lines, warehouse.line_count, "order_date", "product_id")
-    return _by_month(product_day_totals(warehouse.replacing({LINES: lines})))
+    narrowed = warehouse.replacing({LINES: lines})
+    narrowed.line_count = warehouse.line_count
+    return _by_month(product_day_totals(narrowed))
 
 
 def _by_month(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ import pytest
 
 from shelfspark import Warehouse
 from shelfspark.functions import frames, joins
+from shelfspark.operators.commercial import product_daily
 from shelfspark.operators.quality import constraint_violations
+from shelfspark.operators.sales import all_sales
 from shelfspark.plans.building import copy_warehouse
 from shelfspark.queries import named_queries
+from shelfspark.queries.margins import PRODUCT_DAILY_SQL
 from shelfspark.sources.schema import LINES, ORDERS
 from tests.comparing import assert_same_rows, run_plain_sql, sql_of
 from tests.measuring import Shuffle, record_writes, shuffles_of
@@ -142,6 +145,38 @@ def test_product_days_are_totalled_in_tasks_of_a_bounded_size(shuffles):
     assert lines.rows == LINE_COUNT <= ROWS_PER_TASK * lines.tasks
 
 
+def test_product_days_are_merged_and_described_in_tasks_of_a_bounded_size(shuffles):
+    later = [shuffle for shuffle in shuffles("product_daily") if "order_id" not in shuffle.columns]
+    assert len(later) == 3 and all(LINE_COUNT <= ROWS_PER_TASK * each.tasks for each in later)
+
+
+def test_stored_lines_become_product_days_in_tasks_of_a_bounded_size(
+    wide_spark, busy_dir, new_dir, monkeypatch
+):
+    warehouse_dir = new_dir()
+    copy_warehouse(Warehouse.open(wide_spark, busy_dir), warehouse_dir)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS_PER_TASK)
+    result = product_daily(Warehouse.open(wide_spark, warehouse_dir))
+    found = shuffles_of(result)
+    assert moved(found, "order_id") == LINE_COUNT
+    assert all(each.rows <= ROWS_PER_TASK * each.tasks for each in found)
+    assert_same_rows(result.toArrow(), run_plain_sql(busy_dir, PRODUCT_DAILY_SQL))
+
+
+@pytest.mark.parametrize("repeats", [2, 2500], ids=["plain", "bulk"])
+def test_an_order_that_repeats_a_product_counts_once_in_bounded_tasks(
+    wide_spark, shop, tmp_path, monkeypatch, repeats
+):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS_PER_TASK)
+    shop.order(0, *[Line(returned=1)] * repeats)
+    for number in range(2000):
+        shop.order(number % 100, Line())
+    data_dir = shop.write(tmp_path)
+    result = product_daily(all_sales(Warehouse.open(wide_spark, data_dir)))
+    assert all(each.rows <= ROWS_PER_TASK * each.tasks for each in shuffles_of(result))
+    assert_same_rows(result.toArrow(), run_plain_sql(data_dir, PRODUCT_DAILY_SQL))
+
+
 def test_additions_are_checked_without_a_shuffle_of_the_warehouse(
     wide_spark, busy_dir, monkeypatch
 ):
